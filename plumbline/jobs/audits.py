@@ -15,6 +15,7 @@ from plumbline.operators.comparison import align_weights, vector_cosine, weight_
 from plumbline.operators.saved_vocabularies import SavedLogistic, indexed_weights
 from plumbline.runtime.scratch import materialize
 from plumbline.sources.model_folders import save_model
+from plumbline.sources.vocabulary_files import write_vocabulary
 from plumbline.sources.weight_files import write_weights
 
 _LOG = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ def audit_logistic(
     """Compare a fresh logistic model with the newest saved one, feature name by feature name.
 
     A feature that the saved model lacks weighs 0 there, or is an error if `strict`. `output`
-    receives the new model and the new, saved and aligned weights as text.
+    receives the new model with its vocabulary file, and the new, saved and aligned weights as text.
     """
     saved = registry.newest(saved)
     old = SavedLogistic(saved, vocabulary_lines).models()
@@ -42,6 +43,7 @@ def audit_logistic(
     training = logistic.prepare_training(features.labelled_tokens(rows, strict))
     new = logistic.fit_logistic(training)
     save_model(rows.sparkSession, new, output)
+    write_vocabulary(training.vocabulary, output)
 
     aligned = materialize(align_weights(new.weights, old.weights, strict))
     exports = (
@@ -71,11 +73,13 @@ def audit_linear(
     return compared.withColumnsRenamed(_NEW_AND_SAVED)
 
 
-def audit_linear_by_day(rows: DataFrame, saved: DataFrame, width: int = _WIDTH) -> DataFrame:
+def audit_linear_by_day(
+    rows: DataFrame, saved: DataFrame, width: int = _WIDTH, strict: bool = False
+) -> DataFrame:
     """Fit each day of `logged_at` alone and compare it with the newest saved model that fits."""
     newest = linear.of_width(saved, width).agg(F.max_by("weights", "model_id")).first()[0]
     dated = rows.dropna(subset="logged_at").withColumn("log_date", F.to_date("logged_at"))
-    fits = linear.fit_linear_by(features.labelled_dense(dated, width), width, ["log_date"])
+    fits = linear.fit_linear_by(features.labelled_dense(dated, width, strict), width, ["log_date"])
     return fits.select(
         "log_date",
         "n_rows",

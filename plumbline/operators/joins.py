@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.runtime.limits import can_broadcast
+from plumbline.runtime.limits import can_broadcast, shuffle_partitions
 
 # A key is hot from this share of the rows, so there are at most a thousand hot keys.
 _HOT_SHARE = 0.001
@@ -33,7 +33,7 @@ def salted_join(
     """
     key_hash = F.xxhash64(*on)
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_partitions(rows.sparkSession)
     salts = F.when(key_hash.isin(hot_hashes), n_salts).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     same_types = table.withColumns({key: table[key].cast(rows.schema[key].dataType) for key in on})

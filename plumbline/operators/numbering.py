@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.literals import constant
 from plumbline.operators.joins import lookup_join
-from plumbline.runtime.limits import task_rows
+from plumbline.runtime.limits import shuffle_partitions, task_rows
 from plumbline.runtime.scratch import materialize
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
@@ -60,7 +60,7 @@ def number_copies(rows: DataFrame, name: str = "copy_no") -> DataFrame:
     later_runs = (
         counted.where(F.col("_last") >= step)
         .withColumn("_first", F.explode(F.sequence(F.lit(step), "_last", F.lit(step))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *rows.columns)
+        .repartition(shuffle_partitions(rows.sparkSession), "_first", *rows.columns)
     )
     copies = F.sequence("_first", F.least(F.col("_first") + step - 1, "_last"))
     return first_runs.unionByName(later_runs).select(*rows.columns, F.explode(copies).alias(name))

@@ -34,7 +34,7 @@ from plumbline.operators.topics.search import (
     first_per_row,
     lengths,
 )
-from plumbline.runtime.limits import can_broadcast
+from plumbline.runtime.limits import can_broadcast, shuffle_partitions
 from plumbline.runtime.scratch import materialize
 
 # A longer vector passes topics at wider angles than buckets allow for, so it is matched exactly.
@@ -50,7 +50,7 @@ def keyword_overlap(articles: DataFrame, topics: DataFrame) -> DataFrame:
     The articles are spread by id first. The far more numerous pairs are then counted where they
     arise, and a word that is common everywhere sends nothing extra through a shuffle.
     """
-    n_partitions = int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(articles.sparkSession)
     spread = articles.select("line_id", "words").repartition(n_partitions, "line_id")
     article_words = spread.select("line_id", F.explode_outer("words").alias("word"))
     topic_words = topics.select("topic_id", F.explode("words").alias("word"))

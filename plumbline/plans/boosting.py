@@ -10,7 +10,7 @@ from plumbline.operators.scoring import score
 from plumbline.plans import inputs
 from plumbline.runtime.scratch import scratch_folder
 from plumbline.sources.model_folders import save_model
-from plumbline.sources.model_tables import read_node_table
+from plumbline.sources.model_tables import read_model_table
 from plumbline.sources.tables import load_table
 
 
@@ -41,7 +41,7 @@ def fit_gbt_regressor(spark: SparkSession, data_folder: str) -> DataFrame:
     examples = features.labelled_by_spend(inputs.profiles(spark, data_folder))
     folder = scratch_folder(spark, "regressor")
     save_model(spark, boosting.fit_gbt_regressor(examples), folder)
-    nodes = read_node_table(spark, trees.REGRESSOR, {0: folder})
+    nodes = read_model_table(spark, "gbt_regressor", {0: folder})
     errors = trees.error_by_tree_count(examples, nodes).selectExpr(
         "n_trees - 1L AS tree_no", "n_rows", "loss AS train_mse"
     )

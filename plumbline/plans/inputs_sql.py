@@ -19,10 +19,14 @@ entries AS (SELECT * EXCLUDE (tokens, packed), unnest(tokens) AS feature FROM ex
 """
 
 VOCABULARIES = r"""
+logistic_ages AS (
+    SELECT model_id, intercept, len(weights) AS n_weights,
+        row_number() OVER (ORDER BY model_id DESC) - 1 AS age
+    FROM saved_logistic
+),
 line_pieces AS (
-    SELECT model_id, line_no, len(weights) AS n_weights,
-        string_split(regexp_replace(line, '\r$', ''), ' ') AS pieces
-    FROM vocabulary_lines JOIN saved_logistic USING (model_id)
+    SELECT *, string_split(regexp_replace(line, '\r$', ''), ' ') AS pieces
+    FROM vocabulary_lines JOIN logistic_ages USING (model_id)
 ),
 usable_lines AS (
     SELECT model_id, line_no, pieces[1] AS feature, try_cast(pieces[2] AS BIGINT) AS idx
@@ -37,11 +41,6 @@ indexed_weights AS (
     SELECT model_id, generate_subscripts(weights, 1) - 1 AS idx, unnest(weights) AS weight
     FROM saved_logistic
 ),
-logistic_ages AS (
-    SELECT model_id, intercept, len(weights) AS n_weights,
-        row_number() OVER (ORDER BY model_id DESC) - 1 AS age
-    FROM saved_logistic
-),
 named_weights AS (
     SELECT model_id, age, feature, idx, weight
     FROM vocabularies JOIN indexed_weights USING (model_id, idx) JOIN logistic_ages USING (model_id)

@@ -17,6 +17,10 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, "100000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def can_broadcast(table: DataFrame) -> bool:
     """Whether `table` is small enough to broadcast, measured rather than estimated.
 

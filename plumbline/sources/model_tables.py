@@ -1,11 +1,11 @@
 """Model folders as the tables of parameters that audits and scoring take.
 
 The layouts of `spark.ml` from release 1.6 on and those of `spark.mllib` are all understood, so a
-model saved long ago or elsewhere can still be audited. `folders` maps model ids to folders.
+model saved long ago or elsewhere can still be audited.
 """
 
-from collections.abc import Callable, Mapping
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegressionModel
@@ -13,31 +13,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.operators.trees import CLASSIFIER, REGRESSOR
 from plumbline.runtime.concurrency import map_concurrently
+from plumbline.runtime.files import SharedPath
 from plumbline.sources.model_folders import spark_model_folder
 
 
-def read_weight_table(spark: SparkSession, kind: str, folders: Mapping[int, str]) -> DataFrame:
-    """`(model_id, intercept, weights)` of `linear` or of binary `logistic` models."""
-    return _read_each(spark, kind, folders, _weights)
+def is_model_folder(spark: SparkSession, path: str) -> bool:
+    return any(SharedPath(spark, f"{path}/{name}").exists() for name in ("about", "metadata"))
 
 
-def read_center_table(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
-    """`(model_id, cluster_no, center)` of k-means models."""
-    return _read_each(spark, "kmeans", folders, _centers)
+def read_model_table(spark: SparkSession, kind: str, folders: Mapping[int, str]) -> DataFrame:
+    """The models of one kind, given as a mapping from model ids to folders.
 
+    Linear and logistic models become `(model_id, intercept, weights)`, k-means models
+    `(model_id, cluster_no, center)`, and boosted models their nodes, numbered root first.
+    """
+    read = {
+        "linear": _weights,
+        "logistic": _weights,
+        "kmeans": _centers,
+        "gbt_classifier": partial(_nodes, kind=CLASSIFIER),
+        "gbt_regressor": partial(_nodes, kind=REGRESSOR),
+    }[kind]
 
-def read_node_table(spark: SparkSession, kind: str, folders: Mapping[int, str]) -> DataFrame:
-    """The nodes of boosted `classifier` or `regressor` models, numbered root first in each tree."""
-    return _read_each(spark, f"gbt_{kind}", folders, _nodes).withColumn("kind", F.lit(kind))
-
-
-def _read_each(
-    spark: SparkSession,
-    kind: str,
-    folders: Mapping[int, str],
-    read: Callable[[SparkSession, str], DataFrame],
-) -> DataFrame:
     def read_one(model_id: int) -> DataFrame:
         parameters = read(spark, spark_model_folder(spark, kind, folders[model_id]))
         return parameters.select(F.lit(model_id).cast("bigint").alias("model_id"), "*")
@@ -65,12 +64,13 @@ def _centers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _nodes(spark: SparkSession, folder: str) -> DataFrame:
+def _nodes(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     trees = spark.read.parquet(f"{folder}/treesMetadata").toDF("treeID", "metadata", "tree_weight")
     return (
         spark.read.parquet(f"{folder}/data")
         .join(trees, "treeID")
         .selectExpr(
+            f"'{kind}' AS kind",
             "bigint(treeID) AS tree_no",
             "tree_weight",
             "bigint(nodeData.id) AS node_no",
