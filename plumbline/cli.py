@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from plumbline.jobs import audits, evaluation, model_release, quarantine
 from plumbline.jobs.daily_topics import DailyTopics
 from plumbline.jobs.device_scores import DeviceScores
+from plumbline.jobs.splitting import write_split
 from plumbline.jobs.topic_store import TopicStore
 from plumbline.jobs.vocabulary_table import VocabularyTable
-from plumbline.operators import comparison, features, kmeans, registry, sampling
+from plumbline.operators import comparison, kmeans, registry, sampling
 from plumbline.operators.saved_vocabularies import SavedLogistic
 from plumbline.operators.topics import MAX_KEYWORDS, THRESHOLD
-from plumbline.operators.topics.articles import DIMENSIONS, unpack_keywords
+from plumbline.operators.topics.articles import DIMENSIONS, parse_articles, unpack_keywords
+from plumbline.operators.topics.sharding import cluster_topics_sharded
 from plumbline.operators.topics.single_pass import RANKINGS, Rule
 from plumbline.plans.catalog import named_queries
 from plumbline.sources import model_tables
+from plumbline.sources.day_folders import read_day_folders
 from plumbline.sources.tables import SCHEMAS, scan_table, table_path
 from plumbline.sources.vocabulary_files import read_vocabulary_files
 from plumbline.streaming.inbox import read_inbox
@@ -52,6 +55,9 @@ _ARGUMENTS = {
     },
     "--strict": {"action": "store_true", "help": "fail on unusable input instead of skipping it"},
     "--seed": {"type": int, "default": sampling.DEFAULT_SEED},
+    "--key": {"nargs": "+", "default": ["row_id"], "help": "rows equal in these stay together"},
+    "--test-share": {"type": float, "default": 0.3},
+    "--shard-size": {"type": int, "help": "the most articles that one task places at a time"},
     "--clusters": {"type": int, "default": kmeans.CLUSTERS},
     "--by-day": {"action": "store_true", "help": "fit each day of logged_at alone"},
     "--union": {"action": "store_true", "help": "compare over the features of either model"},
@@ -119,6 +125,14 @@ def check_inputs(spark: SparkSession, args: Namespace) -> DataFrame:
     return quarantine.quarantine(tables, args.output, args.strict)
 
 
+@_takes("table", "output", "--key", "--test-share", "--seed")
+def split(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a table as a training and a test set."""
+    rows = scan_table(spark, args.table)
+    sides = write_split(rows, args.key, args.output, args.test_share, args.seed)
+    return sides.groupBy("side").count()
+
+
 @_takes("data", "output")
 def release_models(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, save and verify all five kinds of model."""
@@ -181,7 +195,7 @@ def extend_vocabulary(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add new feature names to a stored copy of the newest model's vocabulary."""
     saved, table = _newest_logistic(spark, args), VocabularyTable(spark, args.output)
     table.initialize(saved.vocabularies(), sum(saved.n_weights.values()))
-    table.extend(features.parse_tokens(scan_table(spark, args.table)))
+    table.extend(scan_table(spark, args.table))
     return table.read()
 
 
@@ -201,6 +215,14 @@ def daily_topics(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.report().where(F.col("stat_date") == args.day) if args.day else store.report()
 
 
+@_takes("input", "--day", "--shard-size", *_RULE)
+def sharded_topics(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cluster article files approximately, for days too large for one ordered pass."""
+    articles = parse_articles(read_day_folders(spark, args.input, args.day), args.dimensions)
+    topics = cluster_topics_sharded(articles, _rule(args), args.shard_size)
+    return topics.join(articles.select("line_id", "doc_id"), "line_id")
+
+
 @_takes("table", "output", *_RULE)
 def backfill_topics(spark: SparkSession, args: Namespace) -> DataFrame:
     """Continue stored daily topics with a table of late article lines."""

@@ -12,15 +12,11 @@ WHITE_SPACE = r"[\t-\r ]"
 # Stands for one number in the layouts that `matches_layout` takes.
 NUMBER = "<number>"
 
-
-def _number_pattern(whole_digits: str, exponent_digits: str) -> str:
-    mantissa = rf"(?:[0-9]{whole_digits}+(?:\.[0-9]*+)?+|\.[0-9]++)"
-    exponent = rf"(?:[eE][+-]?+[0-9]{exponent_digits}+)?+"
-    return rf"{WHITE_SPACE}*+[+-]?+{mantissa}{exponent}{WHITE_SPACE}*+"
-
-
-_ANY_DECIMAL = _number_pattern("+", "+")
-_DECIMAL_THAT_CANNOT_OVERFLOW = _number_pattern("{1,200}", "{1,2}")
+_SHORT_PLAIN_DECIMAL = r"-?+[0-9]{1,200}+(?:\.[0-9]++)?+"
+_ANY_DECIMAL = (
+    rf"{WHITE_SPACE}*+[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)"
+    rf"(?:[eE][+-]?+[0-9]++)?+{WHITE_SPACE}*+"
+)
 
 
 def is_finite(value: Column | str) -> Column:
@@ -35,10 +31,10 @@ def finite_or_null(value: Column | str) -> Column:
 def matches_layout(text: Column, layout: str, numbers: Column) -> Column:
     """Whether `text` matches the regular expression `layout` with a number at every `NUMBER`.
 
-    `numbers` is the array of those numbers. It is evaluated only for the rare text whose digits
-    could overflow a double, so a validity filter costs one match and parses nothing.
+    `numbers` is the array of those numbers. It is needed only to rule out an overflow, which short
+    plain decimals cannot cause, so for ordinary text a filter costs one match and parses nothing.
     """
-    plain = text.rlike(layout.replace(NUMBER, _DECIMAL_THAT_CANNOT_OVERFLOW))
+    plain = text.rlike(layout.replace(NUMBER, _SHORT_PLAIN_DECIMAL))
     in_range = ~F.arrays_overlap(numbers, F.array(F.lit(float("inf")), F.lit(float("-inf"))))
     return plain | (text.rlike(layout.replace(NUMBER, _ANY_DECIMAL)) & in_range)
 

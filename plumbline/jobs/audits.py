@@ -94,7 +94,7 @@ def audit_kmeans(
     """Compare fresh k-means centers with the equally numbered ones of the newest saved model."""
     points = materialize(features.parse_points(rows, strict=strict).select("features"))
     _LOG.info("k-means audit: %d rows rejected", rows.count() - points.count())
-    new = kmeans.cluster_sizes(points, {0: kmeans.fit_centers(points, k)})
+    new = kmeans.cluster_sizes(points, kmeans.fit_centers(points, k))
     old = registry.newest(saved).select("cluster_no", F.col("center").alias("saved"))
     paired = vector_cosine(new.join(old, "cluster_no", "left"), "center", "saved")
     paired = features.spread_array(paired, "center", ["x", "y"])

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.operators.features import parse_tokens
 from plumbline.operators.logistic import LogisticModels, score_logistic
 from plumbline.operators.rows import keep_latest
 from plumbline.sources.table_store import Change, TableStore
@@ -26,7 +25,7 @@ class DeviceScores:
         """Merge a delivery of examples. Only each device's latest one is scored."""
         rows = delivery.select("device_id", "row_id", "logged_at", "packed")
         latest = _latest_per_device(rows.dropna(subset=["device_id", "packed"]))
-        self._store.commit(Change(add={"scores": score_logistic(parse_tokens(latest), models)}))
+        self._store.commit(Change(add={"scores": score_logistic(latest, models)}))
 
     def read(self) -> DataFrame:
         """`(device_id, row_id, logged_at, probability, prediction)`."""

@@ -92,11 +92,11 @@ def evaluate_random_labels(
 
 def evaluate_logistic(rows: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The logistic model's overall precision on held-out rows. The model is saved in `output`."""
-    labelled = features.labelled_tokens(rows).select("row_id", "label", "tokens")
+    labelled = features.labelled_tokens(rows).select("row_id", "label", "packed")
     train, test = separate_sides(_split(labelled, ["row_id"], LOGISTIC_TEST_SHARE, seed))
     fit = logistic.fit_logistic(logistic.prepare_training(train))
     save_model(rows.sparkSession, fit, output)
-    tested = logistic.score_logistic(test.select("label", "tokens"), logistic.as_models(fit))
+    tested = logistic.score_logistic(test.select("label", "packed"), logistic.as_models(fit))
     is_right = F.col("prediction") == F.col("label")
     return _both_sides(train, tested).agg(
         *_row_counts(rows),
@@ -117,7 +117,7 @@ def tune_logistic_penalty(
     examples = features.labelled_tokens(rows)
     validates = F.coalesce(F.to_date("logged_at") >= validate_from, F.lit(False))
     training = logistic.prepare_training(examples.where(~validates))
-    validation = examples.where(validates).select("label", "tokens")
+    validation = examples.where(validates).select("label", "packed")
 
     def fit(penalty: float) -> logistic.LogisticFit:
         return logistic.fit_logistic(training, penalty, _TUNING_ITERATIONS, _TUNING_TOLERANCE)

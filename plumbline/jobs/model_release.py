@@ -64,7 +64,7 @@ def _predict_with_both(
 ) -> DataFrame:
     if not isinstance(trained, LogisticFit):
         return score(loaded, score(trained, examples, prediction="before"), prediction="after")
-    scored = logistic.with_margins(examples.select("tokens"), logistic.as_models(trained, loaded))
+    scored = logistic.with_margins(examples.select("packed"), logistic.as_models(trained, loaded))
     before, after = (predicted_class(F.get("margins", place)) for place in range(2))
     return scored.withColumns({"before": before, "after": after})
 

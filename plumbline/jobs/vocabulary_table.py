@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.operators.vocabulary import number_new_features
+from plumbline.operators.vocabulary import feature_entries, number_new_features
 from plumbline.sources.table_store import Change, TableStore
 
 
@@ -22,7 +22,7 @@ class VocabularyTable:
     def extend(self, examples: DataFrame) -> None:
         """Give the unknown features of `examples` the next indices, in code point order."""
         next_idx = self._store.notes["next_idx"]
-        seen = examples.select(F.explode("tokens").alias("feature")).distinct()
+        seen = feature_entries(examples).distinct()
         new = number_new_features(seen, self.read(), next_idx, ["feature"])
         if n_new := new.count():
             rows = {"features": new.withColumn("is_new", F.lit(True))}

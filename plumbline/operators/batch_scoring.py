@@ -108,6 +108,11 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()))
 
 
+def flatten_names(lists: pa.ListArray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The row of every string in a list column, and those strings."""
+    return lists.value_parent_indices().to_numpy(), lists.flatten().dictionary_encode()
+
+
 def row_blocks(n_rows: int, width: int) -> Iterator[slice]:
     """Slices of the rows such that a block of `width` columns stays within a few megabytes."""
     step = max(1, _BLOCK_CELLS // max(1, width))

@@ -95,7 +95,7 @@ def prediction_agreement(examples: DataFrame, models: LogisticModels) -> DataFra
     pairs = _pairs(models, combinations)
     a, b = F.get("margins", "place_a"), F.get("margins", "place_b")
     measured = (
-        with_margins(examples.select("tokens"), models)
+        with_margins(examples.select("packed"), models)
         .select("margins", each_of(pairs, _PAIR_COLUMNS))
         .withColumn("gap", F.abs(sigmoid(a) - sigmoid(b)))
         .groupBy(*_PAIR)

@@ -1,7 +1,8 @@
 """Raw columns into model inputs: packed numbers, packed feature names and device profiles.
 
 Dense features are an `array<double>` column `features`; they become Spark ML vectors only at the
-estimator. Named features are an `array<string>` column `tokens`.
+estimator. Named features stay `packed` until they are used, because one string is much cheaper to
+shuffle or to hand to Arrow than an array of them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -63,15 +64,19 @@ def profile_status() -> Column:
     )
 
 
+def named_examples(rows: DataFrame) -> DataFrame:
+    """The rows that a logistic model can score, whatever their label."""
+    return rows.where(F.isnotnull("packed"))
+
+
 def parse_tokens(rows: DataFrame) -> DataFrame:
-    """Replace `packed` by `tokens`, leaving out the rows where it is null."""
-    packed = rows.where(F.isnotnull("packed"))
-    return packed.withColumn("tokens", text.feature_names("packed")).drop("packed")
+    """`named_examples` with the array `tokens` of their distinct feature names."""
+    return named_examples(rows).withColumn("tokens", text.feature_names("packed"))
 
 
 def labelled_tokens(rows: DataFrame, strict: bool = False) -> DataFrame:
-    """The examples that a logistic model can learn from, with `tokens`."""
-    return parse_tokens(accepted(rows, token_status(), strict))
+    """The examples that a logistic model can learn from."""
+    return accepted(rows, token_status(), strict)
 
 
 def parse_dense(rows: DataFrame, names: Sequence[str] = DENSE_FEATURES) -> DataFrame:

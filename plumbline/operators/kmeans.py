@@ -2,13 +2,15 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.literals import constant, small_table
+from plumbline.functions.vectors import total
 from plumbline.runtime.concurrency import map_concurrently
 from plumbline.runtime.limits import collect_at_most
 from plumbline.runtime.scratch import materialize
@@ -31,7 +33,8 @@ def fit_kmeans(
     points: DataFrame, k: int = CLUSTERS, seed: int = 1, max_iterations: int = MAX_ITERATIONS
 ) -> KMeansModel:
     """Fit `k` clusters to the unscaled points, seeded by k-means||."""
-    estimator = KMeans(k=k, seed=seed, initSteps=SEEDING_STEPS, maxIter=max_iterations, tol=TOLERANCE)
+    settings = {"initSteps": SEEDING_STEPS, "maxIter": max_iterations, "tol": TOLERANCE}
+    estimator = KMeans(k=k, seed=seed, **settings)
     return estimator.fit(points.select(array_to_vector("features").alias("features")))
 
 
@@ -49,63 +52,48 @@ def saved_centers(model: DataFrame) -> Centers:
     return dict(collect_at_most(model.select("cluster_no", "center"), MAX_CENTERS, "centers"))
 
 
-def nearest_center(centers: Centers) -> Column:
-    """A struct of `squared_distance` and `cluster_no` for `features`; ties go to the lowest number."""
-    if not centers or sum(map(len, centers.values())) > _COMPILED_COORDINATES:
-        return F.array_min(F.transform(F.map_entries(_center_map(centers)), _candidate))
-
-    def candidate(number: int, center: list[float]) -> str:
-        terms = (f"pow(features[{place}] - ({value!r}D), 2)" for place, value in enumerate(center))
-        return f"struct({' + '.join(terms)} AS squared_distance, {number}L AS cluster_no)"
-
-    candidates = [candidate(*entry) for entry in centers.items()]
-    return F.expr(f"least({', '.join(candidates)}, NULL)")
-
-
 def score_kmeans(points: DataFrame, centers: Centers) -> DataFrame:
-    """Add each point's nearest `cluster_no`, that `center` and the `distance` to it."""
+    """Add each point's nearest `cluster_no`, that `center` and the `distance` to it.
+
+    Ties go to the lowest number.
+    """
+    numbers = sorted(centers)
+    vectors = [centers[number] for number in numbers]
+    place = F.col("_place")
+    nearest = {
+        "cluster_no": F.get(constant(numbers, "array<bigint>"), place),
+        "center": F.get(constant(vectors, "array<array<double>>"), place),
+        "distance": F.sqrt(F.get("_squares", place)),
+    }
     return (
-        points.withColumn("_nearest", nearest_center(centers))
-        .withColumn("cluster_no", F.col("_nearest.cluster_no"))
-        .withColumn("center", _center_map(centers)[F.col("cluster_no")])
-        .withColumn("distance", F.sqrt("_nearest.squared_distance"))
-        .drop("_nearest")
+        _with_squared_distances(points, vectors)
+        .withColumn("_place", F.array_position("_squares", F.array_min("_squares")).cast("int") - 1)
+        .select(*points.columns, *(value.alias(name) for name, value in nearest.items()))
     )
 
 
-def cluster_sizes(points: DataFrame, models: dict[int, Centers]) -> DataFrame:
-    """For several models in one pass: `model`, `cluster_no`, `center`, `n_points` and `cost`.
-
-    The cost is the sum of squared distances, and `n_rows` counts all points.
-    """
-    nearest = [
-        nearest_center(centers).withField("model", F.lit(model)) for model, centers in models.items()
-    ]
-    sizes = (
-        points.select(F.inline(F.array(*nearest)))
-        .groupBy("model", "cluster_no")
-        .agg(F.count("*").alias("n_points"), F.sum("squared_distance").alias("cost"))
-    )
+def cluster_sizes(points: DataFrame, centers: Centers) -> DataFrame:
+    """Each `center` with its `n_points`, their squared distances as `cost`, and all `n_rows`."""
+    nearest = score_kmeans(points, centers).groupBy("cluster_no")
+    totals = nearest.agg(F.count("*").alias("n_points"), F.sum(F.pow("distance", 2)).alias("cost"))
+    found = {row.cluster_no: row.asDict() for row in totals.collect()}
+    empty = {"n_points": 0, "cost": 0.0, "n_rows": sum(row["n_points"] for row in found.values())}
     records = (
-        {"model": model, "cluster_no": number, "center": center}
-        for model, centers in models.items()
+        {"cluster_no": number, "center": center, **empty, **found.get(number, {})}
         for number, center in centers.items()
     )
-    return (
-        small_table(points.sparkSession, records, "model int, cluster_no bigint, center array<double>")
-        .join(sizes, ["model", "cluster_no"], "left")
-        .fillna(0, ["n_points", "cost"])
-        .withColumn("n_rows", F.sum("n_points").over(Window.partitionBy("model")))
-    )
+    columns = "cluster_no bigint, center array<double>, n_points bigint, cost double, n_rows bigint"
+    return small_table(points.sparkSession, records, columns)
 
 
 def cost_by_k(points: DataFrame, cluster_counts: Sequence[int], seed: int = 1) -> DataFrame:
     """`cluster_sizes` of one fit per cluster count `k`. The points are parsed only once."""
     points = materialize(points.select("features"))
-    fits = map_concurrently(
-        points.sparkSession, lambda k: fit_centers(points, k, seed), cluster_counts
-    )
-    return cluster_sizes(points, dict(zip(cluster_counts, fits))).withColumnRenamed("model", "k")
+
+    def fit(k: int) -> DataFrame:
+        return cluster_sizes(points, fit_centers(points, k, seed)).withColumn("k", F.lit(k))
+
+    return reduce(DataFrame.union, map_concurrently(points.sparkSession, fit, cluster_counts))
 
 
 def refine_centers(
@@ -124,7 +112,7 @@ def refine_centers(
     width = len(next(iter(centers.values())))
     mean = F.array(*(F.avg(F.get("features", place)) for place in range(width)))
     for _ in range(max_iterations):
-        means = dict(points.groupBy(nearest_center(centers).cluster_no).agg(mean).collect())
+        means = dict(score_kmeans(points, centers).groupBy("cluster_no").agg(mean).collect())
         settled = all(math.dist(centers[number], means[number]) <= tolerance for number in means)
         centers = centers | means
         if settled:
@@ -135,22 +123,27 @@ def refine_centers(
 def cluster_agreement(points: DataFrame, old: Centers, new: Centers) -> DataFrame:
     """How the points of each old cluster spread over the new clusters."""
     share = F.col("n_points") / F.sum("n_points").over(Window.partitionBy("old_no"))
+    in_old = score_kmeans(points, old).select("features", F.col("cluster_no").alias("old_no"))
     return (
-        points.where(F.lit(bool(old and new)))
-        .groupBy(
-            nearest_center(old).cluster_no.alias("old_no"),
-            nearest_center(new).cluster_no.alias("new_no"),
-        )
+        score_kmeans(in_old, new)
+        .where(F.lit(bool(old and new)))
+        .groupBy("old_no", F.col("cluster_no").alias("new_no"))
         .agg(F.count("*").alias("n_points"))
         .withColumn("share_of_old", share)
     )
 
 
-def _center_map(centers: Centers) -> Column:
-    return constant(centers, "map<string, array<double>>").cast("map<bigint, array<double>>")
-
-
-def _candidate(center: Column) -> Column:
-    squares = F.zip_with("features", center.value, lambda x, y: F.pow(x - y, 2))
-    squared_distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-    return F.struct(squared_distance.alias("squared_distance"), center.key.alias("cluster_no"))
+def _with_squared_distances(points: DataFrame, centers: list[list[float]]) -> DataFrame:
+    """Add the array `_squares`, with one squared distance per center."""
+    if not 0 < sum(map(len, centers)) <= _COMPILED_COORDINATES:
+        squares = F.transform(
+            constant(centers, "array<array<double>>"),
+            lambda center: total(F.zip_with("features", center, lambda x, y: (x - y) ** 2)),
+        )
+        return points.withColumn("_squares", squares)
+    axes = {f"_x{axis}": F.zeroifnull(F.get("features", axis)) for axis in range(len(centers[0]))}
+    sums = (
+        " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(axes, center))
+        for center in centers
+    )
+    return points.withColumns(axes).withColumn("_squares", F.expr(f"array({', '.join(sums)})"))

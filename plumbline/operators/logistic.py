@@ -1,5 +1,6 @@
 """Binary logistic regression over named features: training, and scoring with any saved models."""
 
+import math
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -25,11 +26,11 @@ from plumbline.operators.vocabulary import (
     FeatureIndex,
     aggregate_lookups,
     build_vocabulary,
-    flatten_names,
     multi_hot,
+    split_names,
 )
 from plumbline.operators.wide_logistic import fit_weight_table
-from plumbline.runtime.limits import broadcast_bytes, can_broadcast
+from plumbline.runtime.limits import broadcast_bytes, can_broadcast, shuffle_partitions
 from plumbline.runtime.scratch import materialize
 
 # The standard training settings: L2 penalty on standardised weights, iterations and tolerance.
@@ -37,6 +38,8 @@ PENALTY = 0.6
 MAX_ITERATIONS = 101
 TOLERANCE = 1e-6
 
+_GRADIENTS_PER_MERGE = 6
+
 
 @dataclass(frozen=True)
 class LogisticModels:
@@ -85,7 +88,7 @@ def prepare_training(examples: DataFrame) -> TrainingSet:
     """Build the vocabulary of labelled examples and encode them by it."""
     vocabulary = build_vocabulary(examples)
     n_features = vocabulary.count()
-    encoded = multi_hot(examples.select("label", "tokens"), vocabulary).drop("n_unknown")
+    encoded = multi_hot(examples.select("label", "packed"), vocabulary).drop("n_unknown")
     vectors = sparse_vectors(encoded, n_features)
     return TrainingSet(vectors, vocabulary, vectors.count(), n_features)
 
@@ -119,16 +122,22 @@ def fit_logistic(
     """
     if not training.n_rows:
         raise ValueError("there are no labelled examples to train on")
-    spark = training.vectors.sparkSession
-    if 8 * training.n_features > broadcast_bytes(spark):
-        encoded = training.vectors.select("label", F.unwrap_udt("features").indices.alias("indices"))
+    if 8 * training.n_features > broadcast_bytes(training.vectors.sparkSession):
+        indices = F.unwrap_udt("features").indices.alias("indices")
+        encoded = training.vectors.select("label", indices)
         intercept, weights = fit_weight_table(
             encoded, training.vocabulary, penalty, max_iterations, tolerance
         )
         return LogisticFit(intercept, _name_weights(weights, training.vocabulary), None)
+    # Every partition sends a dense gradient per iteration: keep them few and merge them in a tree.
+    n_partitions = shuffle_partitions(training.vectors.sparkSession)
     model = LogisticRegression(
-        family="binomial", regParam=penalty, maxIter=max_iterations, tol=tolerance
-    ).fit(training.vectors)
+        family="binomial",
+        regParam=penalty,
+        maxIter=max_iterations,
+        tol=tolerance,
+        aggregationDepth=max(2, math.ceil(math.log(n_partitions, _GRADIENTS_PER_MERGE))),
+    ).fit(training.vectors.coalesce(n_partitions))
     return LogisticFit(model.intercept, model_weights(model, training.vocabulary), model)
 
 
@@ -142,7 +151,7 @@ def model_weights(model, vocabulary: DataFrame) -> DataFrame:
 def as_models(*fits: LogisticFit) -> LogisticModels:
     """Trained models in the form that scoring takes, with ids from 0."""
     tables = (
-        fit.weights.select(F.lit(place).cast("bigint").alias("model_id"), "feature", "idx", "weight")
+        fit.weights.withColumn("model_id", F.lit(place).cast("bigint")).drop("n_rows")
         for place, fit in enumerate(fits)
     )
     intercepts = {place: fit.intercept for place, fit in enumerate(fits)}
@@ -150,7 +159,7 @@ def as_models(*fits: LogisticFit) -> LogisticModels:
 
 
 def with_margins(examples: DataFrame, models: LogisticModels) -> DataFrame:
-    """Replace `tokens` by `margins`, one per model, in a single pass over the examples.
+    """Replace `packed` by `margins`, one per model, in a single pass over the examples.
 
     A margin is the intercept plus the weights at the distinct indices of the known features.
     Small models are broadcast and the examples are not shuffled. Large ones are joined.
@@ -158,7 +167,7 @@ def with_margins(examples: DataFrame, models: LogisticModels) -> DataFrame:
     weights = models.weights.select("model_id", "feature", "idx", "weight")
     intercepts = {model_id: models.intercepts[model_id] for model_id in models.ids}
     if can_broadcast(weights):
-        schema = result_schema(examples.drop("tokens"), "margins array<double>")
+        schema = result_schema(examples.drop("packed"), "margins array<double>")
         return score_with_broadcast(examples, weights, partial(_scorer, intercepts), schema)
     hits = F.sort_array(F.collect_set(F.struct("model_id", "idx", "weight"))).alias("_hits")
     looked_up = aggregate_lookups(examples, weights, hits)
@@ -166,7 +175,7 @@ def with_margins(examples: DataFrame, models: LogisticModels) -> DataFrame:
 
 
 def score_logistic(examples: DataFrame, models: LogisticModels) -> DataFrame:
-    """Replace `tokens` by the `probability` and `prediction` of the newest of `models`."""
+    """Replace `packed` by the `probability` and `prediction` of the newest of `models`."""
     if not models.ids:
         raise ValueError("there is no logistic model to score with")
     margin = F.element_at("margins", -1)
@@ -188,10 +197,10 @@ def _scorer(intercepts: dict[int, float], weights: pa.Table) -> Scorer:
         models.append((intercept, index, by_index))
 
     def score(batch: pa.RecordBatch) -> Columns:
-        rows, names = flatten_names(batch["tokens"])
+        rows, names = split_names(batch["packed"])
         margins = np.empty((batch.num_rows, len(models)))
         for place, (intercept, index, by_index) in enumerate(models):
-            owners, indices = index.distinct_known(rows, index.look_up(names))
+            owners, indices = index.known(rows, index.look_up(names))
             margins[:, place] = intercept + np.bincount(owners, by_index[indices], batch.num_rows)
         return {"margins": from_matrix(margins)}
 

@@ -20,15 +20,15 @@ def line_field(place: int) -> Column:
 
 
 def is_well_formed(dimensions: int = DIMENSIONS) -> Column:
-    layout = rf"{_UP_TO_VECTOR}{number_list(dimensions)}(?:\x01|\z)"
-    return matches_layout(F.col("line"), layout, F.concat(_raw_weights(), _vector()))
+    layout = rf"{_UP_TO_VECTOR}{number_list(dimensions)}\r?+(?:\x01|\z)"
+    return matches_layout(F.col("line"), layout, F.concat(_keywords().weight, _vector()))
 
 
 def article_status(dimensions: int = DIMENSIONS) -> Column:
     line = F.col("line")
     diagnosis = first_problem(
         few_fields=~line.rlike(rf"\A{_FIELD}{_FIELD}"),
-        bad_keywords=~matches_layout(line, _UP_TO_VECTOR, _raw_weights()),
+        bad_keywords=~matches_layout(line, _UP_TO_VECTOR, _keywords().weight),
         bad_vector=F.lit(True),
     )
     return F.when(is_well_formed(dimensions), OK).otherwise(diagnosis)
@@ -61,9 +61,13 @@ def is_late() -> Column:
     return F.to_date("arrived_at") > day_of()
 
 
-def _raw_weights() -> Column:
-    numbers = F.regexp_extract_all(line_field(1), F.lit(":([^,:]*+)[^,]*+"))
-    return numbers.try_cast("array<double>")
+def _keywords() -> Column:
+    def parse(piece: Column, place: Column) -> Column:
+        weight = F.substring_index(F.substring_index(piece, ":", 2), ":", -1).try_cast("double")
+        word = F.substring_index(piece, ":", 1)
+        return F.struct(word.alias("word"), place.alias("place"), weight.alias("weight"))
+
+    return F.transform(F.split(line_field(1), ","), parse)
 
 
 def _vector() -> Column:
@@ -72,21 +76,9 @@ def _vector() -> Column:
 
 def _unpack(lines: DataFrame) -> DataFrame:
     """Sort the keywords by word and place, and keep the last of each word."""
-    words = F.regexp_extract_all(line_field(1), F.lit("([^,:]*+):[^,]*+"))
-    places = F.sequence(F.lit(1), F.size("word")).alias("place")
     last_of_each = F.filter(
-        "_keywords", lambda entry, at: ~entry.word.eqNullSafe(F.get("_keywords", at + 1).word)
-    )
-    return (
-        lines.withColumns({"doc_id": line_field(0), "word": words, "weight": _raw_weights()})
-        .withColumn("vec", _vector())
-        .withColumn("_keywords", F.sort_array(F.arrays_zip("word", places, "weight")))
-        .withColumn("_keywords", last_of_each)
-        .select(
-            *(column for column in lines.columns if column != "line"),
-            "doc_id",
-            F.col("_keywords.word").alias("words"),
-            F.col("_keywords.weight").alias("weights"),
-            "vec",
-        )
+        "keywords", lambda entry, at: ~entry.word.eqNullSafe(F.get("keywords", at + 1).word)
     )
+    parts = {"doc_id": line_field(0), "keywords": F.sort_array(_keywords()), "vec": _vector()}
+    unpacked = unpack_keywords(lines.withColumns(parts).withColumn("keywords", last_of_each))
+    return unpacked.select(*lines.drop("line").columns, "doc_id", "words", "weights", "vec")

@@ -4,8 +4,8 @@ Each placement changes what the next article sees, so the placements of one grou
 Everything around that chain is distributed:
 
 * Spark sorts the articles and streams them through the pass, which holds topics but no members.
-* A group with more than `task_rows` articles advances in waves, with its topics stored between
-  them. No task gets more than a wave, and a lost executor costs at most one.
+* A group of more than a few times `task_rows` articles advances in waves, with its topics stored
+  between them. No task gets more than a wave of a group, and a lost executor costs at most one.
 * A topic that no article of a wave passes beforehand cannot change during the wave. Where topics
   are many, the cluster finds these in tiles and they bypass the task, and with them the part of the
   work that grows quadratically.
@@ -51,6 +51,8 @@ _RECORD_COLUMNS = (
     "sum_vec array<double>"
 )
 _MAX_DAYS = 100_000
+# Articles are streamed rather than held, so a wave takes this many times `task_rows` of them.
+_WAVE_FACTOR = 3
 _TOPICS_PER_BATCH = 5_000
 
 
@@ -94,13 +96,11 @@ def cluster_topics(
     """
     if "n_articles" not in articles.columns:
         articles = articles.withColumn("n_articles", F.lit(1).cast("bigint"))
-    passes = _Passes(rule, tuple(group), tuple(order), task_rows(articles.sparkSession))
-    n_waves = math.ceil(passes.largest_group(articles) / passes.wave_size)
-    return passes.in_waves(articles, start, n_waves) if n_waves > 1 else passes.one(articles, start)
+    return _Passes(rule, tuple(group), tuple(order)).run(articles, start)
 
 
 def cluster_from_saved(articles: DataFrame, saved: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """The members when each day starts from its own copy of `saved`; `is_saved` tells who joined."""
+    """The members when each day starts from its own copy of `saved`, marked by `is_saved`."""
     numbered = number_rows(
         saved.select("topic_id", "words", "weights", "sum_vec"), ["topic_id"], "topic_no"
     )
@@ -116,7 +116,7 @@ def cluster_from_saved(articles: DataFrame, saved: DataFrame, rule: Rule = Rule(
 
 def cluster_small_groups(articles: DataFrame, rule: Rule, group: Sequence[str]) -> Clustering:
     """`cluster_topics` without measuring, for groups whose size the caller has bounded."""
-    return _Passes(rule, tuple(group), ("line_id",), wave_size=0).one(articles, None)
+    return _Passes(rule, tuple(group), ("line_id",)).wave(articles, None)
 
 
 def day_sizes(rows: DataFrame) -> dict[str, int]:
@@ -133,34 +133,37 @@ class _Passes:
     rule: Rule
     group: tuple[str, ...]
     order: tuple[str, ...]
-    wave_size: int
 
-    def largest_group(self, rows: DataFrame) -> int:
-        return rows.groupBy(*self.group).count().agg(F.max("count")).first()[0] or 0
-
-    def in_waves(self, articles: DataFrame, topics: DataFrame | None, n_waves: int) -> Clustering:
+    def run(self, articles: DataFrame, topics: DataFrame | None) -> Clustering:
         spark = articles.sparkSession
+        wave_size = _WAVE_FACTOR * task_rows(spark)
+        n_waves = math.ceil(self._largest_group(articles) / wave_size)
+        if n_waves <= 1:
+            return self.wave(articles, topics)
         folder = scratch_folder(spark, "waves")
-        numbered = number_within(articles, self.group, self.order, "wave")
-        by_wave = numbered.withColumn("wave", F.floor(F.col("wave") / self.wave_size))
+        numbered = number_within(materialize(articles), self.group, self.order, "wave")
+        by_wave = numbered.withColumn("wave", F.floor(F.col("wave") / wave_size))
         by_wave.write.partitionBy("wave").parquet(f"{folder}/articles")
         for wave in range(n_waves):
             own = spark.read.schema(articles.schema).parquet(f"{folder}/articles/wave={wave}")
-            records = self.one(own, topics).records
+            records = self.wave(own, topics).records
             records.write.parquet(f"{folder}/records/{wave}")
             read = spark.read.schema(records.schema).parquet
             topics = Clustering(read(f"{folder}/records/{wave}"), self.group).topics
         members = read(f"{folder}/records/*").where(F.col("record") == MEMBER)
         return Clustering(_add_topics(members, topics), self.group)
 
-    def one(self, articles: DataFrame, topics: DataFrame | None) -> Clustering:
-        if topics is None or self.largest_group(topics) <= self.wave_size // 2:
+    def wave(self, articles: DataFrame, topics: DataFrame | None) -> Clustering:
+        if topics is None or self._largest_group(topics) <= task_rows(topics.sparkSession) // 2:
             return Clustering(self._place(articles, topics), self.group)
         key = [*self.group, "topic_no"]
         needed = self._needed_topics(articles, topics)
         records = self._place(articles, topics.join(needed, key, "semi"))
         return Clustering(_add_topics(records, topics.join(needed, key, "anti")), self.group)
 
+    def _largest_group(self, rows: DataFrame) -> int:
+        return rows.groupBy(*self.group).count().agg(F.max("count")).first()[0] or 0
+
     def _needed_topics(self, articles: DataFrame, topics: DataFrame) -> DataFrame:
         """The topics that some article passes, the newest one, and any still to be ranked."""
         key = [*self.group, "topic_no"]

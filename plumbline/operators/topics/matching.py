@@ -69,8 +69,9 @@ def rank_topics(articles: DataFrame, topics: DataFrame, count: int = 5) -> DataF
     if can_broadcast(topics):
         return score_with_broadcast(articles, topics, factory, schema)
     leaders = score_in_tiles(articles, topics, factory, schema, ["line_id"], ["topic_id"])
-    rank = F.row_number().over(Window.partitionBy("line_id").orderBy(F.desc("n_shared"), "topic_id"))
-    return leaders.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
+    order = Window.partitionBy("line_id").orderBy(F.desc("n_shared"), "topic_id")
+    ranked = leaders.withColumn("rank_no", F.row_number().over(order))
+    return ranked.where(F.col("rank_no") <= count)
 
 
 def topic_score(articles: DataFrame, topics: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -162,8 +163,9 @@ class _Matcher:
             per_tile.dropna(subset="score")
             .groupBy("line_id")
             .agg(F.min_by(found, F.struct(-F.col("n_shared"), *self._key)).alias("best"))
+            .select("line_id", "best.*")
         )
-        return articles.select(*self._kept).join(best.select("line_id", "best.*"), "line_id", "left")
+        return articles.select(*self._kept).join(best, "line_id", "left")
 
 
 def _into_buckets(
@@ -184,7 +186,8 @@ def _best_topics(
     key: list[str], threshold: float, planes: Hyperplanes | None, table: pa.Table
 ) -> Scorer:
     table = table.sort_by([(name, "ascending") for name in key])
-    by_vector, by_word = TopicVectors(to_matrix(table["sum_vec"]), planes), TopicWords(table["words"])
+    by_vector = TopicVectors(to_matrix(table["sum_vec"]), planes)
+    by_word = TopicWords(table["words"])
 
     def match(batch: pa.RecordBatch) -> Columns:
         vectors, words = to_matrix(batch["vec"]), by_word.encode(batch["words"])
@@ -217,7 +220,8 @@ def _passing_pairs(threshold: float, table: pa.Table) -> Scorer:
 
     def pairs(batch: pa.RecordBatch) -> Columns:
         vectors = to_matrix(batch["vec"])
-        rows, topics, scores = map(np.concatenate, zip(nothing, *by_vector.passing(vectors, threshold)))
+        blocks = by_vector.passing(vectors, threshold)
+        rows, topics, scores = map(np.concatenate, zip(nothing, *blocks))
         return {
             "line_id": batch["line_id"].take(rows),
             "topic_id": topic_ids[topics],

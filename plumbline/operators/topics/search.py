@@ -8,8 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from plumbline.operators.batch_scoring import row_blocks
-from plumbline.operators.vocabulary import flatten_names
+from plumbline.operators.batch_scoring import flatten_names, row_blocks
 
 # Places of articles and of topics, in two arrays of equal length.
 Pairs = tuple[np.ndarray, np.ndarray]

@@ -7,6 +7,7 @@ pass it on average, which keeps merged topics about as tight as those of the exa
 """
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from plumbline.runtime.scratch import materialize
 _LEAST_SHARDS, _LEAST_SHARD_SIZE = 32, 500
 # The chance that two articles which barely pass each other never share a shard.
 _MISS_RATE = 0.2
+# An article gets one chance to join a topic but a piece gets several, so its bar is higher by this
+# share of the distance to 1. That keeps the number of topics close to the exact one.
+_MERGE_MARGIN = 0.1
 
 
 def cluster_topics_sharded(
@@ -40,12 +44,10 @@ def cluster_topics_sharded(
     even_share = max(sum(sizes.values()) // _LEAST_SHARDS, _LEAST_SHARD_SIZE)
     shard_size = shard_size or min(even_share, task_rows(articles.sparkSession))
     bits = _bits_per_day(sizes, shard_size)
-    n_merges = Hyperplanes.for_recall(max(bits.values(), default=0), rule.threshold, _MISS_RATE).tables
-
     moves = []
-    for stage in range(n_merges + 1):
+    for stage, own_rule in enumerate(_stage_rules(rule, max(bits.values(), default=0))):
         sharded = _into_shards(items, bits, shard_size, seed=stage)
-        placed = cluster_small_groups(sharded, rule, ["stat_date", "cell", "part"]).stored()
+        placed = cluster_small_groups(sharded, own_rule, ["stat_date", "cell", "part"]).stored()
         moves.append(placed.members.select("line_id", "stat_date", "topic_id"))
         split_days = [day for day, own_bits in bits.items() if own_bits]
         if not split_days:
@@ -57,6 +59,12 @@ def cluster_topics_sharded(
     return _follow(moves)
 
 
+def _stage_rules(rule: Rule, bits: int) -> list[Rule]:
+    """One stage for the articles, then more merging stages the finer the days are cut."""
+    merging = replace(rule, threshold=rule.threshold + _MERGE_MARGIN * max(0, 1 - rule.threshold))
+    return [rule] + [merging] * Hyperplanes.for_recall(bits, rule.threshold, _MISS_RATE).tables
+
+
 def _bits_per_day(sizes: dict[str, int], shard_size: int) -> dict[str, int]:
     return {day: math.ceil(math.log2(max(1, size / shard_size))) for day, size in sizes.items()}
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -96,19 +97,20 @@ class SinglePass:
         for start in range(0, len(articles), _BLOCK_ARTICLES):
             block = slice(start, start + _BLOCK_ARTICLES)
             self._reserve(_BLOCK_ARTICLES)
-            changed = np.empty(0, dtype=np.int64)
+            changed, changed_places = set(), np.empty(_BLOCK_ARTICLES, dtype=np.int64)
             for at, screened in enumerate(self._screen(means[block]), start):
-                article = articles[at]
-                place, score = self._choose(article, means[at], np.concatenate((screened, changed)))
-                yield self._add(article, vectors[at], place, score)
-                if place not in changed:
-                    changed = np.append(changed, place)
-            self._directions[changed] = directions(self._sums[changed])
-
-    def _screen(self, vectors: np.ndarray) -> list[np.ndarray]:
+                candidates = np.concatenate((screened, changed_places[: len(changed)]))
+                place, score = self._choose(articles[at], means[at], candidates)
+                yield self._add(articles[at], vectors[at], place, score)
+                changed_places[len(changed)] = place
+                changed.add(place)
+            self._directions[list(changed)] = directions(self._sums[list(changed)])
+
+    def _screen(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         found = screen(vectors, self._directions[: len(self.topics)], self._rule.threshold)
         rows, topics = map(np.concatenate, zip(*found))
-        return np.split(topics, np.searchsorted(rows, np.arange(1, len(vectors))))
+        bounds = np.searchsorted(rows, np.arange(len(vectors) + 1)).tolist()
+        return (topics[start:stop] for start, stop in pairwise(bounds))
 
     def _choose(
         self, article: Article, vector: np.ndarray, candidates: np.ndarray
@@ -117,7 +119,7 @@ class SinglePass:
         is_frozen = self._rule.ranking == "frozen"
         if is_frozen:
             self._freeze_ranks(article)
-        scores = self._sums.take(candidates, axis=0) @ vector / self._norms.take(candidates)
+        scores = self._sums.take(candidates, axis=0).dot(vector) / self._norms.take(candidates)
         passes = scores > self._rule.threshold
         passing = dict(zip(candidates[passes].tolist(), scores[passes].tolist()))
         if len(passing) < 2:
@@ -150,15 +152,17 @@ class SinglePass:
             self._merge_keywords(topic, article)
         total = self._sums[place]
         total += vector
-        self._norms[place] = math.sqrt(total @ total) or math.nan
+        self._norms[place] = math.sqrt(total.dot(total)) or math.nan
         return Placement(topic.topic_id, topic.topic_no, score, topic.n_articles, self._n_topics())
 
     def _merge_keywords(self, topic: Topic, article: Article) -> None:
         keywords = topic.keywords
         for word, weight in article.keywords.items():
             keywords[word] = keywords.get(word, 0.0) + weight
-        if len(keywords) > self._rule.max_keywords:
-            for word in topic.heaviest_first()[self._rule.max_keywords :]:
+        if (excess := len(keywords) - self._rule.max_keywords) > 0:
+            cut = sorted(keywords.values())[excess - 1]
+            lightest = sorted([(-value, word) for word, value in keywords.items() if value <= cut])
+            for _, word in lightest[-excess:]:
                 del keywords[word]
 
     def _n_topics(self) -> int:

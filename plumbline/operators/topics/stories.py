@@ -76,14 +76,15 @@ def _closest_parents(threshold: float, parents: pa.Table) -> Scorer:
             best = best[cosines[best] > threshold]
             found.append((rows[best], ids[places[best]], cosines[best]))
         rows, parent_ids, cosines = map(np.concatenate, zip(*found))
-        return {"topic_id": batch["topic_id"].take(rows), "parent_id": parent_ids, "cosine": cosines}
+        topic_ids = batch["topic_id"].take(rows)
+        return {"topic_id": topic_ids, "parent_id": parent_ids, "cosine": cosines}
 
     return closest
 
 
 def _origins(links: DataFrame, longest_chain: int) -> DataFrame:
-    """The end of every chain of links. Each join doubles the distance that the rows have covered."""
-    origins = links.select("topic_id", F.col("parent_id").alias("story_id"), F.lit(1).alias("age_days"))
+    """The end of every chain of links. Each join doubles the distance covered."""
+    origins = links.selectExpr("topic_id", "parent_id AS story_id", "1 AS age_days")
     covered = 1
     while covered < longest_chain:
         onward = origins.toDF("story_id", "further_id", "further_days")

@@ -1,11 +1,13 @@
 """Vocabularies, which give each feature name an index, and the encoding of examples by them.
 
+Examples have their feature names in `packed`, joined by commas.
 A vocabulary is a table `(feature, idx)`. It grows with the data and is never assumed to be small.
 """
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from plumbline.functions.text import feature_names
 from plumbline.operators.batch_scoring import (
     Columns,
     Scorer,
+    flatten_names,
     result_schema,
     score_with_broadcast,
     to_lists,
@@ -26,10 +29,14 @@ from plumbline.runtime.scratch import materialize
 _SKETCH_BITS = 14
 
 
+def feature_entries(examples: DataFrame, *keep: str) -> DataFrame:
+    """One row per example and `feature`, with the `keep` columns."""
+    return examples.select(*keep, F.explode(feature_names("packed")).alias("feature"))
+
+
 def feature_counts(examples: DataFrame) -> DataFrame:
     """`(feature, n_rows)`: how many examples have each feature."""
-    features = examples.select(F.explode("tokens").alias("feature"))
-    return features.groupBy("feature").agg(F.count("*").alias("n_rows"))
+    return feature_entries(examples).groupBy("feature").agg(F.count("*").alias("n_rows"))
 
 
 def build_vocabulary(examples: DataFrame) -> DataFrame:
@@ -48,7 +55,7 @@ def number_new_features(
 
 def missing_features(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The features that `vocabulary` lacks, with their rows, devices and first date."""
-    features = examples.select(F.explode("tokens").alias("feature"), "device_id", "logged_at")
+    features = feature_entries(examples, "device_id", "logged_at")
     unknown = lookup_join(features, vocabulary.select("feature"), ["feature"], "anti")
     return unknown.groupBy("feature").agg(
         F.count("*").alias("n_rows"),
@@ -90,24 +97,24 @@ def approx_vocabulary_size(rows: DataFrame) -> DataFrame:
     by_day = days.dropna(subset="day").select(
         F.col("day").cast("string").alias("period_name"),
         "n_rows",
-        F.hll_sketch_estimate("sketch").alias("n_features"),
+        _estimate(F.col("sketch")).alias("n_features"),
     )
     overall = days.agg(
         F.lit("all").alias("period_name"),
         F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_features"),
+        _estimate(F.hll_union_agg("sketch")).alias("n_features"),
     )
     return by_day.unionByName(overall)
 
 
 def multi_hot(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace `tokens` by `indices`, distinct and ascending, and the count `n_unknown`.
+    """Replace `packed` by `indices`, distinct and ascending, and the count `n_unknown`.
 
     A small vocabulary is broadcast and the examples are not shuffled. A large one is joined.
     """
     vocabulary = vocabulary.select("feature", "idx")
     if can_broadcast(vocabulary):
-        schema = result_schema(examples.drop("tokens"), "indices array<bigint>, n_unknown bigint")
+        schema = result_schema(examples.drop("packed"), "indices array<bigint>, n_unknown bigint")
         return score_with_broadcast(examples, vocabulary, _encoder, schema)
     return aggregate_lookups(
         examples,
@@ -118,15 +125,15 @@ def multi_hot(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def aggregate_lookups(examples: DataFrame, table: DataFrame, *aggregates: Column) -> DataFrame:
-    """Replace `tokens` by aggregates over what a large table holds under each `feature`.
+    """Replace `packed` by aggregates over what a large table holds under each `feature`.
 
     The examples are stored under a number of their own first, which keeps copies apart and stays
     the same when a task is retried.
     """
     keyed = materialize(examples.withColumn("_example", F.monotonically_increasing_id()))
-    entries = keyed.select("_example", F.explode_outer("tokens").alias("feature"))
+    entries = keyed.select("_example", F.explode_outer(feature_names("packed")).alias("feature"))
     found = salted_join(entries, table, ["feature"], "left").groupBy("_example").agg(*aggregates)
-    return keyed.drop("tokens").join(found, "_example").drop("_example")
+    return keyed.drop("packed").join(found, "_example").drop("_example")
 
 
 class FeatureIndex:
@@ -143,33 +150,46 @@ class FeatureIndex:
         places = self._names.get_indexer(names.dictionary.to_pandas())
         return self._indices[places][names.indices.to_numpy()]
 
-    def distinct_known(self, rows: np.ndarray, indices: np.ndarray) -> tuple[np.ndarray, ...]:
+    def known(self, rows: np.ndarray, indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct pairs of row and index, without the unknown names."""
-        cells = np.sort((rows * self.width + indices)[indices >= 0])
-        return np.divmod(cells[np.diff(cells, prepend=-1) != 0], max(self.width, 1))
+        return _distinct_pairs(rows, indices, indices >= 0)
+
 
+def split_names(packed: pa.StringArray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """All pieces of a batch, empty and repeated ones too, and the row that each belongs to."""
+    return flatten_names(pc.split_pattern(packed, ","))
 
-def flatten_names(lists: pa.ListArray) -> tuple[np.ndarray, pa.DictionaryArray]:
-    """All names of a list column, and the row that each one belongs to."""
-    return lists.value_parent_indices().to_numpy(), lists.flatten().dictionary_encode()
+
+def _distinct_pairs(
+    rows: np.ndarray, values: np.ndarray, wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    width = int(values.max(initial=0)) + 1
+    cells = np.sort((rows * width + values)[wanted])
+    return np.divmod(cells[np.diff(cells, prepend=-1) != 0], width)
 
 
 def _encoder(vocabulary: pa.Table) -> Scorer:
     index = FeatureIndex(vocabulary)
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        rows, names = flatten_names(batch["tokens"])
-        indices = index.look_up(names)
+        rows, names = split_names(batch["packed"])
+        indices, codes = index.look_up(names), names.indices.to_numpy()
+        is_unknown = (indices < 0) & (codes != names.dictionary.index("").as_py())
+        rows_of_unknown, _ = _distinct_pairs(rows, codes, is_unknown)
         return {
-            "indices": to_lists(*index.distinct_known(rows, indices), batch.num_rows),
-            "n_unknown": np.bincount(rows[indices < 0], minlength=batch.num_rows),
+            "indices": to_lists(*index.known(rows, indices), batch.num_rows),
+            "n_unknown": np.bincount(rows_of_unknown, minlength=batch.num_rows),
         }
 
     return encode
 
 
+def _estimate(sketch: Column) -> Column:
+    """A merged sketch estimates from its registers alone, so the order of rows cannot matter."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _entries(rows: DataFrame, *columns: Column) -> DataFrame:
     """One entry per row and feature, or a null one; exactly one entry of a row `opens_row`."""
-    tokens = rows.select(*columns, feature_names("packed").alias("tokens"))
-    entries = tokens.select("*", F.posexplode_outer("tokens").alias("place", "feature"))
-    return entries.withColumn("opens_row", F.zeroifnull("place") == 0)
+    features = F.posexplode_outer(feature_names("packed")).alias("place", "feature")
+    return rows.select(*columns, features).withColumn("opens_row", F.zeroifnull("place") == 0)

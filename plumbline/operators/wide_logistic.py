@@ -113,7 +113,9 @@ def _with_margin_changes(
 
 def _best_step(examples: DataFrame, features: DataFrame, problem: _Problem) -> float:
     """The step that minimises the objective: Newton's method, bisecting when it overshoots."""
-    pull, stiffness = _sums(features, "variance * weight * direction", "variance * pow(direction, 2)")
+    pull, stiffness = _sums(
+        features, "variance * weight * direction", "variance * pow(direction, 2)"
+    )
     step, low, high = 0.0, -math.inf, math.inf
     for _ in range(_MAX_LINE_STEPS):
         moved = examples.withColumn("p", sigmoid(F.col("margin") + step * F.col("change")))

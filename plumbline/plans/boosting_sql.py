@@ -22,7 +22,8 @@ newest_sums AS (
     GROUP BY features
 ),
 scored AS (
-    SELECT *, (margin > 0)::DOUBLE AS prediction FROM profiles LEFT JOIN newest_sums USING (features)
+    SELECT *, (margin > 0)::DOUBLE AS prediction
+    FROM profiles LEFT JOIN newest_sums USING (features)
 )
 """
 

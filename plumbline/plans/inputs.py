@@ -12,7 +12,7 @@ from plumbline.sources.vocabulary_files import export_vocabulary_lines, read_voc
 
 def examples(spark: SparkSession, data_folder: str) -> DataFrame:
     """The examples that have feature names, whatever their label."""
-    return features.parse_tokens(load_table(spark, data_folder, "token_rows"))
+    return features.named_examples(load_table(spark, data_folder, "token_rows"))
 
 
 def labelled_examples(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -44,8 +44,9 @@ def saved_logistic(
     return SavedLogistic(registry.newest(saved, newest) if newest else saved, lines)
 
 
-def vocabulary_files(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The saved vocabularies as they read from text files, once restored from their table."""
+def vocabulary_files(spark: SparkSession, data_folder: str, model_ids: list[int]) -> DataFrame:
+    """These models' vocabulary lines as read from text files, once restored from their table."""
+    lines = registry.only(load_table(spark, data_folder, "vocabulary_lines"), model_ids)
     folder = f"{scratch_folder(spark, 'vocabularies')}/files"
-    export_vocabulary_lines(load_table(spark, data_folder, "vocabulary_lines"), folder)
+    export_vocabulary_lines(lines, folder)
     return read_vocabulary_folders(spark, folder)

@@ -5,7 +5,7 @@ def number(text: str) -> str:
     """SQL for the number that a text spells, or null."""
     pattern = r"[\t-\r ]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\t-\r ]*"
     value = rf"try_cast(regexp_replace({text}, '[\t-\r ]', '', 'g') AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 EXAMPLES = """
@@ -50,7 +50,10 @@ named_weights AS (
 LOGISTIC_SCORES = f"""{EXAMPLES}, {VOCABULARIES},
 hits AS (
     SELECT row_id, model_id, sum(weight) AS total
-    FROM (SELECT DISTINCT row_id, model_id, idx, weight FROM entries JOIN named_weights USING (feature))
+    FROM (
+        SELECT DISTINCT row_id, model_id, idx, weight
+        FROM entries JOIN named_weights USING (feature)
+    )
     GROUP BY row_id, model_id
 ),
 logistic_scores AS (

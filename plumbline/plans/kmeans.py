@@ -47,7 +47,7 @@ def refine_saved_centers(spark: SparkSession, data_folder: str) -> DataFrame:
     points = materialize(inputs.points(spark, data_folder).select("features"))
     refined = kmeans.refine_centers(points, kmeans.saved_centers(saved))
     before = saved.select("cluster_no", F.col("center").alias("saved"))
-    paired = kmeans.cluster_sizes(points, {0: refined}).join(before, "cluster_no")
+    paired = kmeans.cluster_sizes(points, refined).join(before, "cluster_no")
     return _with_coordinates(paired, "center").select(
         "cluster_no",
         "x",

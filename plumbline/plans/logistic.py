@@ -9,7 +9,7 @@ from plumbline.functions.literals import constant
 from plumbline.functions.probability import predicted_class
 from plumbline.jobs import audits, evaluation
 from plumbline.jobs.device_scores import DeviceScores
-from plumbline.operators import comparison, logistic, metrics, sampling
+from plumbline.operators import comparison, logistic, metrics, registry, sampling
 from plumbline.operators.saved_vocabularies import SavedLogistic, indexed_weights
 from plumbline.plans import inputs
 from plumbline.runtime.concurrency import map_concurrently
@@ -27,12 +27,10 @@ def fit_logistic(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def audit_logistic(spark: SparkSession, data_folder: str) -> DataFrame:
     """Retrain the logistic model and report its cosine with the newest saved one."""
-    return audits.audit_logistic(
-        load_table(spark, data_folder, "token_rows"),
-        load_table(spark, data_folder, "saved_logistic"),
-        inputs.vocabulary_files(spark, data_folder),
-        scratch_folder(spark, "audit"),
-    )
+    rows = load_table(spark, data_folder, "token_rows")
+    saved = load_table(spark, data_folder, "saved_logistic")
+    lines = inputs.vocabulary_files(spark, data_folder, registry.newest_ids(saved, 1))
+    return audits.audit_logistic(rows, saved, lines, scratch_folder(spark, "audit"))
 
 
 def weight_similarity(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -68,7 +66,7 @@ def score_logistic(spark: SparkSession, data_folder: str) -> DataFrame:
 def overall_precision(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every saved model's outcome counts and shares right and wrong, from one pass."""
     models = inputs.saved_logistic(spark, data_folder).models()
-    examples = inputs.labelled_examples(spark, data_folder).select("label", "tokens")
+    examples = inputs.labelled_examples(spark, data_folder).select("label", "packed")
     ids = constant(models.ids, "array<bigint>").alias("model_id")
     scored = (
         logistic.with_margins(examples, models)
@@ -114,7 +112,7 @@ def align_weights(spark: SparkSession, data_folder: str, strict: bool = False) -
 def compare_saved_models(spark: SparkSession, data_folder: str) -> DataFrame:
     """The cosine of every saved model with every other, over the first one's features."""
     saved = load_table(spark, data_folder, "saved_logistic")
-    lines = inputs.vocabulary_files(spark, data_folder)
+    lines = inputs.vocabulary_files(spark, data_folder, registry.model_ids(saved))
     return comparison.compare_models(SavedLogistic(saved, lines).models())
 
 
@@ -145,4 +143,4 @@ def _score_with_newest(
     spark: SparkSession, data_folder: str, examples: DataFrame, *keep: str
 ) -> DataFrame:
     models = inputs.saved_logistic(spark, data_folder, newest=1).models()
-    return logistic.score_logistic(examples.select(*keep, "tokens"), models)
+    return logistic.score_logistic(examples.select(*keep, "packed"), models)

@@ -1,13 +1,14 @@
 """Queries that save trained models and work with the saved copies."""
 
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.literals import small_table
 from plumbline.jobs.model_release import TRAINING_TABLES, release_models
-from plumbline.operators import features, linear, logistic, scoring
+from plumbline.operators import boosting, features, linear, logistic, registry, scoring
+from plumbline.plans import inputs
 from plumbline.runtime.scratch import scratch_folder
-from plumbline.sources.model_folders import load_model, save_model
+from plumbline.sources import model_folders
+from plumbline.sources.model_tables import read_model_table
 from plumbline.sources.tables import load_table
 
 
@@ -19,23 +20,41 @@ def save_and_load_models(
     return release_models(tables, scratch_folder(spark, "models"), classifier_trees)
 
 
+def save_model(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The table of saved linear models, with a newly trained and saved one as its newest row."""
+    saved = load_table(spark, data_folder, "saved_linear")
+    model_id = max(registry.newest_ids(saved, 1), default=-1) + 1
+    folder = _train_and_save_linear(spark, data_folder)
+    return saved.unionByName(read_model_table(spark, "linear", {model_id: folder}))
+
+
+def load_model(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Every profile's spend as predicted by a newly trained regressor, loaded from its folder."""
+    profiles, folder = inputs.profiles(spark, data_folder), scratch_folder(spark, "regressor")
+    trained = boosting.fit_gbt_regressor(features.labelled_by_spend(profiles))
+    model_folders.save_model(spark, trained, folder)
+    loaded = model_folders.load_model(spark, "gbt_regressor", folder)
+    return scoring.score(loaded, profiles).select("device_id", "spend", "prediction")
+
+
 def score(spark: SparkSession, data_folder: str) -> DataFrame:
     """Predict every dense example, labelled or not, with a newly trained and saved linear model."""
     rows = load_table(spark, data_folder, "dense_rows")
     examples = features.parse_points(rows, len(features.DENSE_FEATURES))
-    scored = scoring.score(_saved_linear_model(spark, data_folder), examples)
-    return scored.select("row_id", "prediction")
+    model = model_folders.load_model(spark, "linear", _train_and_save_linear(spark, data_folder))
+    return scoring.score(model, examples).select("row_id", "prediction")
 
 
 def model_weights(spark: SparkSession, data_folder: str) -> DataFrame:
     """The weights of a newly trained and saved linear model, by index and feature name."""
     names = ({"idx": idx, "feature": name} for idx, name in enumerate(features.DENSE_FEATURES))
     vocabulary = small_table(spark, names, "idx bigint, feature string")
-    return logistic.model_weights(_saved_linear_model(spark, data_folder), vocabulary)
+    model = model_folders.load_model(spark, "linear", _train_and_save_linear(spark, data_folder))
+    return logistic.model_weights(model, vocabulary)
 
 
-def _saved_linear_model(spark: SparkSession, data_folder: str) -> LinearRegressionModel:
+def _train_and_save_linear(spark: SparkSession, data_folder: str) -> str:
     examples = features.labelled_dense(load_table(spark, data_folder, "dense_rows"))
     folder = scratch_folder(spark, "linear")
-    save_model(spark, linear.fit_linear(examples), folder)
-    return load_model(spark, "linear", folder)
+    model_folders.save_model(spark, linear.fit_linear(examples), folder)
+    return folder

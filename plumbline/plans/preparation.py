@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.jobs import quarantine
+from plumbline.jobs.splitting import write_split
 from plumbline.operators import features, rows, sampling
 from plumbline.operators.validation import OK, rejected
 from plumbline.runtime.scratch import scratch_folder
@@ -88,8 +89,7 @@ def random_label(spark: SparkSession, data_folder: str) -> DataFrame:
 def train_test_split(spark: SparkSession, data_folder: str) -> DataFrame:
     """The side of a 70/30 split that each example goes to, together with all its copies."""
     examples = load_table(spark, data_folder, "token_rows")
-    train, test = sampling.train_test_split(examples, ["row_id"])
-    sides = train.withColumn("side", F.lit("train")).union(test.withColumn("side", F.lit("test")))
+    sides = write_split(examples, ["row_id"], scratch_folder(spark, "split"))
     counted = sides.groupBy("row_id", "side").agg(F.count("*").alias("n_rows"))
     return counted.select("row_id", "n_rows", "side")
 

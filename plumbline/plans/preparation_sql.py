@@ -2,7 +2,9 @@
 
 from plumbline.plans.inputs_sql import ARTICLES, DENSE, EXAMPLES, POINTS, PROFILES
 
-_ATTRIBUTES = "device_id, sex, user_age, marriage_status, is_parent, car_owner, user_job, city_level"
+_ATTRIBUTES = (
+    "device_id, sex, user_age, marriage_status, is_parent, car_owner, user_job, city_level"
+)
 
 SCAN_TABLE = f"SELECT {_ATTRIBUTES} FROM device_profiles"
 

@@ -12,7 +12,8 @@ shared AS (
 vectors AS MATERIALIZED (SELECT line_id, vec FROM articles),
 passing_pairs AS (
     SELECT line_id, topic_id,
-        list_dot_product(vec, sum_vec) / nullif(sqrt(list_dot_product(sum_vec, sum_vec)), 0) AS score,
+        list_dot_product(vec, sum_vec) / nullif(sqrt(list_dot_product(sum_vec, sum_vec)), 0)
+            AS score,
         score / sqrt(list_dot_product(vec, vec)) AS cosine
     FROM vectors CROSS JOIN saved_topics WHERE score > 0.9
 ),
@@ -40,7 +41,8 @@ parsed AS (
         list(weight ORDER BY word) AS weights, vec
     FROM articles JOIN article_words USING (line_id) GROUP BY line_id, doc_id, vec
 )
-SELECT * FROM (SELECT line_id, stat_date, status FROM checked_lines) LEFT JOIN parsed USING (line_id)
+SELECT * FROM (SELECT line_id, stat_date, status FROM checked_lines)
+LEFT JOIN parsed USING (line_id)
 """
 
 KEYWORD_OVERLAP = f"WITH {MATCHES} SELECT * FROM shared"

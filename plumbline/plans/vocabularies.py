@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.jobs.vocabulary_table import VocabularyTable
-from plumbline.operators import vocabulary
+from plumbline.operators import registry, vocabulary
 from plumbline.operators.saved_vocabularies import SavedLogistic
 from plumbline.plans import inputs
 from plumbline.runtime.scratch import scratch_folder
@@ -30,7 +30,7 @@ def build_vocabulary(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def multi_hot(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every example as the indices of its features in the table's own vocabulary."""
-    examples = inputs.examples(spark, data_folder).select("row_id", "label", "tokens")
+    examples = inputs.examples(spark, data_folder).select("row_id", "label", "packed")
     own = vocabulary.build_vocabulary(examples)
     n_features = F.lit(own.count()).cast("bigint").alias("n_features")
     return vocabulary.multi_hot(examples, own).select("row_id", "label", n_features, "indices")
@@ -39,7 +39,7 @@ def multi_hot(spark: SparkSession, data_folder: str) -> DataFrame:
 def multi_hot_saved_vocabulary(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every example in the newest saved model's index space, with the names it does not know."""
     saved = inputs.saved_logistic(spark, data_folder, newest=1)
-    examples = inputs.examples(spark, data_folder).select("row_id", "tokens")
+    examples = inputs.examples(spark, data_folder).select("row_id", "packed")
     n_weights = F.lit(sum(saved.n_weights.values())).cast("bigint").alias("n_weights")
     encoded = vocabulary.multi_hot(examples, saved.vocabularies())
     return encoded.select("row_id", n_weights, "indices", "n_unknown")
@@ -47,8 +47,9 @@ def multi_hot_saved_vocabulary(spark: SparkSession, data_folder: str) -> DataFra
 
 def read_vocabulary(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every saved model's vocabulary file as a lookup table. Unusable lines are set aside."""
-    lines = inputs.vocabulary_files(spark, data_folder)
-    saved = SavedLogistic(load_table(spark, data_folder, "saved_logistic"), lines)
+    models = load_table(spark, data_folder, "saved_logistic")
+    lines = inputs.vocabulary_files(spark, data_folder, registry.model_ids(models))
+    saved = SavedLogistic(models, lines)
     set_aside(saved.unusable_lines(), scratch_folder(spark, "vocabularies"))
     return saved.vocabularies()
 

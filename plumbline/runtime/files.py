@@ -1,5 +1,7 @@
 """Small metadata operations on whichever file system Spark resolves a path to."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,16 +24,6 @@ class SharedPath:
             return []
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
-    def make_folder(self) -> None:
-        self._system.mkdirs(self._path)
-
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when Spark shuts down."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self.make_folder()
-        self._system.deleteOnExit(self._path)
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -51,3 +43,24 @@ class SharedPath:
         """Move to a name that must be free."""
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot rename {self} to {target}")
+
+
+class OwnFolder(SharedPath):
+    """A folder that this process has just created under a unique name inside `parent`.
+
+    It is the only kind of path that the library can remove.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        super().__init__(spark, self.path)
+        if self.exists() or not self._system.mkdirs(self._path):
+            raise OSError(f"cannot create {self}")
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)

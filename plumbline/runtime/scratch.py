@@ -1,16 +1,19 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-import uuid
-from pathlib import Path
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from plumbline.runtime.files import SharedPath
+from plumbline.runtime.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -20,9 +23,9 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    root = f"file:{Path(tempfile.gettempdir(), _unique('plumbline'))}"
-    SharedPath(spark, root).make_temporary_folder()
-    context.setCheckpointDir(root)
+    root = OwnFolder(spark, f"file:{tempfile.gettempdir()}", "plumbline")
+    root.remove_at_exit()
+    context.setCheckpointDir(root.path)
     return context.getCheckpointDir()
 
 
@@ -34,10 +37,25 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    folder = f"{shared_root(spark)}/{_unique(purpose)}"
-    SharedPath(spark, folder).make_temporary_folder()
-    return folder
+    """A new, empty shared folder that lasts until its `scratch_scope` or the application ends."""
+    folder = OwnFolder(spark, shared_root(spark), purpose)
+    folder.remove_at_exit()
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that they do not pile up."""
+    folders: list[OwnFolder] = []
+    outer = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
@@ -50,7 +68,3 @@ def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     path = f"{scratch_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(schema or rows.schema).parquet(path)
-
-
-def _unique(prefix: str) -> str:
-    return f"{prefix}-{uuid.uuid4().hex}"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plumbline.runtime.concurrency import map_concurrently
-from plumbline.runtime.files import SharedPath
+from plumbline.runtime.files import OwnFolder, SharedPath
 
 # Reduces old and new rows to one row per key. Merging in steps must equal merging at once.
 Merge = Callable[[DataFrame], DataFrame]
@@ -38,6 +38,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, folder: str, merges: Mapping[str, Merge] | None = None):
         self._spark, self._folder, self._merges = spark, folder, merges or {}
+        self._own_parts: dict[str, OwnFolder] = {}
         versions = self._path("_versions").child_names()
         if published := [name for name in versions if name.endswith(".json")]:
             self._state = json.loads(self._path(f"_versions/{published[-1]}").read_text())
@@ -62,16 +63,22 @@ class TableStore:
         return self._merges[name](rows) if name in self._merges and len(paths) > 1 else rows
 
     def commit(self, change: Change) -> None:
-        """Apply a change. Rows for a merged table must already be one per key."""
-        add, replace = dict(change.add), dict(change.replace)
+        """Apply a change. Rows for a merged table must already be one per key.
+
+        What was read before this change stays readable until the next one.
+        """
+        self._expire_own_parts()
+        add, replace, new_parts = dict(change.add), dict(change.replace), {}
         for name in add.keys() & self._merges.keys():
             if len(self._parts(name)) >= _MAX_PARTS:
                 replace[name] = self._merges[name](self.read(name).unionByName(add.pop(name)))
 
         def write(name: str) -> tuple[str, dict]:
             rows, earlier = (add[name], self._parts(name)) if name in add else (replace[name], [])
-            part = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-            rows.write.parquet(f"{self._folder}/{part}")
+            folder = OwnFolder(self._spark, f"{self._folder}/{name}", f"{self.version + 1:08d}")
+            part = f"{name}/{folder.name}"
+            new_parts[part] = folder
+            rows.write.mode("append").parquet(folder.path)
             return name, {"schema": rows.schema.jsonValue(), "parts": [*earlier, part]}
 
         written = dict(map_concurrently(self._spark, write, [*add, *replace]))
@@ -84,9 +91,10 @@ class TableStore:
         draft.create_text(json.dumps(state))
         draft.rename(self._path(f"_versions/{state['version']:08d}.json"))
         self._state = state
+        self._own_parts |= new_parts
 
     def unused_folders(self) -> list[str]:
-        """Superseded or unfinished parts, which a retention job may expire between changes."""
+        """Superseded or unfinished parts. Those of earlier runs are left to a retention job."""
         return [
             f"{self._folder}/{name}/{child}"
             for name in self._state["tables"]
@@ -94,6 +102,11 @@ class TableStore:
             if f"{name}/{child}" not in self._parts(name)
         ]
 
+    def _expire_own_parts(self) -> None:
+        current = {part for name in self._state["tables"] for part in self._parts(name)}
+        for part in self._own_parts.keys() - current:
+            self._own_parts.pop(part).remove()
+
     def _parts(self, name: str) -> list[str]:
         return self._state["tables"].get(name, {}).get("parts", [])
 

@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from plumbline.runtime.scratch import scratch_scope
 from plumbline.sources.table_store import Change, Merge, TableStore
 
 
@@ -54,5 +55,6 @@ class StreamJob(ABC):
             # Spark's own operator state advances only if the batch is evaluated.
             batch.write.format("noop").mode("append").save()
             return
-        change = self.change_for(batch)
-        self.store.commit(replace(change, notes={**change.notes, "batch_id": batch_id}))
+        with scratch_scope():
+            change = self.change_for(batch)
+            self.store.commit(replace(change, notes={**change.notes, "batch_id": batch_id}))

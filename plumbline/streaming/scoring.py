@@ -30,13 +30,13 @@ class LogisticScores(StreamJob):
         self._models = replace(models, weights=materialize(models.weights))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("row_id", "device_id", "packed").dropna(subset="packed")
+        return features.named_examples(stream).select("row_id", "device_id", "packed")
 
     def change_for(self, batch: DataFrame) -> Change:
         rows = batch.distinct()
         if self.store.version:
             rows = unseen_rows(rows, self.result(), "row_id")
-        return Change(add={"scores": score_logistic(features.parse_tokens(rows), self._models)})
+        return Change(add={"scores": score_logistic(rows, self._models)})
 
     def result(self) -> DataFrame:
         return self.store.read("scores")

@@ -2,7 +2,7 @@
 
 A day's topics are kept as rows of a stored table rather than as one value of operator state. Each
 micro-batch then runs the batch clustering from those rows, with its spilling sort and its waves for
-large days, and reads and writes only the days that it touches.
+large days. It reads only the days that it touches.
 """
 
 from functools import partial
@@ -57,10 +57,11 @@ class TopicAssignments(_ClusteringJob):
         if self.store.version:
             start = self.topics().where(F.col("stat_date").isin(days_of(batch)))
         placed = cluster_topics(articles, self._rule, start=start).stored()
+        changed = placed.topics if start is None else _changed_topics(placed.topics, start)
         assignment = ["line_id", "stat_date", "doc_id", "topic_id", "topic_size"]
         rows = {
             "assignments": placed.members.select(assignment),
-            "topics": placed.topics.withColumn("version", F.lit(self.store.version)),
+            "topics": changed.withColumn("version", F.lit(self.store.version)),
             REJECTS: rejected(batch, article_status(self._dimensions)),
         }
         return Change(add=rows)
@@ -162,6 +163,12 @@ class TopicVolume(StreamJob):
         return self.store.read("hours")
 
 
+def _changed_topics(after: DataFrame, before: DataFrame) -> DataFrame:
+    """The topics that are new, have grown or have been ranked."""
+    state = F.struct("stat_date", "topic_no", "n_articles", "rank").alias("state")
+    return after.select("*", state).join(before.select(state), "state", "anti").drop("state")
+
+
 def _arrival() -> Column:
     """`arrived_at` in whole seconds since 1970, whatever the session's time zone."""
     day = F.unix_date(F.to_date("arrived_at")).cast("bigint")

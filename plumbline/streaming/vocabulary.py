@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.text import feature_names
-from plumbline.operators.vocabulary import number_new_features
+from plumbline.operators.vocabulary import feature_entries, number_new_features
 from plumbline.sources.table_store import Change
 from plumbline.streaming.job import StreamJob
 
@@ -17,7 +16,7 @@ class GrowingVocabulary(StreamJob):
 
     def change_for(self, batch: DataFrame) -> Change:
         seen = (
-            batch.select("row_id", F.explode(feature_names("packed")).alias("feature"))
+            feature_entries(batch, "row_id")
             .groupBy("feature")
             .agg(F.min("row_id").alias("first_row_id"))
         )

@@ -10,11 +10,17 @@ START = datetime(2017, 3, 1)
 
 # Case, white space, quotes, two forms of one letter, and two characters that sort differently by
 # code point and by UTF-16 unit.
-ODD_NAMES = ["A", "a", " a", "a b", "a\tb", '"q"', "\\N", "é", "é", "ｚ", "\U0001f600"]
-NUMBERS = ["7", " -.5", "+1.2E3", "1.", "\t2\r", "\x0b3\x0c", "-0", "1e-400", "0" * 250 + "4", "1e+002"]
+ODD_NAMES = [
+    *("A", "a", " a", "a b", "a\tb", '"q"', "\\N"),
+    *("\u00e9", "e\u0301", "\uff5a", "\U0001f600"),
+]
+NUMBERS = [
+    *("7", " -.5", "+1.2E3", "1.", "\t2\r", "\x0b3\x0c"),
+    *("-0", "1e-400", "0" * 250 + "4", "1e+002"),
+]
 NOT_NUMBERS = [
     *("", " ", ".", "-", "e1", "1e", "1 2", "1;2", "1_0", "NaN", "Infinity", "-inf", "\\N"),
-    *("1d", "1f", "0x1p3", "1e999", "9" * 400, "٣", " 1", "1 ", "\x001"),
+    *("1d", "1f", "0x1p3", "1e999", "9" * 400, "\u0663", "\u00a01", "1\u2028", "\x001"),
 ]
 
 
@@ -191,7 +197,7 @@ def _saved_topics(rng, stories):
         topics.append(
             {
                 "topic_id": 100 - 3 * number,
-                "members": [f"old{number}", rng.choice(["x", "x", '"é"', "a b", "a,b"])],
+                "members": [f"old{number}", rng.choice(["x", "x", '"\u00e9"', "a b", "a,b"])],
                 "keywords": [{"word": word, "weight": value} for word, value in keywords.items()],
                 "sum_vec": ((25 - number) * (stories[story] + noise)).tolist(),
             }
@@ -201,8 +207,8 @@ def _saved_topics(rng, stories):
 
 def _saved_logistic(rng, names):
     """Model 20 has no vocabulary, and the lines of model 99 have no model."""
-    unusable = ["", "\r", "f1", "f1 ", "f1  3", "f1\t3", " f1 3", "f1 -1", "f1 +1", "f1 45", "f1 1.0"]
-    unusable += ["f1 ٣", "f1 " + "9" * 30]
+    unusable = ["", "\r", "f1", "f1 ", "f1  3", "f1\t3", " f1 3", "f1 -1", "f1 +1", "f1 45"]
+    unusable += ["f1 1.0", "f1 \u0663", "f1 " + "9" * 30]
     models, lines = [], []
     for model_id in (10, 20, 30, 2**40):
         weights = [rng.gauss(0, 1) for _ in range(42)] + [0.0, 1e-300, -2.5e3]
@@ -243,9 +249,10 @@ def _saved_trees(rng):
         children = grow(left, depth + 1) + grow(right, depth + 1)
         return [node | split | {"left_no": left, "right_no": right}, *children]
 
+    models = [(1, "classifier", 2), (2, "regressor", 3), (3, "classifier", 5)]
     return [
         {"model_id": model_id, "kind": kind, "tree_no": tree, "tree_weight": 0.5**tree, **node}
-        for model_id, kind, n_trees in [(1, "classifier", 2), (2, "regressor", 3), (3, "classifier", 5)]
+        for model_id, kind, n_trees in models
         for tree in range(n_trees)
         for node in grow(0, 0)
     ]

@@ -35,7 +35,8 @@ def expected_links(articles):
 
 
 def assert_close_to_exact_matches(result, data):
-    topics = {topic.topic_id: topic for topic in brute_force.saved_topics(data.rows("saved_topics"))}
+    saved = brute_force.saved_topics(data.rows("saved_topics"))
+    topics = {topic.topic_id: topic for topic in saved}
     rows = sorted(result.collect(), key=attrgetter("line_id"))
     assert [row.line_id for row in rows] == [article.line_id for article in data.articles]
     n_matches = n_missed = n_different = 0

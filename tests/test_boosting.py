@@ -8,6 +8,7 @@ import pytest
 
 from plumbline.jobs import evaluation
 from plumbline.plans import boosting as queries
+from plumbline.plans import persistence
 from plumbline.plans.preparation_sql import ENCODE_PROFILES
 from plumbline.sources.model_folders import load_model
 from tests.support.brute_force import boost, is_finite
@@ -36,7 +37,8 @@ def test_classifier_is_as_good_as_the_plain_recipe(spark, one_folder):
     every_profile = f"SELECT device_id, responded, features FROM ({ENCODE_PROFILES})"
     assert_same_rows([row[:3] for row in rows], one_folder.sql(every_profile).fetchall())
     assert all(row.prediction == (row.probability > 0.5) for row in rows)
-    assert len({(*row.features, row.probability) for row in rows}) == len({(*row.features,) for row in rows})
+    answers = {(tuple(row.features), row.probability) for row in rows}
+    assert len(answers) == len(dict(answers))
 
     x, y = examples(one_folder, "responded")
     sums = boost(x, y, np.ones(len(y), dtype=bool), classify=True)
@@ -56,7 +58,8 @@ def test_regressor_lists_the_trees_it_trained(spark, data):
         while pending:
             place, reaching, depth = pending.pop()
             node = tree.nodes[place]
-            assert depth <= 5 and node.node_value == pytest.approx(targets[reaching].mean(), abs=1e-8)
+            assert depth <= 5
+            assert node.node_value == pytest.approx(targets[reaching].mean(), abs=1e-8)
             if node.feature_no is None:
                 sums[reaching] += tree.tree_weight * node.node_value
                 continue
@@ -68,6 +71,14 @@ def test_regressor_lists_the_trees_it_trained(spark, data):
     assert trees[-1].train_mse <= 1.02 * np.mean((y - greedy) ** 2)
 
 
+def test_a_loaded_regressor_predicts_like_the_plain_recipe(spark, odd):
+    x, y = examples(odd, "spend")
+    greedy = boost(x, y, np.ones(len(y), dtype=bool), classify=False)
+    rows = persistence.load_model(spark, odd.path).collect()
+    errors = [(row.spend - row.prediction) ** 2 for row in rows if is_finite(row.spend)]
+    assert np.mean(errors) == pytest.approx(np.mean((y - greedy) ** 2), rel=0.02)
+
+
 def test_classifier_evaluation(spark, one_folder):
     x, y = examples(one_folder, "responded")
     report = queries.evaluate_gbt_classifier(spark, one_folder.path).first()

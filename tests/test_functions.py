@@ -45,7 +45,7 @@ def test_extreme_margins_do_not_overflow(spark):
 def test_dense_rows_get_the_first_status_that_applies(spark):
     cases = [(1.0, "1,2,x"), (1.0, "1"), (None, "1,"), (None, "1,2"), (None, None)]
     rows = spark.createDataFrame(cases, "label double, packed string")
-    assert [tuple(row) for row in features.parse_dense(rows, ["x", "y"]).drop("packed").collect()] == [
+    assert features.parse_dense(rows, ["x", "y"]).drop("packed").collect() == [
         (1.0, "ok", 1.0, 2.0),
         (None, "too_short", None, None),
         (None, "not_number", None, None),

@@ -47,6 +47,12 @@ def test_saved_estimator_model_has_the_same_minimum(spark, odd):
     assert_same_rows(persistence.score(spark, odd.path), predictions, tolerance=1e-2)
 
 
+def test_a_saved_model_joins_the_table_as_its_newest_row(spark, odd):
+    intercept, weights = solve(usable_rows(odd))
+    expected = [*map(vars, odd.rows("saved_linear")), (5, intercept, weights.tolist())]
+    assert_same_rows(persistence.save_model(spark, odd.path), expected, tolerance=1e-3)
+
+
 def test_audit(spark, data):
     rows, expected = usable_rows(data), []
     _, new = solve(rows)
@@ -61,8 +67,9 @@ def test_audit(spark, data):
 
 
 def test_strict_audit_fails_on_a_bad_row(spark, odd):
+    rows, saved = odd.table(spark, "dense_rows"), odd.table(spark, "saved_linear")
     with pytest.raises(Exception, match="unusable input row"):
-        audits.audit_linear(odd.table(spark, "dense_rows"), odd.table(spark, "saved_linear"), strict=True)
+        audits.audit_linear(rows, saved, strict=True)
 
 
 def test_audit_by_day(spark, data):

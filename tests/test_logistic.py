@@ -19,7 +19,8 @@ WEIGHTS = "feature string, idx bigint, weight double"
 
 
 def labelled(data):
-    return [row for row in data.rows("token_rows") if row.label in (0, 1) and row.packed is not None]
+    rows = data.rows("token_rows")
+    return [row for row in rows if row.label in (0, 1) and row.packed is not None]
 
 
 def solved_weights(rows):
@@ -28,8 +29,8 @@ def solved_weights(rows):
 
 
 def train(spark, examples, **options):
-    rows = spark.createDataFrame(examples, "label double, packed string")
-    return logistic.fit_logistic(logistic.prepare_training(features.labelled_tokens(rows)), **options)
+    rows = features.labelled_tokens(spark.createDataFrame(examples, "label double, packed string"))
+    return logistic.fit_logistic(logistic.prepare_training(rows), **options)
 
 
 def assert_is_minimum(problem, intercept, rows):
@@ -37,7 +38,8 @@ def assert_is_minimum(problem, intercept, rows):
     listed = [(row.idx, (row.feature, row.n_rows)) for row in rows]
     assert listed == list(enumerate(zip(problem.features, problem.counts)))
     weights, best = np.array([row.weight for row in rows]), problem.solve()
-    assert problem.objective(intercept, weights) == pytest.approx(problem.objective(*best), rel=1e-5)
+    least = problem.objective(*best)
+    assert problem.objective(intercept, weights) == pytest.approx(least, rel=1e-5)
     assert np.linalg.norm(weights - best[1]) <= 0.005 * np.linalg.norm(best[1])
 
 
@@ -47,7 +49,8 @@ def test_fit_reaches_the_minimum(spark, data):
 
 
 def test_weights_too_many_to_broadcast_reach_the_same_minimum(spark, as_if_huge, tmp_path):
-    examples = [(1.0, "all,a,b"), (0.0, "all,b"), (1.0, "all,a"), (0.0, "all"), (0.0, "all,a,c")] * 3
+    examples = [(1.0, "all,a,b"), (0.0, "all,b"), (1.0, "all,a"), (0.0, "all"), (0.0, "all,a,c")]
+    examples *= 3
     fit = train(spark, examples, tolerance=1e-3)
     assert fit.estimator_model is None
     save_model(spark, fit, str(tmp_path))
@@ -64,7 +67,7 @@ def test_examples_without_features_fit_only_the_intercept(spark):
 
 def test_a_single_class_is_always_predicted(spark):
     fit = train(spark, [(1.0, "a"), (1.0, "b")])
-    examples = features.parse_tokens(spark.createDataFrame([("a",), ("z",)], "packed string"))
+    examples = spark.createDataFrame([("a",), ("z",)], "packed string")
     assert_same_rows(logistic.score_logistic(examples, logistic.as_models(fit)), [(1.0, 1.0)] * 2)
 
 
@@ -91,12 +94,14 @@ def test_audit_replaces_its_files_and_leaves_others(spark, odd, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     (tmp_path / "weights" / "vector=new").mkdir(parents=True)
     (tmp_path / "weights" / "vector=new" / "part-old.txt").write_text("1\r\n")
-    tables = (odd.table(spark, name) for name in ("token_rows", "saved_logistic", "vocabulary_lines"))
+    names = ("token_rows", "saved_logistic", "vocabulary_lines")
+    tables = (odd.table(spark, name) for name in names)
     report = audits.audit_logistic(*tables, str(tmp_path)).first()
 
     def exported(name):
         files = sorted((tmp_path / "weights" / f"vector={name}").glob("part-*"))
-        return [float(line) for line in b"".join(map(type(tmp_path).read_bytes, files)).split(b"\r\n")[:-1]]
+        content = b"".join(file.read_bytes() for file in files)
+        return [float(line) for line in content.split(b"\r\n")[:-1]]
 
     model = load_model(spark, "logistic", str(tmp_path)).estimator_model
     assert exported("new") == model.coefficients.toArray().tolist()

@@ -23,7 +23,8 @@ def test_a_saved_model_replaces_the_earlier_one_and_its_kind_is_checked(spark, o
     expected = [(4, model.intercept, model.coefficients.tolist())]
     assert_same_rows(read_model_table(spark, "linear", {4: folder}), expected)
 
-    fit = logistic.fit_logistic(logistic.prepare_training(inputs.labelled_examples(spark, odd.path)))
+    examples = inputs.labelled_examples(spark, odd.path)
+    fit = logistic.fit_logistic(logistic.prepare_training(examples))
     save_model(spark, fit, folder)
     assert_same_rows(load_model(spark, "logistic", folder).weights, fit.weights)
     expected = [(4, fit.intercept, fit.estimator_model.coefficients.toArray().tolist())]

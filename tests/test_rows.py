@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators import joins, numbering, rows, sampling
+from plumbline.operators.vocabulary import approx_vocabulary_size
 from plumbline.plans import preparation, vocabularies
 from plumbline.plans.inputs_sql import EXAMPLES
 from plumbline.runtime.limits import TASK_ROWS_SETTING
@@ -16,7 +17,7 @@ from tests.support.compare import assert_same_rows, column
 def skewed(spark, settings):
     """24,000 rows in 16 partitions, half of them with the key 0."""
     settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
-    return spark.range(24_000, numPartitions=16).select((F.col("id") % 2 * F.col("id")).alias("key"))
+    return spark.range(24_000, numPartitions=16).selectExpr("id % 2 * id AS key")
 
 
 def largest_share(table, by):
@@ -48,10 +49,10 @@ def test_copies_are_numbered_by_many_tasks(skewed, settings):
 
 def test_salted_join_spreads_the_hot_key(spark, skewed):
     table = spark.range(12_000).select(F.col("id").cast("int").alias("key"), -F.col("id"))
-    for how in ("inner", "left", "anti"):
+    for how in ("inner", "anti", "left"):
         salted = joins.salted_join(skewed, table, ["key"], how)
         assert_same_rows(salted, skewed.join(table, "key", how))
-    assert largest_share(joins.salted_join(skewed, table, ["key"], "left"), F.spark_partition_id()) < 0.35
+    assert largest_share(salted, F.spark_partition_id()) < 0.35
 
 
 def test_zip_refuses_tables_of_different_lengths(spark):
@@ -88,7 +89,8 @@ def test_split_keeps_copies_together_and_survives_other_rows_leaving(spark, odd)
 
 
 def test_every_device_gets_one_lasting_label(spark, odd):
-    labels, profiles = preparation.random_label(spark, odd.path), odd.table(spark, "device_profiles")
+    labels = preparation.random_label(spark, odd.path)
+    profiles = odd.table(spark, "device_profiles")
     per_row = sampling.random_label(profiles.repartition(5), ["device_id"])
     expected = per_row.groupBy("device_id", "label").count()
     assert_same_rows(labels.select("device_id", "label", "n_rows"), expected)
@@ -106,5 +108,12 @@ def test_vocabulary_size_estimates(spark, data):
         assert tuple(row) == (*key, pytest.approx(n_features, abs=0.05 * n_features + 2))
 
 
+def test_vocabulary_size_estimates_ignore_order_and_repetition(spark, given):
+    table = given("sf0.01").table(spark, "token_rows")
+    repeated = table.union(table).repartition(5)
+    expected = approx_vocabulary_size(table).withColumn("n_rows", 2 * F.col("n_rows"))
+    assert_same_rows(approx_vocabulary_size(repeated), expected)
+
+
 def test_vocabulary_size_of_an_empty_table(spark, empty):
     assert_same_rows(vocabularies.approx_vocabulary_size(spark, empty.path), [("all", 0, 0)])

@@ -6,6 +6,7 @@ import pytest
 
 from plumbline.runtime import limits, scratch
 from plumbline.runtime.concurrency import map_concurrently
+from plumbline.runtime.files import SharedPath
 
 
 def test_scratch_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_path):
@@ -19,6 +20,13 @@ def test_scratch_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_path)
     assert folders == set(map(str, tmp_path.iterdir())) and len(folders) == 2
 
 
+def test_a_scope_removes_only_the_folders_made_inside_it(spark):
+    before = scratch.scratch_folder(spark, "test")
+    with scratch.scratch_scope():
+        inside = scratch.scratch_folder(spark, "test")
+    assert SharedPath(spark, before).exists() and not SharedPath(spark, inside).exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -50,6 +50,14 @@ def test_piled_up_parts_are_merged_without_changing_the_table(spark, tmp_path, m
     assert len(store.read("sums").inputFiles()) == 2
 
 
+def test_a_store_expires_only_parts_that_it_wrote_itself(spark, tmp_path):
+    TableStore(spark, str(tmp_path)).commit(Change(replace={"a": spark.range(1)}))
+    store = TableStore(spark, str(tmp_path))
+    for size in (2, 3, 4):
+        store.commit(Change(replace={"a": spark.range(size)}))
+    assert sorted(int(part.name[:8]) for part in (tmp_path / "a").iterdir()) == [1, 3, 4]
+
+
 def test_extending_a_vocabulary_again_changes_nothing(spark, odd, tmp_path):
     saved = inputs.saved_logistic(spark, odd.path, newest=1)
     for _ in range(2):

@@ -79,7 +79,7 @@ def test_blocked_pass_equals_the_plain_one(seed, threshold, frozen):
 
 @pytest.mark.parametrize("ranking", ["fresh", "frozen"])
 def test_days_that_advance_in_waves_get_the_same_topics(spark, odd, settings, ranking):
-    settings({TASK_ROWS_SETTING: 12, "spark.sql.execution.arrow.maxRecordsPerBatch": 5})
+    settings({TASK_ROWS_SETTING: 4, "spark.sql.execution.arrow.maxRecordsPerBatch": 5})
     result = clustering.cluster_topics(inputs.articles(spark, odd.path), Rule(ranking=ranking))
     placements, topics = brute_force.cluster(odd.articles, frozen=ranking == "frozen")
     assert_placements(result.members.drop("topic_no"), placements)
@@ -90,7 +90,7 @@ def test_days_that_advance_in_waves_get_the_same_topics(spark, odd, settings, ra
 
 
 def test_waves_can_start_from_saved_topics(spark, odd, settings):
-    settings({TASK_ROWS_SETTING: 30})
+    settings({TASK_ROWS_SETTING: 10})
     saved = inputs.saved_topics(spark, odd.path)
     members = clustering.cluster_from_saved(inputs.articles(spark, odd.path), saved)
     placements, _ = brute_force.cluster(odd.articles, saved=odd.rows("saved_topics"))
@@ -106,9 +106,9 @@ def test_links_are_the_same_from_small_tiles(spark, odd, settings):
 
 def test_a_long_story_leads_back_to_its_first_topic_and_twins_tie_to_the_lowest_id(spark):
     rows = [
-        (2 * day + twin, f"{START + timedelta(day):%Y%m%d}", 1, [0.1 + 0.2 * twin, 0.3 + 0.6 * twin])
+        (2 * day + twin, f"{START + timedelta(day):%Y%m%d}", 1, vector)
         for day in range(40)
-        for twin in (0, 1)
+        for twin, vector in enumerate([[0.1, 0.3], [0.3, 0.9]])
     ]
     columns = "topic_id bigint, stat_date string, n_articles bigint, sum_vec array<double>"
     links = stories.link_topics_across_days(spark.createDataFrame(rows, columns))
@@ -133,7 +133,7 @@ def busy_day(tmp_path_factory):
         vector = directions[story] + rng.normal(scale=rng.uniform(0.02, 0.06), size=32)
         vector *= rng.choice([1, 0, 0.7, 3], p=[0.94, 0.01, 0.02, 0.03]) / np.linalg.norm(vector)
         line = article_line("d", f"s{story}:1,w{number % 7}:1", vector.round(4))
-        lines.append({"line_id": number, "line": line, "stat_date": "20170301", "arrived_at": START})
+        lines.append({"line_id": number, "line": line, "stat_date": "20170301"})
     topics = [
         {"topic_id": n, "keywords": [{"word": f"w{n % 7}", "weight": 1.0}], "sum_vec": vector}
         for n, vector in enumerate(directions)
@@ -161,5 +161,6 @@ def test_days_within_one_shard_are_exact(spark, odd):
 def test_small_buckets_miss_few_matches(spark, busy_day, settings, broadcast_bytes):
     settings({BROADCAST_BYTES_SETTING: broadcast_bytes, TASK_ROWS_SETTING: 150})
     topics = inputs.saved_topics(spark, busy_day.path)
-    found = matching.match_topic_approx(inputs.articles(spark, busy_day.path), topics, bucket_size=8)
+    articles = inputs.articles(spark, busy_day.path)
+    found = matching.match_topic_approx(articles, topics, bucket_size=8)
     assert_close_to_exact_matches(found, busy_day)

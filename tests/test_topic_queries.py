@@ -4,7 +4,6 @@ from datetime import timedelta
 from operator import attrgetter
 
 import numpy as np
-import pytest
 
 from plumbline.plans import clustering, saved_topics, streams
 from tests.support import brute_force
