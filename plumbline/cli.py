@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumbline.jobs import audits, evaluation, model_release, quarantine
 from plumbline.jobs.daily_topics import DailyTopics
@@ -18,12 +17,10 @@ from plumbline.jobs.vocabulary_table import VocabularyTable
 from plumbline.operators import comparison, kmeans, registry, sampling
 from plumbline.operators.saved_vocabularies import SavedLogistic
 from plumbline.operators.topics import MAX_KEYWORDS, THRESHOLD
-from plumbline.operators.topics.articles import DIMENSIONS, parse_articles, unpack_keywords
-from plumbline.operators.topics.sharding import cluster_topics_sharded
+from plumbline.operators.topics.articles import DIMENSIONS, unpack_keywords
 from plumbline.operators.topics.single_pass import RANKINGS, Rule
 from plumbline.plans.catalog import named_queries
 from plumbline.sources import model_tables
-from plumbline.sources.day_folders import read_day_folders
 from plumbline.sources.tables import SCHEMAS, scan_table, table_path
 from plumbline.sources.vocabulary_files import read_vocabulary_files
 from plumbline.streaming.inbox import read_inbox
@@ -57,14 +54,16 @@ _ARGUMENTS = {
     "--seed": {"type": int, "default": sampling.DEFAULT_SEED},
     "--key": {"nargs": "+", "default": ["row_id"], "help": "rows equal in these stay together"},
     "--test-share": {"type": float, "default": 0.3},
-    "--shard-size": {"type": int, "help": "the most articles that one task places at a time"},
+    "--sharded": {"action": "store_true", "help": "approximate, for days too large for one pass"},
     "--clusters": {"type": int, "default": kmeans.CLUSTERS},
+    "--by": {"choices": audits.CENTER_PAIRINGS, "default": "index", "help": "how to pair centers"},
     "--by-day": {"action": "store_true", "help": "fit each day of logged_at alone"},
     "--union": {"action": "store_true", "help": "compare over the features of either model"},
     "--random-labels": {"action": "store_true", "help": "train on coin flips, as a baseline"},
     "--penalties": {"type": float, "nargs": "+", "required": True},
     "--validate-from": {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
     "--day": {"metavar": "YYYYMMDD", "help": "one day instead of all"},
+    "--text": {"metavar": "FOLDER", "help": "also write the topics there as lines of text"},
     "--threshold": {"type": float, "default": THRESHOLD},
     "--max-keywords": {"type": int, "default": MAX_KEYWORDS},
     "--ranking": {"choices": RANKINGS, "default": RANKINGS[0]},
@@ -154,11 +153,11 @@ def audit_linear(spark: SparkSession, args: Namespace) -> DataFrame:
     return audit(scan_table(spark, args.table), _models(spark, args, "linear"), strict=args.strict)
 
 
-@_takes("table", "--models", "--clusters", "--strict")
+@_takes("table", "--models", "--clusters", "--by", "--strict")
 def audit_kmeans(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain k-means and compare its centers with the newest saved ones."""
-    saved = _models(spark, args, "kmeans")
-    return audits.audit_kmeans(scan_table(spark, args.table), saved, args.clusters, args.strict)
+    rows, saved = scan_table(spark, args.table), _models(spark, args, "kmeans")
+    return audits.audit_kmeans(rows, saved, args.clusters, args.by, args.strict)
 
 
 @_takes(*_LOGISTIC, "--union")
@@ -207,20 +206,14 @@ def upsert_scores(spark: SparkSession, args: Namespace) -> DataFrame:
     return table.read()
 
 
-@_takes("input", "output", "--day", *_RULE)
+@_takes("input", "output", "--day", "--sharded", "--text", *_RULE)
 def daily_topics(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cluster the article files of one day or of all days."""
     store = DailyTopics(spark, args.output, _rule(args), args.dimensions)
-    store.cluster_files(args.input, args.day)
-    return store.report().where(F.col("stat_date") == args.day) if args.day else store.report()
-
-
-@_takes("input", "--day", "--shard-size", *_RULE)
-def sharded_topics(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Cluster article files approximately, for days too large for one ordered pass."""
-    articles = parse_articles(read_day_folders(spark, args.input, args.day), args.dimensions)
-    topics = cluster_topics_sharded(articles, _rule(args), args.shard_size)
-    return topics.join(articles.select("line_id", "doc_id"), "line_id")
+    store.cluster_files(args.input, args.day, exact=not args.sharded)
+    if args.text:
+        store.export_text(args.text, args.day)
+    return store.summary(args.day) if args.sharded else store.report(args.day)
 
 
 @_takes("table", "output", *_RULE)

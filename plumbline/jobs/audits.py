@@ -13,6 +13,7 @@ from plumbline.functions.literals import constant
 from plumbline.operators import features, kmeans, linear, logistic, registry
 from plumbline.operators.comparison import align_weights, vector_cosine, weight_similarity
 from plumbline.operators.saved_vocabularies import SavedLogistic, indexed_weights
+from plumbline.runtime.concurrency import run_concurrently
 from plumbline.runtime.scratch import materialize
 from plumbline.sources.model_folders import save_model
 from plumbline.sources.vocabulary_files import write_vocabulary
@@ -42,16 +43,13 @@ def audit_logistic(
         raise ValueError("there is no saved logistic model to audit")
     training = logistic.prepare_training(features.labelled_tokens(rows, strict))
     new = logistic.fit_logistic(training)
-    save_model(rows.sparkSession, new, output)
-    write_vocabulary(training.vocabulary, output)
-
     aligned = materialize(align_weights(new.weights, old.weights, strict))
-    exports = (
-        aligned.select(F.lit("new").alias("vector"), "idx_a", "weight_a")
-        .union(indexed_weights(saved).select(F.lit("saved"), "idx", "weight"))
-        .union(aligned.select(F.lit("aligned"), "idx_a", F.zeroifnull("weight_b")))
+    run_concurrently(
+        rows.sparkSession,
+        lambda: save_model(rows.sparkSession, new, output),
+        lambda: write_vocabulary(training.vocabulary, output),
+        lambda: write_weights(_weight_vectors(aligned, saved), output, by="vector"),
     )
-    write_weights(exports.toDF("vector", "idx", "weight"), output, by="vector")
     header = _counts(
         model_id=old.ids[0], n_rows=training.n_rows, n_rejected=rows.count() - training.n_rows
     )
@@ -89,14 +87,18 @@ def audit_linear_by_day(
 
 
 def audit_kmeans(
-    rows: DataFrame, saved: DataFrame, k: int = kmeans.CLUSTERS, strict: bool = False
+    rows: DataFrame,
+    saved: DataFrame,
+    k: int = kmeans.CLUSTERS,
+    by: str = "index",
+    strict: bool = False,
 ) -> DataFrame:
-    """Compare fresh k-means centers with the equally numbered ones of the newest saved model."""
+    """Compare fresh k-means centers with the newest saved ones, `by` `index` or `nearest`."""
+    pair = CENTER_PAIRINGS[by]
     points = materialize(features.parse_points(rows, strict=strict).select("features"))
     _LOG.info("k-means audit: %d rows rejected", rows.count() - points.count())
     new = kmeans.cluster_sizes(points, kmeans.fit_centers(points, k))
-    old = registry.newest(saved).select("cluster_no", F.col("center").alias("saved"))
-    paired = vector_cosine(new.join(old, "cluster_no", "left"), "center", "saved")
+    paired = vector_cosine(pair(new, registry.newest(saved)), "center", "saved")
     paired = features.spread_array(paired, "center", ["x", "y"])
     paired = features.spread_array(paired, "saved", ["saved_x", "saved_y"])
     return paired.withColumnsRenamed(_NEW_AND_SAVED).select(
@@ -106,5 +108,27 @@ def audit_kmeans(
     )
 
 
+def _weight_vectors(aligned: DataFrame, saved: DataFrame) -> DataFrame:
+    return (
+        aligned.select(F.lit("new"), "idx_a", "weight_a")
+        .union(indexed_weights(saved).select(F.lit("saved"), "idx", "weight"))
+        .union(aligned.select(F.lit("aligned"), "idx_a", F.zeroifnull("weight_b")))
+        .toDF("vector", "idx", "weight")
+    )
+
+
+def _with_same_number(new: DataFrame, old: DataFrame) -> DataFrame:
+    return new.join(old.select("cluster_no", F.col("center").alias("saved")), "cluster_no", "left")
+
+
+def _with_nearest(new: DataFrame, old: DataFrame) -> DataFrame:
+    as_points = new.select(F.struct("*").alias("new"), F.col("center").alias("features"))
+    nearest = kmeans.score_kmeans(as_points, kmeans.saved_centers(old))
+    return nearest.select("new.*", F.col("center").alias("saved"))
+
+
+CENTER_PAIRINGS = {"index": _with_same_number, "nearest": _with_nearest}
+
+
 def _counts(**values: int) -> list[Column]:
     return [F.lit(value).cast("bigint").alias(name) for name, value in values.items()]

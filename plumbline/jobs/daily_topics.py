@@ -7,18 +7,20 @@ from pyspark.sql.types import StructType
 from plumbline.functions.vectors import norm
 from plumbline.operators.topics.articles import DIMENSIONS, article_status, parse_articles
 from plumbline.operators.topics.clustering import TOPIC, Clustering, cluster_topics, days_of
+from plumbline.operators.topics.sharding import cluster_topics_sharded
 from plumbline.operators.topics.single_pass import Rule
 from plumbline.operators.topics.totals import member_lists
 from plumbline.operators.validation import rejected
 from plumbline.runtime.scratch import materialize
 from plumbline.sources.day_folders import read_day_folders
 from plumbline.sources.outputs import replacing
+from plumbline.sources.topic_files import write_topics
 
 _MALFORMED = "malformed"
 _KEY = ["stat_date", "topic_id"]
 _COLUMNS = (
     "record string, line_id bigint, doc_id string, is_late boolean, topic_id bigint, "
-    "topic_no bigint, score double, n_articles bigint, rank int, words array<string>, "
+    "topic_no bigint, n_articles bigint, rank int, words array<string>, "
     "weights array<double>, sum_vec array<double>, line string, status string, stat_date string"
 )
 
@@ -35,16 +37,20 @@ class DailyTopics:
     ):
         self._spark, self._folder, self._rule, self._dimensions = spark, folder, rule, dimensions
 
-    def cluster_files(self, input_folder: str, day: str | None = None) -> None:
+    def cluster_files(self, input_folder: str, day: str | None = None, exact: bool = True) -> None:
         """Cluster the text files of one day's folder, or of all, in reading order."""
-        self.cluster(read_day_folders(self._spark, input_folder, day))
+        self.cluster(read_day_folders(self._spark, input_folder, day), exact)
 
-    def cluster(self, lines: DataFrame) -> None:
-        """Cluster the days of `lines` from scratch. Other stored days are left as they are."""
+    def cluster(self, lines: DataFrame, exact: bool = True) -> None:
+        """Cluster the days of `lines` from scratch. Other stored days are left as they are.
+
+        Unless `exact`, large days are clustered in shards.
+        """
         lines = lines.select("line_id", "stat_date", "line")
         articles = parse_articles(lines, self._dimensions).withColumn("is_late", F.lit(False))
         malformed = self._malformed(lines).withColumn("record", F.lit(_MALFORMED))
-        records = cluster_topics(articles, self._rule).records
+        cluster = cluster_topics if exact else cluster_topics_sharded
+        records = cluster(articles, self._rule).records
         self._replace_days(records.unionByName(malformed, allowMissingColumns=True))
 
     def backfill(self, late_lines: DataFrame) -> None:
@@ -67,17 +73,25 @@ class DailyTopics:
         return self._stored().topics
 
     def members(self) -> DataFrame:
-        return self._stored().members.select(*_KEY, "line_id", "doc_id", "is_late", "score")
+        return self._stored().members.select(*_KEY, "line_id", "doc_id", "is_late")
 
     def malformed_lines(self) -> DataFrame:
         records = self._stored().records.where(F.col("record") == _MALFORMED)
         return records.select("line_id", "stat_date", "line", "status")
 
-    def report(self) -> DataFrame:
+    def report(self, day: str | None = None) -> DataFrame:
         """One row per topic with its members in order and its words heaviest first."""
-        listed = self.topics().join(member_lists(self.members(), _KEY), _KEY)
-        sum_norm = norm("sum_vec").alias("sum_norm")
-        return listed.select(*_KEY, "n_articles", "doc_ids", "words", "weights", sum_norm)
+        columns = [*_KEY, "n_articles", "doc_ids", "words", "weights"]
+        return self._with_members(day).select(*columns, norm("sum_vec").alias("sum_norm"))
+
+    def summary(self, day: str | None = None) -> DataFrame:
+        """The `report` without the lists of members, and thus for topics of any size."""
+        columns = [*_KEY, "n_articles", "words", "weights", norm("sum_vec").alias("sum_norm")]
+        return self._stored(None if day is None else [day]).topics.select(columns)
+
+    def export_text(self, folder: str, day: str | None = None) -> None:
+        """Write the topics of one day, or of all, as a topic file."""
+        write_topics(self._with_members(day).withColumnRenamed("doc_ids", "members"), folder)
 
     def lateness_report(self) -> DataFrame:
         """One row per topic with how many of its articles came on time and by backfill."""
@@ -92,6 +106,10 @@ class DailyTopics:
             norm("sum_vec").alias("sum_norm"),
         )
 
+    def _with_members(self, day: str | None) -> DataFrame:
+        stored = self._stored(None if day is None else [day])
+        return stored.topics.join(member_lists(stored.members, _KEY), _KEY)
+
     def _malformed(self, lines: DataFrame) -> DataFrame:
         return rejected(lines, article_status(self._dimensions))
 

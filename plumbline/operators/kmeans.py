@@ -32,10 +32,17 @@ Centers = dict[int, list[float]]
 def fit_kmeans(
     points: DataFrame, k: int = CLUSTERS, seed: int = 1, max_iterations: int = MAX_ITERATIONS
 ) -> KMeansModel:
-    """Fit `k` clusters to the unscaled points, seeded by k-means||."""
-    settings = {"initSteps": SEEDING_STEPS, "maxIter": max_iterations, "tol": TOLERANCE}
-    estimator = KMeans(k=k, seed=seed, **settings)
-    return estimator.fit(points.select(array_to_vector("features").alias("features")))
+    """Fit `k` clusters to the unscaled points, seeded by k-means||.
+
+    Far outliers can use up the few seeding steps and leave fewer than `k` centers for more than
+    `k` distinct points. The fit is then repeated with steps to spare.
+    """
+    vectors = points.select(array_to_vector("features").alias("features"))
+    estimator = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE)
+    model = estimator.setInitSteps(SEEDING_STEPS).fit(vectors)
+    if len(model.clusterCenters()) < k and model.summary.trainingCost > 0:
+        return estimator.setInitSteps(2 * k).fit(vectors)
+    return model
 
 
 def model_centers(model: KMeansModel) -> Centers:
@@ -44,7 +51,11 @@ def model_centers(model: KMeansModel) -> Centers:
 
 def fit_centers(points: DataFrame, k: int = CLUSTERS, seed: int = 1) -> Centers:
     """The centers of `fit_kmeans`; fewer than `k` if there are fewer distinct points."""
-    return {} if points.isEmpty() else model_centers(fit_kmeans(points, k, seed))
+    if (first := points.select("features").first()) is None:
+        return {}
+    if points.where(F.col("features") != constant(first.features, "array<double>")).isEmpty():
+        return {0: first.features}
+    return model_centers(fit_kmeans(points, k, seed))
 
 
 def saved_centers(model: DataFrame) -> Centers:

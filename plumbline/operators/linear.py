@@ -31,6 +31,8 @@ def fit_linear(
     examples: DataFrame, penalty: float = PENALTY, l1_share: float = L1_SHARE
 ) -> LinearRegressionModel:
     """The Spark ML model for examples `(label, features)`, ready to be saved."""
+    if examples.isEmpty():
+        raise ValueError("there are no labelled examples to train on")
     estimator = LinearRegression(
         regParam=penalty, elasticNetParam=l1_share, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )

@@ -76,7 +76,7 @@ class TrainingSet:
 class LogisticFit:
     """A trained model: `weights` is `(feature, idx, n_rows, weight)`.
 
-    `estimator_model` is its Spark ML form. A model too wide for one process has none.
+    `estimator_model` is its Spark ML form. An empty or a very wide model has none.
     """
 
     intercept: float
@@ -118,10 +118,10 @@ def fit_logistic(
     """Minimise mean log-loss + `penalty`/2 * sum((weight * sd)^2), with a free intercept.
 
     Spark ML broadcasts the weights in every iteration, so it is used while they are within the
-    broadcast limit. Beyond that the weights stay in a table.
+    broadcast limit. Beyond that the weights stay in a table. No examples give an empty model.
     """
     if not training.n_rows:
-        raise ValueError("there are no labelled examples to train on")
+        return LogisticFit(0.0, training.vocabulary.withColumn("weight", F.lit(0.0)), None)
     if 8 * training.n_features > broadcast_bytes(training.vectors.sparkSession):
         indices = F.unwrap_udt("features").indices.alias("indices")
         encoded = training.vectors.select("label", indices)

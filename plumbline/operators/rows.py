@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.operators.numbering import number_rows
+from plumbline.runtime.concurrency import run_concurrently
 from plumbline.runtime.limits import task_rows
 
 
@@ -41,7 +42,11 @@ def zip_by_position(
     def numbered(rows: DataFrame, order: Sequence[Column | str], side: str) -> DataFrame:
         return number_rows(rows, order, "pos").select("pos", F.struct(*rows.columns).alias(side))
 
-    lefts, rights = numbered(left, left_order, "left"), numbered(right, right_order, "right")
+    lefts, rights = run_concurrently(
+        left.sparkSession,
+        lambda: numbered(left, left_order, "left"),
+        lambda: numbered(right, right_order, "right"),
+    )
     n_left, n_right = lefts.count(), rights.count()
     if n_left != n_right:
         raise ValueError(f"cannot zip {n_left} rows with {n_right}")

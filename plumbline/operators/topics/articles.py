@@ -14,11 +14,6 @@ _KEYWORD = rf"[^,:\x01]*+:{NUMBER}(?::[^,\x01]*+)?+"
 _UP_TO_VECTOR = rf"\A{_FIELD}{_KEYWORD}(?:,{_KEYWORD})*+\x01"
 
 
-def line_field(place: int) -> Column:
-    """One of the first three fields of `line`, or null if it has fewer."""
-    return F.get(F.split("line", FIELD_SEPARATOR, 4), place)
-
-
 def is_well_formed(dimensions: int = DIMENSIONS) -> Column:
     layout = rf"{_UP_TO_VECTOR}{number_list(dimensions)}\r?+(?:\x01|\z)"
     return matches_layout(F.col("line"), layout, F.concat(_keywords().weight, _vector()))
@@ -61,17 +56,21 @@ def is_late() -> Column:
     return F.to_date("arrived_at") > day_of()
 
 
+def _field(place: int) -> Column:
+    return F.get(F.split("line", FIELD_SEPARATOR, 4), place)
+
+
 def _keywords() -> Column:
     def parse(piece: Column, place: Column) -> Column:
         weight = F.substring_index(F.substring_index(piece, ":", 2), ":", -1).try_cast("double")
         word = F.substring_index(piece, ":", 1)
         return F.struct(word.alias("word"), place.alias("place"), weight.alias("weight"))
 
-    return F.transform(F.split(line_field(1), ","), parse)
+    return F.transform(F.split(_field(1), ","), parse)
 
 
 def _vector() -> Column:
-    return F.split(line_field(2), ",").try_cast("array<double>")
+    return F.split(_field(2), ",").try_cast("array<double>")
 
 
 def _unpack(lines: DataFrame) -> DataFrame:
@@ -79,6 +78,6 @@ def _unpack(lines: DataFrame) -> DataFrame:
     last_of_each = F.filter(
         "keywords", lambda entry, at: ~entry.word.eqNullSafe(F.get("keywords", at + 1).word)
     )
-    parts = {"doc_id": line_field(0), "keywords": F.sort_array(_keywords()), "vec": _vector()}
+    parts = {"doc_id": _field(0), "keywords": F.sort_array(_keywords()), "vec": _vector()}
     unpacked = unpack_keywords(lines.withColumns(parts).withColumn("keywords", last_of_each))
     return unpacked.select(*lines.drop("line").columns, "doc_id", "words", "weights", "vec")

@@ -63,6 +63,10 @@ class Clustering:
     records: DataFrame
     group: Sequence[str] = ("stat_date",)
 
+    @classmethod
+    def of(cls, members: DataFrame, topics: DataFrame) -> "Clustering":
+        return cls(_add_topics(members.withColumn("record", F.lit(MEMBER)), topics))
+
     @property
     def members(self) -> DataFrame:
         """The articles, without their content, and where each one went.

@@ -5,7 +5,6 @@ the search. Instead each batch of articles is multiplied with the topics' matrix
 only what passes ever becomes a row. Few topics are broadcast; many meet the articles in tiles.
 """
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -31,6 +30,7 @@ from plumbline.operators.topics.search import (
     Hyperplanes,
     TopicVectors,
     TopicWords,
+    bits_for,
     first_per_row,
     lengths,
 )
@@ -115,7 +115,7 @@ def match_topic_approx(
     matcher = _Matcher(articles, topics, keep, threshold, ["topic_id"])
     is_small = can_broadcast(matcher.topics)
     bucket_size = bucket_size or (_BUCKET_IN_TASK if is_small else _BUCKET_IN_SHUFFLE)
-    bits = math.ceil(math.log2(max(1, topics.count() / bucket_size)))
+    bits = bits_for(topics.count(), bucket_size)
     planes = Hyperplanes.for_recall(bits, threshold / _LONGEST_BUCKETED, miss_rate)
     return matcher.by_broadcast(planes) if is_small else matcher.in_tiles(planes)
 

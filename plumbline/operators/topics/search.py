@@ -39,6 +39,11 @@ def screen(vectors: np.ndarray, topic_directions: np.ndarray, threshold: float)
         yield rows + block.start, topics
 
 
+def bits_for(n_vectors: int, bucket_size: int) -> int:
+    """How many hyperplanes bring the average bucket down to `bucket_size`."""
+    return math.ceil(math.log2(max(1, n_vectors / bucket_size)))
+
+
 @dataclass(frozen=True)
 class Hyperplanes:
     """Locality-sensitive buckets: the signs of random projections (Charikar, STOC 2002)."""

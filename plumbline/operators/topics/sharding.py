@@ -6,17 +6,17 @@ were articles, so that the pieces of a story find each other. A piece joins a to
 pass it on average, which keeps merged topics about as tight as those of the exact pass.
 """
 
-import math
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.literals import constant
 from plumbline.operators.joins import lookup_join
-from plumbline.operators.topics.clustering import cluster_small_groups, day_sizes
+from plumbline.operators.topics.clustering import Clustering, cluster_small_groups, day_sizes
 from plumbline.operators.topics.matching import hyperplane_buckets
-from plumbline.operators.topics.search import Hyperplanes
+from plumbline.operators.topics.search import Hyperplanes, bits_for
 from plumbline.operators.topics.single_pass import Rule
 from plumbline.runtime.limits import task_rows
 from plumbline.runtime.scratch import materialize
@@ -32,31 +32,33 @@ _MERGE_MARGIN = 0.1
 
 def cluster_topics_sharded(
     articles: DataFrame, rule: Rule = Rule(), shard_size: int | None = None
-) -> DataFrame:
-    """`(line_id, stat_date, topic_id)`, where a topic is named by its lowest `line_id`.
+) -> Clustering:
+    """Like `cluster_topics` by day, but members have no scores or running counts.
 
-    No task places many more than `shard_size` items at once. If every day is within that size, the
-    result is exact.
+    No task places many more than `shard_size` items at once. A day within that size comes out
+    exactly as from the ordered pass.
     """
-    content = ["stat_date", "line_id", "words", "weights", "vec"]
-    items = materialize(articles.select(*content, F.lit(1).cast("bigint").alias("n_articles")))
+    items = materialize(articles.withColumn("n_articles", F.lit(1).cast("bigint")))
     sizes = day_sizes(items)
     even_share = max(sum(sizes.values()) // _LEAST_SHARDS, _LEAST_SHARD_SIZE)
     shard_size = shard_size or min(even_share, task_rows(articles.sparkSession))
-    bits = _bits_per_day(sizes, shard_size)
-    moves = []
-    for stage, own_rule in enumerate(_stage_rules(rule, max(bits.values(), default=0))):
-        sharded = _into_shards(items, bits, shard_size, seed=stage)
+    rules = _stage_rules(rule, bits_for(max(sizes.values(), default=0), shard_size))
+    moves, finished = [], []
+    for stage, own_rule in enumerate(rules):
+        sharded = _into_shards(items, sizes, shard_size, seed=stage)
         placed = cluster_small_groups(sharded, own_rule, ["stat_date", "cell", "part"]).stored()
-        moves.append(placed.members.select("line_id", "stat_date", "topic_id"))
-        split_days = [day for day, own_bits in bits.items() if own_bits]
-        if not split_days:
+        split_days = [day for day, size in sizes.items() if size > shard_size]
+        continuing = split_days if stage + 1 < len(rules) else []
+        continues = F.col("stat_date").isin(continuing)
+        moves.append(placed.members)
+        finished.append(placed.topics.where(~continues).drop("cell", "part"))
+        if not continuing:
             break
-        pieces = placed.topics.where(F.col("stat_date").isin(split_days))
-        items = pieces.withColumnsRenamed({"topic_id": "line_id", "sum_vec": "vec"})
-        items = items.select(*content, "n_articles")
-        bits = _bits_per_day(day_sizes(items), shard_size)
-    return _follow(moves)
+        items = _as_articles(placed.topics.where(continues))
+        sizes = day_sizes(items)
+    members = _follow(moves).select(*articles.drop("words", "weights", "vec").columns, "topic_id")
+    topics = reduce(DataFrame.union, finished).withColumn("topic_no", F.col("topic_id"))
+    return Clustering.of(members, topics)
 
 
 def _stage_rules(rule: Rule, bits: int) -> list[Rule]:
@@ -65,12 +67,14 @@ def _stage_rules(rule: Rule, bits: int) -> list[Rule]:
     return [rule] + [merging] * Hyperplanes.for_recall(bits, rule.threshold, _MISS_RATE).tables
 
 
-def _bits_per_day(sizes: dict[str, int], shard_size: int) -> dict[str, int]:
-    return {day: math.ceil(math.log2(max(1, size / shard_size))) for day, size in sizes.items()}
+def _as_articles(topics: DataFrame) -> DataFrame:
+    renamed = topics.withColumnsRenamed({"topic_id": "line_id", "sum_vec": "vec"})
+    return renamed.select("stat_date", "line_id", "words", "weights", "vec", "n_articles")
 
 
-def _into_shards(items: DataFrame, bits: dict[str, int], shard_size: int, seed: int) -> DataFrame:
+def _into_shards(items: DataFrame, sizes: dict[str, int], shard_size: int, seed: int) -> DataFrame:
     """Add `cell`, from the vector's direction, and `part`, which splits an overfull cell by id."""
+    bits = {day: bits_for(size, shard_size) for day, size in sizes.items()}
     in_cells = items.withColumn("cell", _cell(bits, seed))
     n_parts = F.ceil(F.count("*") / shard_size).alias("n_parts")
     parts = materialize(in_cells.groupBy("stat_date", "cell").agg(n_parts))
@@ -96,7 +100,6 @@ def _follow(moves: list[DataFrame]) -> DataFrame:
         onward = final.where(F.col("line_id") != F.col("topic_id")).select(
             F.col("line_id").alias("topic_id"), F.col("topic_id").alias("final_id")
         )
-        final = move.join(onward, "topic_id", "left").select(
-            "line_id", "stat_date", F.coalesce("final_id", "topic_id").alias("topic_id")
-        )
+        moved = move.join(onward, "topic_id", "left")
+        final = moved.withColumn("topic_id", F.coalesce("final_id", "topic_id"))
     return final

@@ -17,25 +17,43 @@ from plumbline.operators.batch_scoring import (
 from plumbline.operators.joins import lookup_join
 from plumbline.operators.topics import THRESHOLD
 from plumbline.operators.topics.articles import day_of
-from plumbline.operators.topics.search import TopicVectors, first_per_row, lengths
+from plumbline.operators.topics.clustering import day_sizes
+from plumbline.operators.topics.matching import hyperplane_buckets
+from plumbline.operators.topics.search import (
+    Hyperplanes,
+    TopicVectors,
+    bits_for,
+    first_per_row,
+    lengths,
+)
 from plumbline.runtime.scratch import materialize
 
 # Cosines are compared at this many decimals, so that twins tie instead of differing by noise.
 _COSINE_DECIMALS = 9
+# The chance that the bucketed search overlooks a parent that is barely similar enough.
+_MISS_RATE = 0.01
 
 
-def link_topics_across_days(topics: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def link_topics_across_days(
+    topics: DataFrame, threshold: float = THRESHOLD, bucket_size: int | None = None
+) -> DataFrame:
     """Give each topic its `parent_id` and `cosine`, its `story_id` and its `age_days`.
 
     The parent is the most similar topic of the previous calendar day, if their cosine exceeds the
     threshold. The story is the parentless topic that the parents lead back to.
+
+    The exact search grows with the square of a day's topics. With a `bucket_size`, a topic meets
+    only about that many others per hyperplane table, and on rare occasions misses its parent.
     """
     topics = materialize(topics.select("topic_id", "stat_date", "n_articles", "sum_vec"))
-    links = materialize(_best_parents(topics, threshold))
-    n_days = topics.select("stat_date").distinct().count()
+    sizes = day_sizes(topics)
+    bits = bits_for(max(sizes.values(), default=0), bucket_size) if bucket_size else 0
+    planes = Hyperplanes.for_recall(bits, threshold, _MISS_RATE)
+    bucket = F.explode(hyperplane_buckets("sum_vec", planes)) if bits else F.lit(0)
+    links = materialize(_best_parents(topics.withColumn("bucket", bucket), threshold))
     return (
         topics.join(links, "topic_id", "left")
-        .join(_origins(links, longest_chain=n_days - 1), "topic_id", "left")
+        .join(_origins(links, longest_chain=len(sizes) - 1), "topic_id", "left")
         .select(
             "topic_id",
             "stat_date",
@@ -51,13 +69,13 @@ def link_topics_across_days(topics: DataFrame, threshold: float = THRESHOLD) ->
 def _best_parents(topics: DataFrame, threshold: float) -> DataFrame:
     day = F.unix_date(day_of())
     per_tile = score_in_tiles(
-        topics.select((day - 1).alias("day"), "topic_id", "sum_vec"),
-        topics.select(day.alias("day"), F.col("topic_id").alias("parent_id"), "sum_vec"),
+        topics.select((day - 1).alias("day"), "bucket", "topic_id", "sum_vec"),
+        topics.select(day.alias("day"), "bucket", F.col("topic_id").alias("parent_id"), "sum_vec"),
         partial(_closest_parents, threshold),
         result_schema(None, "topic_id bigint, parent_id bigint, cosine double"),
         row_key=["topic_id"],
         model_key=["parent_id"],
-        on=["day"],
+        on=["day", "bucket"],
     )
     return per_tile.groupBy("topic_id").agg(
         F.min_by("parent_id", F.struct(-F.col("cosine"), "parent_id")).alias("parent_id"),

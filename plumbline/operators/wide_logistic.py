@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.probability import sigmoid
 from plumbline.operators.joins import lookup_join
-from plumbline.runtime.scratch import materialize
+from plumbline.runtime.scratch import IteratedTable
 
 _MAX_LINE_STEPS = 30
 _LINE_TOLERANCE = 1e-3
@@ -40,13 +40,15 @@ def fit_weight_table(
 
     # `level` is the margin of an average example; the intercept follows from it at the end.
     level, level_direction, level_slope = math.log(positive_share / (1 - positive_share)), 0.0, 0.0
-    examples = materialize(
+    stored_examples, stored_features = IteratedTable(), IteratedTable()
+    examples = stored_examples.replace(
         encoded.withColumns({"example": F.monotonically_increasing_id(), "margin": F.lit(level)})
     )
     steepness = math.inf
     for _ in range(max_iterations):
         old_steepness, old_level_slope = steepness, level_slope
         features, level_slope = _with_slopes(features, examples, problem)
+        features = stored_features.replace(features)
         steepness, overlap = _sums(features, "slope * scaled_slope", "old_slope * scaled_slope")
         steepness += level_slope**2
         if math.sqrt(steepness) <= tolerance:
@@ -56,7 +58,7 @@ def fit_weight_table(
         features = features.withColumn(
             "direction", carry * F.col("direction") - F.col("scaled_slope")
         )
-        examples = _with_margin_changes(examples, features, level_direction)
+        examples = stored_examples.replace(_with_changes(examples, features, level_direction))
         step = _best_step(examples, features, problem)
         level += step * level_direction
         features = features.withColumn("weight", F.col("weight") + step * F.col("direction"))
@@ -95,20 +97,17 @@ def _with_slopes(
             "scaled_slope": F.zeroifnull(F.try_divide(slope, F.col("variance"))),
         }
     )
-    return materialize(sloped.drop("error")), level_slope
+    return sloped.drop("error"), level_slope
 
 
-def _with_margin_changes(
-    examples: DataFrame, features: DataFrame, level_direction: float
-) -> DataFrame:
+def _with_changes(examples: DataFrame, features: DataFrame, level_direction: float) -> DataFrame:
     """Set `change` to what a unit step along the direction adds to each example's margin."""
     (average_change,) = _sums(features, "direction * mean")
     entries = examples.select("example", F.explode("indices").alias("idx"))
     moves = lookup_join(entries, features.select("idx", "direction"), ["idx"])
     changes = moves.groupBy("example").agg(F.sum("direction").alias("change"))
     change = F.zeroifnull("change") + (level_direction - average_change)
-    joined = examples.drop("change").join(changes, "example", "left")
-    return materialize(joined.withColumn("change", change))
+    return examples.drop("change").join(changes, "example", "left").withColumn("change", change)
 
 
 def _best_step(examples: DataFrame, features: DataFrame, problem: _Problem) -> float:

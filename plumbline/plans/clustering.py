@@ -31,6 +31,13 @@ def daily_topics(spark: SparkSession, data_folder: str) -> DataFrame:
     return named.select(report.columns)
 
 
+def daily_topics_sharded(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The daily job for days of any size: approximate topics with their sizes and keywords."""
+    store = DailyTopics(spark, scratch_folder(spark, "daily-topics"))
+    store.cluster(load_table(spark, data_folder, "article_lines"), exact=False)
+    return store.summary()
+
+
 def backfill_late_topics(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store the topics of the punctual articles, then continue each day with its late ones."""
     lines = load_table(spark, data_folder, "article_lines")
@@ -62,7 +69,8 @@ def cluster_topics_from_saved(spark: SparkSession, data_folder: str) -> DataFram
 
 def cluster_topics_sharded(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every article's approximate topic, with each day spread over many tasks."""
-    return sharding.cluster_topics_sharded(inputs.articles(spark, data_folder))
+    articles = inputs.articles(spark, data_folder).drop("doc_id")
+    return sharding.cluster_topics_sharded(articles).members.drop("topic_no")
 
 
 def link_topics_across_days(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -71,6 +79,12 @@ def link_topics_across_days(spark: SparkSession, data_folder: str) -> DataFrame:
     return stories.link_topics_across_days(clustering.cluster_topics(articles).topics)
 
 
+def link_topics_approx(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Stories for days of any size: sharded topics, linked without comparing every pair."""
+    topics = sharding.cluster_topics_sharded(inputs.articles(spark, data_folder)).topics
+    return stories.link_topics_across_days(topics, bucket_size=4_096)
+
+
 def topic_cohesion(spark: SparkSession, data_folder: str) -> DataFrame:
     """How close each topic's members are to its final vector, since the pass never moves them."""
     return totals.topic_cohesion(inputs.articles(spark, data_folder))

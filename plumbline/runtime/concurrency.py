@@ -20,3 +20,7 @@ def map_concurrently(
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -38,11 +38,7 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts until its `scratch_scope` or the application ends."""
-    folder = OwnFolder(spark, shared_root(spark), purpose)
-    folder.remove_at_exit()
-    if (scope := _SCOPE.get()) is not None:
-        scope.append(folder)
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -64,7 +60,31 @@ def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     This cuts the lineage, fixes values that depend on the partitioning, and lets later readers
     prune columns. `schema` reads the table back under other types with the same storage layout.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(schema or rows.schema).parquet(path)
+    return _store(rows, _new_folder(rows.sparkSession, "table"), schema or rows.schema)
+
+
+class IteratedTable:
+    """A scratch table that a loop rewrites from its previous version, keeping only the latest."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, _new_folder(rows.sparkSession, "table")
+        stored = _store(rows, self._folder, rows.schema)
+        if previous:
+            previous.remove()
+        return stored
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_root(spark), purpose)
+    folder.remove_at_exit()
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
+def _store(rows: DataFrame, folder: OwnFolder, schema: StructType) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(schema).parquet(folder.path)

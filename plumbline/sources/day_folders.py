@@ -4,9 +4,10 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plumbline.functions.text import WHITE_SPACE
-from plumbline.operators.topics.articles import day_of, line_field
+from plumbline.operators.topics.articles import FIELD_SEPARATOR, day_of
 from plumbline.sources.text_lines import (
     as_text,
     in_reading_order,
@@ -14,7 +15,7 @@ from plumbline.sources.text_lines import (
     with_line_numbers,
 )
 
-FIELDS = ("doc_id", "words", "vec")
+ARTICLE_FIELDS = "doc_id string, words string, vec string"
 
 _IDS_PER_DAY = 10**12
 
@@ -25,9 +26,18 @@ def write_day_folders(lines: DataFrame, folder: str) -> None:
     as_text(ordered.write).partitionBy("stat_date").save(folder)
 
 
-def scan_day_partition(spark: SparkSession, folder: str, day: str) -> DataFrame:
-    """The raw fields of one day's non-blank lines, each null if missing or empty."""
-    fields = (F.nullif(line_field(at), F.lit("")).alias(name) for at, name in enumerate(FIELDS))
+def scan_day_partition(
+    spark: SparkSession, folder: str, day: str, schema: str = ARTICLE_FIELDS
+) -> DataFrame:
+    """The declared fields of one day's non-blank lines, each null if missing or empty.
+
+    Nothing is quoted, escaped or trimmed, and further fields are ignored.
+    """
+    pieces = F.split("line", FIELD_SEPARATOR)
+    fields = (
+        F.nullif(F.get(pieces, place), F.lit("")).try_cast(field.dataType).alias(field.name)
+        for place, field in enumerate(StructType.fromDDL(schema))
+    )
     is_blank = F.col("line").rlike(rf"\A{WHITE_SPACE}*+\z")
     return _read(spark, folder, day).where(~is_blank).select("stat_date", *fields)
 

@@ -79,6 +79,12 @@ def test_a_loaded_regressor_predicts_like_the_plain_recipe(spark, odd):
     assert np.mean(errors) == pytest.approx(np.mean((y - greedy) ** 2), rel=0.02)
 
 
+@pytest.mark.parametrize("query", [queries.fit_gbt_regressor, persistence.save_model])
+def test_estimators_refuse_to_train_on_nothing(spark, empty, query):
+    with pytest.raises(ValueError, match="no labelled examples"):
+        query(spark, empty.path)
+
+
 def test_classifier_evaluation(spark, one_folder):
     x, y = examples(one_folder, "responded")
     report = queries.evaluate_gbt_classifier(spark, one_folder.path).first()

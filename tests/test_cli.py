@@ -6,6 +6,7 @@ from plumbline.cli import main
 from plumbline.plans import streams_sql
 from plumbline.sources.day_folders import write_day_folders
 from plumbline.sources.tables import table_path
+from plumbline.sources.topic_files import read_topics
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, column
 
@@ -42,10 +43,13 @@ def test_mode_reg_chooses_the_regressor(odd, run, tmp_path):
 
 def test_daily_topics_take_a_day_and_a_threshold(spark, odd, run, tmp_path):
     write_day_folders(odd.table(spark, "article_lines"), str(tmp_path / "in"))
-    report = run("daily-topics", tmp_path / "in", tmp_path, "--day", "20170302", "--threshold", 0.5)
+    options = ["--day", "20170302", "--threshold", 0.5, "--text", tmp_path / "text"]
+    report = run("daily-topics", tmp_path / "in", tmp_path, *options)
     _, topics = brute_force.cluster([a for a in odd.articles if a.stat_date == "20170302"], 0.5)
     members = [[member.doc_id for member in topic.members] for topic in topics]
     assert column(report.orderBy("topic_id"), "doc_ids") == members
+    exported = column(read_topics(spark, str(tmp_path / "text")), "members")
+    assert_same_rows(exported, [ids for ids in members if " " not in "".join(ids)])
 
 
 def test_a_stream_works_off_its_inbox(odd, run, tmp_path):

@@ -7,6 +7,7 @@ from operator import attrgetter
 import numpy as np
 import pytest
 
+from plumbline.jobs import audits
 from plumbline.operators import kmeans
 from plumbline.plans import kmeans as queries
 from tests.support import brute_force
@@ -104,6 +105,20 @@ def test_without_points_nothing_is_fitted_and_saved_centers_stay(spark, empty):
 def test_few_distinct_points_give_few_centers(spark):
     points = spark.createDataFrame([([1.0, 2.0],), ([3.0, 4.0],)] * 9, "features array<double>")
     assert_same_rows(kmeans.fit_centers(points).values(), [(1.0, 2.0), (3.0, 4.0)])
+    assert kmeans.fit_centers(points.where("features[0] = 1")) == {0: [1.0, 2.0]}
+
+
+def test_far_outliers_do_not_cost_any_centers(spark):
+    values = [*map(float, range(20)), 1e5, 1e10, 1e15, 1e20]
+    points = spark.createDataFrame([([value],) for value in values], "features array<double>")
+    assert len(kmeans.fit_centers(points)) == 8
+
+
+def test_audit_can_pair_centers_by_nearness(spark, odd):
+    rows, saved = odd.table(spark, "point_rows"), odd.table(spark, "saved_centers")
+    for row in audits.audit_kmeans(rows, saved, by="nearest").collect():
+        nearest = min(math.dist((row.x, row.y), center) for center in newest_centers(odd))
+        assert row.distance == pytest.approx(nearest)
 
 
 def test_many_centers_in_many_dimensions(spark):

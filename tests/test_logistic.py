@@ -71,9 +71,10 @@ def test_a_single_class_is_always_predicted(spark):
     assert_same_rows(logistic.score_logistic(examples, logistic.as_models(fit)), [(1.0, 1.0)] * 2)
 
 
-def test_training_needs_examples(spark):
-    with pytest.raises(ValueError, match="no labelled examples"):
-        train(spark, [(None, "a")])
+def test_an_audit_without_examples_has_no_cosine(spark, empty):
+    assert queries.fit_logistic(spark, empty.path).isEmpty()
+    report = queries.audit_logistic(spark, empty.path).drop("model_id")
+    assert_same_rows(report, [(0, 0, 0, 0, 0.0, 0.0, 0.0, 0.0, None)])
 
 
 def test_audit(spark, data):

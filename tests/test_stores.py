@@ -104,13 +104,16 @@ def test_a_rerun_replaces_only_its_own_day_and_all_of_it(spark, tmp_path):
     assert column(store.malformed_lines(), "stat_date") == ["20170301"]
 
 
-def test_backfill_touches_only_days_with_late_articles_and_only_once(spark, odd, tmp_path):
+@pytest.mark.parametrize("exact", [True, False])
+def test_backfill_touches_only_days_with_late_articles_and_only_once(spark, odd, tmp_path, exact):
     lines, store = odd.table(spark, "article_lines"), DailyTopics(spark, str(tmp_path))
     late = lines.where(is_late() & (lines.stat_date == "20170302"))
-    store.cluster(lines.where(~is_late()))
+    store.cluster(lines.where(~is_late()), exact)
     before = files_by_day(tmp_path)
     store.backfill(late)
     after = files_by_day(tmp_path)
     assert [day for day in after if after[day] != before[day]] == ["20170302"]
     store.backfill(late)
     assert files_by_day(tmp_path) == after
+    sizes = store.topics().select("topic_id", "n_articles")
+    assert_same_rows(sizes, store.members().groupBy("topic_id").count())

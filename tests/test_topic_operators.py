@@ -9,8 +9,9 @@ import pytest
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from plumbline.operators.topics import clustering, matching, sharding, stories
+from plumbline.operators.topics import clustering, matching, sharding, stories, totals
 from plumbline.operators.topics.single_pass import Article, Rule, SinglePass
+from plumbline.plans import clustering as queries
 from plumbline.plans import inputs
 from plumbline.runtime.limits import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from tests.support import brute_force
@@ -148,13 +149,33 @@ def test_a_day_in_many_shards_stays_close_to_exact_and_is_repeatable(spark, busy
         sharding.cluster_topics_sharded(rows, shard_size=100)
         for rows in (articles, articles.repartition(5).sortWithinPartitions(F.desc("line_id")))
     )
-    assert_close_to_exact_topics(first, busy_day)
-    assert_same_rows(first, second)
+    assert_close_to_exact_topics(first.members, busy_day)
+    assert_same_rows(first.members, second.members)
+    sums = totals.sum_vectors(articles.join(first.members, "line_id"))
+    assert_same_rows(first.topics.select(sums.columns), sums)
 
 
 def test_days_within_one_shard_are_exact(spark, odd):
-    result = sharding.cluster_topics_sharded(inputs.articles(spark, odd.path))
-    assert_placements(result, brute_force.cluster(odd.articles)[0])
+    placements, topics = brute_force.cluster(odd.articles)
+    assert_placements(queries.cluster_topics_sharded(spark, odd.path), placements)
+    assert_same_rows(
+        queries.daily_topics_sharded(spark, odd.path).drop("stat_date"),
+        [(t.topic_id, len(t.members), *zip(*t.heaviest_first()), t.norm) for t in topics],
+    )
+    links = queries.link_topics_approx(spark, odd.path)
+    assert_same_rows(links, expected_links(odd.articles), tolerance=1e-8)
+
+
+def test_bucketed_links_miss_few_parents(spark, given):
+    articles = inputs.articles(spark, given("sf0.01").path)
+    topics = clustering.cluster_topics(articles).stored().topics
+
+    def parents(bucket_size):
+        links = stories.link_topics_across_days(topics, bucket_size=bucket_size)
+        return set(links.select("topic_id", "parent_id").dropna().collect())
+
+    exact, bucketed = parents(None), parents(4)
+    assert len(exact - bucketed) <= 0.02 * len(exact) and len(exact) > 100
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10**9, 10**4])
