@@ -47,8 +47,7 @@ _ARGUMENTS = {
     },
     "--vocabularies": {
         "nargs": "+",
-        "required": True,
-        "help": "the table of vocabulary lines, or one vocabulary file per model folder",
+        "help": "the table of vocabulary lines, or one file per model folder that keeps none",
     },
     "--strict": {"action": "store_true", "help": "fail on unusable input instead of skipping it"},
     "--seed": {"type": int, "default": sampling.DEFAULT_SEED},
@@ -193,7 +192,7 @@ def tune_logistic(spark: SparkSession, args: Namespace) -> DataFrame:
 def extend_vocabulary(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add new feature names to a stored copy of the newest model's vocabulary."""
     saved, table = _newest_logistic(spark, args), VocabularyTable(spark, args.output)
-    table.initialize(saved.vocabularies(), sum(saved.n_weights.values()))
+    table.initialize(saved.vocabularies(), saved.newest_width)
     table.extend(scan_table(spark, args.table))
     return table.read()
 
@@ -296,9 +295,11 @@ def _models(spark: SparkSession, args: Namespace, kind: str) -> DataFrame:
 
 
 def _logistic_tables(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    if len(args.vocabularies) != len(args.models):
+    if args.vocabularies is None:
+        lines = model_tables.read_kept_vocabularies(spark, dict(enumerate(args.models)))
+    elif len(args.vocabularies) != len(args.models):
         raise ValueError("give one vocabulary for each entry of --models")
-    if model_tables.is_model_folder(spark, args.models[0]):
+    elif model_tables.is_model_folder(spark, args.models[0]):
         lines = read_vocabulary_files(spark, dict(enumerate(args.vocabularies)))
     else:
         lines = scan_table(spark, args.vocabularies[0])

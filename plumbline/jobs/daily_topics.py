@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.functions.vectors import norm
-from plumbline.operators.topics.articles import DIMENSIONS, article_status, parse_articles
-from plumbline.operators.topics.clustering import TOPIC, Clustering, cluster_topics, days_of
+from plumbline.operators.topics.articles import DIMENSIONS, article_status, days_of, parse_articles
+from plumbline.operators.topics.clustering import Clustering, cluster_topics
+from plumbline.operators.topics.records import TOPIC
 from plumbline.operators.topics.sharding import cluster_topics_sharded
 from plumbline.operators.topics.single_pass import Rule
 from plumbline.operators.topics.totals import member_lists

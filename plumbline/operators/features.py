@@ -96,6 +96,11 @@ def parse_points(
     return _unpack(accepted(rows, point_status(width), strict), width)
 
 
+def dense_examples(rows: DataFrame, width: int = len(DENSE_FEATURES)) -> DataFrame:
+    """The rows that a linear model can score, whatever their label, with `features`."""
+    return parse_points(rows, width)
+
+
 def labelled_dense(
     rows: DataFrame, width: int = len(DENSE_FEATURES), strict: bool = False
 ) -> DataFrame:

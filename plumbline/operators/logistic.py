@@ -22,6 +22,7 @@ from plumbline.operators.batch_scoring import (
     result_schema,
     score_with_broadcast,
 )
+from plumbline.operators.scoring import model_weights, name_weights
 from plumbline.operators.vocabulary import (
     FeatureIndex,
     aggregate_lookups,
@@ -128,7 +129,7 @@ def fit_logistic(
         intercept, weights = fit_weight_table(
             encoded, training.vocabulary, penalty, max_iterations, tolerance
         )
-        return LogisticFit(intercept, _name_weights(weights, training.vocabulary), None)
+        return LogisticFit(intercept, name_weights(weights, training.vocabulary), None)
     # Every partition sends a dense gradient per iteration: keep them few and merge them in a tree.
     n_partitions = shuffle_partitions(training.vectors.sparkSession)
     model = LogisticRegression(
@@ -141,13 +142,6 @@ def fit_logistic(
     return LogisticFit(model.intercept, model_weights(model, training.vocabulary), model)
 
 
-def model_weights(model, vocabulary: DataFrame) -> DataFrame:
-    """Add to each feature its `weight` in a Spark ML linear or logistic model."""
-    values = model.coefficients.toArray()
-    by_index = pa.table({"idx": np.arange(len(values)), "weight": values})
-    return _name_weights(vocabulary.sparkSession.createDataFrame(by_index), vocabulary)
-
-
 def as_models(*fits: LogisticFit) -> LogisticModels:
     """Trained models in the form that scoring takes, with ids from 0."""
     tables = (
@@ -183,10 +177,6 @@ def score_logistic(examples: DataFrame, models: LogisticModels) -> DataFrame:
     return with_margins(examples, models).withColumns(scores).drop("margins")
 
 
-def _name_weights(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return vocabulary.join(weights, "idx").select(*vocabulary.columns, "weight")
-
-
 def _scorer(intercepts: dict[int, float], weights: pa.Table) -> Scorer:
     models = []
     for model_id, intercept in intercepts.items():

@@ -1,6 +1,7 @@
 """The vocabularies of saved logistic models, from the lines of their `feature index` files.
 
-`lines` is `(model_id, line_no, line)` and `saved` is `(model_id, intercept, weights)`.
+`lines` is `(model_id, line_no, line)` and `saved` is `(model_id, intercept, weights)`. Lines that
+already have a `feature` and an `idx` are not split again.
 """
 
 from pyspark.sql import DataFrame
@@ -27,14 +28,20 @@ class SavedLogistic:
     def __init__(self, saved: DataFrame, lines: DataFrame):
         headers = saved.select("model_id", "intercept", F.size("weights").alias("n_weights"))
         found = collect_at_most(headers, MAX_MODELS, "logistic models")
-        self.n_weights = {model.model_id: model.n_weights for model in found}
+        self._n_weights = {model.model_id: model.n_weights for model in found}
         self._intercepts = {model.model_id: model.intercept for model in found}
         self._saved = saved
-        limit = constant(self.n_weights, "map<string, bigint>")[F.col("model_id").cast("string")]
-        self._lines = split_entries(only(lines, list(self.n_weights))).withColumn(
+        limit = constant(self._n_weights, "map<string, bigint>")[F.col("model_id").cast("string")]
+        entries = lines if "idx" in lines.columns else split_entries(lines)
+        self._lines = only(entries, list(self._n_weights)).withColumn(
             "usable", F.coalesce(F.col("idx") < limit, F.lit(False))
         )
 
+    @property
+    def newest_width(self) -> int:
+        """The number of weights of the newest model, or 0 if there is none."""
+        return self._n_weights[max(self._n_weights)] if self._n_weights else 0
+
     def unusable_lines(self) -> DataFrame:
         """The lines without a feature and an index within their model's weights."""
         return self._lines.where(~F.col("usable")).select("model_id", "line_no", "line")
@@ -68,7 +75,7 @@ class SavedLogistic:
                 F.count_if(F.col("count") > 1).alias("n_shared"),
             )
         )
-        records = ({"model_id": key, "n_weights": size} for key, size in self.n_weights.items())
+        records = ({"model_id": key, "n_weights": size} for key, size in self._n_weights.items())
         return (
             small_table(self._saved.sparkSession, records, "model_id bigint, n_weights bigint")
             .join(line_counts, "model_id", "left")

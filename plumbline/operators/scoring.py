@@ -1,5 +1,7 @@
-"""Predictions of any Spark ML model."""
+"""Predictions and weights of Spark ML models."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -23,3 +25,15 @@ def score(
     if "_probabilities" in scored.columns:
         scored = scored.withColumn("probability", F.unwrap_udt("_probabilities")["values"][1])
     return scored.drop("_vector", "_probabilities", "_raw")
+
+
+def model_weights(model: Model, vocabulary: DataFrame) -> DataFrame:
+    """Add to each feature its `weight` in a linear or logistic model."""
+    values = model.coefficients.toArray()
+    by_index = pa.table({"idx": np.arange(len(values)), "weight": values})
+    return name_weights(vocabulary.sparkSession.createDataFrame(by_index), vocabulary)
+
+
+def name_weights(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add to each feature the `weight` at its `idx`."""
+    return vocabulary.join(weights, "idx").select(*vocabulary.columns, "weight")

@@ -7,17 +7,15 @@ Everything around that chain is distributed:
 * A group of more than a few times `task_rows` articles advances in waves, with its topics stored
   between them. No task gets more than a wave of a group, and a lost executor costs at most one.
 * A topic that no article of a wave passes beforehand cannot change during the wave. Where topics
-  are many, the cluster finds these in tiles and they bypass the task, and with them the part of the
-  work that grows quadratically.
+  are many, the cluster finds these in tiles and they bypass the task.
 
 `sharding.cluster_topics_sharded` gives up exactness to get rid of the chain as well.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,31 +27,28 @@ from plumbline.functions.literals import constant
 from plumbline.operators.batch_scoring import (
     Columns,
     Scorer,
-    from_matrix,
     result_schema,
     score_in_tiles,
     to_matrix,
 )
 from plumbline.operators.numbering import number_rows, number_within
-from plumbline.operators.topics.search import directions, screen
-from plumbline.operators.topics.single_pass import Article, Placement, Rule, SinglePass, Topic
-from plumbline.runtime.limits import collect_at_most, task_rows
-from plumbline.runtime.scratch import materialize, scratch_folder
-
-MEMBER = "member"
-TOPIC = "topic"
-TOPIC_COLUMNS = ("topic_id", "topic_no", "n_articles", "rank", "words", "weights", "sum_vec")
-
-_CONTENT = ("words", "weights", "vec", "n_articles")
-_RECORD_COLUMNS = (
-    "record string, topic_id bigint, topic_no bigint, score double, topic_size bigint, "
-    "n_topics bigint, n_articles bigint, rank int, words array<string>, weights array<double>, "
-    "sum_vec array<double>"
+from plumbline.operators.topics.articles import days_of
+from plumbline.operators.topics.records import (
+    ARTICLE_CONTENT,
+    MEMBER,
+    RESULT_COLUMNS,
+    TOPIC,
+    TOPIC_CONTENT,
+    first_row,
+    place_partition,
 )
-_MAX_DAYS = 100_000
+from plumbline.operators.topics.search import directions, screen
+from plumbline.operators.topics.single_pass import Rule
+from plumbline.runtime.limits import task_rows
+from plumbline.runtime.scratch import IteratedTable, materialize, scratch_folder
+
 # Articles are streamed rather than held, so a wave takes this many times `task_rows` of them.
 _WAVE_FACTOR = 3
-_TOPICS_PER_BATCH = 5_000
 
 
 @dataclass(frozen=True)
@@ -64,8 +59,10 @@ class Clustering:
     group: Sequence[str] = ("stat_date",)
 
     @classmethod
-    def of(cls, members: DataFrame, topics: DataFrame) -> "Clustering":
-        return cls(_add_topics(members.withColumn("record", F.lit(MEMBER)), topics))
+    def of(
+        cls, members: DataFrame, topics: DataFrame, group: Sequence[str] = ("stat_date",)
+    ) -> "Clustering":
+        return cls(_add_topics(members.withColumn("record", F.lit(MEMBER)), topics), group)
 
     @property
     def members(self) -> DataFrame:
@@ -74,12 +71,13 @@ class Clustering:
         `topic_id` is the `line_id` of the topic's founder and `score` is null for the founder.
         `topic_size` and `n_topics` count the topic's articles and the group's topics just after.
         """
-        return self.records.where(F.col("record") == MEMBER).drop("record", *TOPIC_COLUMNS[2:])
+        return self.records.where(F.col("record") == MEMBER).drop("record", *TOPIC_CONTENT)
 
     @property
     def topics(self) -> DataFrame:
         """The final topics, with words heaviest first and `topic_no` in order of founding."""
-        return self.records.where(F.col("record") == TOPIC).select(*self.group, *TOPIC_COLUMNS)
+        columns = [*self.group, "topic_id", "topic_no", *TOPIC_CONTENT]
+        return self.records.where(F.col("record") == TOPIC).select(columns)
 
     def stored(self) -> "Clustering":
         """Run the pass now, so that members and topics can both be read without repeating it."""
@@ -98,9 +96,7 @@ def cluster_topics(
     `start` holds topics to continue from, such as the `topics` of an earlier clustering. Columns of
     `articles` other than their content are carried into the members.
     """
-    if "n_articles" not in articles.columns:
-        articles = articles.withColumn("n_articles", F.lit(1).cast("bigint"))
-    return _Passes(rule, tuple(group), tuple(order)).run(articles, start)
+    return GroupedPass(rule, group, order).run(one_by_one(articles), start)
 
 
 def cluster_from_saved(articles: DataFrame, saved: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -118,63 +114,65 @@ def cluster_from_saved(articles: DataFrame, saved: DataFrame, rule: Rule = Rule(
     return members.withColumn("is_saved", F.col("topic_no") < numbered.count())
 
 
-def cluster_small_groups(articles: DataFrame, rule: Rule, group: Sequence[str]) -> Clustering:
-    """`cluster_topics` without measuring, for groups whose size the caller has bounded."""
-    return _Passes(rule, tuple(group), ("line_id",)).wave(articles, None)
-
-
-def day_sizes(rows: DataFrame) -> dict[str, int]:
-    """The number of rows of each `stat_date`."""
-    return dict(collect_at_most(rows.groupBy("stat_date").count(), _MAX_DAYS, "days"))
-
-
-def days_of(rows: DataFrame) -> list[str]:
-    return sorted(day_sizes(rows))
+def one_by_one(articles: DataFrame) -> DataFrame:
+    """Articles as the input of a pass, which can also move several of them as one."""
+    return articles.withColumn("n_articles", F.lit(1).cast("bigint"))
 
 
 @dataclass(frozen=True)
-class _Passes:
+class GroupedPass:
+    """The ordered pass, applied to every group of a table."""
+
     rule: Rule
-    group: tuple[str, ...]
-    order: tuple[str, ...]
+    group: Sequence[str]
+    order: Sequence[str] = ("line_id",)
 
     def run(self, articles: DataFrame, topics: DataFrame | None) -> Clustering:
-        spark = articles.sparkSession
-        wave_size = _WAVE_FACTOR * task_rows(spark)
+        """Measure the groups, and place their articles in as many waves as the largest needs."""
+        wave_size = _WAVE_FACTOR * task_rows(articles.sparkSession)
         n_waves = math.ceil(self._largest_group(articles) / wave_size)
         if n_waves <= 1:
-            return self.wave(articles, topics)
-        folder = scratch_folder(spark, "waves")
+            return self._wave(articles, topics)
+        read, folder = articles.sparkSession.read, scratch_folder(articles.sparkSession, "waves")
         numbered = number_within(materialize(articles), self.group, self.order, "wave")
         by_wave = numbered.withColumn("wave", F.floor(F.col("wave") / wave_size))
         by_wave.write.partitionBy("wave").parquet(f"{folder}/articles")
+        latest = IteratedTable()
         for wave in range(n_waves):
-            own = spark.read.schema(articles.schema).parquet(f"{folder}/articles/wave={wave}")
-            records = self.wave(own, topics).records
-            records.write.parquet(f"{folder}/records/{wave}")
-            read = spark.read.schema(records.schema).parquet
-            topics = Clustering(read(f"{folder}/records/{wave}"), self.group).topics
-        members = read(f"{folder}/records/*").where(F.col("record") == MEMBER)
-        return Clustering(_add_topics(members, topics), self.group)
-
-    def wave(self, articles: DataFrame, topics: DataFrame | None) -> Clustering:
+            records = self._wave(read.parquet(f"{folder}/articles/wave={wave}"), topics).records
+            placed = Clustering(latest.replace(records), self.group)
+            placed.members.write.mode("append").parquet(f"{folder}/members")
+            topics = placed.topics
+        return Clustering.of(read.parquet(f"{folder}/members"), topics, self.group)
+
+    def place(self, articles: DataFrame, topics: DataFrame | None = None) -> Clustering:
+        """Give each group to one task. The caller has bounded the groups' sizes."""
+        rows, order = articles.withColumn("record", F.lit(MEMBER)), list(self.order)
+        if topics is not None:
+            rows = _add_topics(rows, topics.withColumnRenamed("sum_vec", "vec"))
+            order.insert(0, F.asc_nulls_last("topic_no"))
+        schema = result_schema(articles.drop(*ARTICLE_CONTENT), RESULT_COLUMNS)
+        task = partial(place_partition, self.rule, self.group, to_arrow_schema(schema))
+        in_order = rows.repartition(*self.group).sortWithinPartitions(*self.group, *order)
+        return Clustering(in_order.mapInArrow(task, schema), self.group)
+
+    def _wave(self, articles: DataFrame, topics: DataFrame | None) -> Clustering:
         if topics is None or self._largest_group(topics) <= task_rows(topics.sparkSession) // 2:
-            return Clustering(self._place(articles, topics), self.group)
+            return self.place(articles, topics)
         key = [*self.group, "topic_no"]
-        needed = self._needed_topics(articles, topics)
-        records = self._place(articles, topics.join(needed, key, "semi"))
+        needed = self._needed_topics(articles, topics, key)
+        records = self.place(articles, topics.join(needed, key, "semi")).records
         return Clustering(_add_topics(records, topics.join(needed, key, "anti")), self.group)
 
     def _largest_group(self, rows: DataFrame) -> int:
         return rows.groupBy(*self.group).count().agg(F.max("count")).first()[0] or 0
 
-    def _needed_topics(self, articles: DataFrame, topics: DataFrame) -> DataFrame:
+    def _needed_topics(self, articles: DataFrame, topics: DataFrame, key: list[str]) -> DataFrame:
         """The topics that some article passes, the newest one, and any still to be ranked."""
-        key = [*self.group, "topic_no"]
         reached = score_in_tiles(
             articles.select(*self.group, "line_id", "vec"),
             topics.select(*key, "sum_vec"),
-            partial(_reached_topics, key, self.rule.threshold),
+            partial(_reached_topics, key, self.rule),
             topics.select(*key).schema.toNullable(),
             row_key=["line_id"],
             model_key=["topic_no"],
@@ -184,25 +182,14 @@ class _Passes:
         unranked = topics.where(F.isnull("rank") & F.lit(self.rule.ranking == "frozen"))
         return materialize(reached.union(newest).union(unranked.select(*key)).distinct())
 
-    def _place(self, articles: DataFrame, topics: DataFrame | None) -> DataFrame:
-        rows = articles.withColumn("record", F.lit(MEMBER))
-        order = list(self.order)
-        if topics is not None:
-            rows = _add_topics(rows, topics.withColumnRenamed("sum_vec", "vec"))
-            order = [F.asc_nulls_last("topic_no"), *order]
-        schema = result_schema(articles.drop(*_CONTENT), _RECORD_COLUMNS)
-        place = partial(_place_partition, self.rule, self.group, to_arrow_schema(schema))
-        in_order = rows.repartition(*self.group).sortWithinPartitions(*self.group, *order)
-        return in_order.mapInArrow(place, schema)
-
 
 def _add_topics(records: DataFrame, topics: DataFrame) -> DataFrame:
     return records.unionByName(topics.withColumn("record", F.lit(TOPIC)), allowMissingColumns=True)
 
 
-def _reached_topics(key: list[str], threshold: float | str, topics: pa.Table) -> Scorer:
+def _reached_topics(key: list[str], rule: Rule, topics: pa.Table) -> Scorer:
     topic_directions = directions(to_matrix(topics["sum_vec"]))
-    threshold = topics[threshold][0].as_py() if isinstance(threshold, str) else threshold
+    threshold = rule.for_group(first_row(topics, key)).threshold
 
     def reached(batch: pa.RecordBatch) -> Columns:
         is_reached = np.zeros(topics.num_rows, dtype=bool)
@@ -211,63 +198,3 @@ def _reached_topics(key: list[str], threshold: float | str, topics: pa.Table) ->
         return {name: topics[name].filter(is_reached).combine_chunks() for name in key}
 
     return reached
-
-
-def _place_partition(
-    rule: Rule, group: Sequence[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Run one pass per group over rows sorted by group, with earlier topics before articles."""
-    runs = (run for batch in batches for run in _equal_runs(batch, [*group, "record"]))
-    for key, own_runs in groupby(runs, lambda run: run.select(group).slice(0, 1).to_pylist()[0]):
-        own_rule, state = replace(rule, threshold=key.get(rule.threshold, rule.threshold)), None
-        for run in own_runs:
-            vectors = to_matrix(run["vec"])
-            state = state or SinglePass(own_rule, vectors.shape[1])
-            if run["record"][0].as_py() == TOPIC:
-                state.restore(_with_keywords(Topic, run, TOPIC_COLUMNS[:4]), vectors)
-            else:
-                articles = _with_keywords(Article, run, ("line_id", "n_articles"))
-                placements = zip(Placement._fields, zip(*state.place(articles, vectors)))
-                carried = {name: run[name] for name in run.schema.names if name not in _CONTENT}
-                yield _record_batch(schema, run.num_rows, carried | dict(placements))
-        yield from _topic_batches(state, key, schema)
-
-
-def _equal_runs(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Cut a batch wherever one of the columns changes."""
-    codes = [batch[name].dictionary_encode("encode").indices.to_numpy() for name in columns]
-    starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0)).tolist()
-    return (batch[start:stop] for start, stop in pairwise([*starts, batch.num_rows]))
-
-
-def _with_keywords(kind: type, run: pa.RecordBatch, columns: Sequence[str]) -> list:
-    """One object per row, made of the columns and a dict of the row's keywords."""
-    words = run["words"].flatten().to_numpy(zero_copy_only=False).tolist()
-    weights = run["weights"].flatten().to_numpy().tolist()
-    offsets = run["words"].offsets.to_numpy()
-    bounds = pairwise((offsets - offsets[0]).tolist())
-    keywords = (dict(zip(words[start:stop], weights[start:stop])) for start, stop in bounds)
-    return list(map(kind, *(run[name].to_pylist() for name in columns), keywords))
-
-
-def _topic_batches(state: SinglePass, key: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for start in range(0, len(state.topics), _TOPICS_PER_BATCH):
-        block = slice(start, start + _TOPICS_PER_BATCH)
-        topics = state.topics[block]
-        words = [topic.heaviest_first() for topic in topics]
-        columns = {
-            **{name: [value] * len(topics) for name, value in {**key, "record": TOPIC}.items()},
-            **{name: [getattr(topic, name) for topic in topics] for name in TOPIC_COLUMNS[:4]},
-            "words": words,
-            "weights": [list(map(topic.keywords.get, own)) for topic, own in zip(topics, words)],
-            "sum_vec": from_matrix(state.sums[block]),
-        }
-        yield _record_batch(schema, len(topics), columns)
-
-
-def _record_batch(schema: pa.Schema, n_rows: int, columns: dict) -> pa.RecordBatch:
-    arrays = [
-        columns[field.name] if field.name in columns else pa.nulls(n_rows, field.type)
-        for field in schema
-    ]
-    return pa.RecordBatch.from_arrays(arrays, schema=schema)

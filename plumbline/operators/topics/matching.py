@@ -10,14 +10,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.vectors import norm
 from plumbline.operators.batch_scoring import (
     Columns,
     Scorer,
-    from_matrix,
     result_schema,
     row_blocks,
     score_in_tiles,
@@ -26,14 +25,8 @@ from plumbline.operators.batch_scoring import (
 )
 from plumbline.operators.joins import lookup_join
 from plumbline.operators.topics import THRESHOLD
-from plumbline.operators.topics.search import (
-    Hyperplanes,
-    TopicVectors,
-    TopicWords,
-    bits_for,
-    first_per_row,
-    lengths,
-)
+from plumbline.operators.topics.buckets import Hyperplanes, bits_for
+from plumbline.operators.topics.search import TopicVectors, TopicWords, first_per_row, lengths
 from plumbline.runtime.limits import can_broadcast, shuffle_partitions
 from plumbline.runtime.scratch import materialize
 
@@ -120,17 +113,9 @@ def match_topic_approx(
     return matcher.by_broadcast(planes) if is_small else matcher.in_tiles(planes)
 
 
-def hyperplane_buckets(vector: str, planes: Hyperplanes) -> Column:
-    """The array of a vector's buckets, one per table."""
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(vectors: pa.Array) -> pa.Array:
-        return from_matrix(planes.buckets(to_matrix(vectors)))
-
-    return buckets(vector)
-
-
 class _Matcher:
+    """The two ways of bringing articles and topics together, each exact or by `planes`."""
+
     def __init__(
         self,
         articles: DataFrame,
@@ -152,9 +137,10 @@ class _Matcher:
 
     def in_tiles(self, planes: Hyperplanes | None = None) -> DataFrame:
         articles = materialize(self._articles)
-        probes, topics, on = articles.select("line_id", "words", "vec"), self.topics, []
+        probes, topics = articles.select("line_id", "words", "vec"), self.topics
         if planes:
-            probes, topics, on = *_into_buckets(probes, topics, planes), ["bucket"]
+            probes, topics = _into_buckets(probes, topics, planes)
+        on = ["bucket"] if planes else []
         schema = result_schema(articles.select("line_id"), self._found)
         factory = partial(self._factory, None)
         per_tile = score_in_tiles(probes, topics, factory, schema, ["line_id"], self._key, on)
@@ -173,9 +159,9 @@ def _into_buckets(
 ) -> tuple[DataFrame, DataFrame]:
     exact = F.array(F.lit(_EXACT_BUCKET).cast("bigint"))
     visited = F.when(norm("vec") > _LONGEST_BUCKETED, exact).otherwise(
-        hyperplane_buckets("vec", planes)
+        planes.bucket_column("vec")
     )
-    occupied = F.concat(hyperplane_buckets("sum_vec", planes), exact)
+    occupied = F.concat(planes.bucket_column("sum_vec"), exact)
     return (
         articles.withColumn("bucket", F.explode(visited)),
         topics.withColumn("bucket", F.explode(occupied)),
@@ -197,9 +183,10 @@ def _best_topics(
         bucketed = ~(lengths(vectors) > _LONGEST_BUCKETED)
         for rows, topics, scores in by_vector.passing(vectors, threshold, bucketed):
             shared = by_word.shared(words, rows, topics)
+            ties = shared == best_shared[rows]
+            improves = np.where(ties, topics < best_topic[rows], shared > best_shared[rows])
             lead = first_per_row(rows, -shared, topics)
-            gain, older = shared - best_shared[rows], topics < best_topic[rows]
-            lead = lead[((gain > 0) | (gain == 0) & older)[lead]]
+            lead = lead[improves[lead]]
             winners = rows[lead]
             best_topic[winners], best_shared[winners] = topics[lead], shared[lead]
             best_score[winners] = scores[lead]

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.literals import constant
 from plumbline.operators.joins import lookup_join
-from plumbline.operators.topics.clustering import Clustering, cluster_small_groups, day_sizes
-from plumbline.operators.topics.matching import hyperplane_buckets
-from plumbline.operators.topics.search import Hyperplanes, bits_for
+from plumbline.operators.topics.articles import day_sizes
+from plumbline.operators.topics.buckets import Hyperplanes, bits_for
+from plumbline.operators.topics.clustering import Clustering, GroupedPass, one_by_one
+from plumbline.operators.topics.records import ARTICLE_CONTENT
 from plumbline.operators.topics.single_pass import Rule
 from plumbline.runtime.limits import task_rows
 from plumbline.runtime.scratch import materialize
@@ -38,7 +39,7 @@ def cluster_topics_sharded(
     No task places many more than `shard_size` items at once. A day within that size comes out
     exactly as from the ordered pass.
     """
-    items = materialize(articles.withColumn("n_articles", F.lit(1).cast("bigint")))
+    items = materialize(one_by_one(articles))
     sizes = day_sizes(items)
     even_share = max(sum(sizes.values()) // _LEAST_SHARDS, _LEAST_SHARD_SIZE)
     shard_size = shard_size or min(even_share, task_rows(articles.sparkSession))
@@ -46,7 +47,7 @@ def cluster_topics_sharded(
     moves, finished = [], []
     for stage, own_rule in enumerate(rules):
         sharded = _into_shards(items, sizes, shard_size, seed=stage)
-        placed = cluster_small_groups(sharded, own_rule, ["stat_date", "cell", "part"]).stored()
+        placed = GroupedPass(own_rule, ["stat_date", "cell", "part"]).place(sharded).stored()
         split_days = [day for day, size in sizes.items() if size > shard_size]
         continuing = split_days if stage + 1 < len(rules) else []
         continues = F.col("stat_date").isin(continuing)
@@ -56,7 +57,7 @@ def cluster_topics_sharded(
             break
         items = _as_articles(placed.topics.where(continues))
         sizes = day_sizes(items)
-    members = _follow(moves).select(*articles.drop("words", "weights", "vec").columns, "topic_id")
+    members = _follow(moves).select(*articles.drop(*ARTICLE_CONTENT).columns, "topic_id")
     topics = reduce(DataFrame.union, finished).withColumn("topic_no", F.col("topic_id"))
     return Clustering.of(members, topics)
 
@@ -86,7 +87,7 @@ def _into_shards(items: DataFrame, sizes: dict[str, int], shard_size: int, seed:
 def _cell(bits: dict[str, int], seed: int) -> Column:
     planes = Hyperplanes(max(bits.values(), default=0), seed=seed)
     n_cells = constant({day: 1 << own for day, own in bits.items()}, "map<string, bigint>")
-    return F.get(hyperplane_buckets("vec", planes), 0) % n_cells[F.col("stat_date")]
+    return F.get(planes.bucket_column("vec"), 0) % n_cells[F.col("stat_date")]
 
 
 def _follow(moves: list[DataFrame]) -> DataFrame:

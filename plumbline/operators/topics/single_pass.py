@@ -1,10 +1,10 @@
 """The rule that places one article after another, as a task applies it to its sorted rows."""
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 
@@ -33,6 +33,11 @@ class Rule:
         if self.ranking not in RANKINGS:
             raise ValueError(f"ranking must be one of {RANKINGS}, not {self.ranking!r}")
 
+    def for_group(self, key: Mapping[str, Any]) -> "Rule":
+        """The rule with its threshold as a number."""
+        is_column = isinstance(self.threshold, str)
+        return replace(self, threshold=key[self.threshold]) if is_column else self
+
 
 @dataclass
 class Topic:

@@ -16,16 +16,9 @@ from plumbline.operators.batch_scoring import (
 )
 from plumbline.operators.joins import lookup_join
 from plumbline.operators.topics import THRESHOLD
-from plumbline.operators.topics.articles import day_of
-from plumbline.operators.topics.clustering import day_sizes
-from plumbline.operators.topics.matching import hyperplane_buckets
-from plumbline.operators.topics.search import (
-    Hyperplanes,
-    TopicVectors,
-    bits_for,
-    first_per_row,
-    lengths,
-)
+from plumbline.operators.topics.articles import day_of, day_sizes
+from plumbline.operators.topics.buckets import Hyperplanes, bits_for
+from plumbline.operators.topics.search import TopicVectors, first_per_row, lengths
 from plumbline.runtime.scratch import materialize
 
 # Cosines are compared at this many decimals, so that twins tie instead of differing by noise.
@@ -49,7 +42,7 @@ def link_topics_across_days(
     sizes = day_sizes(topics)
     bits = bits_for(max(sizes.values(), default=0), bucket_size) if bucket_size else 0
     planes = Hyperplanes.for_recall(bits, threshold, _MISS_RATE)
-    bucket = F.explode(hyperplane_buckets("sum_vec", planes)) if bits else F.lit(0)
+    bucket = F.explode(planes.bucket_column("sum_vec")) if bits else F.lit(0)
     links = materialize(_best_parents(topics.withColumn("bucket", bucket), threshold))
     return (
         topics.join(links, "topic_id", "left")

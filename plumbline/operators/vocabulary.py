@@ -1,7 +1,7 @@
 """Vocabularies, which give each feature name an index, and the encoding of examples by them.
 
-Examples have their feature names in `packed`, joined by commas.
-A vocabulary is a table `(feature, idx)`. It grows with the data and is never assumed to be small.
+Examples have their feature names in `packed`, joined by commas. A vocabulary is a table
+`(feature, idx)`. It grows with the data and is never assumed to be small.
 """
 
 import numpy as np

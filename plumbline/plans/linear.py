@@ -34,7 +34,7 @@ def score_linear(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every example's prediction and residual under the newest saved model that fits it."""
     rows, saved = _rows_and_models(spark, data_folder)
     newest = registry.newest(linear.of_width(saved, _WIDTH))
-    scored = linear.score_linear(features.parse_points(rows, _WIDTH), newest, _WIDTH)
+    scored = linear.score_linear(features.dense_examples(rows), newest, _WIDTH)
     return scored.select("row_id", "prediction", "residual")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.literals import small_table
 from plumbline.jobs.model_release import TRAINING_TABLES, release_models
-from plumbline.operators import boosting, features, linear, logistic, registry, scoring
+from plumbline.operators import boosting, features, linear, registry, scoring
 from plumbline.plans import inputs
 from plumbline.runtime.scratch import scratch_folder
 from plumbline.sources import model_folders
@@ -39,8 +39,7 @@ def load_model(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def score(spark: SparkSession, data_folder: str) -> DataFrame:
     """Predict every dense example, labelled or not, with a newly trained and saved linear model."""
-    rows = load_table(spark, data_folder, "dense_rows")
-    examples = features.parse_points(rows, len(features.DENSE_FEATURES))
+    examples = features.dense_examples(load_table(spark, data_folder, "dense_rows"))
     model = model_folders.load_model(spark, "linear", _train_and_save_linear(spark, data_folder))
     return scoring.score(model, examples).select("row_id", "prediction")
 
@@ -50,7 +49,7 @@ def model_weights(spark: SparkSession, data_folder: str) -> DataFrame:
     names = ({"idx": idx, "feature": name} for idx, name in enumerate(features.DENSE_FEATURES))
     vocabulary = small_table(spark, names, "idx bigint, feature string")
     model = model_folders.load_model(spark, "linear", _train_and_save_linear(spark, data_folder))
-    return logistic.model_weights(model, vocabulary)
+    return scoring.model_weights(model, vocabulary)
 
 
 def _train_and_save_linear(spark: SparkSession, data_folder: str) -> str:

@@ -40,7 +40,7 @@ def multi_hot_saved_vocabulary(spark: SparkSession, data_folder: str) -> DataFra
     """Every example in the newest saved model's index space, with the names it does not know."""
     saved = inputs.saved_logistic(spark, data_folder, newest=1)
     examples = inputs.examples(spark, data_folder).select("row_id", "packed")
-    n_weights = F.lit(sum(saved.n_weights.values())).cast("bigint").alias("n_weights")
+    n_weights = F.lit(saved.newest_width).cast("bigint").alias("n_weights")
     encoded = vocabulary.multi_hot(examples, saved.vocabularies())
     return encoded.select("row_id", n_weights, "indices", "n_unknown")
 
@@ -77,6 +77,6 @@ def extend_vocabulary(spark: SparkSession, data_folder: str) -> DataFrame:
     """The newest saved vocabulary with the current features added, and no index moved."""
     saved = inputs.saved_logistic(spark, data_folder, newest=1)
     table = VocabularyTable(spark, scratch_folder(spark, "vocabulary"))
-    table.initialize(saved.vocabularies(), sum(saved.n_weights.values()))
+    table.initialize(saved.vocabularies(), saved.newest_width)
     table.extend(inputs.examples(spark, data_folder))
     return table.read()

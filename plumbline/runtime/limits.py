@@ -1,10 +1,14 @@
 """Size checks. Nothing is broadcast or collected without passing one of them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.plumbline.broadcastBytes"
 TASK_ROWS_SETTING = "spark.plumbline.taskRows"
+_SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -18,7 +22,18 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS_SETTING))
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Use another number of shuffle partitions inside the block. A stream keeps it for good."""
+    before = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS_SETTING, n_partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS_SETTING, before)
 
 
 def can_broadcast(table: DataFrame) -> bool:

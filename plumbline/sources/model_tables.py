@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plumbline.operators.trees import CLASSIFIER, REGRESSOR
 from plumbline.runtime.concurrency import map_concurrently
 from plumbline.runtime.files import SharedPath
-from plumbline.sources.model_folders import spark_model_folder
+from plumbline.sources.model_folders import load_model, spark_model_folder
 
 
 def is_model_folder(spark: SparkSession, path: str) -> bool:
@@ -44,6 +44,21 @@ def read_model_table(spark: SparkSession, kind: str, folders: Mapping[int, str])
     return reduce(DataFrame.unionByName, map_concurrently(spark, read_one, folders))
 
 
+def read_kept_vocabularies(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
+    """The vocabularies that `save_model` kept with logistic models, as lines already split."""
+    tables = (
+        load_model(spark, "logistic", folder).weights.select(
+            F.lit(model_id).cast("bigint").alias("model_id"),
+            (F.col("idx") + 1).alias("line_no"),
+            F.concat_ws(" ", "feature", "idx").alias("line"),
+            "feature",
+            "idx",
+        )
+        for model_id, folder in folders.items()
+    )
+    return reduce(DataFrame.union, tables)
+
+
 def _weights(spark: SparkSession, folder: str) -> DataFrame:
     data = spark.read.parquet(f"{folder}/data")
     if "coefficientMatrix" in data.columns:

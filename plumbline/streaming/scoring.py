@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.operators import features, linear, registry, trees
 from plumbline.operators.joins import unseen_rows
@@ -12,11 +13,14 @@ from plumbline.operators.logistic import LogisticModels, score_logistic
 from plumbline.operators.metrics import mean_squared_error
 from plumbline.operators.rows import keep_latest
 from plumbline.operators.validation import rejected
+from plumbline.runtime.limits import shuffling_into
 from plumbline.runtime.scratch import materialize
 from plumbline.sources.outputs import REJECTS
 from plumbline.sources.table_store import Change
 from plumbline.streaming.job import StreamJob
 
+_DAY_PARTITIONS = 2
+
 
 class LogisticScores(StreamJob):
     """Appends one score per `row_id`.
@@ -61,6 +65,11 @@ class DailyError(StreamJob):
         super().__init__(spark, folder)
         self._model, self._width = registry.newest(linear.of_width(saved, width)), width
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Every batch commits every state partition, and a row per day does not need thousands.
+        with shuffling_into(stream.sparkSession, _DAY_PARTITIONS):
+            return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         examples = features.labelled_dense(stream.dropna(subset="logged_at"), self._width)
         scored = linear.score_linear(examples, self._model, self._width)

@@ -16,10 +16,11 @@ from plumbline.operators.topics.articles import (
     DIMENSIONS,
     article_status,
     day_of,
+    days_of,
     is_late,
     parse_articles,
 )
-from plumbline.operators.topics.clustering import cluster_topics, days_of
+from plumbline.operators.topics.clustering import cluster_topics
 from plumbline.operators.topics.matching import match_topic
 from plumbline.operators.topics.single_pass import Rule
 from plumbline.operators.validation import rejected

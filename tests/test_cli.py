@@ -34,6 +34,8 @@ def test_an_audit_leaves_a_model_and_a_vocabulary_that_can_be_compared(odd, run,
     vocabulary = tmp_path / "vocabulary"
     report = run("compare-models", "--models", *[tmp_path] * 2, "--vocabularies", *[vocabulary] * 2)
     assert_same_rows(report.select("model_a", "n_missing", "cosine"), [(0, 0, 1.0), (1, 0, 1.0)])
+    again = run("audit-logistic", rows, tmp_path, "--models", tmp_path)
+    assert_same_rows(again.select("n_missing", "cosine"), [(0, 1.0)])
 
 
 def test_mode_reg_chooses_the_regressor(odd, run, tmp_path):

@@ -9,17 +9,27 @@ from plumbline.runtime.concurrency import map_concurrently
 from plumbline.runtime.files import SharedPath
 
 
-def test_scratch_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_path):
-    session = SimpleNamespace(
-        conf={scratch.CHECKPOINT_SETTING: str(tmp_path)},
-        sparkContext=spark.sparkContext,
-        _jvm=spark._jvm,
-        _jsc=spark._jsc,
+def session_on(master, spark, conf):
+    """A stand-in for a session with that master and those settings, on the real file system."""
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
     )
+    return SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+
+
+def test_scratch_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_path):
+    session = session_on("yarn", spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)})
     folders = {scratch.scratch_folder(session, "test") for _ in range(2)}
     assert folders == set(map(str, tmp_path.iterdir())) and len(folders) == 2
 
 
+def test_a_single_machine_makes_one_folder_of_its_own_if_none_is_named(spark):
+    session = session_on("local[2]", spark, {})
+    root = scratch.shared_root(session)
+    assert SharedPath(spark, root).exists() and scratch.shared_root(session) == root
+
+
 def test_a_scope_removes_only_the_folders_made_inside_it(spark):
     before = scratch.scratch_folder(spark, "test")
     with scratch.scratch_scope():
@@ -27,10 +37,9 @@ def test_a_scope_removes_only_the_folders_made_inside_it(spark):
     assert SharedPath(spark, before).exists() and not SharedPath(spark, inside).exists()
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_never_falls_back_to_a_local_folder(spark):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.shared_root(session_on("yarn", spark, {}))
 
 
 def test_broadcast_check_measures_nested_values(spark, settings):

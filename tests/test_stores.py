@@ -62,7 +62,7 @@ def test_extending_a_vocabulary_again_changes_nothing(spark, odd, tmp_path):
     saved = inputs.saved_logistic(spark, odd.path, newest=1)
     for _ in range(2):
         table = VocabularyTable(spark, str(tmp_path))
-        table.initialize(saved.vocabularies(), *saved.n_weights.values())
+        table.initialize(saved.vocabularies(), saved.newest_width)
         table.extend(inputs.examples(spark, odd.path))
     assert_same_rows(table.read(), odd.sql(vocabularies_sql.EXTEND_VOCABULARY).fetchall())
 
