@@ -3,7 +3,7 @@
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +14,14 @@ from plumbline.jobs.device_scores import DeviceScores
 from plumbline.jobs.splitting import write_split
 from plumbline.jobs.topic_store import TopicStore
 from plumbline.jobs.vocabulary_table import VocabularyTable
-from plumbline.operators import comparison, kmeans, registry, sampling
+from plumbline.operators import comparison, kmeans, sampling
 from plumbline.operators.saved_vocabularies import SavedLogistic
 from plumbline.operators.topics import MAX_KEYWORDS, THRESHOLD
 from plumbline.operators.topics.articles import DIMENSIONS, unpack_keywords
 from plumbline.operators.topics.single_pass import RANKINGS, Rule
 from plumbline.plans.catalog import named_queries
 from plumbline.sources import model_tables
-from plumbline.sources.tables import SCHEMAS, scan_table, table_path
+from plumbline.sources.tables import SCHEMAS, by_position, scan_table, table_path
 from plumbline.sources.vocabulary_files import read_vocabulary_files
 from plumbline.streaming.inbox import read_inbox
 from plumbline.streaming.job import StreamJob
@@ -32,7 +32,7 @@ from plumbline.streaming.vocabulary import GrowingVocabulary
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
 _ARGUMENTS = {
-    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "see below"},
     "data": {"help": "a folder with the standard tables as <name>.parquet"},
     "table": {"help": "the input table"},
     "input": {"help": "a folder with one subfolder stat_date=YYYYMMDD of text files per day"},
@@ -95,13 +95,22 @@ def _parser() -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
+        if command is query:
+            own.formatter_class, own.epilog = argparse.RawDescriptionHelpFormatter, _query_list()
         for argument in arguments:
             own.add_argument(argument, **_ARGUMENTS[argument])
+        if "table" in arguments:
+            own.add_argument("--columns", nargs="+", help="names for the table's leading columns")
         own.add_argument("--report", help="write the report to this new Parquet folder")
         own.add_argument("--rows", type=int, default=20, help="else print this many rows of it")
     return parser
 
 
+def _query_list() -> str:
+    lines = (f"  {name}: {run.__doc__.splitlines()[0]}" for name, run in named_queries().items())
+    return "\n".join(["queries:", *lines])
+
+
 def _takes(*arguments: str) -> Callable[[Command], Command]:
     def register(command: Command) -> Command:
         _COMMANDS[command] = arguments
@@ -126,7 +135,7 @@ def check_inputs(spark: SparkSession, args: Namespace) -> DataFrame:
 @_takes("table", "output", "--key", "--test-share", "--seed")
 def split(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a table as a training and a test set."""
-    rows = scan_table(spark, args.table)
+    rows = _input_table(spark, args)
     sides = write_split(rows, args.key, args.output, args.test_share, args.seed)
     return sides.groupBy("side").count()
 
@@ -141,7 +150,7 @@ def release_models(spark: SparkSession, args: Namespace) -> DataFrame:
 @_takes("table", "output", *_LOGISTIC, "--strict")
 def audit_logistic(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain the logistic model and compare it with the newest saved one."""
-    rows = scan_table(spark, args.table)
+    rows = _input_table(spark, args)
     return audits.audit_logistic(rows, *_logistic_tables(spark, args), args.output, args.strict)
 
 
@@ -149,13 +158,13 @@ def audit_logistic(spark: SparkSession, args: Namespace) -> DataFrame:
 def audit_linear(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain the linear model and compare it with the saved ones."""
     audit = audits.audit_linear_by_day if args.by_day else audits.audit_linear
-    return audit(scan_table(spark, args.table), _models(spark, args, "linear"), strict=args.strict)
+    return audit(_input_table(spark, args), _models(spark, args, "linear"), strict=args.strict)
 
 
 @_takes("table", "--models", "--clusters", "--by", "--strict")
 def audit_kmeans(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain k-means and compare its centers with the newest saved ones."""
-    rows, saved = scan_table(spark, args.table), _models(spark, args, "kmeans")
+    rows, saved = _input_table(spark, args), _models(spark, args, "kmeans")
     return audits.audit_kmeans(rows, saved, args.clusters, args.by, args.strict)
 
 
@@ -169,7 +178,7 @@ def compare_models(spark: SparkSession, args: Namespace) -> DataFrame:
 @_takes("mode", "table", "output", "--random-labels", "--seed")
 def evaluate_boosting(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train boosted trees on device profiles and measure them on held-out ones."""
-    profiles = scan_table(spark, args.table)
+    profiles = _input_table(spark, args)
     if args.random_labels:
         return evaluation.evaluate_random_labels(profiles, [args.mode], args.seed)
     return evaluation.evaluate_boosting(profiles, args.mode, args.output, args.seed)
@@ -178,13 +187,13 @@ def evaluate_boosting(spark: SparkSession, args: Namespace) -> DataFrame:
 @_takes("table", "output", "--seed")
 def evaluate_logistic(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the logistic model and measure it on held-out examples."""
-    return evaluation.evaluate_logistic(scan_table(spark, args.table), args.output, args.seed)
+    return evaluation.evaluate_logistic(_input_table(spark, args), args.output, args.seed)
 
 
 @_takes("table", "--penalties", "--validate-from")
 def tune_logistic(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare penalties by their log-loss on the latest examples."""
-    rows = scan_table(spark, args.table)
+    rows = _input_table(spark, args)
     return evaluation.tune_logistic_penalty(rows, args.penalties, args.validate_from)
 
 
@@ -193,7 +202,7 @@ def extend_vocabulary(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add new feature names to a stored copy of the newest model's vocabulary."""
     saved, table = _newest_logistic(spark, args), VocabularyTable(spark, args.output)
     table.initialize(saved.vocabularies(), saved.newest_width)
-    table.extend(scan_table(spark, args.table))
+    table.extend(_input_table(spark, args))
     return table.read()
 
 
@@ -201,7 +210,7 @@ def extend_vocabulary(spark: SparkSession, args: Namespace) -> DataFrame:
 def upsert_scores(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a delivery of examples into the table of each device's latest score."""
     table = DeviceScores(spark, args.output)
-    table.upsert(scan_table(spark, args.table), _newest_logistic(spark, args).models())
+    table.upsert(_input_table(spark, args), _newest_logistic(spark, args).models())
     return table.read()
 
 
@@ -219,7 +228,7 @@ def daily_topics(spark: SparkSession, args: Namespace) -> DataFrame:
 def backfill_topics(spark: SparkSession, args: Namespace) -> DataFrame:
     """Continue stored daily topics with a table of late article lines."""
     store = DailyTopics(spark, args.output, _rule(args), args.dimensions)
-    store.backfill(scan_table(spark, args.table))
+    store.backfill(_input_table(spark, args))
     return store.lateness_report()
 
 
@@ -228,7 +237,7 @@ def upsert_topics(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge article lines into a stored copy of the saved topics."""
     store = TopicStore(spark, args.output, _rule(args), args.dimensions)
     store.initialize(unpack_keywords(scan_table(spark, args.saved)))
-    store.merge(scan_table(spark, args.table))
+    store.merge(_input_table(spark, args))
     return store.report()
 
 
@@ -284,7 +293,12 @@ def stream_profile_scores(spark: SparkSession, args: Namespace) -> DataFrame:
     return _run_stream(spark, args, job, "device_profiles")
 
 
-def _tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
+def _input_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    table = scan_table(spark, args.table)
+    return by_position(table, args.columns) if args.columns else table
+
+
+def _tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: scan_table(spark, table_path(folder, name)) for name in names}
 
 
@@ -307,8 +321,7 @@ def _logistic_tables(spark: SparkSession, args: Namespace) -> tuple[DataFrame, D
 
 
 def _newest_logistic(spark: SparkSession, args: Namespace) -> SavedLogistic:
-    saved, lines = _logistic_tables(spark, args)
-    return SavedLogistic(registry.newest(saved), lines)
+    return SavedLogistic(*_logistic_tables(spark, args), newest=1)
 
 
 def _rule(args: Namespace) -> Rule:

@@ -24,8 +24,8 @@ def is_finite(value: Column | str) -> Column:
     return F.isnotnull(value) & (F.abs(value) < float("inf"))
 
 
-def finite_or_null(value: Column | str) -> Column:
-    return F.when(is_finite(value), F.coalesce(value))
+def finite_or_null(column: str) -> Column:
+    return F.when(is_finite(column), F.col(column))
 
 
 def matches_layout(text: Column, layout: str, numbers: Column) -> Column:

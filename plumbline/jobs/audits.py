@@ -12,7 +12,7 @@ from plumbline.functions import vectors
 from plumbline.functions.literals import constant
 from plumbline.operators import features, kmeans, linear, logistic, registry
 from plumbline.operators.comparison import align_weights, vector_cosine, weight_similarity
-from plumbline.operators.saved_vocabularies import SavedLogistic, indexed_weights
+from plumbline.operators.saved_vocabularies import SavedLogistic
 from plumbline.runtime.concurrency import run_concurrently
 from plumbline.runtime.scratch import materialize
 from plumbline.sources.model_folders import save_model
@@ -37,8 +37,8 @@ def audit_logistic(
     A feature that the saved model lacks weighs 0 there, or is an error if `strict`. `output`
     receives the new model with its vocabulary file, and the new, saved and aligned weights as text.
     """
-    saved = registry.newest(saved)
-    old = SavedLogistic(saved, vocabulary_lines).models()
+    newest = SavedLogistic(saved, vocabulary_lines, newest=1)
+    old = newest.models()
     if not old.ids:
         raise ValueError("there is no saved logistic model to audit")
     training = logistic.prepare_training(features.labelled_tokens(rows, strict))
@@ -48,7 +48,7 @@ def audit_logistic(
         rows.sparkSession,
         lambda: save_model(rows.sparkSession, new, output),
         lambda: write_vocabulary(training.vocabulary, output),
-        lambda: write_weights(_weight_vectors(aligned, saved), output, by="vector"),
+        lambda: write_weights(_weight_vectors(aligned, newest.weights()), output, by="vector"),
     )
     header = _counts(
         model_id=old.ids[0], n_rows=training.n_rows, n_rejected=rows.count() - training.n_rows
@@ -111,7 +111,7 @@ def audit_kmeans(
 def _weight_vectors(aligned: DataFrame, saved: DataFrame) -> DataFrame:
     return (
         aligned.select(F.lit("new"), "idx_a", "weight_a")
-        .union(indexed_weights(saved).select(F.lit("saved"), "idx", "weight"))
+        .union(saved.select(F.lit("saved"), "idx", "weight"))
         .union(aligned.select(F.lit("aligned"), "idx_a", F.zeroifnull("weight_b")))
         .toDF("vector", "idx", "weight")
     )

@@ -29,8 +29,6 @@ REGRESSION_MODE = "reg"
 BOOSTING_TEST_SHARE = 0.3
 LOGISTIC_TEST_SHARE = 0.4
 
-_PROFILE_KEY = ["device_id", "updated_at"]
-
 # Weak penalties converge slowly, and a comparison of losses needs each model at its minimum.
 _TUNING_ITERATIONS, _TUNING_TOLERANCE = 500, 1e-9
 
@@ -45,8 +43,7 @@ def evaluate_boosting(
     regresses = mode == REGRESSION_MODE
     with_label = features.labelled_by_spend if regresses else features.labelled_by_response
     labelled = with_label(features.encode_profiles(profiles))
-    examples = labelled.select(*_PROFILE_KEY, "features", "label")
-    sides = _split(examples, _PROFILE_KEY, BOOSTING_TEST_SHARE, seed)
+    sides = _split(labelled.select("device_id", "features", "label"), BOOSTING_TEST_SHARE, seed)
     model, scored = _boost_and_score(sides, mode, seed)
     save_model(profiles.sparkSession, model, output)
     _log_rows("test predictions", scored.dropna(subset="prediction"), ["label", "prediction"], 10)
@@ -72,9 +69,9 @@ def evaluate_random_labels(
     profiles: DataFrame, modes: Sequence[str] = ("clf", REGRESSION_MODE), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The boosting evaluations on coin-flip labels. A loss better than chance reveals a leak."""
-    usable = features.encode_profiles(profiles).select(*_PROFILE_KEY, "features")
-    sides = _split(usable, _PROFILE_KEY, BOOSTING_TEST_SHARE, seed)
-    examples = random_label(sides, [*_PROFILE_KEY, "copy_no"], seed)
+    usable = features.encode_profiles(profiles).select("device_id", "features")
+    sides = _split(usable, BOOSTING_TEST_SHARE, seed)
+    examples = random_label(sides, [*usable.columns, "copy_no"], seed)
     _log_rows("drawn labels", examples, ["label"], 100)
 
     def evaluate(mode: str) -> DataFrame:
@@ -93,7 +90,7 @@ def evaluate_random_labels(
 def evaluate_logistic(rows: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The logistic model's overall precision on held-out rows. The model is saved in `output`."""
     labelled = features.labelled_tokens(rows).select("row_id", "label", "packed")
-    train, test = separate_sides(_split(labelled, ["row_id"], LOGISTIC_TEST_SHARE, seed))
+    train, test = separate_sides(_split(labelled, LOGISTIC_TEST_SHARE, seed))
     fit = logistic.fit_logistic(logistic.prepare_training(train))
     save_model(rows.sparkSession, fit, output)
     tested = logistic.score_logistic(test.select("label", "packed"), logistic.as_models(fit))
@@ -136,8 +133,9 @@ def tune_logistic_penalty(
     return small_table(rows.sparkSession, records, columns)
 
 
-def _split(rows: DataFrame, key: list[str], test_share: float, seed: int) -> DataFrame:
-    return materialize(assign_sides(number_copies(rows), [*key, "copy_no"], test_share, seed))
+def _split(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
+    unique = number_copies(rows)
+    return materialize(assign_sides(unique, unique.columns, test_share, seed))
 
 
 def _boost_and_score(examples: DataFrame, mode: str, seed: int) -> tuple[Model, DataFrame]:

@@ -8,11 +8,11 @@ There are two ways to run one. A model that has passed `can_broadcast` goes to t
 shuffle at all. A larger one meets the rows in tiles of bounded size.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,14 +67,14 @@ def score_in_tiles(
     rows, model = _with_slice_counts(rows, model, on)
     arrow_schema = to_arrow_schema(schema)
 
-    def sliced(side: DataFrame, key: Sequence[str], own: str, other: str):
-        return (
+    def sliced(side: DataFrame, key: Sequence[str], own: str, other: str) -> GroupedData:
+        tiled = (
             side.withColumn(own, F.pmod(F.xxhash64(*key), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
             .drop(f"{own}s", f"{other}s")
-            .transform(lambda tiled: tiled.toDF(*tiled.columns))
-            .groupBy(*tile)
         )
+        # Renaming gives the columns new identities, in case both sides stem from one table.
+        return tiled.toDF(*tiled.columns).groupBy(*tile)
 
     def score(row_slice: pa.Table, model_slice: pa.Table) -> pa.Table:
         if not row_slice.num_rows or not model_slice.num_rows:
@@ -119,7 +119,9 @@ def row_blocks(n_rows: int, width: int) -> Iterator[slice]:
     return (slice(start, min(start + step, n_rows)) for start in range(0, n_rows, step))
 
 
-def _score_batches(scorer: Scorer, batches, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _score_batches(
+    scorer: Scorer, batches: Iterable[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
             results = scorer(batch)

@@ -1,6 +1,6 @@
 """How closely two models agree, in their parameters and in their predictions."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
@@ -160,7 +160,8 @@ def _similarity_over_a() -> list[Column]:
     ]
 
 
-def _pairs(models: LogisticModels, choose) -> list[dict[str, int]]:
+def _pairs(models: LogisticModels, choose: Callable) -> list[dict[str, int]]:
+    """The ids and places of the pairs that `combinations` or `permutations` picks."""
     return [
         {"model_a": a, "model_b": b, "place_a": place_a, "place_b": place_b}
         for (place_a, a), (place_b, b) in choose(enumerate(models.ids), 2)

@@ -1,6 +1,6 @@
 """Elastic-net linear regression over dense features."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 import numpy as np
@@ -88,7 +88,7 @@ def score_linear(examples: DataFrame, models: DataFrame, width: int) -> DataFram
     )
 
 
-def _array(expressions) -> Column:
+def _array(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")
 
 

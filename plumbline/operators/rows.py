@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from plumbline.operators.numbering import number_rows
 from plumbline.runtime.concurrency import run_concurrently
-from plumbline.runtime.limits import task_rows
+from plumbline.runtime.limits import shuffle_partitions, task_rows
 
 
 def range_table(
@@ -23,12 +23,14 @@ def range_table(
 def limit_rows(rows: DataFrame, count: int, order: Sequence[Column | str]) -> DataFrame:
     """The first `count` rows in the given order, numbered from 1 in `row_no`.
 
-    A count that fits one task is a top-k, which needs no sort of the table.
+    A count that fits one task is a top-k: nothing is sorted, and each of a bounded number of
+    partitions passes on only its own first rows.
     """
     if count > task_rows(rows.sparkSession):
         return number_rows(rows, order, "row_no", start=1).where(F.col("row_no") <= count)
     row_no = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.orderBy(*order).limit(count).withColumn("row_no", row_no)
+    few_partitions = rows.coalesce(shuffle_partitions(rows.sparkSession))
+    return few_partitions.orderBy(*order).limit(count).withColumn("row_no", row_no)
 
 
 def zip_by_position(

@@ -23,19 +23,20 @@ def split_entries(lines: DataFrame) -> DataFrame:
 
 
 class SavedLogistic:
-    """Saved logistic models together with the lines of their vocabulary files."""
+    """Saved logistic models, all or the `newest` few, with the lines of their vocabulary files."""
 
-    def __init__(self, saved: DataFrame, lines: DataFrame):
+    def __init__(self, saved: DataFrame, lines: DataFrame, newest: int | None = None):
         headers = saved.select("model_id", "intercept", F.size("weights").alias("n_weights"))
+        if newest:
+            headers = headers.orderBy(F.desc("model_id")).limit(newest)
         found = collect_at_most(headers, MAX_MODELS, "logistic models")
         self._n_weights = {model.model_id: model.n_weights for model in found}
         self._intercepts = {model.model_id: model.intercept for model in found}
-        self._saved = saved
-        limit = constant(self._n_weights, "map<string, bigint>")[F.col("model_id").cast("string")]
+        self._saved = only(saved, list(self._intercepts))
         entries = lines if "idx" in lines.columns else split_entries(lines)
-        self._lines = only(entries, list(self._n_weights)).withColumn(
-            "usable", F.coalesce(F.col("idx") < limit, F.lit(False))
-        )
+        limit = constant(self._n_weights, "map<string, bigint>")[F.col("model_id").cast("string")]
+        usable = F.coalesce(F.col("idx") < limit, F.lit(False))
+        self._lines = only(entries, list(self._intercepts)).withColumn("usable", usable)
 
     @property
     def newest_width(self) -> int:
@@ -54,9 +55,13 @@ class SavedLogistic:
             .agg(F.max_by("idx", "line_no").alias("idx"), F.count("*").alias("n_lines"))
         )
 
+    def weights(self) -> DataFrame:
+        """`(model_id, idx, weight)` of all weights, named or not."""
+        return indexed_weights(self._saved)
+
     def models(self) -> LogisticModels:
         """The models with a name on every weight that has one."""
-        weights = self.vocabularies().join(indexed_weights(self._saved), ["model_id", "idx"])
+        weights = self.vocabularies().join(self.weights(), ["model_id", "idx"])
         return LogisticModels(self._intercepts, weights.drop("n_lines"))
 
     def validate(self) -> DataFrame:

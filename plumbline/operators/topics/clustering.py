@@ -44,11 +44,13 @@ from plumbline.operators.topics.records import (
 )
 from plumbline.operators.topics.search import directions, screen
 from plumbline.operators.topics.single_pass import Rule
-from plumbline.runtime.limits import task_rows
+from plumbline.runtime.limits import shuffle_partitions, task_rows
 from plumbline.runtime.scratch import IteratedTable, materialize, scratch_folder
 
 # Articles are streamed rather than held, so a wave takes this many times `task_rows` of them.
 _WAVE_FACTOR = 3
+# The largest groups get a task of their own, from this share of `task_rows` on.
+_MAX_OWN_TASKS, _OWN_TASK_SHARE = 256, 0.03
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,10 @@ def cluster_topics(
     `start` holds topics to continue from, such as the `topics` of an earlier clustering. Columns of
     `articles` other than their content are carried into the members.
     """
-    return GroupedPass(rule, group, order).run(one_by_one(articles), start)
+    sizes = _largest_groups(articles, group, _MAX_OWN_TASKS)
+    least = _OWN_TASK_SHARE * task_rows(articles.sparkSession)
+    passes = GroupedPass(rule, group, order, [key for key, size in sizes.items() if size >= least])
+    return passes.run(one_by_one(articles), start, max(sizes.values(), default=0))
 
 
 def cluster_from_saved(articles: DataFrame, saved: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -121,16 +126,21 @@ def one_by_one(articles: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class GroupedPass:
-    """The ordered pass, applied to every group of a table."""
+    """The ordered pass, applied to every group of a table.
+
+    The groups whose hashes are in `own_tasks` share their task with no other and start first, in
+    that order. Their chains are what everything else would wait for.
+    """
 
     rule: Rule
     group: Sequence[str]
     order: Sequence[str] = ("line_id",)
+    own_tasks: Sequence[int] = ()
 
-    def run(self, articles: DataFrame, topics: DataFrame | None) -> Clustering:
-        """Measure the groups, and place their articles in as many waves as the largest needs."""
+    def run(self, articles: DataFrame, topics: DataFrame | None, largest: int) -> Clustering:
+        """Place the articles in as many waves as a group of the `largest` size needs."""
         wave_size = _WAVE_FACTOR * task_rows(articles.sparkSession)
-        n_waves = math.ceil(self._largest_group(articles) / wave_size)
+        n_waves = math.ceil(largest / wave_size)
         if n_waves <= 1:
             return self._wave(articles, topics)
         read, folder = articles.sparkSession.read, scratch_folder(articles.sparkSession, "waves")
@@ -153,19 +163,26 @@ class GroupedPass:
             order.insert(0, F.asc_nulls_last("topic_no"))
         schema = result_schema(articles.drop(*ARTICLE_CONTENT), RESULT_COLUMNS)
         task = partial(place_partition, self.rule, self.group, to_arrow_schema(schema))
-        in_order = rows.repartition(*self.group).sortWithinPartitions(*self.group, *order)
+        in_order = self._spread(rows).sortWithinPartitions(*self.group, *order)
         return Clustering(in_order.mapInArrow(task, schema), self.group)
 
     def _wave(self, articles: DataFrame, topics: DataFrame | None) -> Clustering:
-        if topics is None or self._largest_group(topics) <= task_rows(topics.sparkSession) // 2:
+        sizes = {} if topics is None else _largest_groups(topics, self.group, 1)
+        if max(sizes.values(), default=0) <= task_rows(articles.sparkSession) // 2:
             return self.place(articles, topics)
         key = [*self.group, "topic_no"]
         needed = self._needed_topics(articles, topics, key)
         records = self.place(articles, topics.join(needed, key, "semi")).records
         return Clustering(_add_topics(records, topics.join(needed, key, "anti")), self.group)
 
-    def _largest_group(self, rows: DataFrame) -> int:
-        return rows.groupBy(*self.group).count().agg(F.max("count")).first()[0] or 0
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        if not self.own_tasks:
+            return rows.repartition(*self.group)
+        n_own, n_shared = len(self.own_tasks), shuffle_partitions(rows.sparkSession)
+        key = F.xxhash64(*self.group)
+        own = F.array_position(constant(list(self.own_tasks), "array<bigint>"), key) - 1
+        task = F.when(own >= 0, own).otherwise(n_own + F.pmod(key, n_shared))
+        return rows.repartitionById(n_own + n_shared, task.cast("int"))
 
     def _needed_topics(self, articles: DataFrame, topics: DataFrame, key: list[str]) -> DataFrame:
         """The topics that some article passes, the newest one, and any still to be ranked."""
@@ -183,6 +200,12 @@ class GroupedPass:
         return materialize(reached.union(newest).union(unranked.select(*key)).distinct())
 
 
+def _largest_groups(rows: DataFrame, group: Sequence[str], count: int) -> dict[int, int]:
+    """The sizes of up to `count` groups by their hashes, largest first."""
+    sizes = rows.groupBy(F.xxhash64(*group)).count()
+    return dict(sizes.orderBy(F.desc("count")).take(count))
+
+
 def _add_topics(records: DataFrame, topics: DataFrame) -> DataFrame:
     return records.unionByName(topics.withColumn("record", F.lit(TOPIC)), allowMissingColumns=True)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from plumbline.operators.batch_scoring import flatten_names, row_blocks
+from plumbline.operators.batch_scoring import flatten_names
 from plumbline.operators.topics.buckets import Hyperplanes
 
 # Places of articles and of topics, in two arrays of equal length.
@@ -15,6 +15,8 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 # Far more than single precision can lose on a cosine.
 _SCREEN_SLACK = 1e-3
+# A block of cosines of this shape stays in the processor's cache.
+_BLOCK_ROWS, _BLOCK_TOPICS = 512, 1_024
 
 
 def lengths(vectors: np.ndarray) -> np.ndarray:
@@ -29,14 +31,17 @@ def directions(vectors: np.ndarray) -> np.ndarray:
 
 
 def screen(vectors: np.ndarray, topic_directions: np.ndarray, threshold: float) -> Iterator[Pairs]:
-    """All pairs that pass and a few that nearly do, by article and in blocks of bounded size."""
+    """All pairs that pass and a few that nearly do, in blocks of bounded size."""
     units = directions(vectors)
     least_cosine = np.nan_to_num(threshold / lengths(vectors), nan=threshold) - _SCREEN_SLACK
     least_cosine = least_cosine.clip(-2, 2).astype(np.float32)
-    for block in row_blocks(len(vectors), len(topic_directions)):
-        close = units[block] @ topic_directions.T > least_cosine[block, None]
-        rows, topics = np.divmod(np.flatnonzero(close), len(topic_directions))
-        yield rows + block.start, topics
+    for first_topic in range(0, max(len(topic_directions), 1), _BLOCK_TOPICS):
+        own_topics = topic_directions[first_topic : first_topic + _BLOCK_TOPICS]
+        for first_row in range(0, len(vectors), _BLOCK_ROWS):
+            block = slice(first_row, first_row + _BLOCK_ROWS)
+            close = units[block] @ own_topics.T > least_cosine[block, None]
+            rows, topics = np.divmod(np.flatnonzero(close), len(own_topics))
+            yield rows + first_row, topics + first_topic
 
 
 class TopicVectors:

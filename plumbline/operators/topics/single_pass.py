@@ -114,7 +114,8 @@ class SinglePass:
     def _screen(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         found = screen(vectors, self._directions[: len(self.topics)], self._rule.threshold)
         rows, topics = map(np.concatenate, zip(*found))
-        bounds = np.searchsorted(rows, np.arange(len(vectors) + 1)).tolist()
+        topics = topics[np.argsort(rows, kind="stable")]
+        bounds = [0, *np.bincount(rows, minlength=len(vectors)).cumsum().tolist()]
         return (topics[start:stop] for start, stop in pairwise(bounds))
 
     def _choose(

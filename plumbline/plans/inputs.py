@@ -41,7 +41,7 @@ def saved_logistic(
     """All saved logistic models, or only so many of the newest."""
     saved = load_table(spark, data_folder, "saved_logistic")
     lines = load_table(spark, data_folder, "vocabulary_lines")
-    return SavedLogistic(registry.newest(saved, newest) if newest else saved, lines)
+    return SavedLogistic(saved, lines, newest)
 
 
 def vocabulary_files(spark: SparkSession, data_folder: str, model_ids: list[int]) -> DataFrame:

@@ -7,7 +7,7 @@ upsert is that of the new rows rather than of the table. A store has one writer
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -20,8 +20,9 @@ from plumbline.runtime.files import OwnFolder, SharedPath
 # Reduces old and new rows to one row per key. Merging in steps must equal merging at once.
 Merge = Callable[[DataFrame], DataFrame]
 
-# A merged table that has piled up this many parts is rewritten as one.
-_MAX_PARTS = 16
+# So many parts that hold equally many changes are rewritten as one. An endless stream thus leaves
+# few parts, and each row is rewritten only a few times.
+_PARTS_PER_REWRITE = 16
 
 
 @dataclass(frozen=True)
@@ -54,13 +55,13 @@ class TableStore:
     def notes(self) -> Mapping[str, Any]:
         return self._state["notes"]
 
-    def read(self, name: str) -> DataFrame | None:
-        """The table as it is now, or None if it has never been written."""
-        if (table := self._state["tables"].get(name)) is None:
-            return None
-        paths = [f"{self._folder}/{part}" for part in table["parts"]]
-        rows = self._spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
-        return self._merges[name](rows) if name in self._merges and len(paths) > 1 else rows
+    def read(self, name: str) -> DataFrame:
+        """The table as it is now."""
+        if name not in self._state["tables"]:
+            raise FileNotFoundError(f"{self._folder} has no table {name!r} yet")
+        parts = self._parts(name)
+        rows = self._scan(name, parts)
+        return self._merged(name, rows) if len(parts) > 1 else rows
 
     def commit(self, change: Change) -> None:
         """Apply a change. Rows for a merged table must already be one per key.
@@ -68,20 +69,20 @@ class TableStore:
         What was read before this change stays readable until the next one.
         """
         self._expire_own_parts()
-        add, replace, new_parts = dict(change.add), dict(change.replace), {}
-        for name in add.keys() & self._merges.keys():
-            if len(self._parts(name)) >= _MAX_PARTS:
-                replace[name] = self._merges[name](self.read(name).unionByName(add.pop(name)))
+        new_parts = {}
 
         def write(name: str) -> tuple[str, dict]:
-            rows, earlier = (add[name], self._parts(name)) if name in add else (replace[name], [])
+            if name in change.replace:
+                rows, kept, n_changes = change.replace[name], {}, 1
+            else:
+                rows, kept, n_changes = self._with_due_parts(name, change.add[name])
             folder = OwnFolder(self._spark, f"{self._folder}/{name}", f"{self.version + 1:08d}")
+            rows.write.mode("append").parquet(folder.path)
             part = f"{name}/{folder.name}"
             new_parts[part] = folder
-            rows.write.mode("append").parquet(folder.path)
-            return name, {"schema": rows.schema.jsonValue(), "parts": [*earlier, part]}
+            return name, {"schema": rows.schema.jsonValue(), "parts": kept | {part: n_changes}}
 
-        written = dict(map_concurrently(self._spark, write, [*add, *replace]))
+        written = dict(map_concurrently(self._spark, write, [*change.add, *change.replace]))
         state = {
             "version": self.version + 1,
             "tables": self._state["tables"] | written,
@@ -102,13 +103,30 @@ class TableStore:
             if f"{name}/{child}" not in self._parts(name)
         ]
 
+    def _with_due_parts(self, name: str, rows: DataFrame) -> tuple[DataFrame, dict[str, int], int]:
+        """New rows plus the parts due for a rewrite, the other parts, and the changes combined."""
+        kept, n_changes = self._parts(name), 1
+        while len(due := [p for p in kept if kept[p] == n_changes]) + 1 >= _PARTS_PER_REWRITE:
+            rows = self._merged(name, rows.unionByName(self._scan(name, due)))
+            kept = {part: size for part, size in kept.items() if part not in due}
+            n_changes *= _PARTS_PER_REWRITE
+        return rows, kept, n_changes
+
+    def _scan(self, name: str, parts: Iterable[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(self._state["tables"][name]["schema"]))
+        return reader.parquet(*(f"{self._folder}/{part}" for part in parts))
+
+    def _merged(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._merges[name](rows) if name in self._merges else rows
+
     def _expire_own_parts(self) -> None:
         current = {part for name in self._state["tables"] for part in self._parts(name)}
         for part in self._own_parts.keys() - current:
             self._own_parts.pop(part).remove()
 
-    def _parts(self, name: str) -> list[str]:
-        return self._state["tables"].get(name, {}).get("parts", [])
+    def _parts(self, name: str) -> dict[str, int]:
+        """The table's folders, each with the number of changes that it holds."""
+        return self._state["tables"].get(name, {}).get("parts", {})
 
     def _path(self, relative: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._folder}/{relative}")

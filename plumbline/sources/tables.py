@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 # The interest categories of a device profile, each stored in a column `app_<category>_tag`.
 APP_CATEGORIES = (
@@ -55,6 +55,11 @@ def scan_table(spark: SparkSession, source: str, columns: Sequence[str] = ("*",)
     return table.select(*columns)
 
 
+def by_position(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The leading columns of a table under the given names, whatever it calls them."""
+    return table.select(*(table[place].alias(name) for place, name in enumerate(names)))
+
+
 def check_columns(table: DataFrame, name: str) -> DataFrame:
     """Return `table` if it has the declared columns and types of `name`; further ones are fine."""
     found = {field.name: _type_name(field.dataType) for field in table.schema}
@@ -68,5 +73,5 @@ def check_columns(table: DataFrame, name: str) -> DataFrame:
     return table
 
 
-def _type_name(data_type) -> str:
+def _type_name(data_type: DataType) -> str:
     return data_type.simpleString().replace("timestamp_ntz", "timestamp")

@@ -51,10 +51,14 @@ class StreamJob(ABC):
         """The job's main table as it is now."""
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if self.store.notes.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"{self._checkpoint} is not the checkpoint of the stored tables")
         if batch_id <= self.store.notes.get("batch_id", -1):
             # Spark's own operator state advances only if the batch is evaluated.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
             change = self.change_for(batch)
-            self.store.commit(replace(change, notes={**change.notes, "batch_id": batch_id}))
+            notes = {**change.notes, "stream_id": stream_id, "batch_id": batch_id}
+            self.store.commit(replace(change, notes=notes))

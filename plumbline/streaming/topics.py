@@ -97,20 +97,18 @@ class ClosingDays(_ClusteringJob):
         too_late = F.greatest(_arrival(), clock) >= self._closing()
         status = F.when(too_late, "too_late").otherwise(article_status(self._dimensions))
         articles = parse_articles(batch.where(~too_late), self._dimensions)
-        placed = cluster_topics(
-            articles, self._rule, order=["arrived_at", "line_id"], start=self.open_topics()
-        )
+        start = self.open_topics() if self.store.version else None
+        placed = cluster_topics(articles, self._rule, order=["arrived_at", "line_id"], start=start)
         now = batch.agg(F.greatest(F.max(_arrival()), clock)).first()[0]
         return self._advance(placed.stored().topics, now, {REJECTS: rejected(batch, status)})
 
     def close_open_days(self) -> None:
         """Publish the days that are still open, once the stream has ended."""
-        if (topics := self.open_topics()) is None:
-            return
+        topics = self.open_topics()
         if (last_closing := topics.agg(F.max(self._closing())).first()[0]) is not None:
             self.store.commit(self._advance(topics, last_closing, {}))
 
-    def open_topics(self) -> DataFrame | None:
+    def open_topics(self) -> DataFrame:
         return self.store.read("open")
 
     def result(self) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from plumbline.cli import main
-from plumbline.plans import streams_sql
+from plumbline.plans import linear, streams_sql
 from plumbline.sources.day_folders import write_day_folders
 from plumbline.sources.tables import table_path
 from plumbline.sources.topic_files import read_topics
@@ -38,6 +38,14 @@ def test_an_audit_leaves_a_model_and_a_vocabulary_that_can_be_compared(odd, run,
     assert_same_rows(again.select("n_missing", "cosine"), [(0, 1.0)])
 
 
+def test_columns_can_be_taken_by_position(spark, odd, run):
+    odd.table(spark, "dense_rows").toDF("a", "b", "c", "d").createOrReplaceTempView("unnamed")
+    models = table_path(odd.path, "saved_linear")
+    columns = ["--columns", "row_id", "label", "packed"]
+    report = run("audit-linear", "unnamed", "--models", models, *columns)
+    assert_same_rows(report, linear.audit_linear(spark, odd.path))
+
+
 def test_mode_reg_chooses_the_regressor(odd, run, tmp_path):
     report = run("evaluate-boosting", "reg", table_path(odd.path, "device_profiles"), tmp_path)
     assert column(report, "n_trees") == [3]

@@ -42,12 +42,15 @@ def test_a_writer_that_has_been_overtaken_fails(spark, tmp_path):
 
 
 def test_piled_up_parts_are_merged_without_changing_the_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_store, "_MAX_PARTS", 2)
+    monkeypatch.setattr(table_store, "_PARTS_PER_REWRITE", 2)
     store = TableStore(spark, str(tmp_path), {"sums": partial(add_up, key=["id"], values=["n"])})
-    for size in range(1, 5):
-        store.commit(Change(add={"sums": spark.range(0, size, 1, 1).selectExpr("id", "1L AS n")}))
-    assert_same_rows(store.read("sums"), [(0, 4), (1, 3), (2, 2), (3, 1)])
-    assert len(store.read("sums").inputFiles()) == 2
+    for size in range(1, 6):
+        rows = spark.range(size, numPartitions=1).selectExpr("id", "1L AS n")
+        store.commit(Change(add={"sums": rows, "log": rows}))
+    expected = [(key, 5 - key) for key in range(5)]
+    assert_same_rows(store.read("sums"), expected)
+    assert_same_rows(store.read("log").groupBy("id").count(), expected)
+    assert len({file.rpartition("/")[0] for file in store.read("log").inputFiles()}) == 2
 
 
 def test_a_store_expires_only_parts_that_it_wrote_itself(spark, tmp_path):

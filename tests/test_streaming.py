@@ -1,11 +1,13 @@
 """Streams that are stopped at the worst moments still lose and double nothing."""
 
+import shutil
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from plumbline.operators.topics.single_pass import Rule
 from plumbline.plans import inputs, streams_sql
 from plumbline.sources.tables import SCHEMAS
 from plumbline.streaming.inbox import ordered_deliveries, read_inbox, replay
@@ -94,6 +96,24 @@ def test_profile_scores(spark, odd, run_with_stops):
     assert job.store.read("rejects").count() == n_unusable
 
 
+def test_tables_without_their_checkpoint_refuse_new_batches(spark, odd, tmp_path):
+    rows, inbox = odd.table(spark, "token_rows"), str(tmp_path / "inbox")
+    replay([rows], GrowingVocabulary(spark, str(tmp_path / "first")), inbox)
+    without_checkpoint = shutil.ignore_patterns("_checkpoint")
+    shutil.copytree(tmp_path / "first", tmp_path / "copy", ignore=without_checkpoint)
+    with pytest.raises(StreamingQueryException, match="not the checkpoint"):
+        replay([rows], GrowingVocabulary(spark, str(tmp_path / "copy")), inbox)
+
+
+def test_frozen_ranks_survive_a_batch_per_article(spark, tmp_path):
+    articles = [("a:1", [1, 0]), ("b:1", [0.8, 0.6]), ("b:2", [0, -1]), ("a:3", [0.96, 0.28])]
+    rows = [(n, article_line("d", *own), "20170301", START) for n, own in enumerate(articles, 1)]
+    job = TopicAssignments(spark, str(tmp_path / "output"), Rule(ranking="frozen"))
+    deliveries = [spark.createDataFrame([row], SCHEMAS["article_lines"]) for row in rows]
+    replay(deliveries, job, str(tmp_path / "inbox"))
+    assert column(job.result().orderBy("line_id"), "topic_id") == [1, 2, 3, 2]
+
+
 def test_a_closed_day_is_published_once_and_keeps_no_state(spark, tmp_path):
     def deliver(*lines):
         line = article_line("d", "a:1", [1])
