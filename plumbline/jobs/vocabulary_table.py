@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.operators.vocabulary import feature_entries, number_new_features
+from plumbline.operators.feature_lookup import feature_entries
+from plumbline.operators.vocabulary import number_new_features
 from plumbline.sources.table_store import Change, TableStore
 
 

@@ -96,10 +96,10 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), width)
 
 
-def to_lists(owners: np.ndarray, values: np.ndarray, n_lists: int) -> pa.ListArray:
+def to_lists(owners: np.ndarray, values: np.ndarray | pa.Array, n_lists: int) -> pa.ListArray:
     """Group `values` into lists by their ascending `owners`."""
     offsets = np.searchsorted(owners, np.arange(n_lists + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(values))
+    return pa.ListArray.from_arrays(offsets, values)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from plumbline.functions import vectors
 from plumbline.functions.literals import each_of, small_table
 from plumbline.functions.probability import predicted_class, sigmoid
+from plumbline.operators.feature_lookup import feature_counts
 from plumbline.operators.kmeans import Centers
 from plumbline.operators.logistic import LogisticModels, with_margins
 from plumbline.operators.rows import limit_rows
-from plumbline.operators.vocabulary import feature_counts
 
 _PAIR = ["model_a", "model_b"]
 _PAIR_COLUMNS = "model_a bigint, model_b bigint, place_a int, place_b int"

@@ -22,14 +22,14 @@ from plumbline.operators.batch_scoring import (
     result_schema,
     score_with_broadcast,
 )
-from plumbline.operators.scoring import model_weights, name_weights
-from plumbline.operators.vocabulary import (
+from plumbline.operators.feature_lookup import (
+    BatchNames,
     FeatureIndex,
-    aggregate_lookups,
-    build_vocabulary,
-    multi_hot,
-    split_names,
+    frequent_part,
+    resolve_unknown,
 )
+from plumbline.operators.scoring import model_weights, name_weights
+from plumbline.operators.vocabulary import build_vocabulary, multi_hot
 from plumbline.operators.wide_logistic import fit_weight_table
 from plumbline.runtime.limits import broadcast_bytes, can_broadcast, shuffle_partitions
 from plumbline.runtime.scratch import materialize
@@ -39,6 +39,8 @@ PENALTY = 0.6
 MAX_ITERATIONS = 101
 TOLERANCE = 1e-6
 
+# The largest thing that Spark ML sends around is a summary of four doubles per feature.
+_BYTES_PER_FEATURE = 32
 _GRADIENTS_PER_MERGE = 6
 
 
@@ -123,7 +125,7 @@ def fit_logistic(
     """
     if not training.n_rows:
         return LogisticFit(0.0, training.vocabulary.withColumn("weight", F.lit(0.0)), None)
-    if 8 * training.n_features > broadcast_bytes(training.vectors.sparkSession):
+    if _BYTES_PER_FEATURE * training.n_features > broadcast_bytes(training.vectors.sparkSession):
         indices = F.unwrap_udt("features").indices.alias("indices")
         encoded = training.vectors.select("label", indices)
         intercept, weights = fit_weight_table(
@@ -156,16 +158,27 @@ def with_margins(examples: DataFrame, models: LogisticModels) -> DataFrame:
     """Replace `packed` by `margins`, one per model, in a single pass over the examples.
 
     A margin is the intercept plus the weights at the distinct indices of the known features.
-    Small models are broadcast and the examples are not shuffled. Large ones are joined.
     """
     weights = models.weights.select("model_id", "feature", "idx", "weight")
-    intercepts = {model_id: models.intercepts[model_id] for model_id in models.ids}
+    factory = partial(_scorer, {model_id: models.intercepts[model_id] for model_id in models.ids})
+
+    def score(known: DataFrame, columns: str) -> DataFrame:
+        schema = result_schema(examples.drop("packed"), columns)
+        return score_with_broadcast(examples, known, factory, schema)
+
+    def add_hits(margin: Column, model_id: Column) -> Column:
+        return margin + total(F.filter("_hits", lambda hit: hit.model_id == model_id).weight)
+
     if can_broadcast(weights):
-        schema = result_schema(examples.drop("packed"), "margins array<double>")
-        return score_with_broadcast(examples, weights, partial(_scorer, intercepts), schema)
-    hits = F.sort_array(F.collect_set(F.struct("model_id", "idx", "weight"))).alias("_hits")
-    looked_up = aggregate_lookups(examples, weights, hits)
-    return looked_up.withColumn("margins", _sum_hits(intercepts)).drop("_hits")
+        return score(weights, "margins array<double>")
+    weights = materialize(weights)
+    frequent = frequent_part(_without_shared_indices(weights), examples)
+    return resolve_unknown(
+        score(frequent, "margins array<double>, unknown array<string>"),
+        weights,
+        [F.sort_array(F.collect_set(F.struct("model_id", "idx", "weight"))).alias("_hits")],
+        {"margins": F.zip_with("margins", constant(models.ids, "array<bigint>"), add_hits)},
+    )
 
 
 def score_logistic(examples: DataFrame, models: LogisticModels) -> DataFrame:
@@ -177,30 +190,30 @@ def score_logistic(examples: DataFrame, models: LogisticModels) -> DataFrame:
     return with_margins(examples, models).withColumns(scores).drop("margins")
 
 
+def _without_shared_indices(weights: DataFrame) -> DataFrame:
+    """Leave out names that share an index: it counts once, so they must be looked up together."""
+    shared = weights.groupBy("model_id", "idx").count().where(F.col("count") > 1)
+    return weights.join(weights.join(shared, ["model_id", "idx"], "semi"), "feature", "anti")
+
+
 def _scorer(intercepts: dict[int, float], weights: pa.Table) -> Scorer:
     models = []
     for model_id, intercept in intercepts.items():
         own = weights.filter(pc.equal(weights["model_id"], model_id))
-        index = FeatureIndex(own)
-        by_index = np.zeros(index.width)
-        by_index[own["idx"].to_numpy()] = own["weight"].to_numpy()
-        models.append((intercept, index, by_index))
+        # Indices are renumbered without gaps, since the table may be a small part of a wide model.
+        _, first, slots = np.unique(own["idx"].to_numpy(), return_index=True, return_inverse=True)
+        index = FeatureIndex(pa.table({"feature": own["feature"], "idx": slots}))
+        models.append((intercept, index, own["weight"].to_numpy()[first]))
 
     def score(batch: pa.RecordBatch) -> Columns:
-        rows, names = split_names(batch["packed"])
+        names = BatchNames(batch["packed"])
         margins = np.empty((batch.num_rows, len(models)))
-        for place, (intercept, index, by_index) in enumerate(models):
-            owners, indices = index.known(rows, index.look_up(names))
-            margins[:, place] = intercept + np.bincount(owners, by_index[indices], batch.num_rows)
-        return {"margins": from_matrix(margins)}
+        is_unknown = np.ones(len(names.codes), dtype=bool)
+        for place, (intercept, index, by_slot) in enumerate(models):
+            found = index.look_up(names)
+            rows, slots = names.pairs(found, found >= 0)
+            margins[:, place] = intercept + np.bincount(rows, by_slot[slots], batch.num_rows)
+            is_unknown &= found < 0
+        return {"margins": from_matrix(margins), "unknown": names.lists_of(is_unknown)}
 
     return score
-
-
-def _sum_hits(intercepts: dict[int, float]) -> Column:
-    def margin(model: Column) -> Column:
-        own = F.filter("_hits", lambda hit: hit.model_id == model.id)
-        return model.intercept + total(own.weight)
-
-    models = [{"id": model_id, "intercept": value} for model_id, value in intercepts.items()]
-    return F.transform(constant(models, "array<struct<id: bigint, intercept: double>>"), margin)

@@ -4,10 +4,7 @@ Examples have their feature names in `packed`, joined by commas. A vocabulary is
 `(feature, idx)`. It grows with the data and is never assumed to be small.
 """
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +12,19 @@ from plumbline.functions.text import feature_names
 from plumbline.operators.batch_scoring import (
     Columns,
     Scorer,
-    flatten_names,
     result_schema,
     score_with_broadcast,
     to_lists,
 )
-from plumbline.operators.joins import lookup_join, salted_join
+from plumbline.operators.feature_lookup import (
+    BatchNames,
+    FeatureIndex,
+    feature_counts,
+    feature_entries,
+    frequent_part,
+    resolve_unknown,
+)
+from plumbline.operators.joins import salted_join
 from plumbline.operators.numbering import number_rows
 from plumbline.runtime.limits import can_broadcast
 from plumbline.runtime.scratch import materialize
@@ -28,15 +32,7 @@ from plumbline.runtime.scratch import materialize
 # 2^14 registers give the distinct-count sketches a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-
-def feature_entries(examples: DataFrame, *keep: str) -> DataFrame:
-    """One row per example and `feature`, with the `keep` columns."""
-    return examples.select(*keep, F.explode(feature_names("packed")).alias("feature"))
-
-
-def feature_counts(examples: DataFrame) -> DataFrame:
-    """`(feature, n_rows)`: how many examples have each feature."""
-    return feature_entries(examples).groupBy("feature").agg(F.count("*").alias("n_rows"))
+_ENCODED = "indices array<bigint>, n_unknown bigint"
 
 
 def build_vocabulary(examples: DataFrame) -> DataFrame:
@@ -55,8 +51,13 @@ def number_new_features(
 
 def missing_features(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The features that `vocabulary` lacks, with their rows, devices and first date."""
-    features = feature_entries(examples, "device_id", "logged_at")
-    unknown = lookup_join(features, vocabulary.select("feature"), ["feature"], "anti")
+    entries = feature_entries(examples, "device_id", "logged_at")
+    known = vocabulary.select("feature")
+    if can_broadcast(known):
+        unknown = entries.join(F.broadcast(known), "feature", "anti")
+    else:
+        rare = entries.join(F.broadcast(frequent_part(known, examples)), "feature", "anti")
+        unknown = salted_join(rare, known, ["feature"], "anti")
     return unknown.groupBy("feature").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("device_id").alias("n_devices"),
@@ -108,77 +109,34 @@ def approx_vocabulary_size(rows: DataFrame) -> DataFrame:
 
 
 def multi_hot(examples: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace `packed` by `indices`, distinct and ascending, and the count `n_unknown`.
-
-    A small vocabulary is broadcast and the examples are not shuffled. A large one is joined.
-    """
+    """Replace `packed` by `indices`, distinct and ascending, and the count `n_unknown`."""
     vocabulary = vocabulary.select("feature", "idx")
-    if can_broadcast(vocabulary):
-        schema = result_schema(examples.drop("packed"), "indices array<bigint>, n_unknown bigint")
-        return score_with_broadcast(examples, vocabulary, _encoder, schema)
-    return aggregate_lookups(
-        examples,
-        vocabulary,
-        F.sort_array(F.collect_set("idx")).alias("indices"),
-        (F.count("feature") - F.count("idx")).alias("n_unknown"),
-    )
-
 
-def aggregate_lookups(examples: DataFrame, table: DataFrame, *aggregates: Column) -> DataFrame:
-    """Replace `packed` by aggregates over what a large table holds under each `feature`.
-
-    The examples are stored under a number of their own first, which keeps copies apart and stays
-    the same when a task is retried.
-    """
-    keyed = materialize(examples.withColumn("_example", F.monotonically_increasing_id()))
-    entries = keyed.select("_example", F.explode_outer(feature_names("packed")).alias("feature"))
-    found = salted_join(entries, table, ["feature"], "left").groupBy("_example").agg(*aggregates)
-    return keyed.drop("packed").join(found, "_example").drop("_example")
+    def encode(known: DataFrame, columns: str) -> DataFrame:
+        schema = result_schema(examples.drop("packed"), columns)
+        return score_with_broadcast(examples, known, _encoder, schema)
 
-
-class FeatureIndex:
-    """A vocabulary in a task's memory."""
-
-    def __init__(self, vocabulary: pa.Table):
-        self._names = pd.Index(vocabulary["feature"].to_pandas())
-        # The extra last entry answers for unknown names, which the lookup reports as -1.
-        self._indices = np.append(vocabulary["idx"].to_numpy(), -1)
-        self.width = int(self._indices.max()) + 1
-
-    def look_up(self, names: pa.DictionaryArray) -> np.ndarray:
-        """The index of each name, or -1."""
-        places = self._names.get_indexer(names.dictionary.to_pandas())
-        return self._indices[places][names.indices.to_numpy()]
-
-    def known(self, rows: np.ndarray, indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted, distinct pairs of row and index, without the unknown names."""
-        return _distinct_pairs(rows, indices, indices >= 0)
-
-
-def split_names(packed: pa.StringArray) -> tuple[np.ndarray, pa.DictionaryArray]:
-    """All pieces of a batch, empty and repeated ones too, and the row that each belongs to."""
-    return flatten_names(pc.split_pattern(packed, ","))
-
-
-def _distinct_pairs(
-    rows: np.ndarray, values: np.ndarray, wanted: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    width = int(values.max(initial=0)) + 1
-    cells = np.sort((rows * width + values)[wanted])
-    return np.divmod(cells[np.diff(cells, prepend=-1) != 0], width)
+    if can_broadcast(vocabulary):
+        return encode(vocabulary, _ENCODED)
+    partial = encode(frequent_part(vocabulary, examples), f"{_ENCODED}, unknown array<string>")
+    updates = {
+        "indices": F.sort_array(F.array_union("indices", "_more")),
+        "n_unknown": F.col("n_unknown") - F.size("_more"),
+    }
+    return resolve_unknown(partial, vocabulary, [F.collect_list("idx").alias("_more")], updates)
 
 
 def _encoder(vocabulary: pa.Table) -> Scorer:
     index = FeatureIndex(vocabulary)
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        rows, names = split_names(batch["packed"])
-        indices, codes = index.look_up(names), names.indices.to_numpy()
-        is_unknown = (indices < 0) & (codes != names.dictionary.index("").as_py())
-        rows_of_unknown, _ = _distinct_pairs(rows, codes, is_unknown)
+        names = BatchNames(batch["packed"])
+        indices = index.look_up(names)
+        unknown = names.lists_of(indices < 0)
         return {
-            "indices": to_lists(*index.known(rows, indices), batch.num_rows),
-            "n_unknown": np.bincount(rows_of_unknown, minlength=batch.num_rows),
+            "indices": to_lists(*names.pairs(indices, indices >= 0), batch.num_rows),
+            "n_unknown": unknown.value_lengths(),
+            "unknown": unknown,
         }
 
     return encode

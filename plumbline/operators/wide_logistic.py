@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.probability import sigmoid
 from plumbline.operators.joins import lookup_join
-from plumbline.runtime.scratch import IteratedTable
+from plumbline.operators.rows import limit_rows
+from plumbline.runtime.limits import task_rows
+from plumbline.runtime.scratch import IteratedTable, materialize
 
 _MAX_LINE_STEPS = 30
 _LINE_TOLERANCE = 1e-3
@@ -21,8 +23,16 @@ _LINE_TOLERANCE = 1e-3
 
 @dataclass(frozen=True)
 class _Problem:
+    """The fixed parts of a fit.
+
+    Features whose `mean` exceeds `rare_up_to` are few but make up most entries, which are then
+    looked up without a shuffle. `rare_entries` pairs each `example` with the `idx` of the others.
+    """
+
     n_rows: int
     penalty: float
+    rare_up_to: float
+    rare_entries: DataFrame
 
 
 def fit_weight_table(
@@ -33,7 +43,6 @@ def fit_weight_table(
     `vocabulary` gives `n_rows`, the number of examples, for every `idx`.
     """
     n_rows, positive_share = encoded.agg(F.count("*"), F.avg("label")).first()
-    problem = _Problem(n_rows, penalty)
     features = _initial_features(vocabulary, n_rows)
     if positive_share in (0, 1):
         return math.copysign(math.inf, positive_share - 0.5), features.select("idx", "weight")
@@ -44,6 +53,7 @@ def fit_weight_table(
     examples = stored_examples.replace(
         encoded.withColumns({"example": F.monotonically_increasing_id(), "margin": F.lit(level)})
     )
+    problem = _Problem(n_rows, penalty, *_split_off_rare(examples, features))
     steepness = math.inf
     for _ in range(max_iterations):
         old_steepness, old_level_slope = steepness, level_slope
@@ -58,7 +68,8 @@ def fit_weight_table(
         features = features.withColumn(
             "direction", carry * F.col("direction") - F.col("scaled_slope")
         )
-        examples = stored_examples.replace(_with_changes(examples, features, level_direction))
+        examples = _with_changes(examples, features, level_direction, problem)
+        examples = stored_examples.replace(examples)
         step = _best_step(examples, features, problem)
         level += step * level_direction
         features = features.withColumn("weight", F.col("weight") + step * F.col("direction"))
@@ -77,6 +88,17 @@ def _initial_features(vocabulary: DataFrame, n_rows: int) -> DataFrame:
     )
 
 
+def _entries(examples: DataFrame) -> DataFrame:
+    return examples.select("example", F.explode("indices").alias("idx"))
+
+
+def _split_off_rare(examples: DataFrame, features: DataFrame) -> tuple[float, DataFrame]:
+    commonest = limit_rows(features, task_rows(features.sparkSession), [F.desc("mean")])
+    rare_up_to = commonest.agg(F.min("mean")).first()[0]
+    common = features.where(F.col("mean") > rare_up_to).select("idx")
+    return rare_up_to, materialize(lookup_join(_entries(examples), common, ["idx"], "anti"))
+
+
 def _with_slopes(
     features: DataFrame, examples: DataFrame, problem: _Problem
 ) -> tuple[DataFrame, float]:
@@ -100,11 +122,14 @@ def _with_slopes(
     return sloped.drop("error"), level_slope
 
 
-def _with_changes(examples: DataFrame, features: DataFrame, level_direction: float) -> DataFrame:
+def _with_changes(
+    examples: DataFrame, features: DataFrame, level_direction: float, problem: _Problem
+) -> DataFrame:
     """Set `change` to what a unit step along the direction adds to each example's margin."""
     (average_change,) = _sums(features, "direction * mean")
-    entries = examples.select("example", F.explode("indices").alias("idx"))
-    moves = lookup_join(entries, features.select("idx", "direction"), ["idx"])
+    common = features.where(F.col("mean") > problem.rare_up_to).select("idx", "direction")
+    rare_moves = problem.rare_entries.join(features.select("idx", "direction"), "idx")
+    moves = lookup_join(_entries(examples), common, ["idx"]).unionByName(rare_moves)
     changes = moves.groupBy("example").agg(F.sum("direction").alias("change"))
     change = F.zeroifnull("change") + (level_direction - average_change)
     return examples.drop("change").join(changes, "example", "left").withColumn("change", change)

@@ -11,6 +11,7 @@ from plumbline.jobs import audits, evaluation
 from plumbline.operators import comparison, features, logistic, sampling
 from plumbline.plans import logistic as queries
 from plumbline.plans.inputs_sql import VOCABULARIES
+from plumbline.runtime.limits import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from plumbline.sources.model_folders import load_model, save_model
 from tests.support.brute_force import LogisticProblem, cosine
 from tests.support.compare import assert_same_rows, column
@@ -60,6 +61,16 @@ def test_weights_too_many_to_broadcast_reach_the_same_minimum(spark, as_if_huge,
     assert column(loaded.weights.where("feature = 'all'"), "weight") == [0]
 
 
+def test_a_frequent_and_a_rare_name_with_one_index_count_once(spark, settings):
+    settings({BROADCAST_BYTES_SETTING: 150, TASK_ROWS_SETTING: 2})
+    entries = [("often", 5, 1.0), ("seldom", 5, 1.0), ("always", 2, 10.0), ("once", 9, 100.0)]
+    weights = spark.createDataFrame(entries, WEIGHTS).selectExpr("*", "1L AS model_id")
+    texts = ["often,always"] * 999 + ["always,seldom,often,once,new"]
+    examples = spark.createDataFrame(zip(texts), "packed string")
+    scored = logistic.with_margins(examples, logistic.LogisticModels({1: 0.5}, weights))
+    assert_same_rows(scored.groupBy("margins").count(), [([11.5], 999), ([111.5], 1)])
+
+
 def test_examples_without_features_fit_only_the_intercept(spark):
     fit = train(spark, [(1.0, ""), (1.0, ","), (1.0, ""), (0.0, "")])
     assert fit.weights.isEmpty() and fit.intercept == pytest.approx(math.log(3))

@@ -5,7 +5,9 @@ from importlib.util import find_spec
 
 import pytest
 
+from plumbline.operators import feature_lookup
 from plumbline.plans.catalog import named_queries
+from plumbline.runtime.limits import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from tests.support.compare import assert_same_rows
 from tests.support.data_folder import DataFolder
 from tests.support.odd_tables import odd_tables
@@ -49,6 +51,17 @@ def test_result_is_the_same_when_nothing_can_be_broadcast(spark, odd, as_if_huge
     check(spark, odd, name)
 
 
+@pytest.mark.parametrize(
+    ("name", "limit"), [("multi_hot_saved_vocabulary", 1_100), ("prediction_agreement", 9_000)]
+)
+def test_result_is_the_same_when_only_frequent_names_are_broadcast(
+    spark, odd, settings, monkeypatch, name, limit
+):
+    monkeypatch.setattr(feature_lookup, "_PILOT_SHARE", 1.0)
+    settings({BROADCAST_BYTES_SETTING: limit, TASK_ROWS_SETTING: 30})
+    check(spark, odd, name)
+
+
 @pytest.mark.parametrize(
     "name",
     [
