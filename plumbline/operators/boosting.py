@@ -5,10 +5,11 @@ features are therefore merged into weighted cells first. That leaves every split
 value as it is, and with coded attributes the table itself is read just once.
 """
 
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.runtime.scratch import enable_checkpoints, materialize
@@ -33,13 +34,20 @@ def fit_gbt_regressor(
 ) -> GBTRegressionModel:
     """Boost squared-error trees for a numeric label."""
     cells = examples.groupBy("features").agg(
-        F.avg("label").alias("label"), F.count("*").alias("n_rows")
+        _mean_label().alias("label"), F.count("*").alias("n_rows")
     )
     return _fit(GBTRegressor(maxIter=trees, maxDepth=depth, seed=seed), cells)
 
 
-def _fit(estimator: GBTClassifier | GBTRegressor, cells: DataFrame):
-    cells = materialize(cells)
+def _mean_label() -> Column:
+    """Summed as decimals where they fit, lest the order of rows decide a tie between splits."""
+    exact, n_rows = F.col("label").try_cast("decimal(38, 18)"), F.count("*")
+    exact_mean = F.when(F.count(exact) == n_rows, F.try_sum(exact).cast("double") / n_rows)
+    return F.coalesce(exact_mean, F.avg("label"))
+
+
+def _fit(estimator: GBTClassifier | GBTRegressor, cells: DataFrame) -> Model:
+    cells = materialize(cells.sortWithinPartitions("features", "label"))
     if cells.isEmpty():
         raise ValueError("there are no labelled examples to train on")
     enable_checkpoints(cells.sparkSession)
