@@ -1,7 +1,7 @@
 """Size checks. Nothing is broadcast or collected without passing one of them."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +26,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def shuffling_into(spark: SparkSession, n_partitions: int) -> Iterator[None]:
-    """Use another number of shuffle partitions inside the block. A stream keeps it for good."""
-    before = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS_SETTING, n_partitions)
+def session_setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Give one of Spark's own settings another value inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS_SETTING, before)
+        spark.conf.set(key, before)
+
+
+def shuffling_into(spark: SparkSession, n_partitions: int) -> AbstractContextManager[None]:
+    """Use another number of shuffle partitions inside the block. A stream keeps it for good."""
+    return session_setting(spark, _SHUFFLE_PARTITIONS_SETTING, n_partitions)
 
 
 def can_broadcast(table: DataFrame) -> bool:

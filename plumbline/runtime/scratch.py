@@ -1,16 +1,18 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plumbline.runtime.files import OwnFolder
+from plumbline.runtime.limits import session_setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -63,6 +65,20 @@ def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     return _store(rows, _new_folder(rows.sparkSession, "table"), schema or rows.schema)
 
 
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the scratch tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build())
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark frees a query's shuffle files when it ends and not at some later
+    garbage collection. That suits a chain of large steps which each materialize their result.
+    """
+    return session_setting(spark, _SHUFFLE_CLEANUP_SETTING, True)
+
+
 class IteratedTable:
     """A scratch table that a loop rewrites from its previous version, keeping only the latest."""
 
