@@ -10,10 +10,11 @@ from plumbline.runtime.scratch import materialize
 _BITMAP_WORDS = 1 << 20
 
 
-def document_texts(docs: DataFrame, *columns: str) -> DataFrame:
-    """One row per document: `doc_id`, a `text` that is never null, and the named columns."""
+def document_texts(docs: DataFrame, *columns: str, keep_repeats: bool = False) -> DataFrame:
+    """`doc_id` and `text`, never null, and the named columns; once per id unless `keep_repeats`."""
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text, *columns))
+    rows = docs.select(F.col("doc_id").cast("bigint"), text, *columns)
+    return rows.where("doc_id IS NOT NULL") if keep_repeats else one_row_per_id(rows)
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:

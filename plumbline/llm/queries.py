@@ -1,24 +1,60 @@
 """Named queries: each corpus operator, with its production settings, over a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm import pivot_search
+from plumbline.llm import katz, pivot_search
 from plumbline.llm.documents import document_texts
 from plumbline.llm.exact_dedup import exact_duplicates, normalize_spaces
 from plumbline.llm.language_id import identify_languages, learn_profiles
+from plumbline.llm.line_dedup import LineIndex
 from plumbline.llm.mixing import cycled_weights, mix_sources
+from plumbline.llm.near_dedup import near_duplicates
+from plumbline.llm.packing import pack_pieces
+from plumbline.llm.quality import classify_quality
+from plumbline.llm.suffix_dedup import remove_repeats
+from plumbline.llm.tokenization import cut_pieces
 from plumbline.sources.tables import table_path
 
 # The production mix: weights that repeat over the sources, and its words per word of the corpus.
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 
+# The production sequences: their tokenizer, their length, and the id that ends a document.
+TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_LENGTH = 2048
+END_ID = 0
+
 
 def read_table(spark: SparkSession, data_folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_folder, name))
 
 
+def trusted_documents(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The ids of the documents that are labelled as good and as not toxic."""
+    labels = read_table(spark, data_folder, "labels")
+    return labels.where("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def quality_classifier(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether it is kept."""
+    return classify_quality(read_table(spark, data_folder), trusted_documents(spark, data_folder))
+
+
+def katz_scoring(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Every document's log probability under a Katz model of nine tenths of them."""
+    docs = read_table(spark, data_folder)
+    held_out = _fold(10) == 0
+    scores = katz.score_documents(docs, katz.fit_katz(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def source_mix(spark: SparkSession, data_folder: str) -> DataFrame:
     """The words that the production mix takes from each document."""
     docs = read_table(spark, data_folder)
@@ -39,6 +75,11 @@ def top_k_search(spark: SparkSession, data_folder: str) -> DataFrame:
     return pivot_search.top_inner_products(index, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def near_dedup(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each document's group of near copies, by the pairs of consecutive words that they share."""
+    return near_duplicates(read_table(spark, data_folder), shingle_words=2)
+
+
 def language_id(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every document's language, by profiles learned from three quarters of them."""
     docs = read_table(spark, data_folder)
@@ -47,5 +88,33 @@ def language_id(spark: SparkSession, data_folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def suffix_dedup(spark: SparkSession, data_folder: str) -> DataFrame:
+    """What each document loses when every occurrence of a repeated 400-byte string goes."""
+    return remove_repeats(read_table(spark, data_folder), keep_first=False).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def line_dedup(spark: SparkSession, data_folder: str) -> DataFrame:
+    """What each document loses when a line stays only in the first document that has it."""
+    docs = read_table(spark, data_folder)
+    return LineIndex.build(docs).deduplicate(docs).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped").cast("bigint").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def sequence_packing(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Where each piece of each document lies among the training sequences."""
+    pieces = cut_pieces(read_table(spark, data_folder), tokenizer_file(), SEQUENCE_LENGTH, END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
