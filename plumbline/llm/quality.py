@@ -18,6 +18,8 @@ from plumbline.runtime.scratch import materialize, materialize_only
 
 # Quantiles come from a histogram with this many bins per power of ten, so within 0.25 percent.
 _BINS_PER_DECADE = 1000
+# About twice the standard deviation of one token's log10 probability in ordinary text.
+_TOKEN_NOISE = 3.0
 
 
 def fit_kneser_ney(docs: DataFrame, order: int = 3) -> NgramModel:
@@ -44,15 +46,15 @@ def classify_quality(
     max_training_documents: int = 10_000,
     order: int = 3,
     quantiles: tuple[float, float] = (1 / 3, 2 / 3),
-    tolerance: float = 4.0,
+    tolerance: float = 2.0,
 ) -> DataFrame:
     """Judge all `docs`, which have a `lang`, by a model of those whose `doc_id` is `trusted`.
 
     The model is fitted on a repeatable sample of half the trusted documents, and of at most
     `max_training_documents`. It has memorised those, so the `quantiles` are taken over all other
     documents of a language. A document is rejected if its perplexity is more than `tolerance`
-    times the upper quantile. A tolerance of 1 rejects the whole tail; the default rejects only
-    what is far outside the language's normal range, and so nothing of a corpus that is all clean.
+    times the upper quantile, beyond what chance explains in a text of its length. So the share
+    that goes is not fixed, and a corpus that is all clean loses next to nothing.
 
     Returns `doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold`, `bucket` and `kept`. Null is a
     language like any other. A document without words is rejected. A language that has nothing to
@@ -71,7 +73,8 @@ def classify_quality(
 
     scored = materialize_only(score)
     cuts = _quantiles(without(scored, trained).where("n_tokens > 1"), quantiles)
-    perplexity, threshold = F.col("perplexity"), F.col("upper") * tolerance
+    perplexity = F.col("perplexity")
+    threshold = F.col("upper") * tolerance * F.pow(10, _TOKEN_NOISE / F.sqrt("n_tokens"))
     bucket = F.when(perplexity > F.col("upper"), "tail").when(perplexity > F.col("lower"), "middle")
     return lookup_join(scored, cuts, ["language"], "left").select(
         "doc_id",
