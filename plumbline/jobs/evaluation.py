@@ -43,7 +43,8 @@ def evaluate_boosting(
     regresses = mode == REGRESSION_MODE
     with_label = features.labelled_by_spend if regresses else features.labelled_by_response
     labelled = with_label(features.encode_profiles(profiles))
-    sides = _split(labelled.select("device_id", "features", "label"), BOOSTING_TEST_SHARE, seed)
+    parsed = materialize(labelled.select("device_id", "features", "label"))
+    sides = _split(parsed, BOOSTING_TEST_SHARE, seed)
     model, scored = _boost_and_score(sides, mode, seed)
     save_model(profiles.sparkSession, model, output)
     _log_rows("test predictions", scored.dropna(subset="prediction"), ["label", "prediction"], 10)
@@ -69,7 +70,7 @@ def evaluate_random_labels(
     profiles: DataFrame, modes: Sequence[str] = ("clf", REGRESSION_MODE), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The boosting evaluations on coin-flip labels. A loss better than chance reveals a leak."""
-    usable = features.encode_profiles(profiles).select("device_id", "features")
+    usable = materialize(features.encode_profiles(profiles).select("device_id", "features"))
     sides = _split(usable, BOOSTING_TEST_SHARE, seed)
     examples = random_label(sides, [*usable.columns, "copy_no"], seed)
     _log_rows("drawn labels", examples, ["label"], 100)
@@ -135,7 +136,7 @@ def tune_logistic_penalty(
 
 def _split(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
     unique = number_copies(rows)
-    return materialize(assign_sides(unique, unique.columns, test_share, seed))
+    return assign_sides(unique, unique.columns, test_share, seed)
 
 
 def _boost_and_score(examples: DataFrame, mode: str, seed: int) -> tuple[Model, DataFrame]:

@@ -38,12 +38,17 @@ def result_schema(kept: DataFrame | None, added: str) -> StructType:
 def score_with_broadcast(
     rows: DataFrame, model: DataFrame, factory: ScorerFactory, schema: StructType
 ) -> DataFrame:
-    """Score every batch against the whole model, whose size the caller has checked."""
-    shared = rows.sparkSession.sparkContext.broadcast(model.toArrow())
+    """Score every batch against the whole model, whose size the caller has checked.
+
+    A worker keeps a broadcast between tasks, so it builds the scorer and its indexes only once.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast({"model": model.toArrow()})
     arrow_schema = to_arrow_schema(schema)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _score_batches(factory(shared.value), batches, arrow_schema)
+        if "scorer" not in shared.value:
+            shared.value["scorer"] = factory(shared.value["model"])
+        return _score_batches(shared.value["scorer"], batches, arrow_schema)
 
     return rows.mapInArrow(score, schema)
 
@@ -56,15 +61,17 @@ def score_in_tiles(
     row_key: Sequence[str],
     model_key: Sequence[str],
     on: Sequence[str] = (),
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """Score every slice of `rows` against every slice of `model` that agrees in `on`.
 
     Both sides are counted per value of `on` and cut, by a hash of their keys, into slices of about
-    `task_rows` rows, so a hot value becomes many tiles. Each row meets each model row in exactly
-    one tile, and the caller combines the tiles' partial results. Both inputs are read twice.
+    `tile_rows` rows, by default `task_rows`, so a hot value becomes many tiles. Each row meets each
+    model row in exactly one tile, and the caller combines the tiles' partial results. Both inputs
+    are read twice.
     """
     tile = [*on, "_row_slice", "_model_slice"]
-    rows, model = _with_slice_counts(rows, model, on)
+    rows, model = _with_slice_counts(rows, model, on, tile_rows or task_rows(rows.sparkSession))
     arrow_schema = to_arrow_schema(schema)
 
     def sliced(side: DataFrame, key: Sequence[str], own: str, other: str) -> GroupedData:
@@ -130,9 +137,9 @@ def _score_batches(
 
 
 def _with_slice_counts(
-    rows: DataFrame, model: DataFrame, on: Sequence[str]
+    rows: DataFrame, model: DataFrame, on: Sequence[str], tile_rows: int
 ) -> tuple[DataFrame, DataFrame]:
-    n_slices = F.greatest(F.ceil(F.count("*") / task_rows(rows.sparkSession)), F.lit(1))
+    n_slices = F.greatest(F.ceil(F.count("*") / tile_rows), F.lit(1))
     row_slices = rows.groupBy(*on).agg(n_slices.alias("_row_slices"))
     model_slices = model.groupBy(*on).agg(n_slices.alias("_model_slices"))
     if on:

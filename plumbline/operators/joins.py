@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.runtime.limits import can_broadcast, shuffle_partitions
+from plumbline.runtime.limits import broadcast_bytes, can_broadcast, shuffle_partitions
 
 # A key is hot from this share of the rows, so there are at most a thousand hot keys.
 _HOT_SHARE = 0.001
+# A generous allowance for one 64-bit word of a bitmap in a broadcast hash table.
+_BYTES_PER_BITMAP_WORD = 128
 
 
 def lookup_join(
@@ -41,11 +43,41 @@ def salted_join(
     return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
+def among(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Without shuffling them, all rows whose integer `key` is `listed`, and possibly some others.
+
+    The keys are broadcast as a bitmap of bounded size, which lets more others through as it fills.
+    """
+    return _test_bitmap(rows, listed, key, "semi")
+
+
+def surely_not_among(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows that `among` leaves out."""
+    return _test_bitmap(rows, listed, key, "anti")
+
+
 def unseen_rows(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` does not occur in `seen`.
+    """The rows whose integer `key` does not occur in `seen`, which may be a far longer history.
 
-    Only the range of keys that `rows` spans is read from `seen`, so when keys grow over time
-    Parquet statistics skip most of a long history.
+    The history is filtered by the new keys where it lies, so it is not shuffled. When keys grow
+    over time, Parquet statistics also skip most of it unread.
     """
     lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    return rows.join(seen.select(key).where(F.col(key).between(lowest, highest)), key, "anti")
+    in_range = seen.select(key).where(F.col(key).between(lowest, highest))
+    return rows.join(among(in_range, rows, key), key, "anti")
+
+
+def _test_bitmap(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
+    n_words = max(1, broadcast_bytes(rows.sparkSession) // _BYTES_PER_BITMAP_WORD)
+
+    def place(value: Column) -> tuple[Column, Column]:
+        number = value.cast("bigint")
+        word = F.pmod(F.xxhash64(F.shiftright(number, 6)), F.lit(n_words))
+        return word, number.bitwiseAND(63).cast("int")
+
+    word, bit = place(F.col(key))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = listed.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    word, bit = place(rows[key])
+    is_set = (word == bitmap["word"]) & (F.bit_get(bitmap["bits"], bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, how)

@@ -1,13 +1,13 @@
 """Gapless row numbers without sending a table, or one large group, through a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plumbline.functions.literals import constant
-from plumbline.operators.joins import lookup_join
+from plumbline.operators.joins import among, lookup_join, surely_not_among
 from plumbline.runtime.limits import shuffle_partitions, task_rows
 from plumbline.runtime.scratch import materialize
 
@@ -34,6 +34,25 @@ def number_within(
     return chain_runs(placed, group, ["_range"], "_place", name)
 
 
+def running_sums(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], sums: Mapping[str, str]
+) -> DataFrame:
+    """Add, under each name in `sums`, that column's total in the group up to and with each row."""
+
+    def totals(window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.sum(column).over(so_far) for name, column in sums.items()}
+
+    placed, key = _sort_into_ranges(rows, [*group, *order]), [*group, "_range"]
+    ranges = placed.groupBy(*key).agg(*(F.sum(column).alias(column) for column in sums.values()))
+    through = totals(Window.partitionBy(*group).orderBy("_range"))
+    before = ranges.select(*key, *((through[n] - F.col(c)).alias(n) for n, c in sums.items()))
+    within = totals(Window.partitionBy(*key).orderBy("_place"))
+    return lookup_join(placed, materialize(before), key).select(
+        *rows.columns, *((F.col(name) + within[name]).alias(name) for name in sums)
+    )
+
+
 def chain_runs(
     rows: DataFrame, group: Sequence[str], run: Sequence[str], place: str, name: str
 ) -> DataFrame:
@@ -52,8 +71,18 @@ def chain_runs(
 def number_copies(rows: DataFrame, name: str = "copy_no") -> DataFrame:
     """Tell identical rows apart by a column that counts their copies from 0.
 
-    Copies are counted before the shuffle, and a very large count is expanded again by many tasks.
+    Only hashes are shuffled to find the rows that may have copies. All others stay where they are.
     """
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1"))
+    suspects = among(hashed, repeated, "_hash").drop("_hash")
+    single = surely_not_among(hashed, repeated, "_hash").drop("_hash")
+    numbered = materialize(_count_and_expand(suspects, name))
+    return single.withColumn(name, F.lit(0).cast("bigint")).union(numbered)
+
+
+def _count_and_expand(rows: DataFrame, name: str) -> DataFrame:
+    """Copies are counted before the shuffle, and a very large count is expanded by many tasks."""
     step = task_rows(rows.sparkSession)
     counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last"))
     first_runs = counted.withColumn("_first", F.lit(0).cast("bigint"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES_SETTING = "spark.plumbline.broadcastBytes"
 TASK_ROWS_SETTING = "spark.plumbline.taskRows"
 _SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_DRAWS_PER_LIMIT = 64
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -45,9 +46,16 @@ def can_broadcast(table: DataFrame) -> bool:
     """Whether `table` is small enough to broadcast, measured rather than estimated.
 
     Rows are measured as JSON, which covers nested values and leaves room for hash table overhead.
+    A table from large sources is read only until it is clearly too large: rows are drawn in
+    proportion to their size, and twice the draws that the limit accounts for end the scan.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= broadcast_bytes(table.sparkSession)
+    limit = broadcast_bytes(table.sparkSession)
+    sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
+    if _source_bytes(table) > limit:
+        drawn = sizes.where(F.rand(0) * (limit / _DRAWS_PER_LIMIT) < F.col("size"))
+        if len(drawn.take(2 * _DRAWS_PER_LIMIT)) == 2 * _DRAWS_PER_LIMIT:
+            return False
+    return (sizes.agg(F.sum("size")).first()[0] or 0) <= limit
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -56,3 +64,9 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(collected) > limit:
         raise ValueError(f"more than {limit} {what}")
     return collected
+
+
+def _source_bytes(table: DataFrame) -> int:
+    """The stored size of all that `table` reads, which Spark knows without a job."""
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))

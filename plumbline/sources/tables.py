@@ -5,13 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
-# The interest categories of a device profile, each stored in a column `app_<category>_tag`.
-APP_CATEGORIES = (
-    "contact education finance games health interact music o2o read shopping travel video"
-).split()
-
 _SAVED_WEIGHTS = "model_id bigint, intercept double, weights array<double>"
 
+# The columns of each table, as the warehouse names them.
 SCHEMAS = {
     "token_rows": (
         "row_id bigint, label double, packed string, device_id bigint, logged_at timestamp_ntz"
@@ -21,8 +17,11 @@ SCHEMAS = {
     "device_profiles": (
         "device_id bigint, sex string, user_age string, marriage_status string, is_parent string, "
         "car_owner string, user_job string, city_level string, "
-        + "".join(f"app_{category}_tag string, " for category in APP_CATEGORIES)
-        + "responded double, spend double, updated_at timestamp_ntz"
+        "app_contact_tag string, app_education_tag string, app_finance_tag string, "
+        "app_games_tag string, app_health_tag string, app_interact_tag string, "
+        "app_music_tag string, app_o2o_tag string, app_read_tag string, "
+        "app_shopping_tag string, app_travel_tag string, app_video_tag string, "
+        "responded double, spend double, updated_at timestamp_ntz"
     ),
     "article_lines": "line_id bigint, line string, stat_date string, arrived_at timestamp_ntz",
     "saved_logistic": _SAVED_WEIGHTS,
@@ -37,6 +36,7 @@ SCHEMAS = {
         "topic_id bigint, members array<string>, "
         "keywords array<struct<word: string, weight: double>>, sum_vec array<double>"
     ),
+    "legacy_model_files": "model_id bigint, path string, content binary",
 }
 
 

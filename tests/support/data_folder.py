@@ -60,8 +60,7 @@ class DataFolder:
     @cached_property
     def _database(self):
         database = duckdb.connect()
-        for name in SCHEMAS:
-            path = Path(self.path, f"{name}.parquet")
+        for path in Path(self.path).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+            database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database

@@ -9,7 +9,7 @@ from plumbline.operators import joins, numbering, rows, sampling
 from plumbline.operators.vocabulary import approx_vocabulary_size
 from plumbline.plans import preparation, vocabularies
 from plumbline.plans.inputs_sql import EXAMPLES
-from plumbline.runtime.limits import TASK_ROWS_SETTING
+from plumbline.runtime.limits import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from tests.support.compare import assert_same_rows, column
 
 
@@ -117,3 +117,20 @@ def test_vocabulary_size_estimates_ignore_order_and_repetition(spark, given):
 
 def test_vocabulary_size_of_an_empty_table(spark, empty):
     assert_same_rows(vocabularies.approx_vocabulary_size(spark, empty.path), [("all", 0, 0)])
+
+
+def test_running_sums_carry_over_from_range_to_range(spark, settings):
+    settings({"spark.sql.adaptive.enabled": False})
+    table = spark.range(300).selectExpr("id", "id < 20 AS small")
+    found = numbering.running_sums(table, ["small"], [F.desc("id")], {"total": "id"})
+    assert_same_rows(found, [(n, n < 20, sum(range(n, 20 if n < 20 else 300))) for n in range(300)])
+
+
+@pytest.mark.parametrize(("limit", "most"), [(10**6, 110), (0, 1000)])
+def test_a_bitmap_lets_all_listed_keys_through(spark, settings, limit, most):
+    settings({BROADCAST_BYTES_SETTING: limit})
+    table, listed = spark.range(-500, 500), spark.range(-150, 150, 3)
+    inside = column(joins.among(table, listed, "id"), "id")
+    outside = column(joins.surely_not_among(table, listed, "id"), "id")
+    assert set(range(-150, 150, 3)) <= set(inside) and len(inside) <= most
+    assert sorted(inside + outside) == list(range(-500, 500))

@@ -48,6 +48,24 @@ def test_broadcast_check_measures_nested_values(spark, settings):
     assert not limits.can_broadcast(spark.range(1).selectExpr("sequence(1, 10000)"))
 
 
+def test_broadcast_check_stops_early_in_a_huge_table(spark, settings):
+    settings({limits.BROADCAST_BYTES_SETTING: 10_000})
+    assert not limits.can_broadcast(spark.range(10**15))
+    assert limits.can_broadcast(spark.range(10**5).where("id % 1000 = 0"))
+
+
+def test_only_the_result_of_a_chain_of_steps_is_kept(spark):
+    files = []
+
+    def build():
+        step = scratch.materialize(spark.range(5))
+        files.extend(step.inputFiles())
+        return step.where("id > 1")
+
+    assert scratch.materialize_only(build).count() == 3
+    assert files and not any(SharedPath(spark, file).exists() for file in files)
+
+
 def test_bounded_collect_fails_rather_than_truncates(spark):
     assert len(limits.collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):
