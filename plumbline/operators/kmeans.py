@@ -15,14 +15,17 @@ from plumbline.runtime.concurrency import map_concurrently
 from plumbline.runtime.limits import collect_at_most
 from plumbline.runtime.scratch import materialize
 
-# The standard training settings: clusters, seeding steps, iterations and tolerance.
+# The standard training settings: clusters, starts, seeding steps, iterations and tolerance.
 CLUSTERS = 8
+STARTS = 3
 SEEDING_STEPS = 2
 MAX_ITERATIONS = 51
 TOLERANCE = 1e-4
 
 MAX_CENTERS = 100_000
 
+_POINTS_PER_PARTITION = 1_000_000
+
 # Up to this many coordinates, distances are spelled out so that Spark compiles them.
 _COMPILED_COORDINATES = 128
 
@@ -32,17 +35,29 @@ Centers = dict[int, list[float]]
 def fit_kmeans(
     points: DataFrame, k: int = CLUSTERS, seed: int = 1, max_iterations: int = MAX_ITERATIONS
 ) -> KMeansModel:
-    """Fit `k` clusters to the unscaled points, seeded by k-means||.
+    """Fit `k` clusters to the unscaled points: the best of a few starts by k-means||.
+
+    Its draws depend on how the points are partitioned, so equal points are merged and laid out by
+    their values alone. The same points and seed then give the same centers under the same numbers.
 
     Far outliers can use up the few seeding steps and leave fewer than `k` centers for more than
-    `k` distinct points. The fit is then repeated with steps to spare.
+    `k` distinct points. Such a start is repeated with steps to spare.
     """
-    vectors = points.select(array_to_vector("features").alias("features"))
-    estimator = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE)
-    model = estimator.setInitSteps(SEEDING_STEPS).fit(vectors)
-    if len(model.clusterCenters()) < k and model.summary.trainingCost > 0:
-        return estimator.setInitSteps(2 * k).fit(vectors)
-    return model
+    cells = materialize(points.groupBy("features").agg(F.count("*").alias("n_points")))
+    laid_out = cells.repartition(2 + cells.count() // _POINTS_PER_PARTITION, "features")
+    vector = array_to_vector("features")
+    vectors = laid_out.sortWithinPartitions("features").withColumn("features", vector)
+
+    def fit(start: int) -> KMeansModel:
+        estimator = KMeans(k=k, maxIter=max_iterations, tol=TOLERANCE, weightCol="n_points")
+        model = estimator.setSeed(seed * STARTS + start).setInitSteps(SEEDING_STEPS).fit(vectors)
+        if len(model.clusterCenters()) < k and model.summary.trainingCost > 0:
+            return estimator.setInitSteps(2 * k).fit(vectors)
+        return model
+
+    models = map_concurrently(points.sparkSession, fit, range(STARTS))
+    least = min(model.summary.trainingCost for model in models)
+    return next(model for model in models if math.isclose(model.summary.trainingCost, least))
 
 
 def model_centers(model: KMeansModel) -> Centers:

@@ -9,6 +9,7 @@ import pytest
 
 from plumbline.jobs import audits
 from plumbline.operators import kmeans
+from plumbline.plans import inputs
 from plumbline.plans import kmeans as queries
 from tests.support import brute_force
 from tests.support.brute_force import cosine, grouped, kmeans_cost, lloyd, squared_distances
@@ -67,6 +68,13 @@ def test_costs_by_cluster_count(spark, data):
         assert {row.n_rows for row in own} == {len(points_of(data))}
 
 
+def test_centers_and_their_numbers_do_not_depend_on_the_partitions(spark, given):
+    points = inputs.points(spark, given("sf0.001").path)
+    first, *others = (kmeans.fit_centers(points.repartition(n)).items() for n in (2, 3, 7))
+    for other in others:
+        assert_same_rows(other, first)
+
+
 def test_listed_centers(spark, odd):
     assert_good_fit(odd, column(queries.model_centers(spark, odd.path), "center"), 8)
 
