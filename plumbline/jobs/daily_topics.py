@@ -1,10 +1,13 @@
 """Each day's topics, stored by day so that single days can be redone or continued."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.functions.vectors import norm
+from plumbline.operators.numbering import number_within
 from plumbline.operators.topics.articles import DIMENSIONS, article_status, days_of, parse_articles
 from plumbline.operators.topics.clustering import Clustering, cluster_topics
 from plumbline.operators.topics.records import TOPIC
@@ -13,16 +16,17 @@ from plumbline.operators.topics.single_pass import Rule
 from plumbline.operators.topics.totals import member_lists
 from plumbline.operators.validation import rejected
 from plumbline.runtime.scratch import materialize
-from plumbline.sources.day_folders import read_day_folders
-from plumbline.sources.outputs import replacing
-from plumbline.sources.topic_files import write_topics
+from plumbline.sources.day_folders import covered_days, read_day_folders
+from plumbline.sources.outputs import DailyOutput
+from plumbline.sources.topic_files import write_daily_topics
 
 _MALFORMED = "malformed"
 _KEY = ["stat_date", "topic_id"]
+_REJECT_COLUMNS = "line_id bigint, line string, status string, stat_date string"
 _COLUMNS = (
-    "record string, line_id bigint, doc_id string, is_late boolean, topic_id bigint, "
-    "topic_no bigint, n_articles bigint, rank int, words array<string>, "
-    "weights array<double>, sum_vec array<double>, line string, status string, stat_date string"
+    "record string, table_id bigint, digest bigint, doc_id string, is_late boolean, "
+    "topic_id bigint, topic_no bigint, n_articles bigint, rank int, words array<string>, "
+    f"weights array<double>, sum_vec array<double>, {_REJECT_COLUMNS}"
 )
 
 
@@ -31,44 +35,59 @@ class DailyTopics:
 
     `days/stat_date=YYYYMMDD` holds a day's topics, members and malformed lines, told apart by the
     column `record`, so the three are always replaced together.
+
+    Lines come from tables, where each has an id, or from files, where they have none. A member
+    keeps the former as its `table_id`, and a `digest` of its text. A member from a file adopts the
+    id of the first late line with the same text, so no line counts twice by taking both routes.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, rule: Rule = Rule(), dimensions: int = DIMENSIONS
     ):
-        self._spark, self._folder, self._rule, self._dimensions = spark, folder, rule, dimensions
+        self._spark, self._rule, self._dimensions = spark, rule, dimensions
+        self._days = DailyOutput(spark, folder, "days")
+        self._late_rejects = DailyOutput(spark, folder, "late_rejects")
 
-    def cluster_files(self, input_folder: str, day: str | None = None, exact: bool = True) -> None:
-        """Cluster the text files of one day's folder, or of all, in reading order."""
-        self.cluster(read_day_folders(self._spark, input_folder, day), exact)
+    def cluster_files(
+        self, input_folder: str, day: str | None = None, shard_size: int | None = None
+    ) -> None:
+        """Cluster the text files of one day's folder, or of all, in reading order.
 
-    def cluster(self, lines: DataFrame, exact: bool = True) -> None:
-        """Cluster the days of `lines` from scratch. Other stored days are left as they are.
+        Those days are replaced, also any that have no lines now. Others are left as they are.
+        """
+        lines = read_day_folders(self._spark, input_folder, day)
+        days = covered_days(self._spark, input_folder, day)
+        self._cluster(lines.withColumn("table_id", F.lit(None).cast("bigint")), days, shard_size)
 
-        Unless `exact`, large days are clustered in shards.
+    def cluster(self, lines: DataFrame, shard_size: int | None = None) -> None:
+        """Cluster the days of a table of `lines` from scratch, leaving other days as they are.
+
+        With a `shard_size`, days that are larger are clustered approximately, in shards.
         """
-        lines = lines.select("line_id", "stat_date", "line")
-        articles = parse_articles(lines, self._dimensions).withColumn("is_late", F.lit(False))
-        malformed = self._malformed(lines).withColumn("record", F.lit(_MALFORMED))
-        cluster = cluster_topics if exact else cluster_topics_sharded
-        records = cluster(articles, self._rule).records
-        self._replace_days(records.unionByName(malformed, allowMissingColumns=True))
+        self._cluster(lines.withColumn("table_id", F.col("line_id")), days_of(lines), shard_size)
 
     def backfill(self, late_lines: DataFrame) -> None:
-        """Continue the stored days with late lines. Lines that are members already are skipped.
+        """Continue the stored days with a table of late lines, skipping those that they hold.
 
-        Only days that gain an article are rewritten. Malformed lines go to `late_rejects`.
+        Only days that gain or recognise an article are rewritten. Malformed lines are added to
+        their day's `late_rejects`.
         """
-        late_lines = late_lines.select("line_id", "stat_date", "line")
-        replacing(self._malformed(late_lines), self._folder, "late_rejects").save()
-        articles = parse_articles(late_lines, self._dimensions).withColumn("is_late", F.lit(True))
-        known = self._stored(days_of(late_lines)).members
-        articles = materialize(articles.join(known, ["stat_date", "line_id"], "anti"))
+        lines = late_lines.withColumn("table_id", F.col("line_id"))
+        late_days = days_of(lines)
+        self._add_late_rejects(self._malformed(lines), late_days)
+        members = self._stored(late_days).members
+        articles = self._articles(lines, is_late=True)
+        articles = materialize(articles.join(members, ["stat_date", "table_id"], "anti"))
         if days := days_of(articles):
-            before = self._stored(days)
-            resumed = cluster_topics(articles, self._rule, start=before.topics).records
-            kept = before.records.where(F.col("record") != TOPIC)
-            self._replace_days(materialize(kept.unionByName(resumed, allowMissingColumns=True)))
+            before, adopted = self._stored(days), _adopted_ids(members, articles)
+            new = articles.join(adopted, ["stat_date", "table_id"], "anti")
+            resumed = cluster_topics(new, self._rule, start=before.topics).records
+            kept = (
+                before.records.where(F.col("record") != TOPIC)
+                .join(adopted.toDF("stat_date", "line_id", "new_id"), ["stat_date", "line_id"], "left")
+                .withColumn("table_id", F.coalesce("table_id", "new_id"))
+            )
+            self._replace(materialize(kept.unionByName(resumed, allowMissingColumns=True)), days)
 
     def topics(self) -> DataFrame:
         return self._stored().topics
@@ -80,6 +99,10 @@ class DailyTopics:
         records = self._stored().records.where(F.col("record") == _MALFORMED)
         return records.select("line_id", "stat_date", "line", "status")
 
+    def late_rejects(self) -> DataFrame:
+        """The malformed lines of all backfills."""
+        return self._late_rejects.read(_REJECT_COLUMNS)
+
     def report(self, day: str | None = None) -> DataFrame:
         """One row per topic with its members in order and its words heaviest first."""
         columns = [*_KEY, "n_articles", "doc_ids", "words", "weights"]
@@ -91,8 +114,9 @@ class DailyTopics:
         return self._stored(None if day is None else [day]).topics.select(columns)
 
     def export_text(self, folder: str, day: str | None = None) -> None:
-        """Write the topics of one day, or of all, as a topic file."""
-        write_topics(self._with_members(day).withColumnRenamed("doc_ids", "members"), folder)
+        """Write the topic files of one day, or of all. Those of other days stay."""
+        topics = self._with_members(day).withColumnRenamed("doc_ids", "members")
+        write_daily_topics(topics, folder, self._days.days() if day is None else [day])
 
     def lateness_report(self) -> DataFrame:
         """One row per topic with how many of its articles came on time and by backfill."""
@@ -107,17 +131,50 @@ class DailyTopics:
             norm("sum_vec").alias("sum_norm"),
         )
 
+    def _cluster(self, lines: DataFrame, days: Sequence[str], shard_size: int | None) -> None:
+        articles = self._articles(lines, is_late=False)
+        if shard_size:
+            placed = cluster_topics_sharded(articles, self._rule, shard_size)
+        else:
+            placed = cluster_topics(articles, self._rule, sized_by=lines)
+        malformed = self._malformed(lines).withColumn("record", F.lit(_MALFORMED))
+        self._replace(placed.records.unionByName(malformed, allowMissingColumns=True), days)
+
+    def _articles(self, lines: DataFrame, is_late: bool) -> DataFrame:
+        marks = {"digest": F.xxhash64(F.rtrim("line", F.lit("\r"))), "is_late": F.lit(is_late)}
+        marked = lines.select("line_id", "table_id", "stat_date", "line").withColumns(marks)
+        return parse_articles(marked, self._dimensions)
+
+    def _malformed(self, lines: DataFrame) -> DataFrame:
+        own = lines.select("line_id", "stat_date", "line")
+        return rejected(own, article_status(self._dimensions))
+
+    def _add_late_rejects(self, malformed: DataFrame, days: Sequence[str]) -> None:
+        known = self.late_rejects().where(F.col("stat_date").isin(days))
+        self._late_rejects.append(malformed.join(known, ["stat_date", "line_id"], "anti"))
+
     def _with_members(self, day: str | None) -> DataFrame:
         stored = self._stored(None if day is None else [day])
         return stored.topics.join(member_lists(stored.members, _KEY), _KEY)
 
-    def _malformed(self, lines: DataFrame) -> DataFrame:
-        return rejected(lines, article_status(self._dimensions))
-
-    def _stored(self, days: list[str] | None = None) -> Clustering:
-        records = self._spark.read.schema(_COLUMNS).parquet(f"{self._folder}/days")
+    def _stored(self, days: Sequence[str] | None = None) -> Clustering:
+        records = self._days.read(_COLUMNS)
         return Clustering(records if days is None else records.where(F.col("stat_date").isin(days)))
 
-    def _replace_days(self, records: DataFrame) -> None:
-        writer = replacing(records.select(StructType.fromDDL(_COLUMNS).names), self._folder, "days")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy("stat_date").save()
+    def _replace(self, records: DataFrame, days: Sequence[str]) -> None:
+        self._days.replace(records.select(StructType.fromDDL(_COLUMNS).names), days)
+
+
+def _adopted_ids(members: DataFrame, articles: DataFrame) -> DataFrame:
+    """Pair members from files one to one with late articles of the same day and text.
+
+    Returns the `stat_date`, the member's `line_id` and the article's `table_id`.
+    """
+    text = ["stat_date", "digest"]
+    late = articles.select(*text, "table_id")
+    unnamed = members.where(F.isnull("table_id")).select(*text, "line_id").join(late, text, "semi")
+    unnamed, key = materialize(unnamed), text
+    if not unnamed.isEmpty():
+        unnamed = number_within(unnamed, text, ["line_id"], "copy_no")
+        late, key = number_within(late, text, ["table_id"], "copy_no"), [*text, "copy_no"]
+    return materialize(unnamed.join(late, key).select("stat_date", "line_id", "table_id"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.literals import constant
 from plumbline.functions.text import NUMBER, matches_layout, number_list
 from plumbline.operators.validation import OK, first_problem
 from plumbline.runtime.limits import collect_at_most
@@ -59,6 +60,11 @@ def day_sizes(rows: DataFrame) -> dict[str, int]:
     return dict(collect_at_most(rows.groupBy("stat_date").count(), _MAX_DAYS, "days"))
 
 
+def per_day(values: dict[str, int], stat_date: Column | str = "stat_date") -> Column:
+    """The value of each row's day, or null if it has none."""
+    return F.try_element_at(constant(values, "map<string, bigint>"), stat_date)
+
+
 def days_of(rows: DataFrame) -> list[str]:
     return sorted(day_sizes(rows))
 

@@ -1,47 +1,99 @@
-"""Buckets that vectors of similar direction are likely to share."""
+"""Buckets of vectors with similar directions, and the buckets in which to look for neighbours.
+
+A vector's bucket is the signs of its projections on random, mutually perpendicular directions
+(Charikar, STOC 2002). To get into another bucket it must cross the planes where the signs differ,
+and the squared sine of the angle that this takes is the sum of its squared projections on them.
+So a search probes the buckets that are near enough by that measure (Lv et al., VLDB 2007). Every
+vector is in one bucket, and thus no pair is ever met twice.
+"""
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plumbline.operators.batch_scoring import from_matrix, to_matrix
+from plumbline.operators.batch_scoring import to_lists, to_matrix
+
+# How far an approximate search reaches is calibrated for these cosines, on so many random pairs.
+_COSINE_BANDS = np.linspace(0, 1, 41)
+_CALIBRATION_PAIRS = 1_000
+_ROUNDING_SLACK = 1e-6
 
 
 def bits_for(n_vectors: int, bucket_size: int) -> int:
-    """How many hyperplanes bring the average bucket down to `bucket_size`."""
+    """How many planes bring the average bucket down to `bucket_size`."""
     return math.ceil(math.log2(max(1, n_vectors / bucket_size)))
 
 
-@dataclass(frozen=True)
-class Hyperplanes:
-    """Locality-sensitive buckets: the signs of random projections (Charikar, STOC 2002)."""
+def buckets_of(vectors: np.ndarray, bits: int | np.ndarray, seed: int = 0) -> np.ndarray:
+    """Each vector's bucket by the first `bits` planes, of which there is one per dimension."""
+    signs = _projections(vectors, np.max(bits, initial=0), seed) > 0
+    return signs @ (1 << np.arange(signs.shape[1])) & (np.int64(1) << bits) - 1
+
+
+def probes(
+    vectors: np.ndarray, bits: int | np.ndarray, least_cosine: float | np.ndarray, miss_rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending places of the vectors, each beside every bucket that it must look in.
+
+    A neighbour at just the `least_cosine` lies elsewhere with probability `miss_rate`, a closer
+    one less often. With a rate of 0 none does.
+    """
+    squares = _projections(vectors, np.max(bits, initial=0)) ** 2
+    cosines, bits = np.broadcast_arrays(least_cosine, bits, vectors[:, :1].ravel())[:2]
+    left = np.where(cosines < 0, 1.0, 1 - np.minimum(cosines, 2) ** 2) + _ROUNDING_SLACK
+    for own_bits in np.unique(bits) if miss_rate else []:
+        own = (bits == own_bits) & (cosines >= 0)
+        likely = _likely_reach(vectors.shape[1], own_bits, miss_rate)
+        left[own] = np.minimum(left[own], np.interp(cosines[own], _COSINE_BANDS, likely))
+    rows = np.flatnonzero(left >= 0)
+    buckets, left = buckets_of(vectors, bits)[rows], left[rows]
+    for plane, costs in enumerate(squares.T):
+        crosses = (costs[rows] <= left) & (plane < bits[rows])
+        left = np.append(left, (left - costs[rows])[crosses])
+        buckets = np.append(buckets, buckets[crosses] ^ 1 << plane)
+        rows = np.append(rows, rows[crosses])
+    order = np.argsort(rows, kind="stable")
+    return rows[order], buckets[order]
+
+
+def bucket_column(vector: str, bits: Column, seed: int = 0) -> Column:
+    @F.arrow_udf("bigint")
+    def bucket(vectors: pa.Array, own_bits: pa.Array) -> pa.Array:
+        return pa.array(buckets_of(to_matrix(vectors), own_bits.to_numpy(), seed))
+
+    return bucket(vector, bits)
+
+
+def probe_column(vector: str, bits: Column, least_cosine: Column, miss_rate: float) -> Column:
+    """The array of the `probes` of each row. A null cosine gives none."""
+
+    @F.arrow_udf("array<bigint>")
+    def probed(vectors: pa.Array, own_bits: pa.Array, cosines: pa.Array) -> pa.Array:
+        numbers = own_bits.to_numpy(), cosines.to_numpy(zero_copy_only=False)
+        return to_lists(*probes(to_matrix(vectors), *numbers, miss_rate), len(vectors))
+
+    return probed(vector, bits, least_cosine)
 
-    bits: int
-    tables: int = 1
-    seed: int = 0
 
-    @classmethod
-    def for_recall(cls, bits: int, cosine: float, miss_rate: float) -> "Hyperplanes":
-        """Enough tables that two vectors with this cosine rarely differ in all of them."""
-        apart = 1 - (1 - math.acos(min(max(cosine, 0), 1)) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log(miss_rate, apart)) if apart else 1)
+def _projections(vectors: np.ndarray, n_planes: int, seed: int = 0) -> np.ndarray:
+    dimensions = vectors.shape[1]
+    planes, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimensions, dimensions)))
+    return _units(vectors) @ planes[:, :n_planes]
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's bucket in each table. No two tables share a bucket number."""
-        shape = (self.tables * self.bits, vectors.shape[1])
-        signs = vectors @ np.random.default_rng(self.seed).standard_normal(shape).T > 0
-        by_table = signs.reshape(len(vectors), self.tables, self.bits)
-        return by_table @ (1 << np.arange(self.bits)) + (np.arange(self.tables) << self.bits)
 
-    def bucket_column(self, vector: str) -> Column:
-        """The array of a vector column's buckets, one per table."""
+def _likely_reach(dimensions: int, bits: int, miss_rate: float) -> np.ndarray:
+    """Per band of cosines, how far away the bucket of all but that share of neighbours lies."""
+    own, aside = np.random.default_rng(0).standard_normal((2, _CALIBRATION_PAIRS, dimensions))
+    own = _units(own)
+    aside = _units(aside - own * np.einsum("ij,ij->i", own, aside)[:, None])
+    own, aside, cosines = own[:, :bits], aside[:, :bits], _COSINE_BANDS[:, None, None]
+    crossed = own * (cosines * own + np.sqrt(1 - cosines**2) * aside) < 0
+    return np.quantile((own**2 * crossed).sum(axis=2), 1 - miss_rate, axis=1)
 
-        @F.arrow_udf("array<bigint>")
-        def buckets(vectors: pa.Array) -> pa.Array:
-            return from_matrix(self.buckets(to_matrix(vectors)))
 
-        return buckets(vector)
+def _units(vectors: np.ndarray) -> np.ndarray:
+    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(norms > 0, norms, 1)

@@ -4,15 +4,16 @@ Each placement changes what the next article sees, so the placements of one grou
 Everything around that chain is distributed:
 
 * Spark sorts the articles and streams them through the pass, which holds topics but no members.
-* A group of more than a few times `task_rows` articles advances in waves, with its topics stored
-  between them. No task gets more than a wave of a group, and a lost executor costs at most one.
-* A topic that no article of a wave passes beforehand cannot change during the wave. Where topics
-  are many, the cluster finds these in tiles and they bypass the task.
+* A large group advances in waves of half of `task_rows` articles, with its topics stored between
+  them. No task gets more than a wave of a group, and a lost executor costs at most one. Groups
+  that have no more articles leave the waves.
+* Where topics are many, the cluster searches them in tiles before a wave, and hands each article
+  its candidates. The task scores only those and the topics that the wave itself has changed, so
+  its search does not grow with the day. Topics that are nobody's candidate bypass the task.
 
 `sharding.cluster_topics_sharded` gives up exactness to get rid of the chain as well.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -31,6 +32,7 @@ from plumbline.operators.batch_scoring import (
     score_in_tiles,
     to_matrix,
 )
+from plumbline.operators.joins import lookup_join
 from plumbline.operators.numbering import number_rows, number_within
 from plumbline.operators.topics.articles import days_of
 from plumbline.operators.topics.records import (
@@ -47,8 +49,8 @@ from plumbline.operators.topics.single_pass import Rule
 from plumbline.runtime.limits import shuffle_partitions, task_rows
 from plumbline.runtime.scratch import IteratedTable, materialize, scratch_folder
 
-# Articles are streamed rather than held, so a wave takes this many times `task_rows` of them.
-_WAVE_FACTOR = 3
+# As shares of `task_rows`: the articles of a wave, and the topics that a task searches on its own.
+_WAVE_SHARE, _OWN_SEARCH_SHARE = 0.5, 0.1
 # The largest groups get a task of their own, from this share of `task_rows` on.
 _MAX_OWN_TASKS, _OWN_TASK_SHARE = 256, 0.03
 
@@ -92,13 +94,15 @@ def cluster_topics(
     group: Sequence[str] = ("stat_date",),
     order: Sequence[str] = ("line_id",),
     start: DataFrame | None = None,
+    sized_by: DataFrame | None = None,
 ) -> Clustering:
     """Place each group's articles in `order`, which must be unique.
 
     `start` holds topics to continue from, such as the `topics` of an earlier clustering. Columns of
-    `articles` other than their content are carried into the members.
+    `articles` other than their content are carried into the members. The work is planned by the
+    groups' sizes, which are cheaper to count in `sized_by`, the lines before they were parsed.
     """
-    sizes = _largest_groups(articles, group, _MAX_OWN_TASKS)
+    sizes = _largest_groups(articles if sized_by is None else sized_by, group, _MAX_OWN_TASKS)
     least = _OWN_TASK_SHARE * task_rows(articles.sparkSession)
     passes = GroupedPass(rule, group, order, [key for key, size in sizes.items() if size >= least])
     return passes.run(one_by_one(articles), start, max(sizes.values(), default=0))
@@ -139,21 +143,27 @@ class GroupedPass:
 
     def run(self, articles: DataFrame, topics: DataFrame | None, largest: int) -> Clustering:
         """Place the articles in as many waves as a group of the `largest` size needs."""
-        wave_size = _WAVE_FACTOR * task_rows(articles.sparkSession)
-        n_waves = math.ceil(largest / wave_size)
-        if n_waves <= 1:
+        spark, group = articles.sparkSession, list(self.group)
+        wave_size = max(1, int(_WAVE_SHARE * task_rows(spark)))
+        if largest <= wave_size:
             return self._wave(articles, topics)
-        read, folder = articles.sparkSession.read, scratch_folder(articles.sparkSession, "waves")
-        numbered = number_within(materialize(articles), self.group, self.order, "wave")
+        folder = scratch_folder(spark, "waves")
+        numbered = number_within(materialize(articles), group, self.order, "wave")
         by_wave = numbered.withColumn("wave", F.floor(F.col("wave") / wave_size))
+        last_waves = materialize(by_wave.groupBy(*group).agg(F.max("wave").alias("last_wave")))
+        if not (last_wave := last_waves.agg(F.max("last_wave")).first()[0]):
+            return self._wave(by_wave.drop("wave"), topics)
         by_wave.write.partitionBy("wave").parquet(f"{folder}/articles")
         latest = IteratedTable()
-        for wave in range(n_waves):
-            records = self._wave(read.parquet(f"{folder}/articles/wave={wave}"), topics).records
-            placed = Clustering(latest.replace(records), self.group)
-            placed.members.write.mode("append").parquet(f"{folder}/members")
-            topics = placed.topics
-        return Clustering.of(read.parquet(f"{folder}/members"), topics, self.group)
+        for wave in range(last_wave + 1):
+            own_articles = spark.read.parquet(f"{folder}/articles/wave={wave}")
+            placed = Clustering(latest.replace(self._wave(own_articles, topics).records), group)
+            topics = lookup_join(placed.topics, last_waves, group, "left")
+            goes_on = F.zeroifnull("last_wave") > wave
+            finished = Clustering.of(placed.members, topics.where(~goes_on).drop("last_wave"))
+            finished.records.write.mode("append").parquet(f"{folder}/finished")
+            topics = topics.where(goes_on).drop("last_wave")
+        return Clustering(spark.read.parquet(f"{folder}/finished"), group)
 
     def place(self, articles: DataFrame, topics: DataFrame | None = None) -> Clustering:
         """Give each group to one task. The caller has bounded the groups' sizes."""
@@ -168,12 +178,21 @@ class GroupedPass:
 
     def _wave(self, articles: DataFrame, topics: DataFrame | None) -> Clustering:
         sizes = {} if topics is None else _largest_groups(topics, self.group, 1)
-        if max(sizes.values(), default=0) <= task_rows(articles.sparkSession) // 2:
+        if max(sizes.values(), default=0) <= _OWN_SEARCH_SHARE * task_rows(articles.sparkSession):
             return self.place(articles, topics)
-        key = [*self.group, "topic_no"]
-        needed = self._needed_topics(articles, topics, key)
-        records = self.place(articles, topics.join(needed, key, "semi")).records
-        return Clustering(_add_topics(records, topics.join(needed, key, "anti")), self.group)
+        articles, topics = materialize(articles), materialize(topics)
+        article_key, topic_key = [*self.group, "line_id"], [*self.group, "topic_no"]
+        pairs = self._candidate_pairs(articles, topics)
+        listed = pairs.groupBy(*article_key).agg(F.collect_list("topic_no").alias("candidates"))
+        # The task also needs the newest topic, to number its own, and any that are still unranked.
+        newest = topics.groupBy(*self.group).agg(F.max("topic_no").alias("topic_no"))
+        unranked = topics.where(F.isnull("rank") & F.lit(self.rule.ranking == "frozen"))
+        needed = pairs.select(topic_key).union(newest).union(unranked.select(topic_key)).distinct()
+        placed = self.place(
+            articles.join(listed, article_key, "left"), topics.join(needed, topic_key, "semi")
+        )
+        bypassing = topics.join(needed, topic_key, "anti")
+        return Clustering(_add_topics(placed.records, bypassing), self.group)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         if not self.own_tasks:
@@ -184,20 +203,19 @@ class GroupedPass:
         task = F.when(own >= 0, own).otherwise(n_own + F.pmod(key, n_shared))
         return rows.repartitionById(n_own + n_shared, task.cast("int"))
 
-    def _needed_topics(self, articles: DataFrame, topics: DataFrame, key: list[str]) -> DataFrame:
-        """The topics that some article passes, the newest one, and any still to be ranked."""
-        reached = score_in_tiles(
+    def _candidate_pairs(self, articles: DataFrame, topics: DataFrame) -> DataFrame:
+        """Each article's `line_id` beside the `topic_no` of all that it passes or nearly passes."""
+        pairs = score_in_tiles(
             articles.select(*self.group, "line_id", "vec"),
-            topics.select(*key, "sum_vec"),
-            partial(_reached_topics, key, self.rule),
-            topics.select(*key).schema.toNullable(),
+            topics.select(*self.group, "topic_no", "sum_vec"),
+            partial(_candidate_search, self.group, self.rule),
+            result_schema(articles.select(*self.group, "line_id"), "topic_no bigint"),
             row_key=["line_id"],
             model_key=["topic_no"],
             on=self.group,
+            tile_rows=max(1, int(_OWN_SEARCH_SHARE * task_rows(articles.sparkSession))),
         )
-        newest = topics.groupBy(*self.group).agg(F.max("topic_no").alias("topic_no"))
-        unranked = topics.where(F.isnull("rank") & F.lit(self.rule.ranking == "frozen"))
-        return materialize(reached.union(newest).union(unranked.select(*key)).distinct())
+        return materialize(pairs)
 
 
 def _largest_groups(rows: DataFrame, group: Sequence[str], count: int) -> dict[int, int]:
@@ -210,14 +228,14 @@ def _add_topics(records: DataFrame, topics: DataFrame) -> DataFrame:
     return records.unionByName(topics.withColumn("record", F.lit(TOPIC)), allowMissingColumns=True)
 
 
-def _reached_topics(key: list[str], rule: Rule, topics: pa.Table) -> Scorer:
-    topic_directions = directions(to_matrix(topics["sum_vec"]))
-    threshold = rule.for_group(first_row(topics, key)).threshold
+def _candidate_search(group: Sequence[str], rule: Rule, topics: pa.Table) -> Scorer:
+    topic_directions, numbers = directions(to_matrix(topics["sum_vec"])), topics["topic_no"]
+    threshold = rule.for_group(first_row(topics, group)).threshold
 
-    def reached(batch: pa.RecordBatch) -> Columns:
-        is_reached = np.zeros(topics.num_rows, dtype=bool)
-        for _, places in screen(to_matrix(batch["vec"]), topic_directions, threshold):
-            is_reached[places] = True
-        return {name: topics[name].filter(is_reached).combine_chunks() for name in key}
+    def search(batch: pa.RecordBatch) -> Columns:
+        found = screen(to_matrix(batch["vec"]), topic_directions, threshold)
+        rows, places = map(np.concatenate, zip(*found))
+        own = {name: batch[name].take(rows) for name in (*group, "line_id")}
+        return {**own, "topic_no": numbers.to_numpy()[places]}
 
-    return reached
+    return search

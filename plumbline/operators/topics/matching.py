@@ -5,6 +5,7 @@ the search. Instead each batch of articles is multiplied with the topics' matrix
 only what passes ever becomes a row. Few topics are broadcast; many meet the articles in tiles.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -25,17 +26,11 @@ from plumbline.operators.batch_scoring import (
 )
 from plumbline.operators.joins import lookup_join
 from plumbline.operators.topics import THRESHOLD
-from plumbline.operators.topics.buckets import Hyperplanes, bits_for
+from plumbline.operators.topics.buckets import bits_for, bucket_column, probe_column
 from plumbline.operators.topics.search import TopicVectors, TopicWords, first_per_row, lengths
 from plumbline.runtime.limits import can_broadcast, shuffle_partitions
 from plumbline.runtime.scratch import materialize
 
-# A longer vector passes topics at wider angles than buckets allow for, so it is matched exactly.
-_LONGEST_BUCKETED = 1.01
-# Topics per bucket at which scoring costs about as much as visiting one more table.
-_BUCKET_IN_TASK, _BUCKET_IN_SHUFFLE = 128, 4_096
-_EXACT_BUCKET = -1
-
 
 def keyword_overlap(articles: DataFrame, topics: DataFrame) -> DataFrame:
     """`(line_id, topic_id, n_shared)` for every pair with a word in common.
@@ -97,24 +92,23 @@ def match_topic_approx(
     topics: DataFrame,
     keep: Sequence[str] = (),
     threshold: float = THRESHOLD,
-    miss_rate: float = 0.01,
+    miss_rate: float = 0.05,
     bucket_size: int | None = None,
 ) -> DataFrame:
-    """`match_topic` among only the topics that share a hyperplane bucket with the article.
+    """`match_topic` among only the topics in the buckets near the article.
 
     A topic that the article barely passes is overlooked with probability `miss_rate`, a closer one
-    less often. Scores are exact, so a returned topic always passes.
+    less often. A longer vector passes topics at wider angles, and so looks in more buckets. No pair
+    is scored twice, and scores are exact, so a returned topic always passes. By default a bucket
+    holds about the square root of the topics. Whether they are broadcast changes no row.
     """
-    matcher = _Matcher(articles, topics, keep, threshold, ["topic_id"])
-    is_small = can_broadcast(matcher.topics)
-    bucket_size = bucket_size or (_BUCKET_IN_TASK if is_small else _BUCKET_IN_SHUFFLE)
-    bits = bits_for(topics.count(), bucket_size)
-    planes = Hyperplanes.for_recall(bits, threshold / _LONGEST_BUCKETED, miss_rate)
-    return matcher.by_broadcast(planes) if is_small else matcher.in_tiles(planes)
+    matcher, n_topics = _Matcher(articles, topics, keep, threshold, ["topic_id"]), topics.count()
+    route = matcher.by_broadcast if can_broadcast(matcher.topics) else matcher.in_tiles
+    return route(bits_for(n_topics, bucket_size or 1 + math.isqrt(n_topics)), miss_rate)
 
 
 class _Matcher:
-    """The two ways of bringing articles and topics together, each exact or by `planes`."""
+    """The two ways of bringing articles and topics together, with or without buckets."""
 
     def __init__(
         self,
@@ -127,22 +121,26 @@ class _Matcher:
         self.topics = topics.select(*key, "words", "sum_vec")
         self._articles = articles.select(*dict.fromkeys(["line_id", *keep, "words", "vec"]))
         self._kept, self._key = ["line_id", *keep], list(key)
+        self._threshold = threshold
         self._factory = partial(_best_topics, self._key, threshold)
         self._found = "".join(f"{name} bigint, " for name in key) + "n_shared int, score double"
 
-    def by_broadcast(self, planes: Hyperplanes | None = None) -> DataFrame:
+    def by_broadcast(self, bits: int = 0, miss_rate: float = 0.0) -> DataFrame:
         schema = result_schema(self._articles.select(*self._kept), self._found)
-        factory = partial(self._factory, planes)
+        factory = partial(self._factory, bits, miss_rate)
         return score_with_broadcast(self._articles, self.topics, factory, schema)
 
-    def in_tiles(self, planes: Hyperplanes | None = None) -> DataFrame:
+    def in_tiles(self, bits: int = 0, miss_rate: float = 0.0) -> DataFrame:
         articles = materialize(self._articles)
         probes, topics = articles.select("line_id", "words", "vec"), self.topics
-        if planes:
-            probes, topics = _into_buckets(probes, topics, planes)
-        on = ["bucket"] if planes else []
+        if bits:
+            least_cosine = F.try_divide(F.lit(self._threshold), norm("vec"))
+            probed = probe_column("vec", F.lit(bits), least_cosine, miss_rate)
+            probes = probes.withColumn("bucket", F.explode(probed))
+            topics = topics.withColumn("bucket", bucket_column("sum_vec", F.lit(bits)))
+        on = ["bucket"] if bits else []
         schema = result_schema(articles.select("line_id"), self._found)
-        factory = partial(self._factory, None)
+        factory = partial(self._factory, 0, 0.0)
         per_tile = score_in_tiles(probes, topics, factory, schema, ["line_id"], self._key, on)
         found = F.struct(*self._key, "n_shared", "score")
         best = (
@@ -154,25 +152,11 @@ class _Matcher:
         return articles.select(*self._kept).join(best, "line_id", "left")
 
 
-def _into_buckets(
-    articles: DataFrame, topics: DataFrame, planes: Hyperplanes
-) -> tuple[DataFrame, DataFrame]:
-    exact = F.array(F.lit(_EXACT_BUCKET).cast("bigint"))
-    visited = F.when(norm("vec") > _LONGEST_BUCKETED, exact).otherwise(
-        planes.bucket_column("vec")
-    )
-    occupied = F.concat(planes.bucket_column("sum_vec"), exact)
-    return (
-        articles.withColumn("bucket", F.explode(visited)),
-        topics.withColumn("bucket", F.explode(occupied)),
-    )
-
-
 def _best_topics(
-    key: list[str], threshold: float, planes: Hyperplanes | None, table: pa.Table
+    key: list[str], threshold: float, bits: int, miss_rate: float, table: pa.Table
 ) -> Scorer:
     table = table.sort_by([(name, "ascending") for name in key])
-    by_vector = TopicVectors(to_matrix(table["sum_vec"]), planes)
+    by_vector = TopicVectors(to_matrix(table["sum_vec"]), bits, miss_rate)
     by_word = TopicWords(table["words"])
 
     def match(batch: pa.RecordBatch) -> Columns:
@@ -180,8 +164,7 @@ def _best_topics(
         best_topic = np.zeros(batch.num_rows, dtype=np.int64)
         best_shared = np.full(batch.num_rows, -1, dtype=np.int32)
         best_score = np.zeros(batch.num_rows)
-        bucketed = ~(lengths(vectors) > _LONGEST_BUCKETED)
-        for rows, topics, scores in by_vector.passing(vectors, threshold, bucketed):
+        for rows, topics, scores in by_vector.passing(vectors, threshold):
             shared = by_word.shared(words, rows, topics)
             ties = shared == best_shared[rows]
             improves = np.where(ties, topics < best_topic[rows], shared > best_shared[rows])

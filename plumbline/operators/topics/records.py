@@ -16,7 +16,7 @@ MEMBER = "member"
 TOPIC = "topic"
 
 # What a pass uses up of an article. Its other columns are carried into its member record.
-ARTICLE_CONTENT = ("n_articles", "words", "weights", "vec")
+ARTICLE_CONTENT = ("n_articles", "words", "weights", "vec", "candidates")
 TOPIC_CONTENT = ("n_articles", "rank", "words", "weights", "sum_vec")
 RESULT_COLUMNS = (
     "record string, topic_id bigint, topic_no bigint, score double, topic_size bigint, "
@@ -40,7 +40,8 @@ def place_partition(
             state = state or SinglePass(rule.for_group(key), vectors.shape[1])
             if run["record"][0].as_py() == TOPIC:
                 fields = (run[name].to_pylist() for name in _TOPIC_FIELDS)
-                state.restore(list(map(Topic, *fields, _keywords(run))), vectors)
+                topics = list(map(Topic, *fields, _keywords(run)))
+                state.restore(topics, vectors, searched="candidates" in run.schema.names)
             else:
                 yield _place_articles(state, run, vectors, schema)
         yield from _final_topics(state, key, schema)
@@ -69,7 +70,8 @@ def _place_articles(
     state: SinglePass, run: pa.RecordBatch, vectors: np.ndarray, schema: pa.Schema
 ) -> pa.RecordBatch:
     ids, sizes = run["line_id"].to_pylist(), run["n_articles"].to_pylist()
-    placements = state.place(list(map(Article, ids, sizes, _keywords(run))), vectors)
+    brought = [run["candidates"].to_pylist()] if "candidates" in run.schema.names else []
+    placements = state.place(list(map(Article, ids, sizes, _keywords(run), *brought)), vectors)
     columns = {name: run[name] for name in run.schema.names if name not in ARTICLE_CONTENT}
     columns.update(zip(Placement._fields, zip(*placements)))
     return _batch(schema, run.num_rows, columns)

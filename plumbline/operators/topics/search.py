@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 
 from plumbline.operators.batch_scoring import flatten_names
-from plumbline.operators.topics.buckets import Hyperplanes
+from plumbline.operators.topics.buckets import buckets_of, probes
 
 # Places of articles and of topics, in two arrays of equal length.
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -45,35 +45,36 @@ def screen(vectors: np.ndarray, topic_directions: np.ndarray, threshold: float)
 
 
 class TopicVectors:
-    """Finds the topics that articles pass: all of them, or those that share a bucket."""
+    """Finds the topics that articles pass, looking only in the buckets that they can reach.
 
-    def __init__(self, sums: np.ndarray, planes: Hyperplanes | None = None):
+    With a `miss_rate` the articles also pass over the buckets that they are unlikely to need.
+    """
+
+    def __init__(self, sums: np.ndarray, bits: int = 0, miss_rate: float = 0.0):
         self._sums, self._norms, self._directions = sums, lengths(sums), directions(sums)
-        self._planes = planes
-        self._by_bucket = _group_places(planes.buckets(sums)) if planes else {}
+        self._bits, self._miss_rate = bits, miss_rate
+        self._by_bucket = _grouped(np.arange(len(sums)), buckets_of(sums, bits)) if bits else {}
 
     def passing(
-        self, vectors: np.ndarray, threshold: float, bucketed: np.ndarray | None = None
+        self, vectors: np.ndarray, threshold: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Blocks of passing pairs and their scores. `bucketed` marks who may take the shortcut."""
-        for own_rows, own_topics in self._neighbourhoods(vectors, bucketed):
+        """Blocks of passing pairs and their scores."""
+        for own_rows, own_topics in self.neighbourhoods(vectors, threshold):
             for rows, topics in screen(vectors[own_rows], self._directions[own_topics], threshold):
                 rows, topics = own_rows[rows], own_topics[topics]
                 dots = np.einsum("ij,ij->i", vectors[rows], self._sums[topics])
                 passes = (scores := dots / self._norms[topics]) > threshold
                 yield rows[passes], topics[passes], scores[passes]
 
-    def _neighbourhoods(self, vectors: np.ndarray, bucketed: np.ndarray | None) -> Iterator[Pairs]:
-        if not len(self._sums):
-            return
-        if self._planes is None:
+    def neighbourhoods(self, vectors: np.ndarray, threshold: float) -> Iterator[Pairs]:
+        """Sets of articles, each beside the topics that all of them are scored against."""
+        if self._bits:
+            probed = probes(vectors, self._bits, threshold / lengths(vectors), self._miss_rate)
+            for bucket, rows in _grouped(*probed).items():
+                if bucket in self._by_bucket:
+                    yield rows, self._by_bucket[bucket]
+        elif len(self._sums):
             yield np.arange(len(vectors)), np.arange(len(self._sums))
-            return
-        yield np.flatnonzero(~bucketed), np.arange(len(self._sums))
-        rows = np.flatnonzero(bucketed)
-        for bucket, places in _group_places(self._planes.buckets(vectors[rows])).items():
-            if bucket in self._by_bucket:
-                yield rows[places], self._by_bucket[bucket]
 
 
 class TopicWords:
@@ -123,7 +124,7 @@ def _expand(starts: np.ndarray, stops: np.ndarray) -> Pairs:
     return ranges, np.arange(len(ranges)) + (stops - sizes.cumsum())[ranges]
 
 
-def _group_places(buckets: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(buckets, axis=None, kind="stable")
-    names, starts = np.unique(buckets.ravel()[order], return_index=True)
-    return dict(zip(names.tolist(), np.split(order // buckets.shape[1], starts[1:])))
+def _grouped(places: np.ndarray, buckets: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(buckets, kind="stable")
+    names, starts = np.unique(buckets[order], return_index=True)
+    return dict(zip(names.tolist(), np.split(places[order], starts[1:])))

@@ -6,24 +6,24 @@ were articles, so that the pieces of a story find each other. A piece joins a to
 pass it on average, which keeps merged topics about as tight as those of the exact pass.
 """
 
+import math
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.literals import constant
 from plumbline.operators.joins import lookup_join
-from plumbline.operators.topics.articles import day_sizes
-from plumbline.operators.topics.buckets import Hyperplanes, bits_for
+from plumbline.operators.topics.articles import day_sizes, per_day
+from plumbline.operators.topics.buckets import bits_for, bucket_column
 from plumbline.operators.topics.clustering import Clustering, GroupedPass, one_by_one
 from plumbline.operators.topics.records import ARTICLE_CONTENT
 from plumbline.operators.topics.single_pass import Rule
-from plumbline.runtime.limits import task_rows
 from plumbline.runtime.scratch import materialize
 
-# Unless told otherwise, aim for this many shards over the whole input, but not for tiny ones.
-_LEAST_SHARDS, _LEAST_SHARD_SIZE = 32, 500
+# The standard number of articles in a shard, which one core places in about a second.
+SHARD_SIZE = 20_000
+
 # The chance that two articles which barely pass each other never share a shard.
 _MISS_RATE = 0.2
 # An article gets one chance to join a topic but a piece gets several, so its bar is higher by this
@@ -32,24 +32,22 @@ _MERGE_MARGIN = 0.1
 
 
 def cluster_topics_sharded(
-    articles: DataFrame, rule: Rule = Rule(), shard_size: int | None = None
+    articles: DataFrame, rule: Rule = Rule(), shard_size: int = SHARD_SIZE
 ) -> Clustering:
     """Like `cluster_topics` by day, but members have no scores or running counts.
 
     No task places many more than `shard_size` items at once. A day within that size comes out
-    exactly as from the ordered pass.
+    exactly as from the ordered pass. A day's topics depend on nothing but its own articles.
     """
     items = materialize(one_by_one(articles))
     sizes = day_sizes(items)
-    even_share = max(sum(sizes.values()) // _LEAST_SHARDS, _LEAST_SHARD_SIZE)
-    shard_size = shard_size or min(even_share, task_rows(articles.sparkSession))
-    rules = _stage_rules(rule, bits_for(max(sizes.values(), default=0), shard_size))
+    n_stages = {day: _n_stages(bits_for(size, shard_size), rule) for day, size in sizes.items()}
+    merging = replace(rule, threshold=rule.threshold + _MERGE_MARGIN * max(0, 1 - rule.threshold))
     moves, finished = [], []
-    for stage, own_rule in enumerate(rules):
-        sharded = _into_shards(items, sizes, shard_size, seed=stage)
-        placed = GroupedPass(own_rule, ["stat_date", "cell", "part"]).place(sharded).stored()
-        split_days = [day for day, size in sizes.items() if size > shard_size]
-        continuing = split_days if stage + 1 < len(rules) else []
+    for stage in range(max(n_stages.values(), default=1)):
+        passes = GroupedPass(merging if stage else rule, ["stat_date", "cell", "part"])
+        placed = passes.place(_into_shards(items, sizes, shard_size, seed=stage)).stored()
+        continuing = [day for day in sizes if sizes[day] > shard_size and stage + 1 < n_stages[day]]
         continues = F.col("stat_date").isin(continuing)
         moves.append(placed.members)
         finished.append(placed.topics.where(~continues).drop("cell", "part"))
@@ -62,10 +60,10 @@ def cluster_topics_sharded(
     return Clustering.of(members, topics)
 
 
-def _stage_rules(rule: Rule, bits: int) -> list[Rule]:
-    """One stage for the articles, then more merging stages the finer the days are cut."""
-    merging = replace(rule, threshold=rule.threshold + _MERGE_MARGIN * max(0, 1 - rule.threshold))
-    return [rule] + [merging] * Hyperplanes.for_recall(bits, rule.threshold, _MISS_RATE).tables
+def _n_stages(bits: int, rule: Rule) -> int:
+    """One stage for the articles, then more merging stages the finer a day is cut."""
+    apart = 1 - (1 - math.acos(min(max(rule.threshold, 0), 1)) / math.pi) ** bits
+    return 1 + (math.ceil(math.log(_MISS_RATE, apart)) if apart else 1)
 
 
 def _as_articles(topics: DataFrame) -> DataFrame:
@@ -76,7 +74,7 @@ def _as_articles(topics: DataFrame) -> DataFrame:
 def _into_shards(items: DataFrame, sizes: dict[str, int], shard_size: int, seed: int) -> DataFrame:
     """Add `cell`, from the vector's direction, and `part`, which splits an overfull cell by id."""
     bits = {day: bits_for(size, shard_size) for day, size in sizes.items()}
-    in_cells = items.withColumn("cell", _cell(bits, seed))
+    in_cells = items.withColumn("cell", bucket_column("vec", per_day(bits), seed))
     n_parts = F.ceil(F.count("*") / shard_size).alias("n_parts")
     parts = materialize(in_cells.groupBy("stat_date", "cell").agg(n_parts))
     counted = lookup_join(in_cells, parts, ["stat_date", "cell"], "left")
@@ -84,12 +82,6 @@ def _into_shards(items: DataFrame, sizes: dict[str, int], shard_size: int, seed:
     return counted.withColumn("part", part).drop("n_parts")
 
 
-def _cell(bits: dict[str, int], seed: int) -> Column:
-    planes = Hyperplanes(max(bits.values(), default=0), seed=seed)
-    n_cells = constant({day: 1 << own for day, own in bits.items()}, "map<string, bigint>")
-    return F.get(planes.bucket_column("vec"), 0) % n_cells[F.col("stat_date")]
-
-
 def _follow(moves: list[DataFrame]) -> DataFrame:
     """Chain the stages' moves from the last to the first.
 

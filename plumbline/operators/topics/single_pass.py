@@ -1,7 +1,7 @@
 """The rule that places one article after another, as a task applies it to its sorted rows."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import Any, NamedTuple
@@ -53,11 +53,15 @@ class Topic:
 
 
 class Article(NamedTuple):
-    """What is to be placed. A `size` above 1 means several articles that move as one."""
+    """What is to be placed. A `size` above 1 means several articles that move as one.
+
+    `candidates` has the `topic_no` of every searched topic that the article may pass.
+    """
 
     line_id: int
     size: int
     keywords: dict[str, float]
+    candidates: Sequence[int] | None = None
 
 
 class Placement(NamedTuple):
@@ -69,7 +73,11 @@ class Placement(NamedTuple):
 
 
 class SinglePass:
-    """The topics of one group, oldest first. Members are not kept, only their totals."""
+    """The topics of one group, oldest first. Members are not kept, only their totals.
+
+    The pass itself searches only its *watched* topics: those that it has founded or changed, and
+    those restored without a search. For all others the articles bring their candidates along.
+    """
 
     def __init__(self, rule: Rule, dimensions: int):
         self.topics: list[Topic] = []
@@ -77,26 +85,34 @@ class SinglePass:
         self._unranked: list[Topic] = []
         self._sums = np.zeros((0, dimensions))
         self._norms = np.zeros(0)
+        self._searched: dict[int, int] = {}
+        # Each watched topic has a slot, which holds its place and its direction.
+        self._slots: dict[int, int] = {}
+        self._watched = np.zeros(0, dtype=np.int64)
         self._directions = np.zeros((0, dimensions), dtype=np.float32)
 
     @property
     def sums(self) -> np.ndarray:
         return self._sums[: len(self.topics)]
 
-    def restore(self, topics: list[Topic], sums: np.ndarray) -> None:
-        """Take over topics from an earlier pass."""
+    def restore(self, topics: list[Topic], sums: np.ndarray, searched: bool = False) -> None:
+        """Take over topics from an earlier pass, which the cluster may have `searched` already."""
         self._reserve(len(topics))
-        places = slice(len(self.topics), len(self.topics) + len(topics))
+        places = list(range(len(self.topics), len(self.topics) + len(topics)))
         self._sums[places], self._norms[places] = sums, lengths(sums)
-        self._directions[places] = directions(sums)
+        if searched:
+            self._searched.update(zip((topic.topic_no for topic in topics), places))
+        else:
+            self._watch(places)
         self.topics += topics
         self._unranked += [topic for topic in topics if topic.rank is None]
 
     def place(self, articles: list[Article], vectors: np.ndarray) -> Iterator[Placement]:
         """Place the articles in order. Several articles in one are scored by their mean vector.
 
-        One matrix product finds a block's candidates among the topics as they were before it. Only
-        those, and the topics that the block has changed since, are scored one article at a time.
+        One matrix product finds a block's candidates among the watched topics as they were before
+        it. Only those, the ones that an article brings along, and the topics that the block has
+        changed since, are scored one article at a time.
         """
         means = vectors / np.array([[article.size] for article in articles])
         for start in range(0, len(articles), _BLOCK_ARTICLES):
@@ -105,16 +121,22 @@ class SinglePass:
             changed, changed_places = set(), np.empty(_BLOCK_ARTICLES, dtype=np.int64)
             for at, screened in enumerate(self._screen(means[block]), start):
                 candidates = np.concatenate((screened, changed_places[: len(changed)]))
+                if brought := articles[at].candidates:
+                    candidates = np.append(candidates, [self._searched[no] for no in brought])
                 place, score = self._choose(articles[at], means[at], candidates)
                 yield self._add(articles[at], vectors[at], place, score)
                 changed_places[len(changed)] = place
                 changed.add(place)
-            self._directions[list(changed)] = directions(self._sums[list(changed)])
+            self._watch(list(changed))
+
+    def _watch(self, places: list[int]) -> None:
+        slots = [self._slots.setdefault(place, len(self._slots)) for place in places]
+        self._watched[slots], self._directions[slots] = places, directions(self._sums[places])
 
     def _screen(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        found = screen(vectors, self._directions[: len(self.topics)], self._rule.threshold)
+        found = screen(vectors, self._directions[: len(self._slots)], self._rule.threshold)
         rows, topics = map(np.concatenate, zip(*found))
-        topics = topics[np.argsort(rows, kind="stable")]
+        topics = self._watched[topics[np.argsort(rows, kind="stable")]]
         bounds = [0, *np.bincount(rows, minlength=len(vectors)).cumsum().tolist()]
         return (topics[start:stop] for start, stop in pairwise(bounds))
 
@@ -177,9 +199,9 @@ class SinglePass:
 
     def _reserve(self, extra: int) -> None:
         if (needed := len(self.topics) + extra) > len(self._norms):
-            self._sums, self._norms, self._directions = (
+            self._sums, self._norms, self._watched, self._directions = (
                 np.concatenate((array, np.zeros((needed, *array.shape[1:]), array.dtype)))
-                for array in (self._sums, self._norms, self._directions)
+                for array in (self._sums, self._norms, self._watched, self._directions)
             )
 
 

@@ -16,34 +16,41 @@ from plumbline.operators.batch_scoring import (
 )
 from plumbline.operators.joins import lookup_join
 from plumbline.operators.topics import THRESHOLD
-from plumbline.operators.topics.articles import day_of, day_sizes
-from plumbline.operators.topics.buckets import Hyperplanes, bits_for
+from plumbline.operators.topics.articles import day_of, day_sizes, per_day
+from plumbline.operators.topics.buckets import bits_for, bucket_column, probe_column
 from plumbline.operators.topics.search import TopicVectors, first_per_row, lengths
+from plumbline.runtime.limits import task_rows
 from plumbline.runtime.scratch import materialize
 
 # Cosines are compared at this many decimals, so that twins tie instead of differing by noise.
 _COSINE_DECIMALS = 9
-# The chance that the bucketed search overlooks a parent that is barely similar enough.
-_MISS_RATE = 0.01
+
+# The standard approximate search: topics per bucket, and the chance that it overlooks a parent
+# which is barely similar enough.
+BUCKET_SIZE = 4_096
+MISS_RATE = 0.02
 
 
 def link_topics_across_days(
-    topics: DataFrame, threshold: float = THRESHOLD, bucket_size: int | None = None
+    topics: DataFrame,
+    threshold: float = THRESHOLD,
+    bucket_size: int | None = None,
+    miss_rate: float = 0.0,
 ) -> DataFrame:
     """Give each topic its `parent_id` and `cosine`, its `story_id` and its `age_days`.
 
     The parent is the most similar topic of the previous calendar day, if their cosine exceeds the
     threshold. The story is the parentless topic that the parents lead back to.
 
-    The exact search grows with the square of a day's topics. With a `bucket_size`, a topic meets
-    only about that many others per hyperplane table, and on rare occasions misses its parent.
+    A day's topics are cut into buckets of about `bucket_size`, by default as many as a task takes,
+    and a topic of the next day skips those that lie further away than the threshold allows. That
+    is exact, but in many dimensions the work still grows almost with the square of a day's topics.
+    With a `miss_rate` it skips far more. No link depends on any but its own two days.
     """
     topics = materialize(topics.select("topic_id", "stat_date", "n_articles", "sum_vec"))
-    sizes = day_sizes(topics)
-    bits = bits_for(max(sizes.values(), default=0), bucket_size) if bucket_size else 0
-    planes = Hyperplanes.for_recall(bits, threshold, _MISS_RATE)
-    bucket = F.explode(planes.bucket_column("sum_vec")) if bits else F.lit(0)
-    links = materialize(_best_parents(topics.withColumn("bucket", bucket), threshold))
+    sizes, bucket_size = day_sizes(topics), bucket_size or task_rows(topics.sparkSession)
+    bits = {day: bits_for(size, bucket_size) for day, size in sizes.items()}
+    links = materialize(_best_parents(topics, bits, threshold, miss_rate))
     return (
         topics.join(links, "topic_id", "left")
         .join(_origins(links, longest_chain=len(sizes) - 1), "topic_id", "left")
@@ -59,16 +66,24 @@ def link_topics_across_days(
     )
 
 
-def _best_parents(topics: DataFrame, threshold: float) -> DataFrame:
-    day = F.unix_date(day_of())
+def _best_parents(
+    topics: DataFrame, bits: dict[str, int], threshold: float, miss_rate: float
+) -> DataFrame:
+    children = topics.withColumn("stat_date", F.date_format(day_of() - 1, "yyyyMMdd"))
+    parents = topics.withColumnRenamed("topic_id", "parent_id")
+    own = visited = F.lit(0)
+    if any(bits.values()):
+        day_bits = F.zeroifnull(per_day(bits))
+        own = bucket_column("sum_vec", day_bits)
+        visited = F.explode(probe_column("sum_vec", day_bits, F.lit(float(threshold)), miss_rate))
     per_tile = score_in_tiles(
-        topics.select((day - 1).alias("day"), "bucket", "topic_id", "sum_vec"),
-        topics.select(day.alias("day"), "bucket", F.col("topic_id").alias("parent_id"), "sum_vec"),
+        children.select("stat_date", visited.alias("bucket"), "topic_id", "sum_vec"),
+        parents.select("stat_date", own.alias("bucket"), "parent_id", "sum_vec"),
         partial(_closest_parents, threshold),
         result_schema(None, "topic_id bigint, parent_id bigint, cosine double"),
         row_key=["topic_id"],
         model_key=["parent_id"],
-        on=["day", "bucket"],
+        on=["stat_date", "bucket"],
     )
     return per_tile.groupBy("topic_id").agg(
         F.min_by("parent_id", F.struct(-F.col("cosine"), "parent_id")).alias("parent_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plumbline.jobs.daily_topics import DailyTopics
 from plumbline.operators.numbering import number_within
 from plumbline.operators.topics import clustering, sharding, stories, totals
-from plumbline.operators.topics.articles import is_late
+from plumbline.operators.topics.articles import is_late, parse_articles
 from plumbline.operators.topics.single_pass import Rule
 from plumbline.plans import inputs
 from plumbline.runtime.scratch import scratch_folder
@@ -31,10 +31,12 @@ def daily_topics(spark: SparkSession, data_folder: str) -> DataFrame:
     return named.select(report.columns)
 
 
-def daily_topics_sharded(spark: SparkSession, data_folder: str) -> DataFrame:
+def daily_topics_sharded(
+    spark: SparkSession, data_folder: str, shard_size: int = sharding.SHARD_SIZE
+) -> DataFrame:
     """The daily job for days of any size: approximate topics with their sizes and keywords."""
     store = DailyTopics(spark, scratch_folder(spark, "daily-topics"))
-    store.cluster(load_table(spark, data_folder, "article_lines"), exact=False)
+    store.cluster(load_table(spark, data_folder, "article_lines"), shard_size)
     return store.summary()
 
 
@@ -49,14 +51,13 @@ def backfill_late_topics(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def cluster_topics(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every article's topic from one ordered pass per day, and the day's topics so far."""
-    members = clustering.cluster_topics(inputs.articles(spark, data_folder)).members
+    members = _cluster(spark, data_folder).members
     return members.select("line_id", "stat_date", "doc_id", "topic_id", "score", "n_topics")
 
 
 def cluster_topics_frozen(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every article's topic when topics keep the rank of their first comparison."""
-    articles = inputs.articles(spark, data_folder).drop("doc_id")
-    members = clustering.cluster_topics(articles, Rule(ranking="frozen")).members
+    members = _cluster(spark, data_folder, Rule(ranking="frozen")).members
     return members.select("line_id", "stat_date", "topic_id")
 
 
@@ -67,22 +68,31 @@ def cluster_topics_from_saved(spark: SparkSession, data_folder: str) -> DataFram
     return members.select("line_id", "stat_date", "is_saved", "topic_id")
 
 
-def cluster_topics_sharded(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Every article's approximate topic, with each day spread over many tasks."""
+def cluster_topics_sharded(
+    spark: SparkSession, data_folder: str, shard_size: int = sharding.SHARD_SIZE
+) -> DataFrame:
+    """Every article's approximate topic, with each large day spread over many tasks."""
     articles = inputs.articles(spark, data_folder).drop("doc_id")
-    return sharding.cluster_topics_sharded(articles).members.drop("topic_no")
+    return sharding.cluster_topics_sharded(articles, shard_size=shard_size).members.drop("topic_no")
 
 
 def link_topics_across_days(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each topic's parent on the day before, and the story that the parents lead back to."""
-    articles = inputs.articles(spark, data_folder).drop("doc_id")
-    return stories.link_topics_across_days(clustering.cluster_topics(articles).topics)
+    return stories.link_topics_across_days(_cluster(spark, data_folder).topics)
 
 
-def link_topics_approx(spark: SparkSession, data_folder: str) -> DataFrame:
+def link_topics_approx(
+    spark: SparkSession,
+    data_folder: str,
+    shard_size: int = sharding.SHARD_SIZE,
+    bucket_size: int = stories.BUCKET_SIZE,
+) -> DataFrame:
     """Stories for days of any size: sharded topics, linked without comparing every pair."""
-    topics = sharding.cluster_topics_sharded(inputs.articles(spark, data_folder)).topics
-    return stories.link_topics_across_days(topics, bucket_size=4_096)
+    articles = inputs.articles(spark, data_folder)
+    topics = sharding.cluster_topics_sharded(articles, shard_size=shard_size).topics
+    return stories.link_topics_across_days(
+        topics, bucket_size=bucket_size, miss_rate=stories.MISS_RATE
+    )
 
 
 def topic_cohesion(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -93,3 +103,8 @@ def topic_cohesion(spark: SparkSession, data_folder: str) -> DataFrame:
 def topic_threshold_sweep(spark: SparkSession, data_folder: str) -> DataFrame:
     """The number and sizes of each day's topics at four thresholds, to choose among them."""
     return totals.threshold_sweep(inputs.articles(spark, data_folder), [0.8, 0.85, 0.9, 0.95])
+
+
+def _cluster(spark: SparkSession, data_folder: str, rule: Rule = Rule()) -> clustering.Clustering:
+    lines = load_table(spark, data_folder, "article_lines").drop("arrived_at")
+    return clustering.cluster_topics(parse_articles(lines), rule, sized_by=lines)

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from plumbline.plans import inputs
 from plumbline.runtime.scratch import scratch_folder
 from plumbline.sources.tables import load_table
-from plumbline.streaming.inbox import ordered_deliveries, replay, scattered_deliveries
+from plumbline.streaming.inbox import (
+    dealt_deliveries,
+    ordered_deliveries,
+    replay,
+    scattered_deliveries,
+)
 from plumbline.streaming.job import StreamJob
 from plumbline.streaming.scoring import DailyError, LogisticScores, ProfileScores
 from plumbline.streaming.topics import ClosingDays, TopicAssignments, TopicVolume
@@ -46,11 +51,11 @@ def stream_topic_volume(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def stream_score_logistic(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Score each arriving example once with the newest saved logistic model."""
+    """Score each example once with the newest saved model, in whatever order its copies arrive."""
     rows = load_table(spark, data_folder, "token_rows")
     models = inputs.saved_logistic(spark, data_folder, newest=1).models()
     job = LogisticScores(spark, scratch_folder(spark, "scores"), models)
-    return _catch_up(job, ordered_deliveries(rows, F.col("row_id")))
+    return _catch_up(job, dealt_deliveries(rows))
 
 
 def stream_daily_error(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql.types import StructType
 
 from plumbline.functions.text import WHITE_SPACE
 from plumbline.operators.topics.articles import FIELD_SEPARATOR, day_of
+from plumbline.sources.outputs import days_in
 from plumbline.sources.text_lines import (
     as_text,
     in_reading_order,
     read_partitioned_lines,
     with_line_numbers,
+    with_marks,
 )
 
 ARTICLE_FIELDS = "doc_id string, words string, vec string"
@@ -39,7 +41,7 @@ def scan_day_partition(
         for place, field in enumerate(StructType.fromDDL(schema))
     )
     is_blank = F.col("line").rlike(rf"\A{WHITE_SPACE}*+\z")
-    return _read(spark, folder, day).where(~is_blank).select("stat_date", *fields)
+    return with_marks(_read(spark, folder, day)).where(~is_blank).select("stat_date", *fields)
 
 
 def read_day_folders(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
@@ -48,6 +50,18 @@ def read_day_folders(spark: SparkSession, folder: str, day: str | None = None) -
     return numbered.select(line_id_at(F.col("line_no")).alias("line_id"), "stat_date", "line")
 
 
+def read_unchanged_lines(spark: SparkSession, folder: str, day: str | None = None) -> DataFrame:
+    """`(stat_date, pos, line)`: all text before each line feed, and its place in the day from 0."""
+    return with_line_numbers(_read(spark, folder, day), "stat_date").select(
+        "stat_date", (F.col("line_no") - 1).alias("pos"), F.concat("line", "_return").alias("line")
+    )
+
+
+def covered_days(spark: SparkSession, folder: str, day: str | None = None) -> list[str]:
+    """The days that reading one day, or all, speaks for, whether or not they have lines."""
+    return days_in(spark, folder) if day is None else [day]
+
+
 def line_id_at(line_no: Column) -> Column:
     """The id of a day's n-th line, which does not depend on what other days are read."""
     return F.unix_date(day_of()).cast("bigint") * _IDS_PER_DAY + line_no

@@ -4,10 +4,18 @@ A job is given a folder and writes each of its outputs under a fixed name inside
 names are ever overwritten, so the folder itself and anything else in it are left alone.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from plumbline.functions.literals import small_table
+from plumbline.runtime.files import SharedPath
 
 REJECTS = "rejects"
 
+_DAY_FOLDER = re.compile("stat_date=([0-9]{8})")
+
 
 def replacing(rows: DataFrame, folder: str, name: str) -> DataFrameWriter:
     """A writer for the output `name`; Parquet unless another format is chosen."""
@@ -18,3 +26,51 @@ def replacing(rows: DataFrame, folder: str, name: str) -> DataFrameWriter:
 def set_aside(rows: DataFrame, folder: str) -> None:
     """Keep the rows that a job could not use."""
     replacing(rows, folder, REJECTS).save()
+
+
+def days_in(spark: SparkSession, folder: str) -> list[str]:
+    """The days that have a subfolder, even an empty one."""
+    names = SharedPath(spark, folder).child_names()
+    return [match[1] for match in map(_DAY_FOLDER.fullmatch, names) if match]
+
+
+class DailyOutput:
+    """The output `name`, with a subfolder per `stat_date`. `in_format` replaces Parquet."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        in_format: Callable[[DataFrameWriter], DataFrameWriter] = lambda writer: writer,
+    ):
+        self._spark, self._folder, self._name, self._in_format = spark, folder, name, in_format
+        self._path = f"{folder}/{name}"
+
+    def days(self) -> list[str]:
+        return days_in(self._spark, self._path)
+
+    def read(self, columns: str) -> DataFrame:
+        """All days of a Parquet output, or no rows if nothing was written yet."""
+        if not self.days():
+            return small_table(self._spark, [], columns)
+        return self._spark.read.schema(columns).parquet(self._path)
+
+    def append(self, rows: DataFrame) -> None:
+        self._writer(rows, self._name).mode("append").partitionBy("stat_date").save()
+
+    def replace(self, rows: DataFrame, days: Sequence[str]) -> None:
+        """Replace these `days`, which include all that `rows` has, and leave the others."""
+        before = {day: self._files(day) for day in set(days) & set(self.days())}
+        writer = self._writer(rows, self._name).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("stat_date").save()
+        # Spark replaces only the days that it has rows for, and gives all new files new names.
+        for day in (day for day, files in before.items() if self._files(day) == files):
+            nothing = rows.drop("stat_date").limit(0)
+            self._writer(nothing, f"{self._name}/stat_date={day}").save()
+
+    def _files(self, day: str) -> list[str]:
+        return SharedPath(self._spark, f"{self._path}/stat_date={day}").child_names()
+
+    def _writer(self, rows: DataFrame, name: str) -> DataFrameWriter:
+        return self._in_format(replacing(rows, self._folder, name))

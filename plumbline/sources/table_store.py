@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,20 @@ class Change:
 
 
 class TableStore:
-    """The tables under `folder`. Adding to a table named in `merges` upserts; else it appends."""
-
-    def __init__(self, spark: SparkSession, folder: str, merges: Mapping[str, Merge] | None = None):
-        self._spark, self._folder, self._merges = spark, folder, merges or {}
+    """The tables under `folder`. Adding to a table named in `merges` upserts; else it appends.
+
+    A table named in `partitions` is laid out by that column, so a filter on it skips other files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        merges: Mapping[str, Merge] | None = None,
+        partitions: Mapping[str, str] | None = None,
+    ):
+        self._spark, self._folder = spark, folder
+        self._merges, self._partitions = merges or {}, partitions or {}
         self._own_parts: dict[str, OwnFolder] = {}
         versions = self._path("_versions").child_names()
         if published := [name for name in versions if name.endswith(".json")]:
@@ -77,7 +88,7 @@ class TableStore:
             else:
                 rows, kept, n_changes = self._with_due_parts(name, change.add[name])
             folder = OwnFolder(self._spark, f"{self._folder}/{name}", f"{self.version + 1:08d}")
-            rows.write.mode("append").parquet(folder.path)
+            rows.write.parquet(folder.path, "append", self._partitions.get(name))
             part = f"{name}/{folder.name}"
             new_parts[part] = folder
             return name, {"schema": rows.schema.jsonValue(), "parts": kept | {part: n_changes}}
@@ -113,8 +124,11 @@ class TableStore:
         return rows, kept, n_changes
 
     def _scan(self, name: str, parts: Iterable[str]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(self._state["tables"][name]["schema"]))
-        return reader.parquet(*(f"{self._folder}/{part}" for part in parts))
+        schema = StructType.fromJson(self._state["tables"][name]["schema"])
+        reader, paths = self._spark.read.schema(schema), [f"{self._folder}/{p}" for p in parts]
+        if name in self._partitions:
+            return reduce(DataFrame.union, map(reader.parquet, paths)).select(schema.names)
+        return reader.parquet(*paths)
 
     def _merged(self, name: str, rows: DataFrame) -> DataFrame:
         return self._merges[name](rows) if name in self._merges else rows

@@ -1,6 +1,9 @@
 """Uncompressed UTF-8 text files as tables of `line`s, with or without their reading order.
 
 The reading order of a folder is that of its file names, then that of the lines in each file.
+
+Spark's reader drops a byte order mark at the start of a file. `with_line_numbers` and `with_marks`
+put it back: they notice it by the bytes of the file that its lines do not account for.
 """
 
 from collections.abc import Sequence
@@ -9,12 +12,16 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.literals import small_table
+from plumbline.operators.joins import lookup_join
 from plumbline.operators.numbering import chain_runs
 from plumbline.runtime.files import SharedPath
 from plumbline.runtime.scratch import materialize
 
 LF, CRLF = "\n", "\r\n"
 
+_MARK = "\ufeff"
+_FILE_COLUMNS = "_file string, _file_bytes bigint, _offset bigint, _return string"
+
 
 def in_reading_order(rows: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
     """Arrange lines so that the files written from them read back in `order`.
@@ -30,7 +37,7 @@ def as_text(writer: DataFrameWriter, ending: str = LF) -> DataFrameWriter:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file or a folder, without their LF or CRLF endings."""
+    """The lines of a file or a folder, without their endings. `_return` keeps a CRLF's CR."""
     return _lines(spark.read.text(path, lineSep=LF))
 
 
@@ -48,7 +55,7 @@ def read_partitioned_lines(
         found = SharedPath(spark, path).exists()
     partition = f"{column} {data_type}"
     if not found:
-        return small_table(spark, [], f"{partition}, line string, _file string, _offset bigint")
+        return small_table(spark, [], f"{partition}, line string, {_FILE_COLUMNS}")
     reader = spark.read.schema(f"value string, {partition}").option("basePath", folder)
     return _lines(reader.text(path, lineSep=LF), column)
 
@@ -59,17 +66,50 @@ def with_line_numbers(lines: DataFrame, group: str) -> DataFrame:
     The lines are stored with their places rather than read twice, because Spark may split the
     files differently once executors have come or gone. They are not shuffled.
     """
-    placed = materialize(lines.withColumn("_place", F.monotonically_increasing_id()))
+    placed = _placed(lines)
     numbered = chain_runs(placed, [group], ["_file", "_offset"], "_place", "line_no")
     return numbered.withColumn("line_no", F.col("line_no") + 1)
 
 
+def with_marks(lines: DataFrame) -> DataFrame:
+    """Freshly read lines with their byte order marks. Only files that have one are stored."""
+    marked = materialize(_marked_files(lines.withColumn("_place", F.lit(0))))
+    if marked.isEmpty():
+        return lines
+    restored = _placed(lines, only_files=marked).select(lines.columns)
+    return lookup_join(lines, marked, ["_file"], "anti").unionByName(restored)
+
+
+def _placed(lines: DataFrame, only_files: DataFrame | None = None) -> DataFrame:
+    """Store the lines with a `_place` that counts up within each split, and restore the marks."""
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    if only_files is not None:
+        placed = lookup_join(placed, only_files, ["_file"], "semi")
+    placed = materialize(placed)
+    if (marked := _marked_files(placed)).isEmpty():
+        return placed
+    mark = F.when(F.col("_place") == F.col("_first"), _MARK).otherwise("")
+    restored = lookup_join(placed, materialize(marked), ["_file"], "left")
+    return restored.withColumn("line", F.concat(mark, "line")).drop("_first")
+
+
+def _marked_files(placed: DataFrame) -> DataFrame:
+    """The files with three bytes to spare, or two if the last line has no ending."""
+    line_bytes = F.octet_length("line") + F.octet_length("_return") + len(LF)
+    files = placed.groupBy("_file").agg(
+        (F.max("_file_bytes") - F.sum(line_bytes)).alias("_spare"),
+        F.min(F.when(F.col("_offset") == 0, F.col("_place"))).alias("_first"),
+    )
+    return files.where(F.col("_spare").isin(2, 3)).drop("_spare")
+
+
 def _lines(text: DataFrame, *columns: str) -> DataFrame:
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    value, has_return = F.col("value"), F.col("value").endswith("\r")
     return text.select(
         *columns,
-        line.alias("line"),
-        F.col("_metadata.file_name").alias("_file"),
+        F.when(has_return, F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_size").alias("_file_bytes"),
         F.col("_metadata.file_block_start").alias("_offset"),
+        F.when(has_return, "\r").otherwise("").alias("_return"),
     )

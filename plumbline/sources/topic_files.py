@@ -4,10 +4,12 @@ Each of the three is joined by commas. Words may hold spaces, so only the first
 of a line separate them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.sources.outputs import replacing, set_aside
+from plumbline.sources.outputs import REJECTS, DailyOutput, replacing, set_aside
 from plumbline.sources.text_lines import as_text, read_lines
 
 _OUTPUT = "topics"
@@ -15,16 +17,19 @@ _OUTPUT = "topics"
 
 def write_topics(topics: DataFrame, folder: str) -> None:
     """Write `(members, words, weights, sum_vec)`. A topic that holds a separator is set aside."""
-    is_ambiguous = _holds_any("members", ", \n") | _holds_any("words", ",:\n")
-    set_aside(topics.where(is_ambiguous), folder)
-    heaviest_first = F.sort_array(F.zip_with("words", "weights", _sortable_keyword))["text"]
-    fields = (F.col("members"), heaviest_first, F.col("sum_vec").cast("array<string>"))
-    line = F.concat_ws(" ", *(F.array_join(field, ",") for field in fields))
-    as_text(replacing(topics.where(~is_ambiguous).select(line), folder, _OUTPUT)).save()
+    set_aside(topics.where(_is_ambiguous()), folder)
+    as_text(replacing(topics.where(~_is_ambiguous()).select(_line()), folder, _OUTPUT)).save()
+
+
+def write_daily_topics(topics: DataFrame, folder: str, days: Sequence[str]) -> None:
+    """Like `write_topics`, but by `stat_date`, and only those `days` are replaced."""
+    spark, lines = topics.sparkSession, topics.where(~_is_ambiguous()).select(_line(), "stat_date")
+    DailyOutput(spark, folder, REJECTS).replace(topics.where(_is_ambiguous()), days)
+    DailyOutput(spark, folder, _OUTPUT, as_text).replace(lines, days)
 
 
 def read_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """What `write_topics` wrote, with the words heaviest first."""
+    """What either writer wrote, with the words heaviest first."""
     keywords = F.array_remove(F.split(F.regexp_extract("line", "(?s) (.*) ", 1), ","), "")
     words = F.transform("keywords", lambda keyword: F.substring_index(keyword, ":", 1))
     weights = F.transform("keywords", lambda keyword: F.substring_index(keyword, ":", -1))
@@ -40,6 +45,16 @@ def read_topics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _line() -> Column:
+    heaviest_first = F.sort_array(F.zip_with("words", "weights", _sortable_keyword))["text"]
+    fields = (F.col("members"), heaviest_first, F.col("sum_vec").cast("array<string>"))
+    return F.concat_ws(" ", *(F.array_join(field, ",") for field in fields)).alias("line")
+
+
+def _is_ambiguous() -> Column:
+    return _holds_any("members", ", \n") | _holds_any("words", ",:\n")
+
+
 def _holds_any(texts: str, characters: str) -> Column:
     return F.array_join(texts, "").rlike(f"[{characters}]")
 

@@ -16,6 +16,7 @@ from plumbline.sources.text_lines import (
     read_lines,
     read_partitioned_lines,
     with_line_numbers,
+    with_marks,
 )
 
 _OUTPUT = "vocabulary"
@@ -31,7 +32,7 @@ def write_vocabulary(vocabulary: DataFrame, folder: str) -> None:
 
 def read_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """`(line, feature, idx)` of what `write_vocabulary` wrote."""
-    return split_entries(read_lines(spark, f"{folder}/{_OUTPUT}").select("line"))
+    return split_entries(with_marks(read_lines(spark, f"{folder}/{_OUTPUT}")).select("line"))
 
 
 def export_vocabulary_lines(lines: DataFrame, folder: str) -> None:

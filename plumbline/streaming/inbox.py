@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plumbline.runtime.scratch import materialize
 from plumbline.streaming.job import StreamJob
 
 # A backlog is worked off in micro-batches of at most this size.
@@ -46,3 +47,9 @@ def ordered_deliveries(table: DataFrame, order: Column, count: int = 3) -> list[
 def scattered_deliveries(table: DataFrame, key: list[str], count: int = 3) -> list[DataFrame]:
     """Deal a table out by a hash of `key`, without regard to any order."""
     return [table.where(F.pmod(F.xxhash64(*key), count) == place) for place in range(count)]
+
+
+def dealt_deliveries(table: DataFrame, count: int = 3) -> list[DataFrame]:
+    """Deal a table out row by row, so that even the copies of a row arrive apart."""
+    dealt = materialize(table.withColumn("_delivery", F.monotonically_increasing_id() % count))
+    return [dealt.where(F.col("_delivery") == place).drop("_delivery") for place in range(count)]

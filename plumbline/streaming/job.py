@@ -20,10 +20,11 @@ class StreamJob(ABC):
     """
 
     merges: ClassVar[Mapping[str, Merge]] = {}
+    partitions: ClassVar[Mapping[str, str]] = {}
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = TableStore(spark, folder, self.merges)
+        self.store = TableStore(spark, folder, self.merges, self.partitions)
         self._checkpoint = f"{folder}/_checkpoint"
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:

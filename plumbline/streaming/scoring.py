@@ -26,7 +26,7 @@ class LogisticScores(StreamJob):
     """Appends one score per `row_id`.
 
     A copy may come at any time, so no watermark could bound a deduplication state. The written
-    scores serve as that state instead, and only their ids are read.
+    scores serve as that state instead, and their ids are scanned but not shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str, models: LogisticModels):
@@ -37,10 +37,8 @@ class LogisticScores(StreamJob):
         return features.named_examples(stream).select("row_id", "device_id", "packed")
 
     def change_for(self, batch: DataFrame) -> Change:
-        rows = batch.distinct()
-        if self.store.version:
-            rows = unseen_rows(rows, self.result(), "row_id")
-        return Change(add={"scores": score_logistic(rows, self._models)})
+        rows = unseen_rows(batch, self.result(), "row_id") if self.store.version else batch
+        return Change(add={"scores": score_logistic(rows.distinct(), self._models)})
 
     def result(self) -> DataFrame:
         return self.store.read("scores")

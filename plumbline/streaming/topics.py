@@ -2,9 +2,11 @@
 
 A day's topics are kept as rows of a stored table rather than as one value of operator state. Each
 micro-batch then runs the batch clustering from those rows, with its spilling sort and its waves for
-large days. It reads only the days that it touches.
+large days. The table is partitioned by day: a batch reads only the days that it touches, and writes
+only the topics that it changes.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,7 @@ from plumbline.operators.topics.clustering import cluster_topics
 from plumbline.operators.topics.matching import match_topic
 from plumbline.operators.topics.single_pass import Rule
 from plumbline.operators.validation import rejected
+from plumbline.runtime.scratch import materialize
 from plumbline.sources.outputs import REJECTS
 from plumbline.sources.table_store import Change
 from plumbline.streaming.job import StreamJob
@@ -32,6 +35,9 @@ _HOUR, _DAY = 3_600, 86_400
 
 
 class _ClusteringJob(StreamJob):
+    merges = {"topics": partial(keep_latest, key=["stat_date", "topic_no"], order=["version"])}
+    partitions = {"topics": "stat_date"}
+
     def __init__(
         self, spark: SparkSession, folder: str, rule: Rule = Rule(), dimensions: int = DIMENSIONS
     ):
@@ -42,6 +48,21 @@ class _ClusteringJob(StreamJob):
         """The lines that were set aside, with their `status`."""
         return self.store.read(REJECTS)
 
+    def topics(self) -> DataFrame:
+        """The topics that further articles can join."""
+        return self.store.read("topics").drop("version")
+
+    def _place(self, lines: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The members that these lines become, and the topics that change by that."""
+        start = None
+        if self.store.version:
+            start = materialize(self.topics().where(F.col("stat_date").isin(days_of(lines))))
+        articles = parse_articles(lines, self._dimensions)
+        placed = cluster_topics(articles, self._rule, order=order, start=start, sized_by=lines)
+        placed = placed.stored()
+        changed = placed.topics if start is None else _changed_topics(placed.topics, start)
+        return placed.members, changed.withColumn("version", F.lit(self.store.version))
+
 
 class TopicAssignments(_ClusteringJob):
     """Appends each article's topic as soon as it arrives, and never revises it.
@@ -50,26 +71,16 @@ class TopicAssignments(_ClusteringJob):
     result equals the batch clustering; otherwise it is the clustering of the order of arrival.
     """
 
-    merges = {"topics": partial(keep_latest, key=["stat_date", "topic_no"], order=["version"])}
-
     def change_for(self, batch: DataFrame) -> Change:
-        articles = parse_articles(batch.select("line_id", "stat_date", "line"), self._dimensions)
-        start = None
-        if self.store.version:
-            start = self.topics().where(F.col("stat_date").isin(days_of(batch)))
-        placed = cluster_topics(articles, self._rule, start=start).stored()
-        changed = placed.topics if start is None else _changed_topics(placed.topics, start)
+        members, changed = self._place(batch.select("line_id", "stat_date", "line"), ["line_id"])
         assignment = ["line_id", "stat_date", "doc_id", "topic_id", "topic_size"]
         rows = {
-            "assignments": placed.members.select(assignment),
-            "topics": changed.withColumn("version", F.lit(self.store.version)),
+            "assignments": members.select(assignment),
+            "topics": changed,
             REJECTS: rejected(batch, article_status(self._dimensions)),
         }
         return Change(add=rows)
 
-    def topics(self) -> DataFrame:
-        return self.store.read("topics").drop("version")
-
     def result(self) -> DataFrame:
         return self.store.read("assignments")
 
@@ -96,32 +107,37 @@ class ClosingDays(_ClusteringJob):
         clock = F.lit(self.store.notes.get("clock")).cast("bigint")
         too_late = F.greatest(_arrival(), clock) >= self._closing()
         status = F.when(too_late, "too_late").otherwise(article_status(self._dimensions))
-        articles = parse_articles(batch.where(~too_late), self._dimensions)
-        start = self.open_topics() if self.store.version else None
-        placed = cluster_topics(articles, self._rule, order=["arrived_at", "line_id"], start=start)
+        rejects = {REJECTS: rejected(batch, status)}
+        _, changed = self._place(batch.where(~too_late), ["arrived_at", "line_id"])
         now = batch.agg(F.greatest(F.max(_arrival()), clock)).first()[0]
-        return self._advance(placed.stored().topics, now, {REJECTS: rejected(batch, status)})
+        if not self.store.version:
+            return self._advance(changed, now, rejects)
+        if self._days_closed(now) == self._days_closed(self.store.notes["clock"]):
+            return Change(add={"topics": changed, **rejects}, notes={"clock": now})
+        topics = self.merges["topics"](self.store.read("topics").unionByName(changed))
+        return self._advance(materialize(topics), now, rejects)
 
     def close_open_days(self) -> None:
         """Publish the days that are still open, once the stream has ended."""
-        topics = self.open_topics()
+        topics = self.store.read("topics")
         if (last_closing := topics.agg(F.max(self._closing())).first()[0]) is not None:
             self.store.commit(self._advance(topics, last_closing, {}))
 
-    def open_topics(self) -> DataFrame:
-        return self.store.read("open")
-
     def result(self) -> DataFrame:
         return self.store.read("published")
 
     def _advance(self, topics: DataFrame, now: int | None, others: dict) -> Change:
+        """Publish what has closed and rewrite what has not, which is due once a day."""
         is_closed = self._closing() <= F.lit(now)
         return Change(
-            add={"published": topics.where(is_closed), **others},
-            replace={"open": topics.where(~is_closed)},
+            add={"published": topics.where(is_closed).drop("version"), **others},
+            replace={"topics": topics.where(~is_closed)},
             notes={"clock": now},
         )
 
+    def _days_closed(self, clock: int | None) -> int | None:
+        return None if clock is None else (clock - self._open_seconds) // _DAY
+
     def _closing(self) -> Column:
         return F.unix_date(day_of()).cast("bigint") * _DAY + self._open_seconds
 

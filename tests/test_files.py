@@ -62,6 +62,16 @@ def test_a_day_scan_touches_no_other_day(spark, odd, tmp_path):
         day_folders.read_day_folders(spark, f"{folder}-missing")
 
 
+def test_a_byte_order_mark_stays_at_the_start_of_a_file(spark, tmp_path):
+    (folder := tmp_path / "stat_date=20170301").mkdir()
+    (folder / "marked").write_bytes("\ufeffa 0\na 1\n".encode())
+    (folder / "plain").write_bytes("b 0\n\ufeffb 1\n".encode())
+    scanned = day_folders.scan_day_partition(spark, str(tmp_path), "20170301")
+    assert_same_rows(column(scanned, "doc_id"), ["\ufeffa 0", "a 1", "b 0", "\ufeffb 1"])
+    lines = vocabulary_files.read_vocabulary_files(spark, {7: str(folder / "marked")})
+    assert_same_rows(lines.select("line_no", "line"), [(1, "\ufeffa 0"), (2, "a 1")])
+
+
 def test_vocabulary_file_round_trip(spark, tmp_path):
     entries = [('"é"', 0), ("a b", 1), ("a\tb", 2), ("\\N", 3)]
     for own in ([("earlier", 0)], entries):

@@ -107,11 +107,11 @@ def test_a_rerun_replaces_only_its_own_day_and_all_of_it(spark, tmp_path):
     assert column(store.malformed_lines(), "stat_date") == ["20170301"]
 
 
-@pytest.mark.parametrize("exact", [True, False])
-def test_backfill_touches_only_days_with_late_articles_and_only_once(spark, odd, tmp_path, exact):
+@pytest.mark.parametrize("shards", [None, 20])
+def test_backfill_touches_only_days_with_late_articles_and_only_once(spark, odd, tmp_path, shards):
     lines, store = odd.table(spark, "article_lines"), DailyTopics(spark, str(tmp_path))
     late = lines.where(is_late() & (lines.stat_date == "20170302"))
-    store.cluster(lines.where(~is_late()), exact)
+    store.cluster(lines.where(~is_late()), shards)
     before = files_by_day(tmp_path)
     store.backfill(late)
     after = files_by_day(tmp_path)

@@ -63,6 +63,20 @@ def test_topic_assignments(spark, odd, run_with_stops):
     assert job.rejected_lines().count() == lines.count() - len(odd.articles)
 
 
+@pytest.mark.parametrize("job_class", [TopicAssignments, ClosingDays])
+def test_a_batch_writes_only_the_topics_that_it_changes(spark, tmp_path, job_class):
+    def delivery(*lines):
+        rows = [(n, article_line("d", "a:1", vector), day, START) for n, vector, day in lines]
+        return spark.createDataFrame(rows, SCHEMAS["article_lines"])
+
+    first = delivery((1, [1], "20170301"), (2, [-1], "20170301"), (3, [1], "20170302"))
+    job = job_class(spark, str(tmp_path / "output"))
+    replay([first, delivery((4, [1], "20170301"))], job, str(tmp_path / "inbox"))
+    assert_same_rows(job.topics().select("topic_id", "n_articles"), [(1, 2), (2, 1), (3, 1)])
+    (written,) = (tmp_path / "output" / "topics").glob("00000002-*/stat_date=*")
+    assert column(spark.read.parquet(str(written)), "topic_id") == [1]
+
+
 def test_topic_volume(spark, odd, run_with_stops):
     topics = inputs.saved_topics(spark, odd.path)
     job = run_with_stops(by_file(spark, odd, "article_lines"), TopicVolume, topics)
@@ -125,11 +139,11 @@ def test_a_closed_day_is_published_once_and_keeps_no_state(spark, tmp_path):
     job = deliver((2, "20170301", 1), (1, "20170301", 47.9999))
     assert job.result().isEmpty()
     job = deliver((3, "20170301", 48), (4, "20170302", 48))
-    assert column(job.open_topics(), "stat_date") == ["20170302"]
+    assert column(job.topics(), "stat_date") == ["20170302"]
     job = deliver((5, "20170301", 2), (6, "20170302", 49))
     job.close_open_days()
     job.close_open_days()
     assert_same_rows(job.result().select("topic_id", "n_articles"), [(2, 2), (4, 2)])
     turned_away = job.rejected_lines().select("line_id", "status")
     assert_same_rows(turned_away, [(3, "too_late"), (5, "too_late")])
-    assert job.open_topics().isEmpty()
+    assert job.topics().isEmpty()

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from plumbline.operators.topics import clustering, matching, sharding, stories, totals
+from plumbline.operators.topics.search import TopicVectors
 from plumbline.operators.topics.single_pass import Article, Rule, SinglePass
 from plumbline.plans import clustering as queries
 from plumbline.plans import inputs
@@ -80,7 +81,7 @@ def test_blocked_pass_equals_the_plain_one(seed, threshold, frozen):
 
 @pytest.mark.parametrize("ranking", ["fresh", "frozen"])
 def test_days_that_advance_in_waves_get_the_same_topics(spark, odd, settings, ranking):
-    settings({TASK_ROWS_SETTING: 4, "spark.sql.execution.arrow.maxRecordsPerBatch": 5})
+    settings({TASK_ROWS_SETTING: 24, "spark.sql.execution.arrow.maxRecordsPerBatch": 5})
     result = clustering.cluster_topics(inputs.articles(spark, odd.path), Rule(ranking=ranking))
     placements, topics = brute_force.cluster(odd.articles, frozen=ranking == "frozen")
     assert_placements(result.members.drop("topic_no"), placements)
@@ -91,7 +92,7 @@ def test_days_that_advance_in_waves_get_the_same_topics(spark, odd, settings, ra
 
 
 def test_waves_can_start_from_saved_topics(spark, odd, settings):
-    settings({TASK_ROWS_SETTING: 10})
+    settings({TASK_ROWS_SETTING: 60})
     saved = inputs.saved_topics(spark, odd.path)
     members = clustering.cluster_from_saved(inputs.articles(spark, odd.path), saved)
     placements, _ = brute_force.cluster(odd.articles, saved=odd.rows("saved_topics"))
@@ -166,22 +167,70 @@ def test_days_within_one_shard_are_exact(spark, odd):
     assert_same_rows(links, expected_links(odd.articles), tolerance=1e-8)
 
 
-def test_bucketed_links_miss_few_parents(spark, given):
-    articles = inputs.articles(spark, given("sf0.01").path)
-    topics = clustering.cluster_topics(articles).stored().topics
+def test_a_days_shards_do_not_depend_on_other_days(spark, busy_day):
+    larger = inputs.articles(spark, busy_day.path)
+    own = larger.where("line_id < 400").withColumns(
+        {"stat_date": F.lit("20170302"), "line_id": F.col("line_id") + 10_000}
+    )
+    alone, beside = (
+        sharding.cluster_topics_sharded(rows, shard_size=60).members.where("line_id >= 10000")
+        for rows in (own, own.union(larger))
+    )
+    assert_same_rows(alone, beside)
 
-    def parents(bucket_size):
-        links = stories.link_topics_across_days(topics, bucket_size=bucket_size)
-        return set(links.select("topic_id", "parent_id").dropna().collect())
 
-    exact, bucketed = parents(None), parents(4)
-    assert len(exact - bucketed) <= 0.02 * len(exact) and len(exact) > 100
+def test_the_daily_job_in_many_shards_stays_close_to_exact(spark, busy_day):
+    _, exact = brute_force.cluster(busy_day.articles)
+    found = queries.daily_topics_sharded(spark, busy_day.path, shard_size=100).collect()
+    assert {topic.topic_id for topic in found} != {topic.topic_id for topic in exact}
+    assert sum(topic.n_articles for topic in found) == len(busy_day.articles)
+    assert len(found) == pytest.approx(len(exact), rel=0.15)
+    largest = max(found, key=lambda topic: topic.n_articles)
+    assert largest.words[0] == "s0" and largest.n_articles > 400
 
 
-@pytest.mark.parametrize("broadcast_bytes", [10**9, 10**4])
-def test_small_buckets_miss_few_matches(spark, busy_day, settings, broadcast_bytes):
-    settings({BROADCAST_BYTES_SETTING: broadcast_bytes, TASK_ROWS_SETTING: 150})
-    topics = inputs.saved_topics(spark, busy_day.path)
-    articles = inputs.articles(spark, busy_day.path)
-    found = matching.match_topic_approx(articles, topics, bucket_size=8)
-    assert_close_to_exact_matches(found, busy_day)
+def test_approximate_links_miss_few_parents_whatever_other_days_hold(spark, given):
+    data = given("sf0.01")
+    exact = {(link[0], link[3]) for link in expected_links(data.articles) if link[3] is not None}
+    links = queries.link_topics_approx(spark, data.path, bucket_size=2)
+    missed = exact - set(links.select("topic_id", "parent_id").collect())
+    assert len(missed) <= 0.02 * len(exact) and len(exact) > 100
+
+    two_days = inputs.articles(spark, data.path).where("stat_date IN ('20170310', '20170311')")
+    topics = clustering.cluster_topics(two_days).topics
+    alone = stories.link_topics_across_days(topics, bucket_size=2, miss_rate=stories.MISS_RATE)
+    assert_same_rows(
+        *(rows.where("stat_date = '20170311'").select("topic_id", "parent_id") for rows in (alone, links))
+    )
+
+
+@pytest.mark.parametrize("bucket_size", [None, 2])
+def test_approximate_matches_are_the_same_by_broadcast_and_in_tiles(
+    spark, busy_day, settings, bucket_size
+):
+    tables = inputs.articles(spark, busy_day.path), inputs.saved_topics(spark, busy_day.path)
+    by_broadcast = matching.match_topic_approx(*tables, bucket_size=bucket_size)
+    assert_close_to_exact_matches(by_broadcast, busy_day)
+    settings({BROADCAST_BYTES_SETTING: 10**4, TASK_ROWS_SETTING: 150})
+    assert_same_rows(matching.match_topic_approx(*tables, bucket_size=bucket_size), by_broadcast)
+
+
+@pytest.mark.parametrize(
+    ("n_topics", "bits", "miss_rate", "scored_share"),
+    [(240, 4, 0.05, 0.5), (20_000, 8, 0.05, 0.15), (20_000, 10, 0.0, 0.75)],
+)
+def test_buckets_spare_pairs_and_score_none_twice(n_topics, bits, miss_rate, scored_share):
+    rng = np.random.default_rng(0)
+    sums = rng.normal(size=(n_topics, 32))
+    vectors = rng.choice(sums, 1000) + rng.normal(scale=0.4, size=(1000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[:20] *= 1.3
+
+    def passing(index):
+        return [pair for *pairs, _ in index.passing(vectors, 0.9) for pair in zip(*pairs)]
+
+    index = TopicVectors(sums, bits, miss_rate)
+    found, exact = passing(index), set(passing(TopicVectors(sums)))
+    assert len(found) == len(exact.intersection(found)) >= (1 - miss_rate) * len(exact) > 800
+    n_scored = sum(len(rows) * len(topics) for rows, topics in index.neighbourhoods(vectors, 0.9))
+    assert n_scored < scored_share * len(vectors) * n_topics
