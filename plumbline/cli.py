@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.jobs import audits, evaluation, model_release, quarantine
+from plumbline.jobs import audits, evaluation, ingestion, model_release, quarantine
 from plumbline.jobs.daily_topics import DailyTopics
 from plumbline.jobs.device_scores import DeviceScores
 from plumbline.jobs.splitting import write_split
@@ -18,11 +18,11 @@ from plumbline.operators import comparison, kmeans, sampling
 from plumbline.operators.saved_vocabularies import SavedLogistic
 from plumbline.operators.topics import MAX_KEYWORDS, THRESHOLD
 from plumbline.operators.topics.articles import DIMENSIONS, unpack_keywords
+from plumbline.operators.topics.sharding import SHARD_SIZE
 from plumbline.operators.topics.single_pass import RANKINGS, Rule
 from plumbline.plans.catalog import named_queries
 from plumbline.sources import model_tables
 from plumbline.sources.tables import SCHEMAS, by_position, scan_table, table_path
-from plumbline.sources.vocabulary_files import read_vocabulary_files
 from plumbline.streaming.inbox import read_inbox
 from plumbline.streaming.job import StreamJob
 from plumbline.streaming.scoring import DailyError, LogisticScores, ProfileScores
@@ -54,6 +54,7 @@ _ARGUMENTS = {
     "--key": {"nargs": "+", "default": ["row_id"], "help": "rows equal in these stay together"},
     "--test-share": {"type": float, "default": 0.3},
     "--sharded": {"action": "store_true", "help": "approximate, for days too large for one pass"},
+    "--shard-size": {"type": int, "default": SHARD_SIZE, "help": "articles per shard, if sharded"},
     "--clusters": {"type": int, "default": kmeans.CLUSTERS},
     "--by": {"choices": audits.CENTER_PAIRINGS, "default": "index", "help": "how to pair centers"},
     "--by-day": {"action": "store_true", "help": "fit each day of logged_at alone"},
@@ -151,7 +152,20 @@ def release_models(spark: SparkSession, args: Namespace) -> DataFrame:
 def audit_logistic(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain the logistic model and compare it with the newest saved one."""
     rows = _input_table(spark, args)
-    return audits.audit_logistic(rows, *_logistic_tables(spark, args), args.output, args.strict)
+    return audits.audit_logistic(rows, _saved_logistic(spark, args), args.output, args.strict)
+
+
+@_takes("table", "output", "--strict")
+def replace_logistic(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Retrain the logistic model, compare it with the one in the output folder, and replace that."""
+    return audits.audit_and_replace_logistic(_input_table(spark, args), args.output, args.strict)
+
+
+@_takes("table", "--saved", "--strict")
+def audit_boosting(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Retrain both boosted models and compare their outputs with those of the saved ones."""
+    nodes = scan_table(spark, args.saved)
+    return audits.audit_boosting(_input_table(spark, args), nodes, args.strict)
 
 
 @_takes("table", "--models", "--by-day", "--strict")
@@ -172,7 +186,7 @@ def audit_kmeans(spark: SparkSession, args: Namespace) -> DataFrame:
 def compare_models(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare saved logistic models with each other, without training."""
     compare = comparison.compare_over_union if args.union else comparison.compare_models
-    return compare(SavedLogistic(*_logistic_tables(spark, args)).models())
+    return compare(_saved_logistic(spark, args, newest=None).models())
 
 
 @_takes("mode", "table", "output", "--random-labels", "--seed")
@@ -200,7 +214,7 @@ def tune_logistic(spark: SparkSession, args: Namespace) -> DataFrame:
 @_takes("table", "output", *_LOGISTIC)
 def extend_vocabulary(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add new feature names to a stored copy of the newest model's vocabulary."""
-    saved, table = _newest_logistic(spark, args), VocabularyTable(spark, args.output)
+    saved, table = _saved_logistic(spark, args), VocabularyTable(spark, args.output)
     table.initialize(saved.vocabularies(), saved.newest_width)
     table.extend(_input_table(spark, args))
     return table.read()
@@ -210,15 +224,22 @@ def extend_vocabulary(spark: SparkSession, args: Namespace) -> DataFrame:
 def upsert_scores(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a delivery of examples into the table of each device's latest score."""
     table = DeviceScores(spark, args.output)
-    table.upsert(_input_table(spark, args), _newest_logistic(spark, args).models())
+    table.upsert(_input_table(spark, args), _saved_logistic(spark, args).models())
     return table.read()
 
 
-@_takes("input", "output", "--day", "--sharded", "--text", *_RULE)
+@_takes("input", "output", "--day")
+def ingest_days(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the lines of one day's text files, or of all, unchanged and numbered."""
+    lines = ingestion.ingest_day_folders(spark, args.input, args.output, args.day)
+    return lines.groupBy("stat_date").count()
+
+
+@_takes("input", "output", "--day", "--sharded", "--shard-size", "--text", *_RULE)
 def daily_topics(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cluster the article files of one day or of all days."""
     store = DailyTopics(spark, args.output, _rule(args), args.dimensions)
-    store.cluster_files(args.input, args.day, exact=not args.sharded)
+    store.cluster_files(args.input, args.day, args.shard_size if args.sharded else None)
     if args.text:
         store.export_text(args.text, args.day)
     return store.summary(args.day) if args.sharded else store.report(args.day)
@@ -269,7 +290,7 @@ def stream_topic_volume(spark: SparkSession, args: Namespace) -> DataFrame:
 @_takes("inbox", "output", "--every", *_LOGISTIC)
 def stream_scores(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score arriving examples with the newest saved logistic model."""
-    job = LogisticScores(spark, args.output, _newest_logistic(spark, args).models())
+    job = LogisticScores(spark, args.output, _saved_logistic(spark, args).models())
     return _run_stream(spark, args, job, "token_rows")
 
 
@@ -308,20 +329,15 @@ def _models(spark: SparkSession, args: Namespace, kind: str) -> DataFrame:
     return scan_table(spark, args.models[0])
 
 
-def _logistic_tables(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    if args.vocabularies is None:
-        lines = model_tables.read_kept_vocabularies(spark, dict(enumerate(args.models)))
-    elif len(args.vocabularies) != len(args.models):
+def _saved_logistic(spark: SparkSession, args: Namespace, newest: int | None = 1) -> SavedLogistic:
+    models, vocabularies = args.models, args.vocabularies or []
+    are_folders = model_tables.is_model_folder(spark, models[0])
+    if len(vocabularies) != len(models) and (vocabularies or not are_folders):
         raise ValueError("give one vocabulary for each entry of --models")
-    elif model_tables.is_model_folder(spark, args.models[0]):
-        lines = read_vocabulary_files(spark, dict(enumerate(args.vocabularies)))
-    else:
-        lines = scan_table(spark, args.vocabularies[0])
-    return _models(spark, args, "logistic"), lines
-
-
-def _newest_logistic(spark: SparkSession, args: Namespace) -> SavedLogistic:
-    return SavedLogistic(*_logistic_tables(spark, args), newest=1)
+    if are_folders:
+        folders, files = dict(enumerate(models)), dict(enumerate(vocabularies))
+        return model_tables.read_logistic_folders(spark, folders, files, newest)
+    return SavedLogistic(scan_table(spark, models[0]), scan_table(spark, vocabularies[0]), newest)
 
 
 def _rule(args: Namespace) -> Rule:

@@ -4,18 +4,21 @@ Unusable input rows are left out and counted, or fail the job if `strict`.
 """
 
 import logging
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions import vectors
-from plumbline.functions.literals import constant
-from plumbline.operators import features, kmeans, linear, logistic, registry
+from plumbline.functions.literals import constant, small_table
+from plumbline.functions.probability import sigmoid
+from plumbline.operators import boosting, features, kmeans, linear, logistic, registry, trees
 from plumbline.operators.comparison import align_weights, vector_cosine, weight_similarity
 from plumbline.operators.saved_vocabularies import SavedLogistic
-from plumbline.runtime.concurrency import run_concurrently
+from plumbline.operators.scoring import score
+from plumbline.runtime.concurrency import map_concurrently, run_concurrently
 from plumbline.runtime.scratch import materialize
-from plumbline.sources.model_folders import save_model
+from plumbline.sources.model_folders import has_saved_model, load_model, save_model
 from plumbline.sources.vocabulary_files import write_vocabulary
 from plumbline.sources.weight_files import write_weights
 
@@ -23,32 +26,37 @@ _LOG = logging.getLogger(__name__)
 
 _NEW_AND_SAVED = {"norm_a": "norm_new", "norm_b": "norm_saved"}
 _WIDTH = len(features.DENSE_FEATURES)
+_BOOSTING_COLUMNS = ["features", "responded", "spend"]
+_BOOSTING_REPORT = (
+    "model_id bigint, kind string, n_rows bigint, "
+    "rmse_saved double, rmse_new double, rms_gap double"
+)
 
 
 def audit_logistic(
-    rows: DataFrame,
-    saved: DataFrame,
-    vocabulary_lines: DataFrame,
-    output: str,
-    strict: bool = False,
+    rows: DataFrame, newest: SavedLogistic, output: str, strict: bool = False
 ) -> DataFrame:
-    """Compare a fresh logistic model with the newest saved one, feature name by feature name.
+    """Compare a fresh logistic model with the one saved model of `newest`, name by name.
 
     A feature that the saved model lacks weighs 0 there, or is an error if `strict`. `output`
     receives the new model with its vocabulary file, and the new, saved and aligned weights as text.
+    It may be the saved model's own folder.
     """
-    newest = SavedLogistic(saved, vocabulary_lines, newest=1)
     old = newest.models()
-    if not old.ids:
-        raise ValueError("there is no saved logistic model to audit")
+    if len(old.ids) != 1:
+        raise ValueError(f"an audit takes one saved logistic model, not {len(old.ids)}")
     training = logistic.prepare_training(features.labelled_tokens(rows, strict))
     new = logistic.fit_logistic(training)
-    aligned = materialize(align_weights(new.weights, old.weights, strict))
+    aligned, saved_weights = run_concurrently(
+        rows.sparkSession,
+        lambda: materialize(align_weights(new.weights, old.weights, strict)),
+        lambda: materialize(newest.weights()),
+    )
     run_concurrently(
         rows.sparkSession,
         lambda: save_model(rows.sparkSession, new, output),
         lambda: write_vocabulary(training.vocabulary, output),
-        lambda: write_weights(_weight_vectors(aligned, newest.weights()), output, by="vector"),
+        lambda: write_weights(_weight_vectors(aligned, saved_weights), output, by="vector"),
     )
     header = _counts(
         model_id=old.ids[0], n_rows=training.n_rows, n_rejected=rows.count() - training.n_rows
@@ -56,6 +64,30 @@ def audit_logistic(
     return weight_similarity(aligned).select(*header, "*").withColumnsRenamed(_NEW_AND_SAVED)
 
 
+def audit_and_replace_logistic(rows: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+    """Retrain the logistic model, and put it in the place of the one in `folder`, if any.
+
+    Returns each stored `feature`, whether it `is_new`, its `weight_saved` before and `weight_new`
+    after, and the `cosine` between the two over these features.
+    """
+    spark = rows.sparkSession
+    training = logistic.prepare_training(features.labelled_tokens(rows, strict))
+    _LOG.info("logistic audit: %d rows rejected", rows.count() - training.n_rows)
+    new = logistic.fit_logistic(training)
+    old = new.weights.limit(0)
+    if has_saved_model(spark, folder):
+        old = materialize(load_model(spark, "logistic", folder).weights)
+    save_model(spark, new, folder)
+    aligned = materialize(align_weights(load_model(spark, "logistic", folder).weights, old))
+    return aligned.select(
+        "feature",
+        F.isnull("idx_b").alias("is_new"),
+        F.col("weight_b").alias("weight_saved"),
+        F.col("weight_a").alias("weight_new"),
+        F.lit(weight_similarity(aligned).first().cosine).cast("double").alias("cosine"),
+    )
+
+
 def audit_linear(
     rows: DataFrame, saved: DataFrame, width: int = _WIDTH, strict: bool = False
 ) -> DataFrame:
@@ -108,6 +140,53 @@ def audit_kmeans(
     )
 
 
+def audit_boosting(profiles: DataFrame, nodes: DataFrame, strict: bool = False) -> DataFrame:
+    """Compare every saved boosted model with a fresh one of its kind, on that one's examples.
+
+    Trees cannot be lined up like weights, so the models are compared by their outputs, which for
+    classifiers are probabilities. Returns the root mean square errors `rmse_saved` and `rmse_new`,
+    and that of the difference, `rms_gap`. Without examples they are null.
+    """
+    usable = materialize(features.encode_profiles(profiles, strict).select(_BOOSTING_COLUMNS))
+    _LOG.info("boosting audit: %d rows rejected", profiles.count() - usable.count())
+    compare = partial(_compare_outputs, usable, nodes)
+    kinds = trees.CLASSIFIER, trees.REGRESSOR
+    return reduce(DataFrame.union, map_concurrently(profiles.sparkSession, compare, kinds))
+
+
+def _compare_outputs(profiles: DataFrame, nodes: DataFrame, kind: str) -> DataFrame:
+    """Profiles with equal features are summarised first and walk the trees once."""
+    classifies = kind == trees.CLASSIFIER
+    examples = (features.labelled_by_response if classifies else features.labelled_by_spend)(profiles)
+    ids = registry.model_ids(nodes.where(F.col("kind") == kind))
+    if not ids or examples.isEmpty():
+        records = ({"model_id": model_id, "kind": kind, "n_rows": 0} for model_id in ids)
+        return small_table(profiles.sparkSession, records, _BOOSTING_REPORT)
+    model = (boosting.fit_gbt_classifier if classifies else boosting.fit_gbt_regressor)(examples)
+    cells = examples.groupBy("features").agg(
+        F.count("*").alias("n"), F.avg("label").alias("mean"), F.var_pop("label").alias("variance")
+    )
+    new = F.col("probability" if classifies else "prediction").alias("new")
+    sums = {f"sum_{place}": model_id for place, model_id in enumerate(ids)}
+    scored = trees.with_tree_sums(score(model, cells).select(*cells.columns, new), nodes, sums)
+    by_model = F.map_from_arrays(constant(ids, "array<bigint>"), F.array(*sums))
+    saved = sigmoid(2 * F.col("tree_sum")) if classifies else F.col("tree_sum")
+
+    def root_mean(square: Column) -> Column:
+        return F.sqrt(F.sum(F.col("n") * square) / F.sum("n"))
+
+    return (
+        scored.select("*", F.explode(by_model).alias("model_id", "tree_sum"))
+        .groupBy("model_id", F.lit(kind).alias("kind"))
+        .agg(
+            F.sum("n").alias("n_rows"),
+            root_mean(F.col("variance") + (F.col("mean") - saved) ** 2).alias("rmse_saved"),
+            root_mean(F.col("variance") + (F.col("mean") - F.col("new")) ** 2).alias("rmse_new"),
+            root_mean((F.col("new") - saved) ** 2).alias("rms_gap"),
+        )
+    )
+
+
 def _weight_vectors(aligned: DataFrame, saved: DataFrame) -> DataFrame:
     return (
         aligned.select(F.lit("new"), "idx_a", "weight_a")

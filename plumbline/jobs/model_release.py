@@ -1,7 +1,7 @@
 """Train every kind of model, save it, and confirm that the saved copy predicts the same."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.ml import Model
 from pyspark.ml.clustering import KMeansModel
@@ -18,9 +18,7 @@ from plumbline.sources.model_folders import load_model, save_model
 TRAINING_TABLES = ("dense_rows", "token_rows", "point_rows", "device_profiles")
 
 
-def release_models(
-    tables: Mapping[str, DataFrame], output: str, classifier_trees: int = boosting.CLASSIFIER_TREES
-) -> DataFrame:
+def release_models(tables: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Replace the model in `output/<kind>` for all five kinds, and report on each loaded copy."""
     profiles = features.encode_profiles(tables["device_profiles"])
     recipes = {
@@ -30,10 +28,7 @@ def release_models(
             lambda examples: logistic.fit_logistic(logistic.prepare_training(examples)),
         ),
         "kmeans": (features.parse_points(tables["point_rows"]), kmeans.fit_kmeans),
-        "gbt_classifier": (
-            features.labelled_by_response(profiles),
-            partial(boosting.fit_gbt_classifier, trees=classifier_trees),
-        ),
+        "gbt_classifier": (features.labelled_by_response(profiles), boosting.fit_gbt_classifier),
         "gbt_regressor": (features.labelled_by_spend(profiles), boosting.fit_gbt_regressor),
     }
 

@@ -7,7 +7,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,9 +67,13 @@ class LogisticModels:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples encoded once as `(label, features)`, ready for any number of fits."""
+    """Examples encoded once, ready for any number of fits.
 
-    vectors: DataFrame
+    Beside its `label` each has a vector `features` or, if Spark ML could not broadcast that many
+    weights, an array of 64-bit `indices`.
+    """
+
+    examples: DataFrame
     vocabulary: DataFrame
     n_rows: int
     n_features: int
@@ -77,14 +81,10 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class LogisticFit:
-    """A trained model: `weights` is `(feature, idx, n_rows, weight)`.
-
-    `estimator_model` is its Spark ML form. An empty or a very wide model has none.
-    """
+    """A trained model of any width: `weights` is `(feature, idx, n_rows, weight)`."""
 
     intercept: float
     weights: DataFrame
-    estimator_model: LogisticRegressionModel | None
 
 
 def prepare_training(examples: DataFrame) -> TrainingSet:
@@ -92,8 +92,9 @@ def prepare_training(examples: DataFrame) -> TrainingSet:
     vocabulary = build_vocabulary(examples)
     n_features = vocabulary.count()
     encoded = multi_hot(examples.select("label", "packed"), vocabulary).drop("n_unknown")
-    vectors = sparse_vectors(encoded, n_features)
-    return TrainingSet(vectors, vocabulary, vectors.count(), n_features)
+    is_wide = _BYTES_PER_FEATURE * n_features > broadcast_bytes(examples.sparkSession)
+    stored = materialize(encoded) if is_wide else sparse_vectors(encoded, n_features)
+    return TrainingSet(stored, vocabulary, stored.count(), n_features)
 
 
 def sparse_vectors(encoded: DataFrame, width: int, name: str = "features") -> DataFrame:
@@ -121,27 +122,26 @@ def fit_logistic(
     """Minimise mean log-loss + `penalty`/2 * sum((weight * sd)^2), with a free intercept.
 
     Spark ML broadcasts the weights in every iteration, so it is used while they are within the
-    broadcast limit. Beyond that the weights stay in a table. No examples give an empty model.
+    broadcast limit. Beyond that the weights stay in a table. Either way the result is the same
+    minimum in the same form. No examples give an empty model.
     """
+    examples, vocabulary = training.examples, training.vocabulary
     if not training.n_rows:
-        return LogisticFit(0.0, training.vocabulary.withColumn("weight", F.lit(0.0)), None)
-    if _BYTES_PER_FEATURE * training.n_features > broadcast_bytes(training.vectors.sparkSession):
-        indices = F.unwrap_udt("features").indices.alias("indices")
-        encoded = training.vectors.select("label", indices)
-        intercept, weights = fit_weight_table(
-            encoded, training.vocabulary, penalty, max_iterations, tolerance
-        )
-        return LogisticFit(intercept, name_weights(weights, training.vocabulary), None)
+        return LogisticFit(0.0, vocabulary.withColumn("weight", F.lit(0.0)))
+    if "indices" in examples.columns:
+        settings = penalty, max_iterations, tolerance
+        intercept, weights = fit_weight_table(examples, vocabulary, *settings)
+        return LogisticFit(intercept, name_weights(weights, vocabulary))
     # Every partition sends a dense gradient per iteration: keep them few and merge them in a tree.
-    n_partitions = shuffle_partitions(training.vectors.sparkSession)
+    n_partitions = shuffle_partitions(examples.sparkSession)
     model = LogisticRegression(
         family="binomial",
         regParam=penalty,
         maxIter=max_iterations,
         tol=tolerance,
         aggregationDepth=max(2, math.ceil(math.log(n_partitions, _GRADIENTS_PER_MERGE))),
-    ).fit(training.vectors.coalesce(n_partitions))
-    return LogisticFit(model.intercept, model_weights(model, training.vocabulary), model)
+    ).fit(examples.coalesce(n_partitions))
+    return LogisticFit(model.intercept, model_weights(model, vocabulary))
 
 
 def as_models(*fits: LogisticFit) -> LogisticModels:
@@ -159,7 +159,7 @@ def with_margins(examples: DataFrame, models: LogisticModels) -> DataFrame:
 
     A margin is the intercept plus the weights at the distinct indices of the known features.
     """
-    weights = models.weights.select("model_id", "feature", "idx", "weight")
+    weights = materialize(models.weights.select("model_id", "feature", "idx", "weight"))
     factory = partial(_scorer, {model_id: models.intercepts[model_id] for model_id in models.ids})
 
     def score(known: DataFrame, columns: str) -> DataFrame:
@@ -171,7 +171,6 @@ def with_margins(examples: DataFrame, models: LogisticModels) -> DataFrame:
 
     if can_broadcast(weights):
         return score(weights, "margins array<double>")
-    weights = materialize(weights)
     frequent = frequent_part(_without_shared_indices(weights), examples)
     return resolve_unknown(
         score(frequent, "margins array<double>, unknown array<string>"),

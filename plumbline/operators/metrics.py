@@ -1,4 +1,4 @@
-"""Quality measures of rows that have a `label` and a `prediction`, each in one aggregation."""
+"""Quality measures of rows that have a `label` and a `prediction` or a `margin`."""
 
 from collections.abc import Sequence
 
@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from plumbline.functions.literals import small_table
 from plumbline.functions.text import to_number
 from plumbline.operators.features import SEX_CODES
+from plumbline.operators.numbering import running_sums
 from plumbline.operators.rows import keep_latest
+from plumbline.runtime.scratch import materialize
 
 # Quantile sketches may miss a rank by one part in this many.
 _QUANTILE_ACCURACY = 10_000
+# Margins are compared at this many decimals, so that the order of a sum cannot break a tie.
+_MARGIN_DECIMALS = 10
 
 
 def misclassified(scored: DataFrame) -> DataFrame:
@@ -63,10 +67,41 @@ def error_quantiles(
     )
 
 
-def for_every_model(measures: DataFrame, model_ids: Sequence[int]) -> DataFrame:
-    """Complete measures by `model_id`: a model without rows gets zero counts and null shares."""
+def ranking_quality(scored: DataFrame, group: Sequence[str]) -> DataFrame:
+    """How well the `margin` orders the 0/1 labels of each group, exactly and without bins.
+
+    Returns `n_positive`, `n_negative`, the `auc` with ties counting half, the `average_precision`,
+    and the `best_margin` from which on to predict 1, with the `n_right` rows that this gets right.
+    Of equally good margins the greatest wins. A measure with nothing to average is null.
+    """
+    levels = scored.groupBy(*group, F.round("margin", _MARGIN_DECIMALS).alias("margin")).agg(
+        F.count_if(F.col("label") == 1).alias("positive"),
+        F.count_if(F.col("label") == 0).alias("negative"),
+    )
+    sums = {"hits": "positive", "misses": "negative"}
+    reached = running_sums(materialize(levels), group, [F.desc("margin")], sums)
+    positive, negative, hits, misses = map(F.col, ("positive", "negative", "hits", "misses"))
+    n_pairs = F.sum(positive).cast("double") * F.sum(negative)
+    precisions = F.sum(positive * (hits / (hits + misses)))
+    best = F.max(F.struct((hits - misses).alias("gain"), "margin"))
+    return reached.groupBy(*group).agg(
+        F.sum(positive).alias("n_positive"),
+        F.sum(negative).alias("n_negative"),
+        F.try_divide(F.sum(negative * (hits - positive / 2)), n_pairs).alias("auc"),
+        F.try_divide(precisions, F.sum(positive)).alias("average_precision"),
+        best["margin"].alias("best_margin"),
+        (best["gain"] + F.sum(negative)).alias("n_right"),
+    )
+
+
+def for_every_model(
+    measures: DataFrame, model_ids: Sequence[int], counts: list[str] | None = None
+) -> DataFrame:
+    """Complete measures by `model_id`. A model without rows gets nulls, but zero `counts`, which
+    are by default all integer columns.
+    """
     records = ({"model_id": model_id} for model_id in model_ids)
-    counts = [name for name, data_type in measures.dtypes if data_type == "bigint"]
+    counts = counts or [name for name, data_type in measures.dtypes if data_type == "bigint"]
     models = small_table(measures.sparkSession, records, "model_id bigint")
     return models.join(measures, "model_id", "left").fillna(0, counts)
 

@@ -23,16 +23,29 @@ def split_entries(lines: DataFrame) -> DataFrame:
 
 
 class SavedLogistic:
-    """Saved logistic models, all or the `newest` few, with the lines of their vocabulary files."""
-
-    def __init__(self, saved: DataFrame, lines: DataFrame, newest: int | None = None):
-        headers = saved.select("model_id", "intercept", F.size("weights").alias("n_weights"))
+    """Saved logistic models, all or the `newest` few, with the lines of their vocabulary files.
+
+    Models whose weights are rows `(model_id, idx, weight)` rather than arrays pass those as
+    `weight_rows`, and have their number as `n_weights` in `saved`.
+    """
+
+    def __init__(
+        self,
+        saved: DataFrame,
+        lines: DataFrame,
+        newest: int | None = None,
+        weight_rows: DataFrame | None = None,
+    ):
+        if weight_rows is None:
+            weight_rows = indexed_weights(saved)
+            saved = saved.withColumn("n_weights", F.size("weights"))
+        headers = saved.select("model_id", "intercept", "n_weights")
         if newest:
             headers = headers.orderBy(F.desc("model_id")).limit(newest)
         found = collect_at_most(headers, MAX_MODELS, "logistic models")
         self._n_weights = {model.model_id: model.n_weights for model in found}
         self._intercepts = {model.model_id: model.intercept for model in found}
-        self._saved = only(saved, list(self._intercepts))
+        self._weights = only(weight_rows, list(self._intercepts))
         entries = lines if "idx" in lines.columns else split_entries(lines)
         limit = constant(self._n_weights, "map<string, bigint>")[F.col("model_id").cast("string")]
         usable = F.coalesce(F.col("idx") < limit, F.lit(False))
@@ -57,7 +70,7 @@ class SavedLogistic:
 
     def weights(self) -> DataFrame:
         """`(model_id, idx, weight)` of all weights, named or not."""
-        return indexed_weights(self._saved)
+        return self._weights
 
     def models(self) -> LogisticModels:
         """The models with a name on every weight that has one."""
@@ -82,7 +95,7 @@ class SavedLogistic:
         )
         records = ({"model_id": key, "n_weights": size} for key, size in self._n_weights.items())
         return (
-            small_table(self._saved.sparkSession, records, "model_id bigint, n_weights bigint")
+            small_table(self._weights.sparkSession, records, "model_id bigint, n_weights bigint")
             .join(line_counts, "model_id", "left")
             .join(index_counts, "model_id", "left")
             .fillna(0)

@@ -2,37 +2,41 @@
 
 The weights stay in a table and only scalars leave the cluster. The method is nonlinear conjugate
 gradients (Polak-Ribiere) on centred, standardised features: it keeps one direction per weight
-rather than a history, and its line search needs no further joins.
+rather than a history, and its line search needs no pass of its own.
+
+Which example has which feature is partitioned once. An iteration shuffles and rewrites only the
+numbers that change: a margin per example, and a weight, slope and direction per feature.
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plumbline.functions.probability import sigmoid
-from plumbline.operators.joins import lookup_join
-from plumbline.operators.rows import limit_rows
-from plumbline.runtime.limits import task_rows
+from plumbline.operators.rows import add_up, limit_rows
+from plumbline.runtime.limits import shuffle_partitions, task_rows
 from plumbline.runtime.scratch import IteratedTable, materialize
 
-_MAX_LINE_STEPS = 30
-_LINE_TOLERANCE = 1e-3
+# The line search tries these multiples of the last step, all in one aggregation.
+_TRIAL_STEPS = np.array([0, *2 ** np.arange(-3, 4.5, 0.5)])
 
 
 @dataclass(frozen=True)
-class _Problem:
-    """The fixed parts of a fit.
+class _Entries:
+    """The examples' features: all `by_example`, and the rare ones also `by_feature`.
 
-    Features whose `mean` exceeds `rare_up_to` are few but make up most entries, which are then
-    looked up without a shuffle. `rare_entries` pairs each `example` with the `idx` of the others.
+    Features whose `mean` exceeds `rare_up_to` make up most entries, but number at most `task_rows`.
+    They are broadcast, so no feature that is joined can be hot.
     """
 
-    n_rows: int
-    penalty: float
+    by_example: DataFrame
+    by_feature: DataFrame
     rare_up_to: float
-    rare_entries: DataFrame
 
 
 def fit_weight_table(
@@ -43,116 +47,117 @@ def fit_weight_table(
     `vocabulary` gives `n_rows`, the number of examples, for every `idx`.
     """
     n_rows, positive_share = encoded.agg(F.count("*"), F.avg("label")).first()
-    features = _initial_features(vocabulary, n_rows)
+    zeros = (F.lit(0.0).alias(name) for name in ("weight", "direction", "slope"))
+    features = vocabulary.select("idx", (F.col("n_rows") / n_rows).alias("mean"), *zeros)
     if positive_share in (0, 1):
         return math.copysign(math.inf, positive_share - 0.5), features.select("idx", "weight")
 
+    mean, weight, direction, slope = map(F.col, ("mean", "weight", "direction", "slope"))
+    variance = mean * (1 - mean) * (n_rows / max(n_rows - 1, 1))
+    scaled_slope = F.zeroifnull(F.try_divide(slope, variance))
     # `level` is the margin of an average example; the intercept follows from it at the end.
     level, level_direction, level_slope = math.log(positive_share / (1 - positive_share)), 0.0, 0.0
+    numbered = materialize(encoded.withColumn("example", F.monotonically_increasing_id()))
+    examples = numbered.select("example", "label", F.lit(level).alias("margin"))
     stored_examples, stored_features = IteratedTable(), IteratedTable()
-    examples = stored_examples.replace(
-        encoded.withColumns({"example": F.monotonically_increasing_id(), "margin": F.lit(level)})
-    )
-    problem = _Problem(n_rows, penalty, *_split_off_rare(examples, features))
-    steepness = math.inf
-    for _ in range(max_iterations):
-        old_steepness, old_level_slope = steepness, level_slope
-        features, level_slope = _with_slopes(features, examples, problem)
-        features = stored_features.replace(features)
-        steepness, overlap = _sums(features, "slope * scaled_slope", "old_slope * scaled_slope")
-        steepness += level_slope**2
-        if math.sqrt(steepness) <= tolerance:
-            break
-        carry = max(0.0, (steepness - overlap - level_slope * old_level_slope) / old_steepness)
-        level_direction = carry * level_direction - level_slope
-        features = features.withColumn(
-            "direction", carry * F.col("direction") - F.col("scaled_slope")
-        )
-        examples = _with_changes(examples, features, level_direction, problem)
-        examples = stored_examples.replace(examples)
-        step = _best_step(examples, features, problem)
-        level += step * level_direction
-        features = features.withColumn("weight", F.col("weight") + step * F.col("direction"))
-        examples = examples.withColumn("margin", F.col("margin") + step * F.col("change"))
-    (average_effect,) = _sums(features, "weight * mean")
-    return level - average_effect, features.select("idx", "weight")
-
-
-def _initial_features(vocabulary: DataFrame, n_rows: int) -> DataFrame:
-    mean = F.col("n_rows") / n_rows
-    return vocabulary.select(
-        "idx",
-        mean.alias("mean"),
-        (mean * (1 - mean) * (n_rows / max(n_rows - 1, 1))).alias("variance"),
-        *(F.lit(0.0).alias(name) for name in ("weight", "direction", "slope")),
-    )
-
-
-def _entries(examples: DataFrame) -> DataFrame:
-    return examples.select("example", F.explode("indices").alias("idx"))
-
-
-def _split_off_rare(examples: DataFrame, features: DataFrame) -> tuple[float, DataFrame]:
-    commonest = limit_rows(features, task_rows(features.sparkSession), [F.desc("mean")])
+    steepness, old_level_slope, step = math.inf, 0.0, 1.0
+    # The next direction mixes the last one with the scaled slope, so its sums follow from theirs.
+    feature_terms = [slope * scaled_slope, F.col("old_slope") * scaled_slope] + [
+        factor * part
+        for factor in (mean, variance * weight, variance * direction, variance * scaled_slope)
+        for part in (direction, scaled_slope)
+    ]
+    with _partitioned_entries(numbered, features) as entries:
+        for _ in range(max_iterations):
+            errors = examples.select("example", (_error(F.col("margin")) / n_rows).alias("error"))
+            new_slope = F.col("error") - mean * level_slope + penalty * variance * weight
+            sloped = _with_errors(features, errors, entries).select(
+                *features.drop("slope").columns, new_slope.alias("slope"), slope.alias("old_slope")
+            )
+            features, sums = _store_with_sums(sloped, stored_features, feature_terms)
+            old_steepness, steepness = steepness, sums[0] + level_slope**2
+            if math.sqrt(steepness) <= tolerance:
+                break
+
+            carry = max(0.0, (steepness - sums[1] - level_slope * old_level_slope) / old_steepness)
+            level_direction = carry * level_direction - level_slope
+            features = features.withColumn("direction", carry * direction - scaled_slope)
+            average_change, pull, *by_part = (np.reshape(sums[2:], (4, 2)) @ [carry, -1]).tolist()
+            stiffness = np.dot(by_part, [carry, -1])
+
+            trials = (step or 1.0) * _TRIAL_STEPS
+            tried = [_error(_moved_margin(trial)) / n_rows for trial in trials]
+            changed = _with_changes(examples, features, level_direction - average_change, entries)
+            terms = [error * F.col("change") for error in tried] + tried
+            examples, sums = _store_with_sums(changed, stored_examples, terms)
+            loss_slopes, level_slopes = np.reshape(sums, (2, -1))
+            # The objective is convex, so its slope along the direction rises through zero once.
+            step = float(np.interp(0, loss_slopes + penalty * (pull + trials * stiffness), trials))
+            old_level_slope, level_slope = level_slope, float(np.interp(step, trials, level_slopes))
+            level += step * level_direction
+            examples = examples.select("example", "label", _moved_margin(step).alias("margin"))
+            features = features.drop("old_slope").withColumn("weight", weight + step * direction)
+    return level - features.agg(F.sum(weight * mean)).first()[0], features.select("idx", "weight")
+
+
+@contextmanager
+def _partitioned_entries(examples: DataFrame, features: DataFrame) -> Iterator[_Entries]:
+    """The entries are cached from stored tables, so those of a lost executor are made again."""
+    spark = examples.sparkSession
+    commonest = limit_rows(features, task_rows(spark), [F.desc("mean")])
     rare_up_to = commonest.agg(F.min("mean")).first()[0]
     common = features.where(F.col("mean") > rare_up_to).select("idx")
-    return rare_up_to, materialize(lookup_join(_entries(examples), common, ["idx"], "anti"))
-
-
-def _with_slopes(
-    features: DataFrame, examples: DataFrame, problem: _Problem
-) -> tuple[DataFrame, float]:
-    """The objective's slope along each weight, and along the level."""
-    errors = examples.select("indices", (sigmoid(F.col("margin")) - F.col("label")).alias("error"))
-    level_slope = errors.agg(F.avg("error")).first()[0]
-    per_feature = (
-        errors.select(F.explode("indices").alias("idx"), "error")
-        .groupBy("idx")
-        .agg((F.sum("error") / problem.n_rows).alias("error"))
+    rare = _exploded(examples).join(F.broadcast(common), "idx", "anti")
+    by_example, by_feature = (
+        rows.repartition(shuffle_partitions(spark), key).sortWithinPartitions(key).persist()
+        for rows, key in ((examples.select("example", "indices"), "example"), (rare, "idx"))
     )
-    shrinkage = problem.penalty * F.col("variance") * F.col("weight")
-    slope = F.col("error") - F.col("mean") * level_slope + shrinkage
-    sloped = features.join(per_feature, "idx").withColumns(
-        {
-            "old_slope": F.col("slope"),
-            "slope": slope,
-            "scaled_slope": F.zeroifnull(F.try_divide(slope, F.col("variance"))),
-        }
-    )
-    return sloped.drop("error"), level_slope
+    try:
+        yield _Entries(by_example, by_feature, rare_up_to)
+    finally:
+        by_example.unpersist()
+        by_feature.unpersist()
+
+
+def _with_errors(features: DataFrame, errors: DataFrame, entries: _Entries) -> DataFrame:
+    """Add to each feature the summed `error` of its examples."""
+    parts = _exploded(entries.by_example.join(errors.hint("merge"), "example"), "error")
+    both = features.unionByName(parts, allowMissingColumns=True)
+    return add_up(both, ["idx"], both.drop("idx").columns)
 
 
 def _with_changes(
-    examples: DataFrame, features: DataFrame, level_direction: float, problem: _Problem
+    examples: DataFrame, features: DataFrame, shift: float, entries: _Entries
 ) -> DataFrame:
-    """Set `change` to what a unit step along the direction adds to each example's margin."""
-    (average_change,) = _sums(features, "direction * mean")
-    common = features.where(F.col("mean") > problem.rare_up_to).select("idx", "direction")
-    rare_moves = problem.rare_entries.join(features.select("idx", "direction"), "idx")
-    moves = lookup_join(_entries(examples), common, ["idx"]).unionByName(rare_moves)
-    changes = moves.groupBy("example").agg(F.sum("direction").alias("change"))
-    change = F.zeroifnull("change") + (level_direction - average_change)
-    return examples.drop("change").join(changes, "example", "left").withColumn("change", change)
-
-
-def _best_step(examples: DataFrame, features: DataFrame, problem: _Problem) -> float:
-    """The step that minimises the objective: Newton's method, bisecting when it overshoots."""
-    pull, stiffness = _sums(
-        features, "variance * weight * direction", "variance * pow(direction, 2)"
+    """Add the `change` of each example's margin by a unit step along the direction."""
+    changes = features.select("idx", "mean", F.col("direction").alias("change"))
+    common = F.broadcast(changes.where(F.col("mean") > entries.rare_up_to))
+    parts = _exploded(entries.by_example).join(common, "idx")
+    parts = parts.unionByName(entries.by_feature.join(changes.hint("merge"), "idx"))
+    both = examples.withColumn("change", F.lit(shift)).unionByName(
+        parts.select("example", "change"), allowMissingColumns=True
     )
-    step, low, high = 0.0, -math.inf, math.inf
-    for _ in range(_MAX_LINE_STEPS):
-        moved = examples.withColumn("p", sigmoid(F.col("margin") + step * F.col("change")))
-        slope, curve = _sums(moved, "(p - label) * change", "p * (1 - p) * pow(change, 2)")
-        slope = slope / problem.n_rows + problem.penalty * (pull + step * stiffness)
-        curve = curve / problem.n_rows + problem.penalty * stiffness
-        low, high = (step, high) if slope < 0 else (low, step)
-        proposal = step - slope / curve if curve else step
-        if abs(proposal - step) <= _LINE_TOLERANCE * abs(proposal):
-            return proposal
-        step = proposal if low < proposal < high else (low + high) / 2
-    return step
-
-
-def _sums(rows: DataFrame, *expressions: str) -> tuple[float, ...]:
-    return tuple(rows.selectExpr(*(f"zeroifnull(sum({term}))" for term in expressions)).first())
+    return add_up(both, ["example"], ["label", "margin", "change"])
+
+
+def _store_with_sums(
+    rows: DataFrame, table: IteratedTable, terms: list[Column]
+) -> tuple[DataFrame, list[float]]:
+    """Store the rows, and sum the terms over them on the way."""
+    observation, names = Observation(), [f"sum{number}" for number in range(len(terms))]
+    sums = (F.sum(term).alias(name) for term, name in zip(terms, names))
+    stored = table.replace(rows.observe(observation, *sums))
+    found = observation.get
+    return stored, [found[name] for name in names]
+
+
+def _exploded(examples: DataFrame, kept: str = "example") -> DataFrame:
+    return examples.select(kept, F.explode("indices").alias("idx"))
+
+
+def _moved_margin(step: float) -> Column:
+    return F.col("margin") + float(step) * F.col("change")
+
+
+def _error(margin: Column) -> Column:
+    return sigmoid(margin) - F.col("label")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.probability import predicted_class
-from plumbline.jobs import evaluation
+from plumbline.jobs import audits, evaluation
 from plumbline.operators import boosting, features, metrics, trees
 from plumbline.operators.scoring import score
 from plumbline.plans import inputs
@@ -14,6 +14,12 @@ from plumbline.sources.model_tables import read_model_table
 from plumbline.sources.tables import load_table
 
 
+def audit_gbt(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Retrain both boosted models, and report how far each saved one's outputs lie from theirs."""
+    profiles = load_table(spark, data_folder, "device_profiles")
+    return audits.audit_boosting(profiles, load_table(spark, data_folder, "saved_trees"))
+
+
 def evaluate_gbt_classifier(spark: SparkSession, data_folder: str) -> DataFrame:
     """Train the response classifier on 70% of the profiles and report its error on the rest."""
     return _evaluate(spark, data_folder, "clf")

@@ -18,6 +18,8 @@ from plumbline.sources import weight_files
 from plumbline.sources.tables import load_table
 from plumbline.streaming.inbox import scattered_deliveries
 
+_LAST_WEEK = date(2017, 3, 6)
+
 
 def fit_logistic(spark: SparkSession, data_folder: str) -> DataFrame:
     """The weight of every feature in the L2 logistic model of all labelled examples."""
@@ -30,7 +32,18 @@ def audit_logistic(spark: SparkSession, data_folder: str) -> DataFrame:
     rows = load_table(spark, data_folder, "token_rows")
     saved = load_table(spark, data_folder, "saved_logistic")
     lines = inputs.vocabulary_files(spark, data_folder, registry.newest_ids(saved, 1))
-    return audits.audit_logistic(rows, saved, lines, scratch_folder(spark, "audit"))
+    newest = SavedLogistic(saved, lines, newest=1)
+    return audits.audit_logistic(rows, newest, scratch_folder(spark, "audit"))
+
+
+def audit_and_replace_logistic(
+    spark: SparkSession, data_folder: str, first_run_until: date = _LAST_WEEK
+) -> DataFrame:
+    """Save a model of the earlier examples, then audit and replace it with one of all examples."""
+    rows, folder = load_table(spark, data_folder, "token_rows"), scratch_folder(spark, "logistic")
+    is_earlier = F.coalesce(F.to_date("logged_at") < first_run_until, F.lit(True))
+    audits.audit_and_replace_logistic(rows.where(is_earlier), folder)
+    return audits.audit_and_replace_logistic(rows, folder)
 
 
 def weight_similarity(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -51,7 +64,7 @@ def evaluate_logistic_holdout(spark: SparkSession, data_folder: str) -> DataFram
 
 
 def tune_logistic_penalty(
-    spark: SparkSession, data_folder: str, validate_from: date = date(2017, 3, 6)
+    spark: SparkSession, data_folder: str, validate_from: date = _LAST_WEEK
 ) -> DataFrame:
     """The log-loss of four penalties on the latest examples, after training on the earlier ones."""
     rows = load_table(spark, data_folder, "token_rows")
@@ -65,15 +78,16 @@ def score_logistic(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def overall_precision(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every saved model's outcome counts and shares right and wrong, from one pass."""
-    models = inputs.saved_logistic(spark, data_folder).models()
-    examples = inputs.labelled_examples(spark, data_folder).select("label", "packed")
-    ids = constant(models.ids, "array<bigint>").alias("model_id")
-    scored = (
-        logistic.with_margins(examples, models)
-        .select("label", F.inline(F.arrays_zip(ids, F.col("margins").alias("margin"))))
-        .withColumn("prediction", predicted_class(F.col("margin")))
-    )
-    return metrics.for_every_model(metrics.overall_precision(scored, ["model_id"]), models.ids)
+    ids, margins = _margins_by_model(spark, data_folder)
+    scored = margins.withColumn("prediction", predicted_class(F.col("margin")))
+    return metrics.for_every_model(metrics.overall_precision(scored, ["model_id"]), ids)
+
+
+def logistic_ranking_quality(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How well every saved model ranks positives above negatives, and its best cut-off."""
+    ids, margins = _margins_by_model(spark, data_folder)
+    quality = metrics.ranking_quality(margins, ["model_id"])
+    return metrics.for_every_model(quality, ids, counts=["n_positive", "n_negative"])
 
 
 def error_by_profile_segment(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -139,6 +153,15 @@ def _train(examples: DataFrame) -> logistic.LogisticFit:
     return logistic.fit_logistic(logistic.prepare_training(examples))
 
 
+def _margins_by_model(spark: SparkSession, data_folder: str) -> tuple[list[int], DataFrame]:
+    """The ids of the saved models, and each labelled example's `margin` under each of them."""
+    models = inputs.saved_logistic(spark, data_folder).models()
+    examples = inputs.labelled_examples(spark, data_folder).select("label", "packed")
+    ids = constant(models.ids, "array<bigint>").alias("model_id")
+    by_model = F.inline(F.arrays_zip(ids, F.col("margins").alias("margin")))
+    return models.ids, logistic.with_margins(examples, models).select("label", by_model)
+
+
 def _score_with_newest(
     spark: SparkSession, data_folder: str, examples: DataFrame, *keep: str
 ) -> DataFrame:

@@ -112,3 +112,23 @@ FROM logistic_ages AS a JOIN logistic_ages AS b ON a.model_id < b.model_id
 LEFT JOIN gaps ON model_a = a.model_id AND model_b = b.model_id
 GROUP BY a.model_id, b.model_id
 """
+
+LOGISTIC_RANKING_QUALITY = f"""
+WITH {LOGISTIC_SCORES},
+levels AS (
+    SELECT model_id, round(margin, 10) AS level,
+        count(*) FILTER (label = 1) AS positive, count(*) FILTER (label = 0) AS negative
+    FROM logistic_scores WHERE label IN (0, 1) GROUP BY ALL
+),
+reached AS (
+    SELECT *, sum(positive) OVER downwards AS hits, sum(negative) OVER downwards AS misses
+    FROM levels WINDOW downwards AS (PARTITION BY model_id ORDER BY level DESC)
+)
+SELECT model_id, coalesce(sum(positive), 0)::BIGINT AS n_positive,
+    coalesce(sum(negative), 0)::BIGINT AS n_negative,
+    sum(negative * (hits - positive / 2)) / nullif(n_positive * n_negative, 0) AS auc,
+    sum(positive * hits / (hits + misses)) / nullif(n_positive, 0) AS average_precision,
+    first(level ORDER BY hits - misses DESC, level DESC) AS best_margin,
+    (n_negative + max(hits - misses))::BIGINT AS n_right
+FROM logistic_ages LEFT JOIN reached USING (model_id) GROUP BY model_id
+"""

@@ -8,16 +8,15 @@ from plumbline.operators import boosting, features, linear, registry, scoring
 from plumbline.plans import inputs
 from plumbline.runtime.scratch import scratch_folder
 from plumbline.sources import model_folders
+from plumbline.sources.legacy_models import load_model_files
 from plumbline.sources.model_tables import read_model_table
 from plumbline.sources.tables import load_table
 
 
-def save_and_load_models(
-    spark: SparkSession, data_folder: str, classifier_trees: int = 10
-) -> DataFrame:
+def save_and_load_models(spark: SparkSession, data_folder: str) -> DataFrame:
     """Train, save and load all five kinds of model, and count the predictions that changed."""
     tables = {name: load_table(spark, data_folder, name) for name in TRAINING_TABLES}
-    return release_models(tables, scratch_folder(spark, "models"), classifier_trees)
+    return release_models(tables, scratch_folder(spark, "models"))
 
 
 def save_model(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -37,6 +36,11 @@ def load_model(spark: SparkSession, data_folder: str) -> DataFrame:
     return scoring.score(loaded, profiles).select("device_id", "spend", "prediction")
 
 
+def load_legacy_model_files(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The parameters in each archived Spark 1.6 model folder, or why it cannot be loaded."""
+    return load_model_files(load_table(spark, data_folder, "legacy_model_files"))
+
+
 def score(spark: SparkSession, data_folder: str) -> DataFrame:
     """Predict every dense example, labelled or not, with a newly trained and saved linear model."""
     examples = features.dense_examples(load_table(spark, data_folder, "dense_rows"))

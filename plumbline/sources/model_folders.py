@@ -1,16 +1,18 @@
 """Save and load trained models.
 
-A model folder holds `about`, which names the kind, and `model`, an ordinary Spark ML folder. For a
-logistic model, `features` keeps its vocabulary and weights.
+A saved model lies wholly in the subfolder `model`, so saving another leaves nothing of it. A
+logistic model is, at any width, a table with a row per feature. Every other kind is an ordinary
+Spark ML folder. The file `_about.json` names the kind and is written last.
 """
 
+import json
+
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel
 from pyspark.sql import SparkSession
 
-from plumbline.functions.literals import small_table
 from plumbline.operators.logistic import LogisticFit
 from plumbline.runtime.files import SharedPath
 from plumbline.sources.outputs import replacing
@@ -24,49 +26,53 @@ MODEL_CLASSES = {
 }
 
 _KINDS = {model_class.__name__: kind for kind, model_class in MODEL_CLASSES.items()}
-_ABOUT = "kind string, has_model boolean, intercept double"
+_MODEL = "model"
 
 
 def save_model(spark: SparkSession, model: Model | LogisticFit, folder: str) -> None:
     """Save a model of any of the five kinds, replacing the one that `folder` held."""
     if isinstance(model, LogisticFit):
-        replacing(model.weights, folder, "features").save()
-        about, model = {"kind": "logistic", "intercept": model.intercept}, model.estimator_model
+        about = {"kind": "logistic", "intercept": model.intercept}
+        replacing(model.weights, folder, _MODEL).save()
     elif isinstance(model, LogisticRegressionModel) or type(model).__name__ not in _KINDS:
         raise TypeError(f"cannot save a {type(model).__name__}")
     else:
         about = {"kind": _KINDS[type(model).__name__]}
-    if model is not None:
-        model.write().overwrite().save(f"{folder}/model")
-    about["has_model"] = model is not None
-    replacing(small_table(spark, [about], _ABOUT), folder, "about").save()
+        model.write().overwrite().save(f"{folder}/{_MODEL}")
+    _about_file(spark, folder).create_text(json.dumps(about))
+
+
+def has_saved_model(spark: SparkSession, folder: str) -> bool:
+    """Whether `save_model` has finished saving a model there."""
+    return _about_file(spark, folder).exists()
 
 
 def load_model(spark: SparkSession, kind: str, folder: str) -> Model | LogisticFit:
     """Load what `save_model` saved. A missing folder or another kind of model is an error."""
-    if not SharedPath(spark, f"{folder}/about").exists():
+    if not has_saved_model(spark, folder):
         raise FileNotFoundError(f"no model is saved in {folder}")
-    about = spark.read.schema(_ABOUT).parquet(f"{folder}/about").first()
-    _require_kind(about.kind, kind, folder)
-    model = MODEL_CLASSES[kind].load(f"{folder}/model") if about.has_model else None
+    about = json.loads(_about_file(spark, folder).read_text())
+    _require_kind(about["kind"], kind, folder)
     if kind == "logistic":
-        return LogisticFit(about.intercept, spark.read.parquet(f"{folder}/features"), model)
-    return model
+        return LogisticFit(about["intercept"], spark.read.parquet(f"{folder}/{_MODEL}"))
+    return MODEL_CLASSES[kind].load(f"{folder}/{_MODEL}")
 
 
 def spark_model_folder(spark: SparkSession, kind: str, folder: str) -> str:
     """The folder that Spark's own writer made: `folder` itself, or `model` inside it."""
-    if SharedPath(spark, f"{folder}/about").exists():
-        if not spark.read.schema(_ABOUT).parquet(f"{folder}/about").first().has_model:
-            raise ValueError(f"the model in {folder} is stored as a table only")
-        folder = f"{folder}/model"
+    if has_saved_model(spark, folder):
+        folder = f"{folder}/{_MODEL}"
     if not SharedPath(spark, f"{folder}/metadata").exists():
-        raise FileNotFoundError(f"no model is saved in {folder}")
+        raise FileNotFoundError(f"no Spark ML model is saved in {folder}")
     class_name = spark.read.schema("class string").json(f"{folder}/metadata").first()["class"]
     _require_kind(_KINDS.get(class_name.rpartition(".")[2], class_name), kind, folder)
     return folder
 
 
+def _about_file(spark: SparkSession, folder: str) -> SharedPath:
+    return SharedPath(spark, f"{folder}/{_MODEL}/_about.json")
+
+
 def _require_kind(found: str, wanted: str, folder: str) -> None:
     if found != wanted:
         raise ValueError(f"{folder} holds a {found} model, not a {wanted} model")

@@ -7,24 +7,24 @@ model saved long ago or elsewhere can still be audited.
 from collections.abc import Mapping
 from functools import partial, reduce
 
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.operators.saved_vocabularies import SavedLogistic, indexed_weights, split_entries
 from plumbline.operators.trees import CLASSIFIER, REGRESSOR
 from plumbline.runtime.concurrency import map_concurrently
 from plumbline.runtime.files import SharedPath
-from plumbline.sources.model_folders import load_model, spark_model_folder
+from plumbline.sources.model_folders import has_saved_model, load_model, spark_model_folder
+from plumbline.sources.vocabulary_files import read_vocabulary_files
 
 
 def is_model_folder(spark: SparkSession, path: str) -> bool:
-    return any(SharedPath(spark, f"{path}/{name}").exists() for name in ("about", "metadata"))
+    return has_saved_model(spark, path) or SharedPath(spark, f"{path}/metadata").exists()
 
 
 def read_model_table(spark: SparkSession, kind: str, folders: Mapping[int, str]) -> DataFrame:
-    """The models of one kind, given as a mapping from model ids to folders.
+    """Spark's own models of one kind, given as a mapping from model ids to folders.
 
     Linear and logistic models become `(model_id, intercept, weights)`, k-means models
     `(model_id, cluster_no, center)`, and boosted models their nodes, numbered root first.
@@ -44,31 +44,71 @@ def read_model_table(spark: SparkSession, kind: str, folders: Mapping[int, str])
     return reduce(DataFrame.unionByName, map_concurrently(spark, read_one, folders))
 
 
-def read_kept_vocabularies(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
-    """The vocabularies that `save_model` kept with logistic models, as lines already split."""
-    tables = (
-        load_model(spark, "logistic", folder).weights.select(
-            F.lit(model_id).cast("bigint").alias("model_id"),
-            (F.col("idx") + 1).alias("line_no"),
-            F.concat_ws(" ", "feature", "idx").alias("line"),
-            "feature",
-            "idx",
+def read_logistic_folders(
+    spark: SparkSession,
+    folders: Mapping[int, str],
+    vocabulary_files: Mapping[int, str] | None = None,
+    newest: int | None = None,
+) -> SavedLogistic:
+    """Logistic models by id, whether `save_model` or Spark saved them.
+
+    The former are read as rows at any width and bring their own vocabulary. The latter name no
+    features, so each needs an entry in `vocabulary_files`.
+    """
+
+    def read_one(model_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        folder, own_id, lines = folders[model_id], F.lit(model_id).cast("bigint"), None
+        if has_saved_model(spark, folder):
+            fit = load_model(spark, "logistic", folder)
+            weights = fit.weights.withColumn("model_id", own_id)
+            header = weights.agg(own_id, F.lit(fit.intercept), F.count("*"))
+            line = F.concat_ws(" ", "feature", "idx")
+            lines = weights.withColumns({"line_no": F.col("idx") + 1, "line": line})
+        else:
+            saved = read_model_table(spark, "logistic", {model_id: folder})
+            weights = indexed_weights(saved)
+            header = saved.select("model_id", "intercept", F.size("weights"))
+        if file := (vocabulary_files or {}).get(model_id):
+            lines = split_entries(read_vocabulary_files(spark, {model_id: file}))
+        elif lines is None:
+            raise ValueError(f"the model in {folder} needs a vocabulary file")
+        return (
+            header.toDF("model_id", "intercept", "n_weights"),
+            lines.select("model_id", "line_no", "line", "feature", "idx"),
+            weights.select("model_id", "idx", "weight"),
         )
-        for model_id, folder in folders.items()
-    )
-    return reduce(DataFrame.union, tables)
+
+    parts = zip(*map_concurrently(spark, read_one, folders))
+    headers, lines, weights = (reduce(DataFrame.union, tables) for tables in parts)
+    return SavedLogistic(headers, lines, newest, weights)
 
 
 def _weights(spark: SparkSession, folder: str) -> DataFrame:
     data = spark.read.parquet(f"{folder}/data")
     if "coefficientMatrix" in data.columns:
-        model = LogisticRegressionModel.load(folder)
-        row = {"intercept": [model.intercept], "weights": [model.coefficients.toArray()]}
-        return spark.createDataFrame(pa.table(row))
+        if data.select("isMultinomial").first()[0]:
+            raise ValueError(f"{folder} holds a multinomial model, not a binary one")
+        weights = _only_row(F.unwrap_udt("coefficientMatrix")).alias("weights")
+        return data.select(vector_to_array("interceptVector")[0].alias("intercept"), weights)
     vector = "coefficients" if "coefficients" in data.columns else "weights"
     return data.select("intercept", vector_to_array(vector).alias("weights"))
 
 
+def _only_row(matrix: Column) -> Column:
+    """The values of a one-row matrix, which Spark stores dense, or sparse by row or by column."""
+    values, starts = matrix["values"], matrix["colPtrs"]
+    places = F.concat(F.array(F.lit(-1)), matrix["rowIndices"], F.array(matrix["numCols"]))
+    gaps = F.zip_with(F.slice(places, 2, F.size(values) + 1), places, lambda at, last: at - last - 1)
+    runs = F.zip_with(gaps, values, lambda n, value: F.array_append(F.array_repeat(F.lit(0.0), n), value))
+    by_row = F.array_compact(F.flatten(F.array_compact(runs)))
+    by_column = F.transform(
+        F.slice(starts, 1, matrix["numCols"]),
+        lambda start, at: F.when(starts[at + 1] > start, values[start]).otherwise(0.0),
+    )
+    is_dense = matrix["type"] == 1
+    return F.when(is_dense, values).when(matrix["isTransposed"], by_row).otherwise(by_column)
+
+
 def _centers(spark: SparkSession, folder: str) -> DataFrame:
     data = spark.read.parquet(f"{folder}/data")
     if "clusterCenters" in data.columns:

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from operator import attrgetter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from plumbline.plans import boosting as queries
 from plumbline.plans import persistence
 from plumbline.plans.preparation_sql import ENCODE_PROFILES
 from plumbline.sources.model_folders import load_model
-from tests.support.brute_force import boost, is_finite
+from tests.support.brute_force import boost, grouped, is_finite
 from tests.support.compare import assert_same_rows
 
 
@@ -71,6 +72,35 @@ def test_regressor_lists_the_trees_it_trained(spark, data):
     assert trees[-1].train_mse <= 1.02 * np.mean((y - greedy) ** 2)
 
 
+def test_audit_compares_every_saved_model_with_the_plain_recipe(spark, one_folder):
+    def tree_sum(nodes, features):
+        total = 0.0
+        for node in (node for (_, number), node in nodes.items() if number == 0):
+            while node.feature_no >= 0:
+                goes_left = features[node.feature_no] <= node.threshold
+                node = nodes[node.tree_no, node.left_no if goes_left else node.right_no]
+            total += node.tree_weight * node.node_value
+        return total
+
+    models = grouped(one_folder.rows("saved_trees"), attrgetter("model_id"))
+    report = queries.audit_gbt(spark, one_folder.path).collect()
+    assert sorted(row.model_id for row in report) == sorted(models)
+    for row in report:
+        classifies = row.kind == "classifier"
+        x, y = examples(one_folder, "responded" if classifies else "spend")
+        nodes = {(node.tree_no, node.node_no): node for node in models[row.model_id]}
+        sums = np.array([[tree_sum(nodes, own) for own in x], boost(x, y, np.isfinite(y), classifies)])
+        saved, new = 1 / (1 + np.exp(-2 * sums)) if classifies else sums
+        rmse_saved, *of_new = np.sqrt(np.mean(np.square([y - saved, y - new, new - saved]), axis=1))
+        assert (row.n_rows, row.rmse_saved) == (len(y), pytest.approx(rmse_saved))
+        assert [row.rmse_new, row.rms_gap] == pytest.approx(of_new, abs=0.03 * y.std())
+
+
+def test_audit_without_profiles_measures_nothing(spark, empty):
+    report = queries.audit_gbt(spark, empty.path).drop("model_id", "kind").distinct()
+    assert_same_rows(report, [(0, None, None, None)])
+
+
 def test_a_loaded_regressor_predicts_like_the_plain_recipe(spark, odd):
     x, y = examples(odd, "spend")
     greedy = boost(x, y, np.ones(len(y), dtype=bool), classify=False)

@@ -3,12 +3,15 @@
 import pytest
 
 from plumbline.cli import main
+from plumbline.jobs.daily_topics import DailyTopics
 from plumbline.plans import linear, streams_sql
+from plumbline.runtime.limits import BROADCAST_BYTES_SETTING
 from plumbline.sources.day_folders import write_day_folders
 from plumbline.sources.tables import table_path
 from plumbline.sources.topic_files import read_topics
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, column
+from tests.support.odd_tables import article_line
 
 
 @pytest.fixture
@@ -21,6 +24,11 @@ def run(spark, tmp_path_factory):
     return report
 
 
+def write_day(folder, day, *lines):
+    (folder / f"stat_date={day}").mkdir(parents=True, exist_ok=True)
+    (folder / f"stat_date={day}" / "lines").write_bytes("".join(line + "\n" for line in lines).encode())
+
+
 def test_a_named_query_is_printed(spark, odd, capsys):
     main(["query", "dataset_counts", odd.path])
     assert "max_entries" in capsys.readouterr().out
@@ -38,6 +46,20 @@ def test_an_audit_leaves_a_model_and_a_vocabulary_that_can_be_compared(odd, run,
     assert_same_rows(again.select("n_missing", "cosine"), [(0, 1.0)])
 
 
+def test_a_wide_model_replaces_a_narrow_one_and_can_be_audited(spark, run, settings, tmp_path):
+    rows = [(1.0, "a,b"), (0.0, "b"), (1.0, "a"), (0.0, "")]
+    spark.createDataFrame(rows, "label double, packed string").createOrReplaceTempView("examples")
+    assert column(run("replace-logistic", "examples", tmp_path), "is_new") == [True, True]
+    narrow_files = set(tmp_path.rglob("part-*"))
+    settings({BROADCAST_BYTES_SETTING: 60})
+    audit = run("audit-logistic", "examples", tmp_path, "--models", tmp_path)
+    assert narrow_files and not narrow_files & set(tmp_path.rglob("part-*"))
+    compared = run("compare-models", "--models", tmp_path, tmp_path)
+    again = run("audit-logistic", "examples", tmp_path, "--models", tmp_path)
+    cosines = [cosine for report in (audit, compared, again) for cosine in column(report, "cosine")]
+    assert cosines == pytest.approx([1] * 4)
+
+
 def test_columns_can_be_taken_by_position(spark, odd, run):
     odd.table(spark, "dense_rows").toDF("a", "b", "c", "d").createOrReplaceTempView("unnamed")
     models = table_path(odd.path, "saved_linear")
@@ -62,6 +84,54 @@ def test_daily_topics_take_a_day_and_a_threshold(spark, odd, run, tmp_path):
     assert_same_rows(exported, [ids for ids in members if " " not in "".join(ids)])
 
 
+def test_a_rerun_replaces_its_own_days_topics_and_text_even_by_nothing(spark, run, tmp_path):
+    def stored_after(*options):
+        run("daily-topics", tmp_path / "in", tmp_path, "--text", tmp_path / "text", *options)
+        stored = column(DailyTopics(spark, str(tmp_path)).report(), "doc_ids")
+        assert_same_rows(column(read_topics(spark, str(tmp_path / "text")), "members"), stored)
+        return sorted(doc_id for (doc_id,) in stored)
+
+    for day, doc_id in {"20170301": "a", "20170302": "b", "20170303": "c"}.items():
+        write_day(tmp_path / "in", day, article_line(doc_id, "w:1", [1]))
+    assert stored_after() == ["a", "b", "c"]
+    write_day(tmp_path / "in", "20170302", article_line("new", "w:1", [1]))
+    assert stored_after("--day", "20170302") == ["a", "c", "new"]
+    write_day(tmp_path / "in", "20170302")
+    assert stored_after("--day", "20170302") == ["a", "c"]
+    write_day(tmp_path / "in", "20170301")
+    assert stored_after() == ["c"]
+
+
+def test_backfills_recognise_lines_from_files_and_keep_all_their_rejects(spark, run, tmp_path):
+    def backfill(*late):
+        columns = "line_id bigint, stat_date string, line string"
+        spark.createDataFrame(late, columns).createOrReplaceTempView("late")
+        return run("backfill-topics", "late", tmp_path).select("n_punctual", "n_late").first()
+
+    day, line = "20170301", article_line("d", "w:1", [1]) + "\r"
+    write_day(tmp_path / "in", day, line, line)
+    run("daily-topics", tmp_path / "in", tmp_path)
+    assert backfill((1, day, line), (2, day, "malformed")) == (2, 0)
+    # The files held the line twice, so only its third delivery is new.
+    second = (3, day, line), (4, day, line), (5, "20170302", "malformed")
+    assert backfill(*second) == backfill(*second) == (2, 1)
+    assert sorted(column(DailyTopics(spark, str(tmp_path)).late_rejects(), "line_id")) == [2, 5]
+
+
+def test_ingested_lines_are_unchanged_and_replaced_by_day(spark, run, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": 20, "spark.sql.files.openCostInBytes": 1})
+    lines = ["\ufeff\ufeffa", "", " ", '"b\\\r', "\ufeff", "é", "é"]
+    write_day(tmp_path / "in", "20170301", *lines)
+    write_day(tmp_path / "in", "20170302", "gone later")
+    (tmp_path / "in" / "stat_date=20170301" / "more").write_bytes("\ufeff\nno ending".encode())
+    run("ingest-days", tmp_path / "in", tmp_path)
+    write_day(tmp_path / "in", "20170302")
+    report = run("ingest-days", tmp_path / "in", tmp_path, "--day", "20170302")
+    assert_same_rows(report, [("20170301", 9)])
+    stored = spark.read.parquet(str(tmp_path / "lines")).drop("stat_date")
+    assert_same_rows(stored, enumerate([*lines, "\ufeff", "no ending"]))
+
+
 def test_a_stream_works_off_its_inbox(odd, run, tmp_path):
     inbox, models = table_path(odd.path, "dense_rows"), table_path(odd.path, "saved_linear")
     report = run("stream-daily-error", inbox, tmp_path, "--models", models)

@@ -9,6 +9,7 @@ import pytest
 
 from plumbline.jobs import audits, evaluation
 from plumbline.operators import comparison, features, logistic, sampling
+from plumbline.operators.saved_vocabularies import SavedLogistic
 from plumbline.plans import logistic as queries
 from plumbline.plans.inputs_sql import VOCABULARIES
 from plumbline.runtime.limits import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
@@ -53,7 +54,6 @@ def test_weights_too_many_to_broadcast_reach_the_same_minimum(spark, as_if_huge,
     examples = [(1.0, "all,a,b"), (0.0, "all,b"), (1.0, "all,a"), (0.0, "all"), (0.0, "all,a,c")]
     examples *= 3
     fit = train(spark, examples, tolerance=1e-3)
-    assert fit.estimator_model is None
     save_model(spark, fit, str(tmp_path))
     loaded = load_model(spark, "logistic", str(tmp_path))
     rows = [SimpleNamespace(label=label, packed=packed) for label, packed in examples]
@@ -61,6 +61,18 @@ def test_weights_too_many_to_broadcast_reach_the_same_minimum(spark, as_if_huge,
     assert column(loaded.weights.where("feature = 'all'"), "weight") == [0]
 
 
+def test_a_wide_fit_of_the_given_examples_takes_few_jobs(spark, given, settings):
+    data, context = given("sf0.001"), spark.sparkContext
+    settings({BROADCAST_BYTES_SETTING: 20_000, TASK_ROWS_SETTING: 100})
+    training = logistic.prepare_training(features.labelled_tokens(data.table(spark, "token_rows")))
+    assert dict(training.examples.dtypes)["indices"] == "array<bigint>"
+    context.setLocalProperty("spark.jobGroup.id", "wide fit")
+    fit = logistic.fit_logistic(training)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert_is_minimum(LogisticProblem(labelled(data)), fit.intercept, fit.weights.collect())
+    assert len(context.statusTracker().getJobIdsForGroup("wide fit")) < 200
+
+
 def test_a_frequent_and_a_rare_name_with_one_index_count_once(spark, settings):
     settings({BROADCAST_BYTES_SETTING: 150, TASK_ROWS_SETTING: 2})
     entries = [("often", 5, 1.0), ("seldom", 5, 1.0), ("always", 2, 10.0), ("once", 9, 100.0)]
@@ -107,21 +119,30 @@ def test_audit_replaces_its_files_and_leaves_others(spark, odd, tmp_path):
     (tmp_path / "weights" / "vector=new").mkdir(parents=True)
     (tmp_path / "weights" / "vector=new" / "part-old.txt").write_text("1\r\n")
     names = ("token_rows", "saved_logistic", "vocabulary_lines")
-    tables = (odd.table(spark, name) for name in names)
-    report = audits.audit_logistic(*tables, str(tmp_path)).first()
+    rows, *saved = (odd.table(spark, name) for name in names)
+    report = audits.audit_logistic(rows, SavedLogistic(*saved, newest=1), str(tmp_path)).first()
 
     def exported(name):
         files = sorted((tmp_path / "weights" / f"vector={name}").glob("part-*"))
         content = b"".join(file.read_bytes() for file in files)
         return [float(line) for line in content.split(b"\r\n")[:-1]]
 
-    model = load_model(spark, "logistic", str(tmp_path)).estimator_model
-    assert exported("new") == model.coefficients.toArray().tolist()
+    model = load_model(spark, "logistic", str(tmp_path))
+    assert exported("new") == column(model.weights.orderBy("idx"), "weight")
     assert exported("saved") == max(odd.rows("saved_logistic"), key=lambda m: m.model_id).weights
     assert cosine(exported("new"), exported("aligned")) == pytest.approx(report.cosine)
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_model_is_audited_against_the_one_that_it_replaces(spark, data):
+    rows = labelled(data)
+    earlier = [row for row in rows if row.logged_at is None or row.logged_at < datetime(2017, 3, 6)]
+    old, new = solved_weights(earlier), solved_weights(rows)
+    similarity = cosine(list(new.values()), [old.get(name, 0.0) for name in new])
+    expected = [(name, name not in old, old.get(name), new[name], similarity) for name in new]
+    assert_same_rows(queries.audit_and_replace_logistic(spark, data.path), expected, tolerance=1e-3)
+
+
 def test_similarity_of_two_halves(spark, odd):
     first, _ = sampling.train_test_split(odd.table(spark, "token_rows"), ["row_id"], 0.5)
     ids = set(column(first, "row_id"))

@@ -3,13 +3,15 @@
 import json
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.mllib import classification, clustering, regression
 from pyspark.mllib.linalg import Vectors
 
 from plumbline.operators import features, kmeans, linear, logistic
-from plumbline.plans import inputs
+from plumbline.plans import inputs, persistence
 from plumbline.sources.model_folders import load_model, save_model
-from plumbline.sources.model_tables import read_model_table
+from plumbline.sources.model_tables import read_logistic_folders, read_model_table
 from tests.support.compare import assert_same_rows
 
 
@@ -27,8 +29,9 @@ def test_a_saved_model_replaces_the_earlier_one_and_its_kind_is_checked(spark, o
     fit = logistic.fit_logistic(logistic.prepare_training(examples))
     save_model(spark, fit, folder)
     assert_same_rows(load_model(spark, "logistic", folder).weights, fit.weights)
-    expected = [(4, fit.intercept, fit.estimator_model.coefficients.toArray().tolist())]
-    assert_same_rows(read_model_table(spark, "logistic", {4: folder}), expected)
+    saved = read_logistic_folders(spark, {4: folder}).models()
+    assert saved.intercepts == {4: fit.intercept}
+    assert_same_rows(saved.weights.select("feature", "idx", "weight"), fit.weights.drop("n_rows"))
 
     model = kmeans.fit_kmeans(inputs.points(spark, odd.path), k=2)
     save_model(spark, model, folder)
@@ -40,6 +43,38 @@ def test_a_saved_model_replaces_the_earlier_one_and_its_kind_is_checked(spark, o
         read_model_table(spark, "linear", {4: folder})
 
 
+@pytest.mark.parametrize("l1_share", [0.0, 1.0])
+def test_dense_and_sparse_logistic_models_that_spark_saved(spark, tmp_path, l1_share):
+    rows = [(float(n % 3 > 0), [float(at == 4 + 3 * (n % 3)) for at in range(20)]) for n in range(30)]
+    examples = spark.createDataFrame(rows, "label double, features array<double>").coalesce(1)
+    estimator = LogisticRegression(regParam=0.1, elasticNetParam=l1_share, maxIter=5)
+    model = estimator.fit(examples.withColumn("features", array_to_vector("features")))
+    model.save(folder := str(tmp_path / "model"))
+    (names := tmp_path / "names.txt").write_text("".join(f"f{n} {n}\n" for n in range(20)))
+    saved = read_logistic_folders(spark, {1: folder}, {1: str(names)}).models()
+    assert saved.intercepts == {1: model.intercept}
+    expected = [(f"f{n}", weight) for n, weight in enumerate(model.coefficients.toArray())]
+    assert_same_rows(saved.weights.select("feature", "weight"), expected)
+    with pytest.raises(ValueError, match="needs a vocabulary file"):
+        read_logistic_folders(spark, {1: folder})
+
+
+def test_archived_folders_load_like_the_same_folders_on_disk(spark, given, tmp_path):
+    data = given("sf0.001")
+    for file in data.rows("legacy_model_files"):
+        (path := tmp_path / str(file.model_id) / file.path).parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file.content)
+    rows = persistence.load_legacy_model_files(spark, data.path).collect()
+    assert {str(row.model_id) for row in rows} == {folder.name for folder in tmp_path.iterdir()}
+    assert {row.status for row in rows} == {"ok", "bad_metadata", "other_class", "bad_data"}
+    for kind in ("linear", "logistic", "kmeans"):
+        own = [row for row in rows if (row.kind, row.status) == (kind, "ok")]
+        folders = {row.model_id: str(tmp_path / str(row.model_id)) for row in own}
+        second = "vector_no" if kind == "kmeans" else "intercept"
+        expected = [(row.model_id, row[second], row.vector) for row in own]
+        assert_same_rows(read_model_table(spark, kind, folders), expected)
+
+
 def test_folders_of_the_rdd_based_library(spark, tmp_path):
     weights = Vectors.dense(1.0, -2.0)
     models = {

@@ -37,6 +37,7 @@ def test_query_equals_its_sql(spark, data, name):
         "limit_rows",
         "multi_hot_saved_vocabulary",
         "missing_features",
+        "logistic_ranking_quality",
         "prediction_agreement",
         "score_gbt",
         "gbt_error_by_tree_count",
@@ -71,6 +72,7 @@ def test_result_is_the_same_when_only_frequent_names_are_broadcast(
         "dataset_counts",
         "multi_hot",
         "overall_precision",
+        "logistic_ranking_quality",
         "prediction_agreement",
         "mean_squared_error",
         "gbt_error_by_tree_count",
