@@ -53,7 +53,12 @@ def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def attach(texts: DataFrame, facts: DataFrame) -> DataFrame:
-    """Left-join stored `facts` by `doc_id`. Texts that surely have none bypass the shuffle."""
+    """Left-join stored `facts` by `doc_id`.
+
+    If they are too many to broadcast, the texts that surely have none still bypass the shuffle.
+    """
+    if can_broadcast(facts):
+        return texts.join(F.broadcast(facts), "doc_id", "left")
     joined = among(texts, facts).join(facts, "doc_id", "left")
     others = _test_bitmap(texts, facts, "doc_id", "anti")
     return joined.unionByName(others, allowMissingColumns=True)
