@@ -31,6 +31,8 @@ def map_partitions(rows: DataFrame, function: Callable[[Batches], Results], sche
             batch = pa.RecordBatch.from_pydict(columns, arrow_schema)
             if batch.num_rows:
                 yield batch
+        # The worker lives on, and its next task may need its memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -77,7 +77,7 @@ def fit_ngram_model(texts: DataFrame, order: int, smoothing: Smoothing) -> Ngram
         vocabulary = count_words(texts)
         n_tokens = vocabulary.n_tokens
         n_shards = max(_MIN_SHARDS, shuffle_partitions(spark), n_tokens // _MAX_SHARD_TOKENS)
-        layout = Layout(vocabulary.codes, order, n_shards, 2 * (1 + n_tokens // n_shards))
+        layout = Layout(vocabulary.codes, order, n_shards, 1 + n_tokens // n_shards)
         counts = count_ngrams(texts, layout, by_context=smoothing.interpolated)
         words = context_counts(counts) if smoothing.interpolated else vocabulary.counts
         unigrams, rare = _unigram_probabilities(words, smoothing)

@@ -74,7 +74,8 @@ def gathered(parts: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list[
 
 
 def each_row(batches: Batches) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+    """The rows as dicts, copied out of their batch only one at a time."""
+    return (batch[n : n + 1].to_pylist()[0] for batch in batches for n in range(len(batch)))
 
 
 def map_shards(

@@ -31,7 +31,7 @@ from plumbline.runtime.limits import shuffle_partitions
 from plumbline.runtime.scratch import materialize, materialize_only, releasing_shuffles
 
 _MAX_COPY_TOKENS = 1 << 24
-_LOOKUP_TOKENS = 1 << 20
+_LOOKUP_TOKENS = 1 << 17
 
 
 class _Kind(IntEnum):
@@ -123,7 +123,8 @@ def _plan(model: NgramModel, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     def pack_entries(block: pa.RecordBatch) -> Results:
         shards, *columns = (column.to_numpy() for column in block.columns)
         for rows in equal_runs(shards):
-            packed = pack_doubles(*(column[rows] for column in columns))
+            by_key = rows.start + np.argsort(columns[0][rows])
+            packed = pack_doubles(*(column[by_key] for column in columns))
             yield {"shard": shards[rows][:1], "packed": [packed]}
 
     schema = "shard int, n_tokens bigint, keys array<bigint>"
@@ -199,4 +200,4 @@ def _by_document(scores: DataFrame) -> DataFrame:
 
 def _take(values: np.ndarray, found: np.ndarray, default: float) -> np.ndarray:
     """The values at the found places, and `default` at -1."""
-    return np.append(values, default)[found]
+    return np.where(found >= 0, values[found] if len(values) else 0.0, float(default))

@@ -26,12 +26,16 @@ _FIRST_RARE = MAX_FREQUENT + 2
 
 @dataclass(frozen=True)
 class Layout:
-    """A word's n-grams take one more of the `n_shards` for every `split_tokens` times it occurs."""
+    """Shards of equal size: all tokens, sorted by their words' ranks, cut every `shard_tokens`.
+
+    A word belongs to the shard where its tokens begin. One that has enough to fill a shard is
+    *split* over all that they reach into, and the rare words are scattered over the last ones.
+    """
 
     codes: WordCodes
     order: int
     n_shards: int
-    split_tokens: int
+    shard_tokens: int
 
     @property
     def boundary(self) -> int:
@@ -46,16 +50,17 @@ class Layout:
         return columns
 
     def is_split(self, previous: np.ndarray) -> np.ndarray:
-        return self.codes.counts(previous) >= self.split_tokens
+        return self.codes.counts(previous) >= self.shard_tokens
 
     def by_shard(self, windows: Windows) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard that gets any of the windows, with their places in ascending order."""
         word, previous = windows[:2]
-        shards = (scramble(previous) >> 2).view(np.int64)
-        split = np.flatnonzero(self.is_split(previous))
-        n_parts = 1 + self.codes.counts(previous[split]) // self.split_tokens
-        shards[split] += scramble(word[split]).view(np.int64) % n_parts
-        shards = (shards % self.n_shards).astype(np.min_scalar_type(self.n_shards))
+        positions, n_tokens = self.codes.token_ranges(previous)
+        is_rare = previous >= FIRST_FINGERPRINT
+        spread = np.flatnonzero(is_rare | self.is_split(previous))
+        deciding = np.where(is_rare[spread], previous[spread], word[spread])
+        positions[spread] += scramble(deciding).view(np.int64) % n_tokens[spread]
+        shards = (positions // self.shard_tokens).astype(np.min_scalar_type(self.n_shards))
         order = np.argsort(shards, kind="stable")
         return ((int(shards[order[run.start]]), order[run]) for run in equal_runs(shards[order]))
 
@@ -154,8 +159,14 @@ class CountShard:
 
 
 def places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value is among the distinct `keys`, or -1."""
-    return pd.Index(keys).get_indexer(wanted)
+    """Where each wanted value is among the ascending `keys`, or -1."""
+    found = np.full(len(wanted), -1)
+    if len(keys):
+        # Searching in ascending order is several times faster than jumping about.
+        order = np.argsort(wanted)
+        nearest = np.searchsorted(keys, wanted := wanted[order])
+        found[order] = np.where(keys.take(nearest, mode="clip") == wanted, nearest, -1)
+    return found
 
 
 def sequence_keys(words: Windows) -> np.ndarray:

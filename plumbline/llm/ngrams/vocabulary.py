@@ -51,13 +51,23 @@ class WordCodes:
     has_rare_words: bool
 
     def encode(self, fingerprints: np.ndarray) -> np.ndarray:
-        index, _ = self.frequent.value
+        index, _, _ = self.frequent.value
         ranks = index.get_indexer(fingerprints)
         return np.where(ranks >= 0, ranks, fingerprints if self.has_rare_words else len(index))
 
     def counts(self, codes: np.ndarray) -> np.ndarray:
         """The counts of frequent words, and 0 for all others."""
-        return self.frequent.value[1].take(codes, mode="clip")
+        _, counts, _ = self.frequent.value
+        return counts.take(codes, mode="clip")
+
+    def token_ranges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many tokens words of lower rank have, and how many each has itself.
+
+        All rare words count as one.
+        """
+        _, _, edges = self.frequent.value
+        starts = edges[:-1].take(codes, mode="clip")
+        return starts, edges[1:].take(codes, mode="clip") - starts
 
     def token_blocks(self, batches: Batches) -> Iterator[Tokens]:
         def encoded(block: pa.RecordBatch) -> Tokens:
@@ -105,7 +115,7 @@ def count_words(texts: DataFrame) -> Vocabulary:
 
     def count_tokens(batches: Batches) -> Results:
         blocks = (tokenize(block["text"]) for block in text_blocks(batches))
-        for _, fingerprints in gathered(blocks, 5 * _BLOCK_TOKENS):
+        for _, fingerprints in gathered(blocks, 3 * _BLOCK_TOKENS):
             yield dict(zip(("word", "count"), np.unique(fingerprints, return_counts=True)))
 
     def encode_words(batches: Batches) -> Results:
@@ -177,5 +187,7 @@ def _frequent_words(counts: DataFrame, spectrum: dict[int, int]) -> WordCodes:
             break
     table = counts.where(F.col("count") > highest_rare).toArrow()
     ranked = table.sort_by([("count", "descending"), ("word", "ascending")])
-    frequent = pd.Index(ranked["word"].to_numpy()), np.append(ranked["count"].to_numpy(), 0)
+    n_rare_tokens = sum(count * spectrum[count] for count in spectrum if count <= highest_rare)
+    edges = np.cumsum(np.concatenate([[0], ranked["count"], [n_rare_tokens]]))
+    frequent = pd.Index(ranked["word"].to_numpy()), np.append(ranked["count"], 0), edges
     return WordCodes(spark.sparkContext.broadcast(frequent), highest_rare > 0)
