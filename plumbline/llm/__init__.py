@@ -2,7 +2,8 @@
 
 Operators take a table of documents with a `doc_id` and a `text`. Unless one says otherwise:
 
-* A null text is an empty text, and texts are processed whole at any length.
+* A null text is an empty text, and texts are processed whole at any length. Bytes that are not
+  valid UTF-8 become U+FFFD.
 * A row without a `doc_id` is left out. Rows that share one are a single document, whose text is
   the greatest of theirs.
 * Columns that an operator does not name are ignored, whatever they are called.

@@ -21,7 +21,9 @@ Results = Iterator[Mapping[str, pa.Array | np.ndarray | list]]
 BLOCK_BYTES = 1 << 20
 
 
-def map_partitions(rows: DataFrame, function: Callable[[Batches], Results], schema: str) -> DataFrame:
+def map_partitions(
+    rows: DataFrame, function: Callable[[Batches], Results], schema: str
+) -> DataFrame:
     """Call `function` on each partition's stream of batches."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -59,6 +61,7 @@ def map_groups(
     """Shuffle by the integer `key` and call `function` on blocks of whole groups, sorted by it.
 
     Unlike `applyInArrow` this hands over many small groups at once. The caller bounds their size.
+    Within a group the rows come in any order, which a repeated task must not let show.
     """
 
     @wraps(function)

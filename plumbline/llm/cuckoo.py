@@ -13,7 +13,7 @@ _EMPTY = 0
 
 
 class CuckooFilter:
-    """Each member has a 16-bit fingerprint in one of two buckets, whose number is a power of two."""
+    """Each member has a 16-bit fingerprint in one of two buckets, out of a power of two."""
 
     def __init__(self, stored: bytes):
         self._slots = np.frombuffer(stored, "<u2").reshape(-1, _BUCKET_SLOTS).copy()

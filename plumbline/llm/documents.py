@@ -1,18 +1,16 @@
 """Select documents, and bring facts to them, while shuffling as little text as possible."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.operators.joins import among, surely_not_among
 from plumbline.runtime.limits import can_broadcast
 from plumbline.runtime.scratch import materialize
 
-# A bitmap is a table of at most this many 64-bit words, so it can always be broadcast.
-_BITMAP_WORDS = 1 << 20
-
 
 def document_texts(docs: DataFrame, *columns: str, keep_repeats: bool = False) -> DataFrame:
     """`doc_id` and `text`, never null, and the named columns; once per id unless `keep_repeats`."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
     rows = docs.select(F.col("doc_id").cast("bigint"), text, *columns)
     return rows.where("doc_id IS NOT NULL") if keep_repeats else one_row_per_id(rows)
 
@@ -26,24 +24,19 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     repeated = named.groupBy(key).count().where("count > 1").select(key)
     if not repeated.count():
         return named
-    repeated = materialize(repeated)
-    greatest = F.max_by(F.struct("*"), F.struct(content)).alias("row")
+    repeated, row = materialize(repeated), F.struct("*")
+    greatest = F.max_by(row, F.struct(content, F.to_json(row))).alias("row")
     chosen = only(named, repeated, key).groupBy(key).agg(greatest).select("row.*")
     return without(named, repeated, key).union(materialize(chosen))
 
 
-def among(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Without a shuffle, all rows whose integer `key` is in `wanted`, and possibly some others."""
-    return _test_bitmap(rows, wanted, key, "semi")
-
-
 def only(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Exactly the rows whose `key` is in the stored table `wanted`."""
+    """The rows whose `key` is in the stored table `wanted`."""
     return _test_keys(rows, wanted, key, "semi")
 
 
 def without(rows: DataFrame, unwanted: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Exactly the rows whose `key` is not in the stored table `unwanted`."""
+    """The rows whose `key` is not in the stored table `unwanted`."""
     return _test_keys(rows, unwanted, key, "anti")
 
 
@@ -59,9 +52,8 @@ def attach(texts: DataFrame, facts: DataFrame) -> DataFrame:
     """
     if can_broadcast(facts):
         return texts.join(F.broadcast(facts), "doc_id", "left")
-    joined = among(texts, facts).join(facts, "doc_id", "left")
-    others = _test_bitmap(texts, facts, "doc_id", "anti")
-    return joined.unionByName(others, allowMissingColumns=True)
+    joined = among(texts, facts, "doc_id").join(facts, "doc_id", "left")
+    return joined.unionByName(surely_not_among(texts, facts, "doc_id"), allowMissingColumns=True)
 
 
 def _test_keys(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
@@ -69,17 +61,3 @@ def _test_keys(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFr
     if can_broadcast(keys):
         keys = F.broadcast(keys)
     return rows.join(keys, rows[key] == keys["listed"], how)
-
-
-def _test_bitmap(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
-    def place(value: Column) -> tuple[Column, Column]:
-        number = value.cast("bigint")
-        word = F.pmod(F.xxhash64(F.shiftright(number, 6)), F.lit(_BITMAP_WORDS))
-        return word, number.bitwiseAND(63).cast("int")
-
-    word, bit = place(F.col(key))
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    bitmap = listed.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    word, bit = place(rows[key])
-    is_set = (word == bitmap["word"]) & (F.bit_get(bitmap["bits"], bit) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, how)

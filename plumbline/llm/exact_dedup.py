@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.documents import among, document_texts
+from plumbline.llm.documents import document_texts
 from plumbline.llm.words import WHITE_SPACE
-from plumbline.operators.joins import lookup_join
+from plumbline.operators.joins import among, lookup_join
 from plumbline.runtime.scratch import materialize
 
 
@@ -37,7 +37,8 @@ def exact_duplicates(docs: DataFrame, prefix_length: int = 64) -> DataFrame:
     for key in (["length"], ["length", "prefix"]):
         survivors = _in_groups(survivors, key).select(*outlines.columns)
     digest = F.unhex(F.sha2(text, 256)).alias("digest")
-    copies = _in_groups(materialize(among(texts, survivors).select("doc_id", digest)), ["digest"])
+    digests = materialize(among(texts, survivors, "doc_id").select("doc_id", digest))
+    copies = _in_groups(digests, ["digest"])
     keep_id = F.coalesce("keep_id", "doc_id")
     return outlines.join(copies, "doc_id", "left").select(
         "doc_id",

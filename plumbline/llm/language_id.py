@@ -38,7 +38,7 @@ def learn_profiles(docs: DataFrame, profile_size: int = PROFILE_SIZE) -> DataFra
 
     def count_by_language(block: pa.RecordBatch) -> Results:
         for lang in block["lang"].unique().to_pylist():
-            texts = _decoded(block["text"].filter(pc.equal(block["lang"], lang)))
+            texts = block["text"].filter(pc.equal(block["lang"], lang)).to_pylist()
             grams, counts = _count_grams(" ".join(texts), folding.value)
             yield {"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts}
 
@@ -91,7 +91,7 @@ def identify_languages(
         return names[saved.argmax()], saved.max() / (profile_size * len(profile))
 
     def identify_block(block: pa.RecordBatch) -> Results:
-        languages, scores = zip(*map(identify, _decoded(block["text"])))
+        languages, scores = zip(*map(identify, block["text"].to_pylist()))
         yield {"doc_id": block["doc_id"], "lang_pred": languages, "score": scores}
 
     schema = "doc_id bigint, lang_pred string, score double"
@@ -108,10 +108,6 @@ def _folding_table() -> np.ndarray:
     return table
 
 
-def _decoded(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
-
-
 def _count_grams(text: str, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a text in ascending order, and their counts."""
     folded = folding.take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<i4"))

@@ -26,15 +26,18 @@ from plumbline.runtime.scratch import materialize
 _IS_REPEATED = "n_documents > 1"
 _TABLES = ("references", "counts", "filters")
 _FILTER_SCHEMA = "shard int, slots binary"
+_RESULT_SCHEMA = (
+    "doc_id bigint, n_lines bigint, text string, dropped array<struct<no: int, line: string>>"
+)
 
 
 @dataclass(frozen=True)
 class LineIndex:
     """Which keys of at least `min_length` code points a set of documents holds.
 
-    `references` has a row per `key` and `doc_id`, and `counts` each key's `n_documents` and `owner`.
-    `filters` has a cuckoo filter per shard of the keys, holding those that repeat, so that all
-    other lines are let through without a look at the tables.
+    `references` has a row per `key` and `doc_id`, and `counts` each key's `n_documents` and its
+    `owner`. `filters` has a cuckoo filter per shard of the keys, holding those that repeat, so that
+    all other lines are let through without a look at the tables.
 
     An index never changes. `insert` and `delete` return a new one, which stores only what differs;
     `save` writes it out whole.
@@ -97,8 +100,7 @@ class LineIndex:
             .groupBy("doc_id")
             .agg(F.flatten(F.collect_list("line_numbers")).alias("line_numbers"))
         )
-        schema = "doc_id long, n_lines long, text string, dropped array<struct<no: int, line: string>>"
-        return map_texts(attach(texts, materialize(drops)), _drop_lines, schema)
+        return map_texts(attach(texts, materialize(drops)), _drop_lines, _RESULT_SCHEMA)
 
     def _exchange(self, leaving: DataFrame, added: DataFrame) -> "LineIndex":
         """Count again only the keys that lose or gain a reference, and patch the filters."""
@@ -125,7 +127,8 @@ def restore_lines(deduplicated: DataFrame) -> DataFrame:
     def restored(doc: dict) -> str:
         dropped = {entry["no"]: entry["line"] for entry in doc["dropped"]}
         kept = iter(doc["text"].split("\n"))
-        return "\n".join(dropped[no] if no in dropped else next(kept) for no in range(doc["n_lines"]))
+        lines = (dropped[no] if no in dropped else next(kept) for no in range(doc["n_lines"]))
+        return "\n".join(lines)
 
     def restore(block: pa.RecordBatch) -> Results:
         yield {"doc_id": block["doc_id"], "text": list(map(restored, block.to_pylist()))}
@@ -134,7 +137,7 @@ def restore_lines(deduplicated: DataFrame) -> DataFrame:
 
 
 def _line_keys(texts: DataFrame, n_shards: int, min_length: int) -> DataFrame:
-    """One row per document and `key`, with the key's `shard` and the `line_numbers` that have it."""
+    """One row per document and `key`, with its `shard` and the `line_numbers` that have it."""
 
     def hash_lines(block: pa.RecordBatch) -> Results:
         lines = pc.split_pattern(block["text"], "\n")
@@ -152,7 +155,8 @@ def _line_keys(texts: DataFrame, n_shards: int, min_length: int) -> DataFrame:
             shards = (_halves(rows["key"])[0] % n_shards).astype(np.int32)
             yield dict(zip(("doc_id", "key", "line_numbers"), rows.columns), shard=shards)
 
-    return map_texts(texts, hash_lines, "shard int, key binary, doc_id long, line_numbers array<int>")
+    schema = "shard int, key binary, doc_id bigint, line_numbers array<int>"
+    return map_texts(texts, hash_lines, schema)
 
 
 def _references(docs: DataFrame, n_shards: int, min_length: int) -> DataFrame:

@@ -75,7 +75,7 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights that repeat `cycle` over the sources in code point order, with null last."""
-    sources = one_row_per_id(docs).select("source").distinct()
+    sources = document_texts(docs, "source").select("source").distinct()
     numbered = number_rows(sources, [F.asc_nulls_last("source")], "place")
     weight = F.lit([float(weight) for weight in cycle])[F.col("place") % len(cycle)]
     return numbered.select("source", weight.alias("weight"))

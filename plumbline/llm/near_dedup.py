@@ -9,6 +9,7 @@
 5. Those that come close are confirmed on their full sets, and the links become components.
 
 Pairs exist only inside tasks. A tile passes on which documents must meet, or a spanning forest.
+Frequent keys are reduced before each shuffle, and adaptive execution splits their joins.
 """
 
 from fractions import Fraction
@@ -30,10 +31,10 @@ from plumbline.llm.batches import (
     map_texts,
 )
 from plumbline.llm.components import connected_components
-from plumbline.llm.documents import among, document_texts
+from plumbline.llm.documents import document_texts
 from plumbline.llm.words import utf8_bytes
 from plumbline.operators.batch_scoring import row_blocks, to_lists
-from plumbline.operators.joins import lookup_join
+from plumbline.operators.joins import among, lookup_join
 from plumbline.runtime.scratch import materialize, materialize_only, releasing_shuffles
 
 # Standard deviations above the mean signature distance of sets that are just similar enough. The
@@ -203,7 +204,8 @@ def _close_meetings(tiles: DataFrame, max_distance: int) -> DataFrame:
 
     found = map_groups(tiles, "tile", compare_signatures, "meeting bigint, doc_ids array<bigint>")
     guests = F.array_distinct(F.flatten(F.collect_set("doc_ids"))).alias("doc_ids")
-    return found.groupBy("meeting").agg(guests).select("meeting", F.explode("doc_ids").name("doc_id"))
+    meetings = found.groupBy("meeting").agg(guests)
+    return meetings.select("meeting", F.explode("doc_ids").alias("doc_id"))
 
 
 def _close_to(
@@ -226,7 +228,7 @@ def _close_to(
 def _confirmed_links(
     texts: DataFrame, meetings: DataFrame, shingle_words: int, threshold: Fraction
 ) -> DataFrame:
-    """Compare the full sets within each meeting, and link each to one that it is connected with."""
+    """Compare the full sets within each meeting, and link each to the smallest id it reaches."""
 
     def make_sets(block: pa.RecordBatch) -> Results:
         sets = minhash.shingle_sets(block["text"], shingle_words)
@@ -240,20 +242,19 @@ def _confirmed_links(
             common = minhash.intersection_sizes(sets[rows])
             union = np.add.outer(common.diagonal(), common.diagonal()) - common
             is_linked = common * threshold.denominator >= union * threshold.numerator
-            roots[rows] = doc_ids[rows][_first_connected(is_linked)]
+            roots[rows] = _smallest_connected(is_linked, doc_ids[rows])
         yield {"doc_id": doc_ids[roots != doc_ids], "other_id": roots[roots != doc_ids]}
 
-    sets = map_texts(among(texts, meetings), make_sets, "doc_id bigint, shingles binary")
+    sets = map_texts(among(texts, meetings, "doc_id"), make_sets, "doc_id bigint, shingles binary")
     guests = meetings.join(sets, "doc_id")
     return map_groups(guests, "meeting", compare_sets, "doc_id bigint, other_id bigint")
 
 
-def _first_connected(is_linked: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row that it is connected with."""
-    labels = np.arange(len(is_linked))
-    while ((lowest := np.where(is_linked, labels, len(labels)).min(axis=1)) < labels).any():
-        labels = lowest[lowest]
-    return labels
+def _smallest_connected(is_linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row of an adjacency matrix, the smallest of the `ids` that it is connected with."""
+    while ((lowest := np.where(is_linked, ids, ids.max()).min(axis=1)) < ids).any():
+        ids = lowest
+    return ids
 
 
 def _labelled(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:

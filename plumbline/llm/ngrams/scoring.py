@@ -142,7 +142,12 @@ def _plan(model: NgramModel, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _score_wave(
-    model: NgramModel, shards: DataFrame, copies: DataFrame, blocks: DataFrame, wave: int, waves: int
+    model: NgramModel,
+    shards: DataFrame,
+    copies: DataFrame,
+    blocks: DataFrame,
+    wave: int,
+    waves: int,
 ) -> DataFrame:
     """Store what the shards of one wave add to each document's score."""
     layout, interpolated, unigrams = model.layout, model.interpolated, model.unigrams

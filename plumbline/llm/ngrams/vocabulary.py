@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm.batches import Batches, Results, map_partitions, text_blocks
@@ -26,6 +26,7 @@ from plumbline.runtime.scratch import materialize
 
 MAX_FREQUENT = 1 << 20
 FIRST_FINGERPRINT = END = 1 << 62
+RANK_ORDER = [("count", "descending"), ("word", "ascending")]
 
 _BYTES_PER_FREQUENT_WORD = 128
 _BLOCK_TOKENS = 1 << 20
@@ -50,6 +51,14 @@ class WordCodes:
     frequent: Broadcast
     has_rare_words: bool
 
+    @classmethod
+    def of(cls, spark: SparkSession, ranked: pa.Table, spectrum: dict[int, int]) -> "WordCodes":
+        """Broadcast the frequent words, given as fingerprints and counts in `RANK_ORDER`."""
+        n_tokens = sum(count * n_words for count, n_words in spectrum.items())
+        edges = np.concatenate([[0], np.cumsum(ranked["count"]), [n_tokens]])
+        frequent = pd.Index(ranked["word"].to_numpy()), np.append(ranked["count"], 0), edges
+        return cls(spark.sparkContext.broadcast(frequent), len(ranked) < sum(spectrum.values()))
+
     def encode(self, fingerprints: np.ndarray) -> np.ndarray:
         index, _, _ = self.frequent.value
         ranks = index.get_indexer(fingerprints)
@@ -162,7 +171,8 @@ def additive_scores(vocabulary: Vocabulary, blocks: DataFrame, pseudo_count: flo
         .join(vocabulary.counts, "word")
         .select("doc_id", F.lit(0), F.lit(1), F.log10(1 + F.col("count") / pseudo_count))
     )
-    unknown = -math.log10(vocabulary.n_tokens / pseudo_count + sum(vocabulary.spectrum.values()) + 1)
+    n_words = sum(vocabulary.spectrum.values())
+    unknown = -math.log10(vocabulary.n_tokens / pseudo_count + n_words + 1)
     return (
         frequent.drop("rare")
         .union(rare)
@@ -185,9 +195,5 @@ def _frequent_words(counts: DataFrame, spectrum: dict[int, int]) -> WordCodes:
         if room < 0:
             highest_rare = count
             break
-    table = counts.where(F.col("count") > highest_rare).toArrow()
-    ranked = table.sort_by([("count", "descending"), ("word", "ascending")])
-    n_rare_tokens = sum(count * spectrum[count] for count in spectrum if count <= highest_rare)
-    edges = np.cumsum(np.concatenate([[0], ranked["count"], [n_rare_tokens]]))
-    frequent = pd.Index(ranked["word"].to_numpy()), np.append(ranked["count"], 0), edges
-    return WordCodes(spark.sparkContext.broadcast(frequent), highest_rare > 0)
+    frequent = counts.where(F.col("count") > highest_rare).toArrow()
+    return WordCodes.of(spark, frequent.sort_by(RANK_ORDER), spectrum)

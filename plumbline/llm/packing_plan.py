@@ -29,8 +29,8 @@ def plan_sequences(histogram: np.ndarray) -> Plan:
         return Plan()
     bands = lengths if len(lengths) <= _MAX_CLASSES else (lengths - 1) * _MAX_CLASSES // capacity
     classes = np.split(lengths, np.flatnonzero(np.diff(bands)) + 1)
-    sizes = np.array([round(np.average(members, weights=histogram[members])) for members in classes])
-    demand = np.array([histogram[members].sum() for members in classes])
+    sizes = np.array([round(np.average(own, weights=histogram[own])) for own in classes])
+    demand = np.array([histogram[own].sum() for own in classes])
     return round_solution(solve_configurations(sizes, demand, capacity), classes, histogram)
 
 

@@ -73,7 +73,8 @@ def top_inner_products(
     Returns `query_id`, `rank` from 1, `vec_id` and `score`. Ties go to the smaller `vec_id`.
     """
     asked = materialize(_with_distances(queries, index.pivots))
-    n_query_blocks, n_index_blocks = (1 + rows.count() // block_rows for rows in (asked, index.table))
+    n_query_blocks = 1 + asked.count() // block_rows
+    n_index_blocks = 1 + index.table.count() // block_rows
 
     def tiled(rows: DataFrame, n_own: int, n_other: int, is_query: bool) -> DataFrame:
         own, other = F.pmod(F.hash("vec_id"), F.lit(n_own)), F.col("other")

@@ -38,7 +38,9 @@ def longest_previous_factors(positions: np.ndarray, shared: np.ndarray, least: i
     return longest * (longest >= least)
 
 
-def _shared_with_nearest_smaller(positions: np.ndarray, shared: np.ndarray, least: int) -> np.ndarray:
+def _shared_with_nearest_smaller(
+    positions: np.ndarray, shared: np.ndarray, least: int
+) -> np.ndarray:
     """Find every suffix's previous smaller position at once, by pointer jumping."""
     nearest, shared = np.arange(-1, len(positions) - 1), shared.copy()
     searching = np.flatnonzero(shared >= least)

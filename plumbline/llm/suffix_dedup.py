@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.anchors import RUN_COLUMNS, find_runs, n_anchor_places, narrow_run
 from plumbline.llm.batches import Results, map_groups, map_texts
-from plumbline.llm.documents import among, attach, document_texts
+from plumbline.llm.documents import attach, document_texts
 from plumbline.llm.suffix_arrays import longest_previous_factors, suffix_arrays
 from plumbline.llm.words import utf8_bytes
+from plumbline.operators.joins import among
 from plumbline.runtime.scratch import materialize, materialize_only, releasing_shuffles
 
 _NO_POSITION = np.iinfo(np.int64).max
@@ -78,7 +79,7 @@ def _repeated_windows(
         band = max(1, band // 16)
         runs = _narrowed(texts, crowded, window, band)
     matched = _match_suffixes(texts, reduce(DataFrame.union, to_sort), window, keep_first)
-    return reduce(DataFrame.union, [*repeated, matched])
+    return reduce(DataFrame.union, [*repeated, materialize(matched)])
 
 
 def _store_runs(docs: DataFrame, runs_of: Callable[[dict], Iterable[np.ndarray]]) -> DataFrame:
@@ -171,7 +172,7 @@ def _cut_spans(block: pa.RecordBatch) -> Results:
 
 def _texts_with(texts: DataFrame, runs: DataFrame) -> DataFrame:
     listed = F.collect_list(F.struct("core", "start", "n_windows", "lead")).alias("runs")
-    return among(texts, runs).join(runs.groupBy("doc_id").agg(listed), "doc_id")
+    return among(texts, runs, "doc_id").join(runs.groupBy("doc_id").agg(listed), "doc_id")
 
 
 def _ranges(runs: DataFrame, start: Column, end: Column) -> DataFrame:

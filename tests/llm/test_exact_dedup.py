@@ -33,3 +33,9 @@ def test_kept_documents_have_all_their_columns(odd_docs, odd_texts):
 
 def test_empty_table(no_docs):
     assert exact_duplicates(no_docs).count() == 0
+
+
+def test_invalid_bytes_count_as_replacement_characters(spark):
+    # The first text is corrupted on purpose.
+    docs = spark.sql("VALUES (1, string(x'61ff')), (2, 'a\ufffd') AS docs(doc_id, text)")
+    assert column(exact_duplicates(docs), "keep_id") == [1, 1]

@@ -22,7 +22,7 @@ def brute_force(text, profiles):
         return "und", 0.0
     own = profile(text)
     distance, lang = min(
-        (sum(abs(known.index(g) - rank) if g in known else SIZE for rank, g in enumerate(own)), lang)
+        (sum(abs(known.index(g) - at) if g in known else SIZE for at, g in enumerate(own)), lang)
         for lang, known in profiles.items()
     )
     return lang, 1 - distance / (SIZE * len(own))

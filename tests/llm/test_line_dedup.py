@@ -29,7 +29,7 @@ def test_lines_match_brute_force_and_can_be_restored(spark, request, huge):
     if huge:
         request.getfixturevalue("as_if_huge")
     # Nine and ten code points, a line that only its own document repeats, and one that all have.
-    text = "ééééééééé\néééééééééé\nown line {0}!\nown line {0}!\n\x0b A Frequent Line\r\nÉcole écoles"
+    text = "ééééééééé\néééééééééé\nown line {0}!\nown line {0}!\n\x0b A Hot Line\r\nÉcole écoles"
     rows = [*odd_rows(), *((1000 + n, text.format(n)) for n in range(50)), (2000, "école écoles")]
     docs = table(spark, rows)
     result = LineIndex.build(docs).deduplicate(docs)

@@ -3,8 +3,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from plumbline.llm.__main__ import main
 from plumbline.llm.mixing import cycled_weights, mix_sources, mixed_documents
-from tests.llm.corpora import table, words_of
+from tests.llm.corpora import given_folder, table, words_of
 from tests.support.compare import assert_same_rows, column
 
 
@@ -54,6 +55,16 @@ def test_odd_rows_and_large_tables(odd_docs, odd_texts, request):
     assert Counter(column(mixed, "doc_id")) == +Counter({row.doc_id: row.copies for row in rows})
 
 
+def test_the_production_mix_from_the_command_line(spark, tmp_path):
+    main(["source_mix", given_folder("sf0.01"), str(tmp_path / "mix")])
+    sources = spark.read.parquet(str(tmp_path / "mix")).toPandas().groupby("source")
+    sizes, targets = sources["size"].sum(), sources["target"].first()
+    rates = (targets / ([3, 1, 2] * len(sizes))[: len(sizes)])[targets < 2 * sizes]
+    assert targets.sum() == pytest.approx(1.5 * sizes.sum()) and (targets <= 2 * sizes).all()
+    assert rates.min() == pytest.approx(rates.max())
+    assert (abs(sources["taken"].sum() - targets) <= sources["size"].max() / 2).all()
+
+
 def test_tables_without_words(spark, no_docs):
     assert mix_sources(no_docs, cycled_weights(no_docs, [1])).count() == 0
     blank = mix_sources(table(spark, [(1, " ", None, "a")]), weights(spark, a=1))

@@ -36,7 +36,8 @@ def brute_force(texts, width):
 
     sets = {doc_id: shingles(words_of(text)) for doc_id, text in texts.items()}
     links = [(a, b) for a, b in combinations(sets, 2) if is_linked(sets[a], sets[b])]
-    return [(n, len(sets[n]), root, n == root) for n, root in smallest_reachable(sets, links).items()]
+    roots = smallest_reachable(sets, links)
+    return [(doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in roots.items()]
 
 
 def edited(seed, n_edits):
@@ -56,16 +57,12 @@ def test_components_match_brute_force(spark, width, block_rows):
     chain = [(2000 + n * 7 % 40, numbered_words("c", 10 * n, 10 * n + 100)) for n in range(40)]
     # Sets of 80 and of 79 shingles inside sets of 100: at the threshold, and just below it.
     sizes = [("at", 100), ("at", 80), ("below", 100), ("below", 79)]
-    edges = [(3000 + n, numbered_words(s, 0, size + width - 1)) for n, (s, size) in enumerate(sizes)]
+    edges = [(n, numbered_words(s, 0, size + width - 1)) for n, (s, size) in enumerate(sizes, 3000)]
     rows = odd_rows() + flood + chain + edges
     found = near_duplicates(table(spark, rows), width, block_rows=block_rows).collect()
     assert_same_rows(found, brute_force(texts_of(rows), width))
-    assert {row.doc_id for row in found if 2000 <= row.doc_id < 4000 and row.kept} == {
-        2000,
-        3000,
-        3002,
-        3003,
-    }
+    kept = {row.doc_id for row in found if 2000 <= row.doc_id < 4000 and row.kept}
+    assert kept == {2000, 3000, 3002, 3003}
 
 
 def test_given_documents_match_brute_force(spark):

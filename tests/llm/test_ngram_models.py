@@ -1,6 +1,7 @@
 """The sharded Katz and Kneser-Ney models against the same models held in dictionaries."""
 
 import math
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from plumbline.llm import queries
 from plumbline.llm.katz import fit_katz, score_documents
 from plumbline.llm.ngrams.packs import pack, pack_doubles, unpack, unpack_doubles
 from plumbline.llm.ngrams.smoothing import (
@@ -18,9 +20,10 @@ from plumbline.llm.ngrams.smoothing import (
     kneser_ney_discounts,
     unseen_words,
 )
+from plumbline.llm.ngrams.storage import load_ngram_model, save_ngram_model
 from plumbline.llm.quality import fit_kneser_ney, perplexities
 from plumbline.runtime.limits import BROADCAST_BYTES_SETTING
-from tests.llm.corpora import odd_rows, prose, table, texts_of, words_of
+from tests.llm.corpora import given_folder, odd_rows, prose, table, texts_of, words_of
 from tests.support.compare import assert_same_rows
 
 END = " "
@@ -96,17 +99,30 @@ def test_katz_scores_match_the_plain_model(spark, settings, order, frequent_word
 
 
 @pytest.mark.parametrize("order, frequent_words", [(3, 10**6), (4, 30)])
-def test_kneser_ney_matches_the_plain_model(odd_docs, odd_texts, settings, order, frequent_words):
+def test_a_saved_kneser_ney_model_matches_the_plain_one(
+    spark, odd_docs, odd_texts, settings, tmp_path, order, frequent_words
+):
     settings({BROADCAST_BYTES_SETTING: 128 * frequent_words})
     plain = PlainModel(training_texts(odd_texts), order, MODIFIED_KNESER_NEY)
     sizes = {doc_id: len(words_of(text)) + 1 for doc_id, text in odd_texts.items()}
-    model = fit_kneser_ney(odd_docs.where("doc_id % 2 != 0"), order)
+    save_ngram_model(fit_kneser_ney(odd_docs.where("doc_id % 2 != 0"), order), str(tmp_path))
     assert_same_rows(
-        perplexities(odd_docs, model, waves=1),
+        perplexities(odd_docs, load_ngram_model(spark, str(tmp_path)), waves=1),
         [(doc_id, n, 10 ** (-plain.score(odd_texts[doc_id]) / n)) for doc_id, n in sizes.items()],
     )
 
 
+def test_the_query_learns_nothing_from_its_held_out_tenth(spark):
+    folder = given_folder("sf0.001")
+    texts = dict(queries.read_table(spark, folder).select("doc_id", "text").collect())
+    held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in texts}
+    plain = PlainModel([texts[doc_id] for doc_id in texts if not held_out[doc_id]], 3, KATZ)
+    assert_same_rows(
+        queries.katz_scoring(spark, folder).select("doc_id", "held_out", "score"),
+        [(doc_id, held_out[doc_id], plain.score(text)) for doc_id, text in texts.items()],
+    )
+
+
 @pytest.mark.parametrize("smoothing", [KATZ, MODIFIED_KNESER_NEY])
 def test_probabilities_add_up_to_one_after_any_history(smoothing):
     plain = PlainModel([prose(0, 5000, vocabulary=3000), *["always the same"] * 9], 3, smoothing)

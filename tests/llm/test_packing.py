@@ -79,7 +79,7 @@ def test_given_documents(spark):
     docs = pq.read_table(f"{folder}/documents.parquet").to_pydict()
     expected = plain_pieces(zip(docs["doc_id"], docs["text"]), 2048)
     rows = queries.sequence_packing(spark, folder).collect()
-    assert_same_rows([row[:5] for row in rows], [(*row[:4], zlib.crc32(row[4])) for row in expected])
+    assert_same_rows([row[:5] for row in rows], [(*key, zlib.crc32(ids)) for *key, ids in expected])
     assert_tightly_packed(rows, 2048)
 
 

@@ -8,15 +8,16 @@ from tests.support.compare import column
 
 def data_folder(docs, path):
     docs.write.parquet(f"{path}/documents.parquet")
-    labels = docs.where("doc_id BETWEEN 1000 AND 1039")
-    labels.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{path}/labels.parquet")
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    labels.where("doc_id BETWEEN 1000 AND 1039").write.parquet(f"{path}/labels.parquet")
     return str(path)
 
 
 def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     clean = [(1000 + n, prose(1000 + n, 300), "en", "ab"[n % 2]) for n in range(60)]
     # Made up for the test: junk, a copy with other spaces, and a copy with one more word.
-    planted = [prose(5, 300).replace(" ", "## "), clean[50][1].replace(" ", "\n"), clean[51][1] + " w1"]
+    junk = prose(5, 300).replace(" ", "## ")
+    planted = [junk, clean[50][1].replace(" ", "\n"), clean[51][1] + " w1"]
     rows = [*odd_rows(), *clean, *((2000 + n, text, "en", "a") for n, text in enumerate(planted))]
     docs = original = table(spark, rows)
     folder, ids = data_folder(docs, tmp_path), []

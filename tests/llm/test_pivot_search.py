@@ -34,9 +34,9 @@ def test_search_matches_brute_force(spark, n_vectors, block_rows):
     random = np.random.default_rng(0)
     points = random.normal(size=(n_vectors, 3)) * random.uniform(0.1, 3, (n_vectors, 1))
     points[::3] = [1, 2, -1]
-    usable = [*enumerate(points.tolist()), (-5, [0.0] * 3), (-10, []), (-15, [9.0]), (-1, [1.0] * 7)]
+    usable = [*enumerate(points.tolist()), (-5, [0.0]), (-10, []), (-15, [9.0]), (-1, [1.0] * 7)]
     unusable = [None, [1.0, None], [math.nan], [math.inf], [1e30]]
-    rows = [*usable, usable[-1], (None, [5.0]), *((1000 + 5 * n, v) for n, v in enumerate(unusable))]
+    rows = [*usable, usable[-1], (None, [5.0]), *((5 * n, v) for n, v in enumerate(unusable, 200))]
     vectors = quantize(embeddings(spark, rows))
     index = build_index(vectors, sample_rows=50)
     found = top_inner_products(index, vectors.where("vec_id % 5 = 0"), 5, block_rows)

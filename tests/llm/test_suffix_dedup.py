@@ -58,9 +58,10 @@ def test_overlapping_matches_in_a_tiny_alphabet(spark, window, keep_first):
 def test_given_documents_match_brute_force(spark):
     folder = given_folder("sf0.001")
     docs = pq.read_table(f"{folder}/documents.parquet").to_pydict()
+    texts = dict(zip(docs["doc_id"], docs["text"]))
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(dict(zip(docs["doc_id"], docs["text"])), 400, 0)
+        for doc_id, size, spans, kept in brute_force(texts, 400, keep_first=False)
     ]
     assert_same_rows(queries.suffix_dedup(spark, folder), expected)
 
@@ -76,12 +77,12 @@ def test_periodic_text_makes_few_runs(period):
     assert len(echoes) < 20 and n_windows.sum() + echoes.sum() == len(text) - 399
 
 
-@given(st.lists(st.text("ab\0", min_size=6, max_size=6), min_size=1, max_size=12), st.integers(1, 3))
+@given(st.lists(st.text("ab\0", min_size=6, max_size=6), min_size=1), st.integers(1, 3))
 def test_suffix_orders_and_longest_previous_factors(rows, least):
     strings = np.array([list(row.encode()) for row in rows], np.uint8)
     for column, (order, shared) in zip(range(3, -1, -1), suffix_arrays(strings, 3)):
         suffixes = [row[column:] for row in rows]
         assert [suffixes[row] for row in order] == sorted(suffixes)
         for row, found in zip(order, longest_previous_factors(order, shared, least)):
-            matches = [len(os.path.commonprefix([suffixes[row], other])) for other in suffixes[:row]]
+            matches = [len(os.path.commonprefix([suffixes[row], s])) for s in suffixes[:row]]
             assert found == max([0, *(length for length in matches if length >= least)])
