@@ -4,6 +4,7 @@ Every stage takes a session, the documents that the stage before it kept, and th
 but the last return documents with the columns that they were given.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +53,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and give each piece its place in a sequence."""
     pieces = cut_pieces(docs, tokenizer_file(), SEQUENCE_LENGTH, END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    packed = pack_pieces(pieces, SEQUENCE_LENGTH)
-    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -72,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_only(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
