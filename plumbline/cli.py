@@ -157,7 +157,7 @@ def audit_logistic(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_takes("table", "output", "--strict")
 def replace_logistic(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Retrain the logistic model, compare it with the one in the output folder, and replace that."""
+    """Retrain the logistic model, compare it with the one in `output`, and replace that."""
     return audits.audit_and_replace_logistic(_input_table(spark, args), args.output, args.strict)
 
 

@@ -157,8 +157,8 @@ def audit_boosting(profiles: DataFrame, nodes: DataFrame, strict: bool = False)
 def _compare_outputs(profiles: DataFrame, nodes: DataFrame, kind: str) -> DataFrame:
     """Profiles with equal features are summarised first and walk the trees once."""
     classifies = kind == trees.CLASSIFIER
-    examples = (features.labelled_by_response if classifies else features.labelled_by_spend)(profiles)
-    ids = registry.model_ids(nodes.where(F.col("kind") == kind))
+    with_label = features.labelled_by_response if classifies else features.labelled_by_spend
+    examples, ids = with_label(profiles), registry.model_ids(nodes.where(F.col("kind") == kind))
     if not ids or examples.isEmpty():
         records = ({"model_id": model_id, "kind": kind, "n_rows": 0} for model_id in ids)
         return small_table(profiles.sparkSession, records, _BOOSTING_REPORT)

@@ -82,9 +82,10 @@ class DailyTopics:
             before, adopted = self._stored(days), _adopted_ids(members, articles)
             new = articles.join(adopted, ["stat_date", "table_id"], "anti")
             resumed = cluster_topics(new, self._rule, start=before.topics).records
+            new_ids = adopted.withColumnRenamed("table_id", "new_id")
             kept = (
                 before.records.where(F.col("record") != TOPIC)
-                .join(adopted.toDF("stat_date", "line_id", "new_id"), ["stat_date", "line_id"], "left")
+                .join(new_ids, ["stat_date", "line_id"], "left")
                 .withColumn("table_id", F.coalesce("table_id", "new_id"))
             )
             self._replace(materialize(kept.unionByName(resumed, allowMissingColumns=True)), days)

@@ -97,10 +97,13 @@ def _weights(spark: SparkSession, folder: str) -> DataFrame:
 def _only_row(matrix: Column) -> Column:
     """The values of a one-row matrix, which Spark stores dense, or sparse by row or by column."""
     values, starts = matrix["values"], matrix["colPtrs"]
-    places = F.concat(F.array(F.lit(-1)), matrix["rowIndices"], F.array(matrix["numCols"]))
-    gaps = F.zip_with(F.slice(places, 2, F.size(values) + 1), places, lambda at, last: at - last - 1)
-    runs = F.zip_with(gaps, values, lambda n, value: F.array_append(F.array_repeat(F.lit(0.0), n), value))
-    by_row = F.array_compact(F.flatten(F.array_compact(runs)))
+    padded = F.transform(
+        F.array_append(values, 0.0),
+        lambda value, at: F.array_append(
+            F.array_repeat(F.lit(0.0), _place(matrix, at) - _place(matrix, at - 1) - 1), value
+        ),
+    )
+    by_row = F.slice(F.flatten(padded), 1, matrix["numCols"])
     by_column = F.transform(
         F.slice(starts, 1, matrix["numCols"]),
         lambda start, at: F.when(starts[at + 1] > start, values[start]).otherwise(0.0),
@@ -109,6 +112,12 @@ def _only_row(matrix: Column) -> Column:
     return F.when(is_dense, values).when(matrix["isTransposed"], by_row).otherwise(by_column)
 
 
+def _place(matrix: Column, at: Column) -> Column:
+    """The column of a sparse row's n-th value, continued by one place beyond either end."""
+    inside = F.coalesce(F.get(matrix["rowIndices"], at), matrix["numCols"])
+    return F.when(at < 0, -1).otherwise(inside)
+
+
 def _centers(spark: SparkSession, folder: str) -> DataFrame:
     data = spark.read.parquet(f"{folder}/data")
     if "clusterCenters" in data.columns:

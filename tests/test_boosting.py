@@ -89,7 +89,8 @@ def test_audit_compares_every_saved_model_with_the_plain_recipe(spark, one_folde
         classifies = row.kind == "classifier"
         x, y = examples(one_folder, "responded" if classifies else "spend")
         nodes = {(node.tree_no, node.node_no): node for node in models[row.model_id]}
-        sums = np.array([[tree_sum(nodes, own) for own in x], boost(x, y, np.isfinite(y), classifies)])
+        plain = boost(x, y, np.ones(len(y), dtype=bool), classifies)
+        sums = np.array([[tree_sum(nodes, features) for features in x], plain])
         saved, new = 1 / (1 + np.exp(-2 * sums)) if classifies else sums
         rmse_saved, *of_new = np.sqrt(np.mean(np.square([y - saved, y - new, new - saved]), axis=1))
         assert (row.n_rows, row.rmse_saved) == (len(y), pytest.approx(rmse_saved))

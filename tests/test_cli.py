@@ -25,8 +25,8 @@ def run(spark, tmp_path_factory):
 
 
 def write_day(folder, day, *lines):
-    (folder / f"stat_date={day}").mkdir(parents=True, exist_ok=True)
-    (folder / f"stat_date={day}" / "lines").write_bytes("".join(line + "\n" for line in lines).encode())
+    (own := folder / f"stat_date={day}").mkdir(parents=True, exist_ok=True)
+    (own / "lines").write_bytes("".join(line + "\n" for line in lines).encode())
 
 
 def test_a_named_query_is_printed(spark, odd, capsys):

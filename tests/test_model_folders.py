@@ -45,7 +45,7 @@ def test_a_saved_model_replaces_the_earlier_one_and_its_kind_is_checked(spark, o
 
 @pytest.mark.parametrize("l1_share", [0.0, 1.0])
 def test_dense_and_sparse_logistic_models_that_spark_saved(spark, tmp_path, l1_share):
-    rows = [(float(n % 3 > 0), [float(at == 4 + 3 * (n % 3)) for at in range(20)]) for n in range(30)]
+    rows = [(float(hot > 4), [float(at == hot) for at in range(20)]) for hot in (4, 7, 10)] * 10
     examples = spark.createDataFrame(rows, "label double, features array<double>").coalesce(1)
     estimator = LogisticRegression(regParam=0.1, elasticNetParam=l1_share, maxIter=5)
     model = estimator.fit(examples.withColumn("features", array_to_vector("features")))
@@ -62,7 +62,8 @@ def test_dense_and_sparse_logistic_models_that_spark_saved(spark, tmp_path, l1_s
 def test_archived_folders_load_like_the_same_folders_on_disk(spark, given, tmp_path):
     data = given("sf0.001")
     for file in data.rows("legacy_model_files"):
-        (path := tmp_path / str(file.model_id) / file.path).parent.mkdir(parents=True, exist_ok=True)
+        path = tmp_path / str(file.model_id) / file.path
+        path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file.content)
     rows = persistence.load_legacy_model_files(spark, data.path).collect()
     assert {str(row.model_id) for row in rows} == {folder.name for folder in tmp_path.iterdir()}

@@ -199,9 +199,8 @@ def test_approximate_links_miss_few_parents_whatever_other_days_hold(spark, give
     two_days = inputs.articles(spark, data.path).where("stat_date IN ('20170310', '20170311')")
     topics = clustering.cluster_topics(two_days).topics
     alone = stories.link_topics_across_days(topics, bucket_size=2, miss_rate=stories.MISS_RATE)
-    assert_same_rows(
-        *(rows.where("stat_date = '20170311'").select("topic_id", "parent_id") for rows in (alone, links))
-    )
+    parents = (rows.select("topic_id", "stat_date", "parent_id") for rows in (alone, links))
+    assert_same_rows(*(rows.where("stat_date = '20170311'") for rows in parents))
 
 
 @pytest.mark.parametrize("bucket_size", [None, 2])
