@@ -4,22 +4,37 @@ The functions that are passed in yield their results as dicts of columns.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import wraps
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from plumbline.runtime.limits import session_setting
+from plumbline.runtime.scratch import releasing_shuffles
+
 Batches = Iterator[pa.RecordBatch]
 Results = Iterator[Mapping[str, pa.Array | np.ndarray | list]]
 
 # Arrays made from this much text stay within the processor's caches.
 BLOCK_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """Steps that run inside the block free their shuffle files early, and send Python small
+    batches, of which both the executor and its worker hold several copies.
+    """
+    with releasing_shuffles(spark), session_setting(spark, _BATCH_BYTES_SETTING, 3 * BLOCK_BYTES):
+        yield
+
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Batches], Results], schema: str

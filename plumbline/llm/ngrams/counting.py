@@ -40,7 +40,7 @@ def count_ngrams(texts: DataFrame, layout: Layout, by_context: bool) -> DataFram
         shard = CountShard.of(windows, counts)
         if by_context:
             for depth, level in enumerate(shard.levels[:-1]):
-                is_inner = shard.history_words(depth)[-1][level.owners] != layout.boundary
+                is_inner = (shard.history_words(depth)[-1] != layout.codes.boundary)[level.owners]
                 np.copyto(level.counts, np.bincount(shard.suffixes(depth + 1)), where=is_inner)
         spectra = [
             np.bincount(counts[counts < SPECTRUM_SIZE], minlength=SPECTRUM_SIZE)

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.batches import Batches, Results, map_partitions
+from plumbline.llm.batches import Batches, Results, lean_steps, map_partitions
 from plumbline.llm.ngrams.counting import context_counts, count_ngrams, spectra
 from plumbline.llm.ngrams.packs import each_row, joined, pack_doubles
 from plumbline.llm.ngrams.shards import CountShard, Layout, sequence_keys
@@ -31,7 +31,7 @@ from plumbline.llm.ngrams.vocabulary import (
 )
 from plumbline.operators.joins import lookup_join
 from plumbline.runtime.limits import shuffle_partitions
-from plumbline.runtime.scratch import materialize, materialize_only, releasing_shuffles
+from plumbline.runtime.scratch import materialize, materialize_only
 
 # Shards are kept small enough for their lookups to stay within the processor's caches, and
 # numerous enough to spread the scoring of a corpus far larger than the training text.
@@ -73,7 +73,7 @@ def fit_ngram_model(texts: DataFrame, order: int, smoothing: Smoothing) -> Ngram
     if order < 2:
         raise ValueError("an n-gram model needs an order of at least 2")
     spark = texts.sparkSession
-    with releasing_shuffles(spark):
+    with lean_steps(spark):
         vocabulary = count_words(texts)
         n_tokens = vocabulary.n_tokens
         n_shards = max(_MIN_SHARDS, shuffle_partitions(spark), n_tokens // _MAX_SHARD_TOKENS)

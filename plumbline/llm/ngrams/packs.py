@@ -5,7 +5,7 @@ column are compressed separately, and the few larger values are listed beside th
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -32,13 +32,11 @@ def pack(*columns: np.ndarray) -> list[bytes]:
 
 
 def unpack(packed: Sequence[bytes]) -> list[np.ndarray]:
-    parts = list(map(zstandard.ZstdDecompressor().decompress, packed))
-    columns = []
-    for first in range(0, len(parts), _LOW_BYTES + 1):
-        offsets = np.zeros(len(parts[first]), "<u4")
-        for byte in range(_LOW_BYTES):
-            offsets.view(np.uint8)[byte::4] = np.frombuffer(parts[first + byte], np.uint8)
-        listed = np.frombuffer(parts[first + _LOW_BYTES], "<i8")
+    parts, columns = map(zstandard.ZstdDecompressor().decompress, packed), []
+    for *planes, escaped in zip(*[parts] * (_LOW_BYTES + 1)):
+        offsets, listed = np.zeros(len(planes[0]), "<u4"), np.frombuffer(escaped, "<i8")
+        for byte, plane in enumerate(planes):
+            offsets.view(np.uint8)[byte::4] = np.frombuffer(plane, np.uint8)
         values = offsets + listed[-1]
         values[offsets == _ESCAPE] = listed[:-1]
         columns.append(values)
@@ -62,15 +60,16 @@ def joined(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
 
 def gathered(parts: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list[np.ndarray]]:
     """Join consecutive parts until their last column has at least `size` values."""
-    held, n_values = [], 0
-    for part in parts:
-        held.append(part)
-        n_values += len(part[-1])
-        if n_values >= size:
-            columns, held, n_values = joined(held), [], 0
-            yield columns
-    if held:
-        yield joined(held)
+    parts = iter(parts)
+
+    def enough(first: Sequence[np.ndarray]) -> Iterator[Sequence[np.ndarray]]:
+        missing = size
+        for part in chain([first], parts):
+            yield part
+            if (missing := missing - len(part[-1])) <= 0:
+                break
+
+    return (joined(enough(first)) for first in parts)
 
 
 def each_row(batches: Batches) -> Iterator[dict]:

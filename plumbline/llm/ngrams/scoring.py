@@ -14,7 +14,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.batches import Batches, Results, equal_runs, map_groups, map_partitions
+from plumbline.llm.batches import (
+    Batches,
+    Results,
+    equal_runs,
+    lean_steps,
+    map_groups,
+    map_partitions,
+)
 from plumbline.llm.ngrams.estimation import NgramModel
 from plumbline.llm.ngrams.packs import (
     gathered,
@@ -28,7 +35,7 @@ from plumbline.llm.ngrams.shards import CountShard, Layout, Windows, places, seq
 from plumbline.llm.ngrams.vocabulary import FIRST_FINGERPRINT, stored_blocks
 from plumbline.operators.joins import lookup_join
 from plumbline.runtime.limits import shuffle_partitions
-from plumbline.runtime.scratch import materialize, materialize_only, releasing_shuffles
+from plumbline.runtime.scratch import materialize, materialize_only
 
 _MAX_COPY_TOKENS = 1 << 24
 _LOOKUP_TOKENS = 1 << 17
@@ -58,7 +65,7 @@ def log_probabilities(model: NgramModel, blocks: DataFrame, waves: int) -> DataF
         parts = [_score_wave(model, shards, copies, blocks, wave, waves) for wave in range(waves)]
         return _by_document(reduce(DataFrame.union, parts))
 
-    with releasing_shuffles(blocks.sparkSession):
+    with lean_steps(blocks.sparkSession):
         return materialize_only(score)
 
 
@@ -74,23 +81,22 @@ class _ShardModel:
     loose: list[np.ndarray]
 
     def probabilities(self, windows: Windows) -> np.ndarray:
-        located = self.counts.locate(windows)
-        is_split = self.layout.is_split(windows[1])
-
-        def given(n_words: int) -> np.ndarray:
-            """The probability of each token after its last `n_words` words."""
-            if not n_words:
-                return self._unigram_probabilities(windows[0])
-            history, gram = located[n_words - 1]
-            discounted, totals, backoffs = self.weights[3 * (n_words - 1) : 3 * n_words]
-            total, backoff = _take(totals, history, 1), _take(backoffs, history, 1)
-            loose = np.flatnonzero(is_split | np.isnan(backoff))
-            keys = sequence_keys([words[loose] for words in windows[1 : n_words + 1]])
-            total[loose], backoff[loose] = self._look_up(keys, 1)
-            own, lower = _take(discounted, gram, 0) / total, backoff * given(n_words - 1)
-            return own + lower if self.interpolated else np.where(gram >= 0, own, lower)
-
-        return given(len(windows) - 1)
+        return self._back_off(windows, self.counts.locate(windows))
+
+    def _back_off(self, windows: Windows, located: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+        """The probability of each token after its history, from that after one word less."""
+        word, *before = windows
+        if not before:
+            return self._unigram_probabilities(word)
+        shorter = self._back_off(windows[:-1], located[:-1])
+        history, gram = located[-1]
+        discounted, totals, backoffs = self.weights[3 * (len(before) - 1) : 3 * len(before)]
+        total, backoff = _take(totals, history, 1), _take(backoffs, history, 1)
+        loose = np.flatnonzero(self.layout.is_split(before[0]) | np.isnan(backoff))
+        keys = sequence_keys([words[loose] for words in before])
+        total[loose], backoff[loose] = self._look_up(keys, 1)
+        own, lower = _take(discounted, gram, 0) / total, backoff * shorter
+        return own + lower if self.interpolated else np.where(gram >= 0, own, lower)
 
     def _unigram_probabilities(self, words: np.ndarray) -> np.ndarray:
         by_rank = self.unigrams.value

@@ -13,8 +13,9 @@ import pandas as pd
 
 from plumbline.llm.batches import equal_runs
 from plumbline.llm.ngrams.packs import pack, unpack
-from plumbline.llm.ngrams.vocabulary import END, FIRST_FINGERPRINT, MAX_FREQUENT, WordCodes
+from plumbline.llm.ngrams.vocabulary import FIRST_FINGERPRINT, MAX_FREQUENT, WordCodes
 from plumbline.llm.words import extend_hashes, scramble
+from plumbline.operators.batch_scoring import row_blocks
 
 Windows = Sequence[np.ndarray]
 
@@ -22,6 +23,7 @@ _WORD_BITS = 32
 _WORD_MASK = (1 << _WORD_BITS) - 1
 # Within a shard rare words are numbered from here on; the number before stands for absent ones.
 _FIRST_RARE = MAX_FREQUENT + 2
+_TEMPORARY_COLUMNS = 16
 
 
 @dataclass(frozen=True)
@@ -37,16 +39,11 @@ class Layout:
     n_shards: int
     shard_tokens: int
 
-    @property
-    def boundary(self) -> int:
-        """The code of the end token, which also fills the history at the start of a text."""
-        return self.codes.encode(np.array([END]))[0]
-
     def windows(self, tokens: np.ndarray) -> Windows:
         columns = [tokens, np.roll(tokens, 1)]
         while len(columns) < self.order:
             latest = columns[-1]
-            columns.append(np.where(latest == self.boundary, latest, np.roll(latest, 1)))
+            columns.append(np.where(latest == self.codes.boundary, latest, np.roll(latest, 1)))
         return columns
 
     def is_split(self, previous: np.ndarray) -> np.ndarray:
@@ -55,14 +52,19 @@ class Layout:
     def by_shard(self, windows: Windows) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard that gets any of the windows, with their places in ascending order."""
         word, previous = windows[:2]
+        shards = np.empty(len(word), np.min_scalar_type(self.n_shards))
+        for some in row_blocks(len(word), _TEMPORARY_COLUMNS):
+            shards[some] = self._positions(word[some], previous[some]) // self.shard_tokens
+        order = np.argsort(shards, kind="stable")
+        return ((int(shards[order[run.start]]), order[run]) for run in equal_runs(shards[order]))
+
+    def _positions(self, word: np.ndarray, previous: np.ndarray) -> np.ndarray:
         positions, n_tokens = self.codes.token_ranges(previous)
         is_rare = previous >= FIRST_FINGERPRINT
         spread = np.flatnonzero(is_rare | self.is_split(previous))
         deciding = np.where(is_rare[spread], previous[spread], word[spread])
         positions[spread] += scramble(deciding).view(np.int64) % n_tokens[spread]
-        shards = (positions // self.shard_tokens).astype(np.min_scalar_type(self.n_shards))
-        order = np.argsort(shards, kind="stable")
-        return ((int(shards[order[run.start]]), order[run]) for run in equal_runs(shards[order]))
+        return positions
 
 
 class Level(NamedTuple):
@@ -107,7 +109,8 @@ class CountShard:
     @classmethod
     def unpack(cls, packed: Sequence[bytes]) -> "CountShard":
         def keys(steps: np.ndarray, words: np.ndarray) -> np.ndarray:
-            return np.cumsum(steps) << _WORD_BITS | words
+            words |= np.cumsum(steps) << _WORD_BITS
+            return words
 
         rare, *columns = unpack(packed)
         parts = (columns[first : first + 5] for first in range(0, len(columns), 5))

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm.batches import Batches, Results, map_partitions, text_blocks
+from plumbline.llm.batches import Batches, Results, lean_steps, map_partitions, text_blocks
 from plumbline.llm.ngrams.packs import each_row, gathered, pack, unpack
 from plumbline.llm.words import word_hashes
 from plumbline.operators.batch_scoring import to_lists
@@ -46,10 +46,12 @@ class WordCodes:
 
     Arrays by rank end with the value for all other words. If the vocabulary has no rare words,
     unknown ones are coded by that last place, since there is nothing to look up for them.
+    `boundary` is the code of the end token, which also fills the history at the start of a text.
     """
 
     frequent: Broadcast
     has_rare_words: bool
+    boundary: int
 
     @classmethod
     def of(cls, spark: SparkSession, ranked: pa.Table, spectrum: dict[int, int]) -> "WordCodes":
@@ -57,7 +59,10 @@ class WordCodes:
         n_tokens = sum(count * n_words for count, n_words in spectrum.items())
         edges = np.concatenate([[0], np.cumsum(ranked["count"]), [n_tokens]])
         frequent = pd.Index(ranked["word"].to_numpy()), np.append(ranked["count"], 0), edges
-        return cls(spark.sparkContext.broadcast(frequent), len(ranked) < sum(spectrum.values()))
+        has_rare_words = len(ranked) < sum(spectrum.values())
+        if (boundary := ranked["word"].index(END).as_py()) < 0:
+            boundary = END if has_rare_words else len(ranked)
+        return cls(spark.sparkContext.broadcast(frequent), has_rare_words, boundary)
 
     def encode(self, fingerprints: np.ndarray) -> np.ndarray:
         index, _, _ = self.frequent.value
@@ -105,7 +110,8 @@ class Vocabulary:
         def encode_texts(batches: Batches) -> Results:
             return ({"packed": [pack(*tokens)]} for tokens in codes.token_blocks(batches))
 
-        return materialize(map_partitions(texts, encode_texts, "packed array<binary>"))
+        with lean_steps(texts.sparkSession):
+            return materialize(map_partitions(texts, encode_texts, "packed array<binary>"))
 
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +171,8 @@ def additive_scores(vocabulary: Vocabulary, blocks: DataFrame, pseudo_count: flo
             }
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, gain double, rare array<bigint>"
-    frequent = materialize(map_partitions(blocks, score_frequent, schema))
+    with lean_steps(blocks.sparkSession):
+        frequent = materialize(map_partitions(blocks, score_frequent, schema))
     rare = (
         frequent.select("doc_id", F.explode("rare").alias("word"))
         .join(vocabulary.counts, "word")
