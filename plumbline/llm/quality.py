@@ -4,7 +4,7 @@ The model is an interpolated modified Kneser-Ney n-gram model. As in CCNet (Wenz
 two quantiles of each language's perplexities cut it into a head, a middle and a tail.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.batches import Batches, Results, map_partitions
@@ -27,7 +27,7 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3) -> NgramModel:
     return fit_ngram_model(document_texts(docs), order, MODIFIED_KNESER_NEY)
 
 
-def perplexities(docs: DataFrame, model: NgramModel, waves: int = 4) -> DataFrame:
+def perplexities(docs: DataFrame, model: NgramModel, waves: int = 6) -> DataFrame:
     """Every document's `n_tokens`, the end token included, and its `perplexity`."""
 
     def list_sizes(batches: Batches) -> Results:
@@ -88,14 +88,12 @@ def classify_quality(
 
 
 def _quantiles(scored: DataFrame, quantiles: tuple[float, float]) -> DataFrame:
-    """The `lower` and `upper` quantile of each language. Only its histogram meets in one task."""
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
-    upper_edge = F.pow(10, (F.col("bin") + 1) / _BINS_PER_DECADE)
-    cuts = [
-        F.min(F.when(F.col("share") >= quantile, upper_edge)).alias(name)
-        for name, quantile in zip(("lower", "upper"), quantiles)
-    ]
-    bins = F.floor(F.log10("perplexity") * _BINS_PER_DECADE).alias("bin")
-    histogram = scored.groupBy("language", bins).count()
-    return materialize(histogram.withColumn("share", share).groupBy("language").agg(*cuts))
+    """The `lower` and `upper` quantile of each language. Only histograms are shuffled."""
+
+    def upper_edge(quantile: float) -> Column:
+        found = F.expr(f"percentile_disc({quantile!r}D) WITHIN GROUP (ORDER BY bin)")
+        return F.pow(10, (found + 1) / _BINS_PER_DECADE)
+
+    binned = scored.withColumn("bin", F.floor(F.log10("perplexity") * _BINS_PER_DECADE))
+    cuts = binned.groupBy("language").agg(*map(upper_edge, quantiles))
+    return materialize(cuts.toDF("language", "lower", "upper"))
