@@ -3,10 +3,10 @@
 The functions that are passed in yield their results as dicts of columns.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import wraps
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +94,25 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
         yield from (batch[rows] for rows in equal_runs(ends // block_bytes))
 
 
+def joined(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """The columns of several parts, end to end."""
+    return [np.concatenate(pieces) for pieces in zip(*parts)]
+
+
+def gathered(parts: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list[np.ndarray]]:
+    """Join consecutive parts until their last column has at least `size` values."""
+    parts = iter(parts)
+
+    def enough(first: Sequence[np.ndarray]) -> Iterator[Sequence[np.ndarray]]:
+        missing = size
+        for part in chain([first], parts):
+            yield part
+            if (missing := missing - len(part[-1])) <= 0:
+                break
+
+    return (joined(enough(first)) for first in parts)
+
+
 def equal_runs(values: np.ndarray) -> Iterator[slice]:
     """The slices within which `values` does not change."""
     if len(values):

@@ -12,6 +12,7 @@ Pairs exist only inside tasks. A tile passes on which documents must meet, or a
 Frequent keys are reduced before each shuffle, and adaptive execution splits their joins.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -26,23 +27,26 @@ from plumbline.llm.batches import (
     Batches,
     Results,
     equal_runs,
+    gathered,
+    lean_steps,
     map_groups,
     map_partitions,
     map_texts,
 )
 from plumbline.llm.components import connected_components
 from plumbline.llm.documents import document_texts
-from plumbline.llm.words import utf8_bytes
+from plumbline.llm.words import scramble, utf8_bytes
 from plumbline.operators.batch_scoring import row_blocks, to_lists
 from plumbline.operators.joins import among, lookup_join
-from plumbline.runtime.scratch import materialize, materialize_only, releasing_shuffles
+from plumbline.runtime.scratch import materialize, materialize_only
 
 # Standard deviations above the mean signature distance of sets that are just similar enough. The
 # index guarantees all pairs up to the first; of the pairs it finds, those up to the second go on.
 _RADIUS_DEVIATIONS = 3.5
 _CONFIRM_DEVIATIONS = 5.0
 
-_SLOT_SHINGLES = 1 << 20
+_SLOT_SHINGLES = 1 << 19
+_GUESTS_AT_ONCE = 1 << 18
 
 
 def near_duplicates(
@@ -79,7 +83,7 @@ def near_duplicates(
         labelled = _labelled(sketches, components, "first_id")
         return labelled.select("doc_id", "n_shingles", "component_id", kept)
 
-    with releasing_shuffles(docs.sparkSession):
+    with lean_steps(docs.sparkSession):
         return materialize_only(group)
 
 
@@ -114,18 +118,29 @@ def _bucket_members(sketches: DataFrame, index: minhash.MultiIndex) -> DataFrame
     def index_keys(batches: Batches) -> Results:
         for batch in batches:
             for keys in index.keys(_signatures(batch)):
-                yield {"key": keys, "doc_id": batch["doc_id"]}
+                yield {"key": keys, "doc_id": batch["doc_id"].to_numpy()}
+
+    def count_keys(batches: Batches) -> Results:
+        """Add up a batch's equal keys. Most are unique, so a hash table per task would not pay."""
+        for entries in index_keys(batches):
+            order = np.argsort(entries["key"])
+            keys, sizes = np.unique(entries["key"][order], return_counts=True)
+            hashes = scramble(entries["doc_id"][order])
+            members = np.bitwise_xor.reduceat(hashes, np.cumsum(sizes) - sizes)
+            yield {"key": keys, "size": sizes, "members": members.view(np.int64)}
 
     signed = sketches.select("doc_id", "signature")
-    keys = map_partitions(signed, index_keys, "key bigint, doc_id bigint")
     buckets = materialize(
-        keys.groupBy("key")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+        map_partitions(signed, count_keys, "key bigint, size bigint, members bigint")
+        .repartition("key")
+        .groupBy("key")
+        .agg(F.sum("size").alias("size"), F.bit_xor("members").alias("members"))
         .where("size > 1")
         .groupBy("members", "size")
         .agg(F.min("key").alias("key"))
         .drop("members")
     )
+    keys = map_partitions(signed, index_keys, "key bigint, doc_id bigint")
     return materialize(among(keys, buckets, "key").join(buckets, "key"))
 
 
@@ -192,15 +207,18 @@ def _bucket_tiles(members: DataFrame, block_rows: int) -> DataFrame:
 def _close_meetings(tiles: DataFrame, max_distance: int) -> DataFrame:
     """Unconnected documents with close signatures attend the `meeting` of their two slots."""
 
-    def compare_signatures(block: pa.RecordBatch) -> Results:
+    def guests_by_tile(block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         tile, doc_ids, components, slots = (column.to_numpy() for column in block.columns[:4])
-        signatures, guests = _signatures(block), []
+        signatures = _signatures(block)
         for rows in equal_runs(tile):
             own, other = _close_to(signatures[rows], components[rows], slots[rows], max_distance)
-            guests.append((slots[rows][own] + other, doc_ids[rows][own]))
-        found = pd.DataFrame(np.hstack(guests).T).drop_duplicates().sort_values(0).to_numpy()
-        meetings, owners = np.unique(found[:, 0], return_inverse=True)
-        yield {"meeting": meetings, "doc_ids": to_lists(owners, found[:, 1], len(meetings))}
+            yield slots[rows][own] + other, doc_ids[rows][own]
+
+    def compare_signatures(block: pa.RecordBatch) -> Results:
+        for guests in gathered(guests_by_tile(block), _GUESTS_AT_ONCE):
+            found = pd.DataFrame(np.transpose(guests)).drop_duplicates().sort_values(0).to_numpy()
+            meetings, owners = np.unique(found[:, 0], return_inverse=True)
+            yield {"meeting": meetings, "doc_ids": to_lists(owners, found[:, 1], len(meetings))}
 
     found = map_groups(tiles, "tile", compare_signatures, "meeting bigint, doc_ids array<bigint>")
     guests = F.array_distinct(F.flatten(F.collect_set("doc_ids"))).alias("doc_ids")

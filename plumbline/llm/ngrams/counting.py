@@ -7,8 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.batches import Batches, Results, map_partitions
-from plumbline.llm.ngrams.packs import each_row, gathered, joined, map_shards, pack, unpack
+from plumbline.llm.batches import Batches, Results, gathered, joined, map_partitions
+from plumbline.llm.ngrams.packs import each_row, map_shards, pack, unpack
 from plumbline.llm.ngrams.shards import CountShard, Layout, Windows, sequence_keys
 from plumbline.llm.ngrams.smoothing import SPECTRUM_SIZE
 from plumbline.runtime.scratch import materialize

@@ -18,9 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.batches import Batches, Results, lean_steps, map_partitions
+from plumbline.llm.batches import Batches, Results, joined, lean_steps, map_partitions
 from plumbline.llm.ngrams.counting import context_counts, count_ngrams, spectra
-from plumbline.llm.ngrams.packs import each_row, joined, pack_doubles
+from plumbline.llm.ngrams.packs import each_row, pack_doubles
 from plumbline.llm.ngrams.shards import CountShard, Layout, sequence_keys
 from plumbline.llm.ngrams.smoothing import SPECTRUM_SIZE, Smoothing, unseen_words
 from plumbline.llm.ngrams.vocabulary import (

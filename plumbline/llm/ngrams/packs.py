@@ -4,8 +4,8 @@ A *pack* is an `array<binary>` that holds columns of 64-bit integers. The three
 column are compressed separately, and the few larger values are listed beside them.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, groupby
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -53,25 +53,6 @@ def unpack_doubles(packed: Sequence[bytes]) -> list[np.ndarray]:
     return [values.view(float)[places] for places, values in zip(parts[::2], parts[1::2])]
 
 
-def joined(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
-    """The columns of several parts, end to end."""
-    return [np.concatenate(pieces) for pieces in zip(*parts)]
-
-
-def gathered(parts: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list[np.ndarray]]:
-    """Join consecutive parts until their last column has at least `size` values."""
-    parts = iter(parts)
-
-    def enough(first: Sequence[np.ndarray]) -> Iterator[Sequence[np.ndarray]]:
-        missing = size
-        for part in chain([first], parts):
-            yield part
-            if (missing := missing - len(part[-1])) <= 0:
-                break
-
-    return (joined(enough(first)) for first in parts)
-
-
 def each_row(batches: Batches) -> Iterator[dict]:
     """The rows as dicts, copied out of their batch only one at a time."""
     return (batch[n : n + 1].to_pylist()[0] for batch in batches for n in range(len(batch)))

@@ -18,19 +18,13 @@ from plumbline.llm.batches import (
     Batches,
     Results,
     equal_runs,
+    gathered,
     lean_steps,
     map_groups,
     map_partitions,
 )
 from plumbline.llm.ngrams.estimation import NgramModel
-from plumbline.llm.ngrams.packs import (
-    gathered,
-    map_shards,
-    pack,
-    pack_doubles,
-    unpack,
-    unpack_doubles,
-)
+from plumbline.llm.ngrams.packs import map_shards, pack, pack_doubles, unpack, unpack_doubles
 from plumbline.llm.ngrams.shards import CountShard, Layout, Windows, places, sequence_keys
 from plumbline.llm.ngrams.vocabulary import FIRST_FINGERPRINT, stored_blocks
 from plumbline.operators.joins import lookup_join

@@ -17,8 +17,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm.batches import Batches, Results, lean_steps, map_partitions, text_blocks
-from plumbline.llm.ngrams.packs import each_row, gathered, pack, unpack
+from plumbline.llm.batches import (
+    Batches,
+    Results,
+    gathered,
+    lean_steps,
+    map_partitions,
+    text_blocks,
+)
+from plumbline.llm.ngrams.packs import each_row, pack, unpack
 from plumbline.llm.words import word_hashes
 from plumbline.operators.batch_scoring import to_lists
 from plumbline.runtime.limits import broadcast_bytes
