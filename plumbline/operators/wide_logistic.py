@@ -23,7 +23,7 @@ from plumbline.runtime.limits import shuffle_partitions, task_rows
 from plumbline.runtime.scratch import IteratedTable, materialize
 
 # The line search tries these multiples of the last step, all in one aggregation.
-_TRIAL_STEPS = np.array([0, *2 ** np.arange(-3, 4.5, 0.5)])
+_TRIAL_STEPS = [0.0, *(2 ** (half / 2) for half in range(-6, 9))]
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,8 @@ def fit_weight_table(
         for factor in (mean, variance * weight, variance * direction, variance * scaled_slope)
         for part in (direction, scaled_slope)
     ]
+    tried = [_error(_moved_margin(F.col("unit") * trial)) / n_rows for trial in _TRIAL_STEPS]
+    example_terms = [error * F.col("change") for error in tried] + tried
     with _partitioned_entries(numbered, features) as entries:
         for _ in range(max_iterations):
             errors = examples.select("example", (_error(F.col("margin")) / n_rows).alias("error"))
@@ -85,11 +87,10 @@ def fit_weight_table(
             average_change, pull, *by_part = (np.reshape(sums[2:], (4, 2)) @ [carry, -1]).tolist()
             stiffness = np.dot(by_part, [carry, -1])
 
-            trials = (step or 1.0) * _TRIAL_STEPS
-            tried = [_error(_moved_margin(trial)) / n_rows for trial in trials]
+            trials = np.multiply(_TRIAL_STEPS, unit := step or 1.0)
             changed = _with_changes(examples, features, level_direction - average_change, entries)
-            terms = [error * F.col("change") for error in tried] + tried
-            examples, sums = _store_with_sums(changed, stored_examples, terms)
+            changed = changed.withColumn("unit", F.lit(unit))
+            examples, sums = _store_with_sums(changed, stored_examples, example_terms)
             loss_slopes, level_slopes = np.reshape(sums, (2, -1))
             # The objective is convex, so its slope along the direction rises through zero once.
             step = float(np.interp(0, loss_slopes + penalty * (pull + trials * stiffness), trials))
@@ -155,8 +156,8 @@ def _exploded(examples: DataFrame, kept: str = "example") -> DataFrame:
     return examples.select(kept, F.explode("indices").alias("idx"))
 
 
-def _moved_margin(step: float) -> Column:
-    return F.col("margin") + float(step) * F.col("change")
+def _moved_margin(step: float | Column) -> Column:
+    return F.col("margin") + step * F.col("change")
 
 
 def _error(margin: Column) -> Column:
