@@ -3,6 +3,8 @@
 The functions that are passed in yield their results as dicts of columns.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import wraps
@@ -48,8 +50,7 @@ def map_partitions(
             batch = pa.RecordBatch.from_pydict(columns, arrow_schema)
             if batch.num_rows:
                 yield batch
-        # The worker lives on, and its next task may need its memory for NumPy instead.
-        pa.default_memory_pool().release_unused()
+        _release_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -125,6 +126,13 @@ def concatenated_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _release_free_memory() -> None:
+    """A worker lives on after its task, and its allocators would keep all that they ever held."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _whole_groups(batches: Batches, key: str) -> Batches:
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.literals import small_table
+from plumbline.llm.batches import lean_steps
 from plumbline.llm.packing_plan import Plan, plan_sequences
 from plumbline.operators.numbering import chain_runs
 from plumbline.runtime.scratch import materialize
@@ -23,11 +24,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     that have the names of the two results. Pieces of equal length are interchangeable.
     """
     carried = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    stored = materialize(
+    placed = (
         pieces.select("length", F.struct(*carried).alias("piece"))
         .sortWithinPartitions("length")
         .withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
+    with lean_steps(pieces.sparkSession):
+        stored = materialize(placed)
     demand = np.zeros(capacity + 1, np.int64)
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     for length, count in stored.groupBy(fitting_length).count().collect():

@@ -14,8 +14,8 @@ from plumbline.llm.words import utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 4 << 20
-_CACHED_WORDS = 600_000
+_BLOCK_BYTES = 2 << 20
+_CACHED_WORDS = 340_000
 _MAX_CACHED_BYTES = 64
 _WORDS_PER_CALL = 256
 
