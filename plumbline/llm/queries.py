@@ -113,7 +113,7 @@ def line_dedup(spark: SparkSession, data_folder: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_folder: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
     pieces = cut_pieces(read_table(spark, data_folder), tokenizer_file(), SEQUENCE_LENGTH, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
 def _fold(n_folds: int) -> Column:

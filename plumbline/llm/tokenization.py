@@ -1,6 +1,7 @@
 """Turn documents into token ids and cut them into pieces that fit a training sequence."""
 
 import json
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -14,21 +15,23 @@ from plumbline.llm.words import utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 2 << 20
 _CACHED_WORDS = 340_000
 _MAX_CACHED_BYTES = 64
 _WORDS_PER_CALL = 256
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, id_bytes: int = 4
+) -> DataFrame:
     """Tokenize every row, append `end_id`, and cut what exceeds `capacity` into full pieces.
 
     What is left over is a document's first piece. `tokenizer_file` is a file of the `tokenizers`
     library on the submitting machine. The names of its special tokens count as ordinary text.
 
-    Returns `doc_id`, `piece` from 0, `start` (the document's ids before it), `length`, and the
-    `ids` as little-endian 32-bit integers. A null or empty text is one piece of just `end_id`. A
-    mix repeats documents on purpose, so rows that share a `doc_id` are each cut on their own.
+    Returns `doc_id`, `piece` from 0, `start` (the document's ids before it), `length`, `ids_crc32`
+    of the ids as little-endian 32-bit integers, and the `ids` themselves in `id_bytes` bytes each.
+    A null or empty text is one piece of just `end_id`. A mix repeats documents on purpose, so rows
+    that share a `doc_id` are each cut on their own.
     """
     # Workers keep a broadcast between tasks, and with it the encoder that they store there.
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -45,16 +48,20 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
         still_to_come = np.cumsum(n_pieces)[owners] - 1 - np.arange(len(owners))
         ends = sizes[owners] - still_to_come * capacity
         lengths = np.minimum(ends, capacity)
+        edges = np.append(0, np.cumsum(lengths))
+        if int(ids.max()) >> 8 * id_bytes:
+            raise ValueError(f"the id {ids.max()} does not fit {id_bytes} bytes")
         yield {
             "doc_id": block["doc_id"].take(owners),
             "piece": (n_pieces[owners] - 1 - still_to_come).astype(np.int32),
             "start": ends - lengths,
             "length": lengths,
-            "ids": _binary(ids, np.append(0, np.cumsum(lengths)) * ID_TYPE.itemsize),
+            "ids_crc32": list(map(zlib.crc32, np.split(ids, edges[1:-1]))),
+            "ids": _binary(ids.astype(f"<u{id_bytes}", copy=False), edges * id_bytes),
         }
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_texts(document_texts(docs, keep_repeats=True), tokenize, schema, _BLOCK_BYTES)
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
+    return map_texts(document_texts(docs, keep_repeats=True), tokenize, schema)
 
 
 class Encoder:

@@ -32,7 +32,8 @@ def plain_pieces(rows, capacity):
         ids = np.array([*encode(text), 0], "<u4")
         ends = range(len(ids), 0, -capacity)[::-1]
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            yield doc_id, piece, start, end - start, ids[start:end].tobytes()
+            own = ids[start:end]
+            yield doc_id, piece, start, end - start, zlib.crc32(own), own.astype("<u2").tobytes()
 
 
 def assert_tightly_packed(pieces, capacity):
@@ -62,15 +63,15 @@ def test_cached_words_give_the_tokenizers_own_ids(encoders, texts):
 def test_odd_rows_are_cut_packed_and_assembled(odd_docs, request, huge):
     if huge:
         request.getfixturevalue("as_if_huge")
-    pieces = cut_pieces(odd_docs, queries.tokenizer_file(), 256, 0)
+    pieces = cut_pieces(odd_docs, queries.tokenizer_file(), 256, 0, id_bytes=2)
     packed = pack_pieces(pieces.selectExpr("*", "'extra' AS rank", "'old' AS offset"), 256)
     rows = packed.collect()
-    assert_same_rows([row[:5] for row in rows], list(plain_pieces(odd_rows(), 256)))
+    assert_same_rows([row[:6] for row in rows], list(plain_pieces(odd_rows(), 256)))
     assert_tightly_packed(rows, 256)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     for row in rows:
         sequence = sequences[row.sequence_id]
-        assert sequence.ids[4 * row.offset :].startswith(row.ids)
+        assert sequence.ids[2 * row.offset :].startswith(row.ids)
         assert (row.doc_id, row.offset) in zip(sequence.doc_ids, sequence.offsets)
 
 
@@ -79,7 +80,7 @@ def test_given_documents(spark):
     docs = pq.read_table(f"{folder}/documents.parquet").to_pydict()
     expected = plain_pieces(zip(docs["doc_id"], docs["text"]), 2048)
     rows = queries.sequence_packing(spark, folder).collect()
-    assert_same_rows([row[:5] for row in rows], [(*key, zlib.crc32(ids)) for *key, ids in expected])
+    assert_same_rows([row[:5] for row in rows], [row[:5] for row in expected])
     assert_tightly_packed(rows, 2048)
 
 
