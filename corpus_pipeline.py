@@ -8,7 +8,6 @@ import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumbline.llm.documents import kept_documents
 from plumbline.llm.exact_dedup import exact_duplicates
@@ -51,9 +50,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and give each piece its place in a sequence."""
-    pieces = cut_pieces(docs, tokenizer_file(), SEQUENCE_LENGTH, END_ID)
-    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
+    """Tokenize every row, repeats included, and place each piece of 16-bit ids in a sequence."""
+    pieces = cut_pieces(docs, tokenizer_file(), SEQUENCE_LENGTH, END_ID, id_bytes=2)
+    packed = pack_pieces(pieces, SEQUENCE_LENGTH)
     return packed.select(*packed.drop("ids").columns, "ids")
 
 
