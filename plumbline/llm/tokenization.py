@@ -2,16 +2,18 @@
 
 import json
 import zlib
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from plumbline.llm.batches import Results, map_texts
 from plumbline.llm.documents import document_texts
-from plumbline.llm.words import utf8_bytes
+from plumbline.llm.words import utf8_bytes, value_hashes
 
 ID_TYPE = np.dtype("<u4")
 
@@ -77,7 +79,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._splits_into_words = _is_plain_byte_level(json.loads(definition))
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = WordCache(_CACHED_WORDS)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -90,31 +92,67 @@ class Encoder:
         data, offsets = utf8_bytes(texts)
         cuts = _safe_cuts(data, offsets)
         words = _binary(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
+        encoded = self._cache.look_up(words.dictionary, self._encode_words)
         ids, ends = utf8_bytes(encoded.take(words.indices))
         return ids.view(ID_TYPE), np.diff(ends[np.searchsorted(cuts, offsets)]) // ID_TYPE.itemsize
 
-    def _encode_words(self, words: np.ndarray) -> pa.Array:
-        encoded = np.fromiter(map(self._cache.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(encoded, None))
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            new = words[places].tolist()
-            ids = self._ids(list(map(bytes.decode, new)))
-            word_ends = np.cumsum([0, *map(len, new)])
-            ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
-            found = _binary(ids, ends * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
-            encoded[places] = found
-            if len(self._cache) < _CACHED_WORDS:
-                pairs = zip(new, found)
-                self._cache.update(pair for pair in pairs if len(pair[0]) <= _MAX_CACHED_BYTES)
-        return pa.array(encoded, pa.large_binary())
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        firsts = range(0, len(words), _WORDS_PER_CALL)
+        calls = (words[first : first + _WORDS_PER_CALL].cast(pa.large_string()) for first in firsts)
+        ids = np.concatenate([self._ids(some.to_pylist()) for some in calls])
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), utf8_bytes(words)[1], "right")
+        return _binary(ids, ends * ID_TYPE.itemsize)
 
     def _ids(self, parts: list[str]) -> np.ndarray:
         encoding = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
 
+class WordCache:
+    """The values of the first `capacity` short words, in arrays instead of an object for each.
+
+    A hash leads to a word's entry, and a comparison of their bytes confirms it.
+    """
+
+    def __init__(self, capacity: int):
+        self._capacity = capacity
+        self._words = self._values = pa.array([], pa.large_binary())
+        self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def look_up(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The values of distinct `words`. Those not held yet go through `compute` together."""
+        hashes = value_hashes(words)
+        known, entries = self._find(words, hashes)
+        unknown = np.delete(np.arange(len(words)), known)
+        values = [self._values.take(entries)]
+        if len(unknown):
+            new = words.take(unknown)
+            values.append(compute(new))
+            self._add(new, hashes[unknown], values[-1])
+        return pa.concat_arrays(values).take(np.argsort(np.append(known, unknown)))
+
+    def _find(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the words that are held, and their entries."""
+        asked = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[asked])
+        is_inside = places < len(self._hashes)
+        asked, entries = asked[is_inside], self._entries[places[is_inside]]
+        is_held = np.asarray(pc.equal(self._words.take(entries), words.take(asked)))
+        return asked[is_held], entries[is_held]
+
+    def _add(self, words: pa.Array, hashes: np.ndarray, values: pa.Array) -> None:
+        is_short = pc.binary_length(words).to_numpy() <= _MAX_CACHED_BYTES
+        chosen = np.flatnonzero(is_short)[: self._capacity - len(self._words)]
+        if not len(chosen):
+            return
+        chosen = chosen[np.argsort(hashes[chosen])]
+        places = np.searchsorted(self._hashes, hashes[chosen])
+        self._hashes = np.insert(self._hashes, places, hashes[chosen])
+        self._entries = np.insert(self._entries, places, len(self._words) + np.arange(len(chosen)))
+        self._words = pa.concat_arrays([self._words, words.take(chosen)])
+        self._values = pa.concat_arrays([self._values, values.take(chosen)])
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (

@@ -32,6 +32,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _hash_spans(data, starts, edges[1::2] - starts), n_words
 
 
+def value_hashes(values: pa.Array) -> np.ndarray:
+    """The hash of each whole value. None may be empty."""
+    data, offsets = utf8_bytes(values)
+    return _hash_spans(data, offsets[:-1], np.diff(offsets))
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values without a copy, and the offsets at which they start and end."""
     wide = texts.cast(pa.large_binary())

@@ -12,10 +12,10 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from plumbline.llm import queries
+from plumbline.llm import queries, tokenization
 from plumbline.llm.packing import assemble_sequences, pack_pieces
 from plumbline.llm.packing_plan import best_configuration, plan_sequences, solve_configurations
-from plumbline.llm.tokenization import Encoder, cut_pieces
+from plumbline.llm.tokenization import Encoder, WordCache, cut_pieces
 from tests.llm.corpora import given_folder, odd_rows
 from tests.support.compare import assert_same_rows
 
@@ -59,6 +59,34 @@ def test_cached_words_give_the_tokenizers_own_ids(encoders, texts):
     assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [*map(encode, texts)]
 
 
+def doubled_through(cache, words):
+    """Check that the cache gives each word doubled, and return the words it had to compute."""
+    computed = []
+
+    def double(new):
+        computed.extend(new.to_pylist())
+        return pa.array([2 * word for word in new.to_pylist()], pa.large_binary())
+
+    found = cache.look_up(pa.array(words, pa.large_binary()), double)
+    assert found.to_pylist() == [2 * word for word in words]
+    return computed
+
+
+def test_the_word_cache_holds_short_words_up_to_its_capacity():
+    cache, long_word = WordCache(3), b"x" * 100
+    assert doubled_through(cache, []) == []
+    assert doubled_through(cache, [b"a", long_word, b"b"]) == [b"a", long_word, b"b"]
+    assert doubled_through(cache, [b"c", b"b", b"d", b"a"]) == [b"c", b"d"]
+    assert doubled_through(cache, [b"d", b"c", long_word, b"a"]) == [b"d", long_word]
+
+
+def test_the_word_cache_tells_words_of_equal_hash_apart(monkeypatch):
+    monkeypatch.setattr(tokenization, "value_hashes", lambda words: np.zeros(len(words), np.uint64))
+    cache = WordCache(10)
+    doubled_through(cache, [b"a", b"b"])
+    assert b"c" in doubled_through(cache, [b"b", b"c", b"a"])
+
+
 @pytest.mark.parametrize("huge", [False, True])
 def test_odd_rows_are_cut_packed_and_assembled(odd_docs, request, huge):
     if huge:
