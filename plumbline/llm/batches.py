@@ -3,8 +3,6 @@
 The functions that are passed in yield their results as dicts of columns.
 """
 
-import ctypes
-import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import wraps
@@ -46,11 +44,11 @@ def map_partitions(
 
     @wraps(function)
     def run(batches):
-        for columns in function(batches):
-            batch = pa.RecordBatch.from_pydict(columns, arrow_schema)
-            if batch.num_rows:
-                yield batch
-        _release_free_memory()
+        with _one_allocator():
+            for columns in function(batches):
+                batch = pa.RecordBatch.from_pydict(columns, arrow_schema)
+                if batch.num_rows:
+                    yield batch
 
     return rows.mapInArrow(run, schema)
 
@@ -126,11 +124,19 @@ def concatenated_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _release_free_memory() -> None:
-    """A worker lives on after its task, and its allocators would keep all that they ever held."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
+@contextmanager
+def _one_allocator() -> Iterator[None]:
+    """Inside the block Arrow and numpy reuse each other's free memory. Afterwards it is given back,
+    since a worker lives on after its task and would keep all that it ever held.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
 
 
 def _whole_groups(batches: Batches, key: str) -> Batches:
