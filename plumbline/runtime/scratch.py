@@ -14,6 +14,10 @@ from plumbline.runtime.limits import session_setting
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# By default Parquet first looks at a page's size after 100 rows. Rows of megabytes then make huge
+# pages, and the executor's pooled codecs keep off-heap buffers of that size for good.
+_SMALL_PAGES = {"parquet.page.size.row.check.min": 1}
+
 _SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -102,5 +106,5 @@ def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 def _store(rows: DataFrame, folder: OwnFolder, schema: StructType) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").options(**_SMALL_PAGES).parquet(folder.path)
     return rows.sparkSession.read.schema(schema).parquet(folder.path)

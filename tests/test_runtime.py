@@ -66,6 +66,21 @@ def test_only_the_result_of_a_chain_of_steps_is_kept(spark):
     assert files and not any(SharedPath(spark, file).exists() for file in files)
 
 
+def test_storing_large_rows_leaves_no_large_buffers_off_the_heap(spark):
+    def direct_bytes():
+        management = spark._jvm.java.lang.management
+        kind = management.BufferPoolMXBean._java_lang_class
+        pools = management.ManagementFactory.getPlatformMXBeans(kind)
+        no_arguments = spark.sparkContext._gateway.new_array(spark._jvm.Object, 0)
+        used = next(method for method in kind.getMethods() if method.getName() == "getMemoryUsed")
+        return sum(used.invoke(pool, no_arguments) for pool in pools)
+
+    before = direct_bytes()
+    rows = spark.range(10, 100, numPartitions=1).selectExpr("repeat(string(id), 500000) AS text")
+    assert scratch.materialize(rows).where("length(text) = 1000000").count() == 90
+    assert direct_bytes() - before < 30_000_000
+
+
 def test_bounded_collect_fails_rather_than_truncates(spark):
     assert len(limits.collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):
