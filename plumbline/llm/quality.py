@@ -4,11 +4,14 @@ The model is an interpolated modified Kneser-Ney n-gram model. As in CCNet (Wenz
 two quantiles of each language's perplexities cut it into a head, a middle and a tail.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.batches import Batches, Results, map_partitions
 from plumbline.llm.documents import document_texts, only, without
+from plumbline.llm.exact_dedup import normalize_spaces
 from plumbline.llm.ngrams.estimation import NgramModel, fit_ngram_model
 from plumbline.llm.ngrams.scoring import log_probabilities
 from plumbline.llm.ngrams.smoothing import MODIFIED_KNESER_NEY
@@ -50,29 +53,36 @@ def classify_quality(
 ) -> DataFrame:
     """Judge all `docs`, which have a `lang`, by a model of those whose `doc_id` is `trusted`.
 
-    The model is fitted on a repeatable sample of half the trusted documents, and of at most
+    The model is fitted on a repeatable sample of half the trusted texts, and of at most
     `max_training_documents`. It has memorised those, so the `quantiles` are taken over all other
-    documents of a language. A document is rejected if its perplexity is more than `tolerance`
+    texts of a language. A document is rejected if its perplexity is more than `tolerance`
     times the upper quantile, beyond what chance explains in a text of its length. So the share
     that goes is not fixed, and a corpus that is all clean loses next to nothing.
 
+    Documents that differ only in white space and the case of A-Z are one text to the model. They
+    count once in the sample and in the quantiles, but each of them is scored and judged.
+
     Returns `doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold`, `bucket` and `kept`. Null is a
     language like any other. A document without words is rejected. A language that has nothing to
     take quantiles from has no threshold and is kept, and so is everything if nothing is trusted.
     """
     texts = document_texts(docs, "lang")
-    candidates = materialize(texts.select("doc_id").join(trusted, "doc_id", "semi"))
+    # Unlike bare nulls, structs that hold a null are equal in joins.
+    language = F.struct("lang").alias("language")
+    keys = materialize(texts.select("doc_id", language, _text_hash().alias("text_hash")))
+    trusted_texts = keys.join(trusted, "doc_id", "semi").groupBy("text_hash")
+    candidates = materialize(trusted_texts.agg(F.min("doc_id").alias("doc_id")))
     n_trained = min(max_training_documents, (candidates.count() + 1) // 2)
     trained = materialize(candidates.orderBy(F.xxhash64("doc_id")).limit(n_trained))
 
     def score() -> DataFrame:
         model = fit_kneser_ney(materialize(only(texts, trained)), order)
-        # Unlike bare nulls, structs that hold a null are equal in joins.
-        languages = texts.select("doc_id", F.struct("lang").alias("language"))
-        return perplexities(texts, model).join(languages, "doc_id")
+        return perplexities(texts, model).join(keys, "doc_id")
 
     scored = materialize_only(score)
-    cuts = _quantiles(without(scored, trained).where("n_tokens > 1"), quantiles)
+    unseen = without(scored, trained, "text_hash").where("n_tokens > 1")
+    distinct = unseen.groupBy("language", "text_hash").agg(F.min("perplexity").alias("perplexity"))
+    cuts = _quantiles(distinct, quantiles)
     perplexity = F.col("perplexity")
     threshold = F.col("upper") * tolerance * F.pow(10, _TOKEN_NOISE / F.sqrt("n_tokens"))
     bucket = F.when(perplexity > F.col("upper"), "tail").when(perplexity > F.col("lower"), "middle")
@@ -87,6 +97,12 @@ def classify_quality(
     )
 
 
+def _text_hash() -> Column:
+    """A hash of `text` that is equal for all texts with the same tokens."""
+    words = F.trim(normalize_spaces(F.col("text")))
+    return F.xxhash64(F.translate(words, ascii_uppercase, ascii_lowercase))
+
+
 def _quantiles(scored: DataFrame, quantiles: tuple[float, float]) -> DataFrame:
     """The `lower` and `upper` quantile of each language. Only histograms are shuffled."""
 

@@ -21,6 +21,39 @@ def test_each_language_has_its_own_threshold(spark):
     assert untrusted[0].threshold == pytest.approx(2 * upper * 10 ** (3 / 201**0.5), rel=0.003)
 
 
+def judge(spark, rows, trusted="doc_id < 30"):
+    docs = table(spark, rows)
+    return {row.doc_id: row for row in classify_quality(docs, docs.where(trusted)).collect()}
+
+
+@pytest.fixture(scope="module")
+def without_copies(spark):
+    # Made up for the test: clean prose, and junk from id 200 on.
+    clean = [(n, prose(n, 200), "en") for n in range(60)]
+    junk = [(200 + n, prose(n, 200).replace(" ", "$$$ "), "en") for n in range(4)]
+    return clean + junk, judge(spark, clean + junk)
+
+
+@pytest.mark.parametrize(
+    "pick, trusted",
+    [(max, "doc_id < 30"), (min, "doc_id < 30"), (min, "doc_id < 30 OR doc_id >= 1000")],
+    ids=["junk", "trained", "trained and trusted"],
+)
+def test_a_third_of_the_rows_as_copies_moves_no_threshold(spark, without_copies, pick, trusted):
+    rows, before = without_copies
+    original, text, _ = pick(rows, key=lambda row: before[row[0]].perplexity)
+    # Made up for the test: copies, most of them with other white space or in upper case.
+    forms = [text, text.upper(), f" {text}\n", text.replace(" ", "\t ")]
+    copies = [(1000 + n, forms[n % 4], "en") for n in range(len(rows) // 2)]
+    after = judge(spark, rows + copies, trusted)
+    expected = before | {doc_id: before[original] for doc_id, _, _ in copies}
+    assert [doc_id for doc_id in sorted(before) if not after[doc_id].kept] == [200, 201, 202, 203]
+    assert after.keys() == expected.keys()
+    for doc_id, row in expected.items():
+        assert (after[doc_id].kept, after[doc_id].bucket) == (row.kept, row.bucket)
+        assert after[doc_id].threshold == pytest.approx(row.threshold)
+
+
 def test_with_nothing_trusted_only_texts_without_words_go(odd_docs, odd_texts, no_docs):
     kept = dict(classify_quality(odd_docs, no_docs).select("doc_id", "kept").collect())
     assert kept == {doc_id: bool(words_of(text)) for doc_id, text in odd_texts.items()}
