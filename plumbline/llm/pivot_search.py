@@ -6,7 +6,11 @@ Candidates are scored in the order of their bounds until none is left that could
 (Mico, Oncina and Vidal, 1994).
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
+from itertools import chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,9 @@ _MAX_SQUARED_NORM = 2.0**62
 _SLACK = 1e-9
 _FIRST_STEP = 64
 
+# Each query's id, with the ids and scores of its best vectors.
+_Matches = Iterator[tuple[int, np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -36,14 +43,21 @@ class PivotIndex:
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Turn each `embedding` into an integer `vector` of floor(scale * x), beside its `vec_id`.
 
-    Left out are rows without an id, null vectors, vectors with a null or non-finite component, and
-    those so long that their scores could overflow. Of rows that share an id the greatest counts.
+    Left out are rows without an id, null vectors, and vectors with a null or non-finite component.
+    Of rows that share an id the greatest counts. If a vector is so long that 64-bit arithmetic
+    could overflow, `vector` is empty and `oversized` holds the embedding, to which `scale` applies.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
+    embedding = F.col("embedding").cast("array<double>")
+    scaled = F.transform(embedding, lambda x: x * scale)
+    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) <= _MAX_SQUARED_NORM
+    vector = F.when(fits, F.transform(scaled, lambda x: F.floor(x))).otherwise(F.array())
+    oversized = F.when(~fits, embedding)
     rows = one_row_per_id(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
-    return rows.where(squared_norm <= _MAX_SQUARED_NORM).select(
-        F.col("vec_id").cast("bigint"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
+    return rows.where(F.forall(embedding, lambda x: F.abs(x) < math.inf)).select(
+        F.col("vec_id").cast("bigint"),
+        vector.alias("vector"),
+        oversized.alias("oversized"),
+        F.lit(scale).cast("bigint").alias("scale"),
     )
 
 
@@ -71,6 +85,7 @@ def top_inner_products(
     id, so equal vectors do not crowd one task. A shorter vector counts as padded with zeros.
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`. Ties go to the smaller `vec_id`.
+    Scores are exact. One that does not fit 64 bits is an error only if it is among those returned.
     """
     asked = materialize(_with_distances(queries, index.pivots))
     n_query_blocks = 1 + asked.count() // block_rows
@@ -89,9 +104,13 @@ def top_inner_products(
     tiles = tiled(asked, n_query_blocks, n_index_blocks, True).union(
         tiled(index.table, n_index_blocks, n_query_blocks, False)
     )
-    found = map_groups(tiles, "tile", search_tiles, "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    schema = "query_id bigint, vec_id bigint, score bigint, overflow int"
+    found = map_groups(tiles, "tile", search_tiles, schema)
+    by_score = Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
+    best = found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+    problem = F.format_string("the score of %d with %d does not fit 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(problem))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def score_bounds(query_distances: np.ndarray, distances: np.ndarray) -> np.ndarray:
@@ -108,7 +127,7 @@ def best_in_bound_order(
     order = np.argsort(-bounds)
     best_ids = best_scores = np.empty(0, np.int64)
     done = 0
-    while done < len(order) and (len(best_ids) < k or bounds[order[done]] >= best_scores[-1]):
+    while done < len(order) and (len(best_ids) < k or bounds.item(order[done]) >= best_scores[-1]):
         step = order[done : 2 * done + _FIRST_STEP]
         scores = vectors[step] @ query
         enters = scores >= best_scores[-1] if len(best_ids) == k else slice(None)
@@ -121,19 +140,59 @@ def best_in_bound_order(
 
 
 def _search_tile(tile: pa.RecordBatch, k: int) -> dict[str, list]:
+    """A score above or below the 64-bit range is null, with an `overflow` of 1 or -1."""
+    found = {"query_id": [], "vec_id": [], "score": []}
+    matches = chain(_ordinary_matches(tile, k + 1), _oversized_matches(tile, k + 1))
+    for query_id, best_ids, scores in matches:
+        others = np.flatnonzero(best_ids != query_id)[:k]
+        found["query_id"] += [query_id] * len(others)
+        found["vec_id"] += best_ids[others].tolist()
+        found["score"] += scores[others].tolist()
+    overflows = [(score >= 2**63) - (score < -(2**63)) for score in found["score"]]
+    scores = [None if overflow else score for score, overflow in zip(found["score"], overflows)]
+    return found | {"score": scores, "overflow": overflows}
+
+
+def _ordinary_matches(tile: pa.RecordBatch, k: int) -> _Matches:
+    """Search the pairs in which neither vector is oversized, with 64-bit integers."""
+    tile = tile.filter(tile["oversized"].is_null())
     is_query = tile["is_query"].to_numpy(zero_copy_only=False)
     columns = tile["vec_id"].to_numpy(), _padded(tile["vector"]), _padded(tile["distances"])
     ids, vectors, distances = (column[~is_query] for column in columns)
     by_pivot = np.ascontiguousarray(distances.T)
-    found = {"query_id": [], "vec_id": [], "score": []}
     for query_id, query, query_distances in zip(*(column[is_query] for column in columns)):
         bounds = score_bounds(query_distances, by_pivot)
-        best_ids, scores, _ = best_in_bound_order(query, vectors, ids, bounds, k + 1)
-        others = np.flatnonzero(best_ids != query_id)[:k]
-        found["query_id"] += [query_id] * len(others)
-        found["vec_id"] += best_ids[others].tolist()
-        found["score"] += scores[others].tolist()
-    return found
+        yield query_id, *best_in_bound_order(query, vectors, ids, bounds, k)[:2]
+
+
+def _oversized_matches(tile: pa.RecordBatch, k: int) -> _Matches:
+    """Search all other pairs, with Python's unbounded integers."""
+    is_oversized = tile["oversized"].is_valid().to_numpy(zero_copy_only=False)
+    if not is_oversized.any():
+        return
+    is_query = tile["is_query"].to_numpy(zero_copy_only=False)
+    rows = map(_unbounded, *(tile[name].to_pylist() for name in ("vector", "oversized", "scale")))
+    exact = np.array(list(zip_longest(*rows, fillvalue=0)), object).T
+    rounded = np.where(np.abs(exact) < 2**1023, exact, math.inf).astype(float)
+    columns = tile["vec_id"].to_numpy(), exact, rounded
+    for asking, offered in ((is_oversized, ~is_query), (~is_oversized, ~is_query & is_oversized)):
+        ids, vectors, points = (column[offered] for column in columns)
+        for query_id, query, point in zip(*(column[is_query & asking] for column in columns)):
+            bounds = _rounded_bounds(point, points)
+            yield query_id, *best_in_bound_order(query, vectors, ids, bounds, k)[:2]
+
+
+def _unbounded(vector: list[int], oversized: list[float] | None, scale: int) -> list[int]:
+    if oversized is None:
+        return vector
+    return [math.floor(Fraction(x) * scale) for x in oversized]
+
+
+def _rounded_bounds(query: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Upper bounds of a query's scores from products of doubles, infinite where those overflow."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        bounds = points @ query + _SLACK * (np.abs(points) @ np.abs(query))
+    return np.where(np.isfinite(bounds), bounds, math.inf)
 
 
 def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -142,14 +201,14 @@ def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             points = _padded(batch["vector"], pivots.shape[1]).astype(float)
             widened = np.pad(pivots, ((0, 0), (0, points.shape[1] - pivots.shape[1])))
             distances = np.stack([np.linalg.norm(points - pivot, axis=1) for pivot in widened], 1)
-            yield {
-                "vec_id": batch["vec_id"],
-                "vector": batch["vector"],
-                "distances": from_matrix(distances),
-            }
-
-    schema = "vec_id bigint, vector array<bigint>, distances array<double>"
-    return map_partitions(vectors.select("vec_id", "vector"), measure, schema)
+            yield {name: batch[name] for name in carried} | {"distances": from_matrix(distances)}
+
+    carried = ["vec_id", "vector", "oversized", "scale"]
+    schema = (
+        "vec_id bigint, vector array<bigint>, oversized array<double>, scale bigint, "
+        "distances array<double>"
+    )
+    return map_partitions(vectors.select(carried), measure, schema)
 
 
 def _padded(lists: pa.ListArray, min_width: int = 0) -> np.ndarray:

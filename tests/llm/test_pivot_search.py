@@ -35,7 +35,7 @@ def test_search_matches_brute_force(spark, n_vectors, block_rows):
     points = random.normal(size=(n_vectors, 3)) * random.uniform(0.1, 3, (n_vectors, 1))
     points[::3] = [1, 2, -1]
     usable = [*enumerate(points.tolist()), (-5, [0.0]), (-10, []), (-15, [9.0]), (-1, [1.0] * 7)]
-    unusable = [None, [1.0, None], [math.nan], [math.inf], [1e30]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf]]
     rows = [*usable, usable[-1], (None, [5.0]), *((5 * n, v) for n, v in enumerate(unusable, 200))]
     vectors = quantize(embeddings(spark, rows))
     index = build_index(vectors, sample_rows=50)
@@ -43,6 +43,34 @@ def test_search_matches_brute_force(spark, n_vectors, block_rows):
     assert_same_rows(found, list(brute_force(usable, 5)))
 
 
+def search(spark, rows, k, block_rows=8192):
+    vectors = quantize(embeddings(spark, rows))
+    return top_inner_products(build_index(vectors), vectors.where("vec_id % 5 = 0"), k, block_rows)
+
+
+@pytest.mark.parametrize("block_rows", [8192, 40])
+def test_oversized_vectors_are_queries_and_candidates(spark, block_rows):
+    ordinary = np.random.default_rng(2).normal(size=(200, 3)).tolist()
+    oversized = [(500, [1e7]), (501, [0.5, -1e7]), (505, [0.0, 0.1, 1e12 + 0.5]), (502, [-1e7])]
+    rows = [*enumerate(ordinary), *oversized]
+    found = search(spark, rows, 5, block_rows).collect()
+    assert sorted(map(tuple, found)) == sorted(brute_force(rows, 5))
+
+
+@pytest.mark.parametrize("huge", [1e30, 1.7e308])
+def test_huge_terms_cancel_exactly_and_overflows_that_lose_do_no_harm(spark, huge):
+    losers = [(5 * n + 4, [-huge]) for n in range(100)]
+    rows = [(0, [huge, huge, 1.0]), (1, [huge, -huge, 3.0]), (2, [0.0, 0.0, -2.0]), *losers]
+    found = search(spark, rows, 2).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 3 * 256**2), (0, 2, 2, -2 * 256**2)]
+
+
+@pytest.mark.parametrize("huge, k", [(1e30, 1), (-1e30, 2)])
+def test_a_returned_score_beyond_64_bits_is_an_error(spark, huge, k):
+    with pytest.raises(Exception, match="the score of 0 with 2 does not fit 64 bits"):
+        search(spark, [(0, [1.0]), (1, [2.0]), (2, [huge])], k).collect()
+
+
 def test_bounds_hold_and_spare_most_candidates():
     random = np.random.default_rng(1)
     centers = random.integers(-200, 200, (20, 16))
