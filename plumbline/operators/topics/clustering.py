@@ -4,53 +4,49 @@ Each placement changes what the next article sees, so the placements of one grou
 Everything around that chain is distributed:
 
 * Spark sorts the articles and streams them through the pass, which holds topics but no members.
-* A large group advances in waves of half of `task_rows` articles, with its topics stored between
-  them. No task gets more than a wave of a group, and a lost executor costs at most one. Groups
-  that have no more articles leave the waves.
+* A large group advances in waves, with its topics stored between them, so a lost executor costs at
+  most one. Its articles are stored once, in stretches of half of `task_rows`. A wave takes one
+  stretch, or as many as it needs to place more articles than it carries topics along. That keeps
+  what is shuffled and written in proportion to the articles.
 * Where topics are many, the cluster searches them in tiles before a wave, and hands each article
-  its candidates. The task scores only those and the topics that the wave itself has changed, so
-  its search does not grow with the day. Topics that are nobody's candidate bypass the task.
+  its candidates. The task scores those and the topics that the wave itself has changed. Topics
+  that are nobody's candidate bypass the task.
 
 `sharding.cluster_topics_sharded` gives up exactness to get rid of the chain as well.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from plumbline.functions.literals import constant
-from plumbline.operators.batch_scoring import (
-    Columns,
-    Scorer,
-    result_schema,
-    score_in_tiles,
-    to_matrix,
-)
-from plumbline.operators.joins import lookup_join
+from plumbline.operators.batch_scoring import result_schema
+from plumbline.operators.joins import among, lookup_join, surely_not_among
 from plumbline.operators.numbering import number_rows, number_within
 from plumbline.operators.topics.articles import days_of
+from plumbline.operators.topics.candidates import find_candidates
 from plumbline.operators.topics.records import (
     ARTICLE_CONTENT,
+    CANDIDATES,
     MEMBER,
     RESULT_COLUMNS,
     TOPIC,
     TOPIC_CONTENT,
-    first_row,
     place_partition,
 )
-from plumbline.operators.topics.search import directions, screen
 from plumbline.operators.topics.single_pass import Rule
-from plumbline.runtime.limits import shuffle_partitions, task_rows
-from plumbline.runtime.scratch import IteratedTable, materialize, scratch_folder
+from plumbline.runtime.limits import can_broadcast, shuffle_partitions, task_rows
+from plumbline.runtime.scratch import materialize, scratch_folder
 
-# As shares of `task_rows`: the articles of a wave, and the topics that a task searches on its own.
+# As shares of `task_rows`: the articles of a stretch, and the topics that a task searches alone.
 _WAVE_SHARE, _OWN_SEARCH_SHARE = 0.5, 0.1
+# A wave has room for at least this many articles per topic that it starts from.
+_ARTICLES_PER_TOPIC = 2
 # The largest groups get a task of their own, from this share of `task_rows` on.
 _MAX_OWN_TASKS, _OWN_TASK_SHARE = 256, 0.03
 
@@ -95,16 +91,22 @@ def cluster_topics(
     order: Sequence[str] = ("line_id",),
     start: DataFrame | None = None,
     sized_by: DataFrame | None = None,
+    thresholds: Sequence[float] | None = None,
 ) -> Clustering:
     """Place each group's articles in `order`, which must be unique.
 
     `start` holds topics to continue from, such as the `topics` of an earlier clustering. Columns of
     `articles` other than their content are carried into the members. The work is planned by the
     groups' sizes, which are cheaper to count in `sized_by`, the lines before they were parsed.
+
+    With `thresholds`, every article is placed once for each. They fill the column of `group` that
+    `rule` names, which the articles do not have.
     """
-    sizes = _largest_groups(articles if sized_by is None else sized_by, group, _MAX_OWN_TASKS)
+    passes = GroupedPass(rule, group, order, thresholds=thresholds)
+    counted = passes.per_threshold(articles if sized_by is None else sized_by)
+    sizes = _largest_groups(counted, group, _MAX_OWN_TASKS)
     least = _OWN_TASK_SHARE * task_rows(articles.sparkSession)
-    passes = GroupedPass(rule, group, order, [key for key, size in sizes.items() if size >= least])
+    passes = replace(passes, own_tasks=[key for key, size in sizes.items() if size >= least])
     return passes.run(one_by_one(articles), start, max(sizes.values(), default=0))
 
 
@@ -140,58 +142,111 @@ class GroupedPass:
     group: Sequence[str]
     order: Sequence[str] = ("line_id",)
     own_tasks: Sequence[int] = ()
+    thresholds: Sequence[float] | None = None
 
     def run(self, articles: DataFrame, topics: DataFrame | None, largest: int) -> Clustering:
         """Place the articles in as many waves as a group of the `largest` size needs."""
+        limit, n_topics = task_rows(articles.sparkSession), _largest_size(topics, self.group)
+        if is_searched := n_topics > _OWN_SEARCH_SHARE * limit:
+            topics = materialize(topics)
+        if largest > (stretch := max(1, int(_WAVE_SHARE * limit))):
+            return self._in_waves(articles, topics, n_topics, stretch)
+        articles = materialize(articles) if is_searched else articles
+        return self._wave(self.per_threshold(articles), topics, n_topics)
+
+    def _in_waves(
+        self, articles: DataFrame, topics: DataFrame | None, n_topics: int, stretch: int
+    ) -> Clustering:
+        """Store each wave for the next one. A group's last wave only runs when it is read."""
         spark, group = articles.sparkSession, list(self.group)
-        wave_size = max(1, int(_WAVE_SHARE * task_rows(spark)))
-        if largest <= wave_size:
-            return self._wave(articles, topics)
         folder = scratch_folder(spark, "waves")
-        numbered = number_within(materialize(articles), group, self.order, "wave")
-        by_wave = numbered.withColumn("wave", F.floor(F.col("wave") / wave_size))
-        last_waves = materialize(by_wave.groupBy(*group).agg(F.max("wave").alias("last_wave")))
-        if not (last_wave := last_waves.agg(F.max("last_wave")).first()[0]):
-            return self._wave(by_wave.drop("wave"), topics)
-        by_wave.write.partitionBy("wave").parquet(f"{folder}/articles")
-        latest = IteratedTable()
-        for wave in range(last_wave + 1):
-            own_articles = spark.read.parquet(f"{folder}/articles/wave={wave}")
-            placed = Clustering(latest.replace(self._wave(own_articles, topics).records), group)
-            topics = lookup_join(placed.topics, last_waves, group, "left")
-            goes_on = F.zeroifnull("last_wave") > wave
-            finished = Clustering.of(placed.members, topics.where(~goes_on).drop("last_wave"))
-            finished.records.write.mode("append").parquet(f"{folder}/finished")
-            topics = topics.where(goes_on).drop("last_wave")
-        return Clustering(spark.read.parquet(f"{folder}/finished"), group)
-
-    def place(self, articles: DataFrame, topics: DataFrame | None = None) -> Clustering:
-        """Give each group to one task. The caller has bounded the groups' sizes."""
+        stored = self._store_stretches(articles, stretch, f"{folder}/articles")
+        in_groups = self.per_threshold(stored).groupBy(F.xxhash64(*group).alias("_group"))
+        ends = materialize(in_groups.agg(F.max("_stretch").alias("last")))
+        lasts = {row.last for row in ends.select("last").distinct().collect()} or {0}
+        if topics is not None:
+            # Groups without any articles end with the first wave.
+            lasts.add(0)
+        large = ends.where("last > 0")
+        large = F.broadcast(large) if can_broadcast(large) else large
+        first, members, last_waves = 0, [], []
+        while lasts:
+            stop = first + max(1, math.ceil(_ARTICLES_PER_TOPIC * n_topics / stretch))
+            own = stored.where(F.col("_stretch").between(first, stop - 1)).drop("_stretch")
+            longer = large.where(F.col("last") >= stop)
+            parts = (_split(rows, group, longer) for rows in (self.per_threshold(own), topics))
+            going_on, ending = zip(*parts)
+            if min(lasts) < stop:
+                last_waves.append(self._wave(*ending, n_topics).records)
+            if lasts := {last for last in lasts if last >= stop}:
+                placed = self._wave(*going_on, n_topics).records
+                placed.write.parquet(f"{folder}/placed/_wave={first}", compression="zstd")
+                so_far = spark.read.parquet(f"{folder}/placed")
+                members = [so_far.where(F.col("record") == MEMBER).drop("_wave")]
+                topics = Clustering(so_far.where(F.col("_wave") == first), group).topics
+                first, n_topics = stop, _largest_size(topics, group)
+        return Clustering(reduce(DataFrame.unionByName, members + last_waves), group)
+
+    def per_threshold(self, rows: DataFrame) -> DataFrame:
+        """The rows once for each of the `thresholds`, if those are given."""
+        if self.thresholds is None:
+            return rows
+        each = F.explode(constant(list(self.thresholds), "array<double>"))
+        return rows.select(each.alias(self.rule.threshold), "*")
+
+    def place(
+        self, articles: DataFrame, topics: DataFrame | None = None, lists: DataFrame | None = None
+    ) -> Clustering:
+        """Give each group to one task. The caller has bounded the groups' sizes.
+
+        `lists` has the articles' `candidates` if the topics have been searched.
+        """
         rows, order = articles.withColumn("record", F.lit(MEMBER)), list(self.order)
         if topics is not None:
             rows = _add_topics(rows, topics.withColumnRenamed("sum_vec", "vec"))
             order.insert(0, F.asc_nulls_last("topic_no"))
+        if lists is not None:
+            lists = lists.withColumn("record", F.lit(CANDIDATES))
+            rows = rows.unionByName(lists, allowMissingColumns=True)
+            order.append(F.col("record") == MEMBER)
         schema = result_schema(articles.drop(*ARTICLE_CONTENT), RESULT_COLUMNS)
         task = partial(place_partition, self.rule, self.group, to_arrow_schema(schema))
         in_order = self._spread(rows).sortWithinPartitions(*self.group, *order)
         return Clustering(in_order.mapInArrow(task, schema), self.group)
 
-    def _wave(self, articles: DataFrame, topics: DataFrame | None) -> Clustering:
-        sizes = {} if topics is None else _largest_groups(topics, self.group, 1)
-        if max(sizes.values(), default=0) <= _OWN_SEARCH_SHARE * task_rows(articles.sparkSession):
+    def _store_stretches(self, articles: DataFrame, size: int, path: str) -> DataFrame:
+        """Store the articles by their `_stretch` of `size` in their group. Only keys are sorted."""
+        shared = [name for name in self.group if name in articles.columns]
+        keyed = articles.withColumn("_group", F.xxhash64(F.lit(0), *shared))
+        keys = materialize(keyed.select("_group", *self.order))
+        numbered = number_within(keys, ["_group"], self.order, "_at")
+        position = F.struct(*self.order)
+        cuts = numbered.where((F.col("_at") > 0) & (F.col("_at") % size == 0)).groupBy("_group")
+        cuts = materialize(cuts.agg(F.collect_list(position).alias("_cuts")))
+        n_passed = F.zeroifnull(F.array_size(F.filter("_cuts", lambda cut: cut <= position)))
+        marked = lookup_join(keyed, cuts, ["_group"], "left").withColumn("_stretch", n_passed)
+        marked = marked.drop("_group", "_cuts")
+        marked.write.parquet(path, partitionBy="_stretch", compression="zstd")
+        return articles.sparkSession.read.schema(marked.schema).parquet(path)
+
+    def _wave(self, articles: DataFrame, topics: DataFrame | None, n_topics: int) -> Clustering:
+        """Place the articles, where no group has more than `n_topics` topics to start from."""
+        if n_topics <= _OWN_SEARCH_SHARE * task_rows(articles.sparkSession):
             return self.place(articles, topics)
-        articles, topics = materialize(articles), materialize(topics)
-        article_key, topic_key = [*self.group, "line_id"], [*self.group, "topic_no"]
-        pairs = self._candidate_pairs(articles, topics)
-        listed = pairs.groupBy(*article_key).agg(F.collect_list("topic_no").alias("candidates"))
+        topic_key = F.xxhash64(*self.group).bitwiseXOR(F.col("topic_no"))
+        keyed = topics.withColumn("topic_key", topic_key)
+        # Tiles grow with the topics, so that rows are not copied to ever more of them.
+        found = find_candidates(articles, keyed, self.rule, self.group, self.order, n_topics)
         # The task also needs the newest topic, to number its own, and any that are still unranked.
-        newest = topics.groupBy(*self.group).agg(F.max("topic_no").alias("topic_no"))
-        unranked = topics.where(F.isnull("rank") & F.lit(self.rule.ranking == "frozen"))
-        needed = pairs.select(topic_key).union(newest).union(unranked.select(topic_key)).distinct()
-        placed = self.place(
-            articles.join(listed, article_key, "left"), topics.join(needed, topic_key, "semi")
+        newest = keyed.groupBy(*self.group).agg(F.max("topic_no").alias("topic_no"))
+        unranked = keyed.where(F.isnull("rank") & F.lit(self.rule.ranking == "frozen"))
+        passed = found.select(F.explode("passed").alias("topic_key"))
+        needed = passed.union(newest.select(topic_key)).union(unranked.select("topic_key"))
+        sent, bypassing = (
+            choose(keyed, needed, "topic_key").drop("topic_key")
+            for choose in (among, surely_not_among)
         )
-        bypassing = topics.join(needed, topic_key, "anti")
+        placed = self.place(articles, sent, found.drop("passed"))
         return Clustering(_add_topics(placed.records, bypassing), self.group)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
@@ -203,20 +258,6 @@ class GroupedPass:
         task = F.when(own >= 0, own).otherwise(n_own + F.pmod(key, n_shared))
         return rows.repartitionById(n_own + n_shared, task.cast("int"))
 
-    def _candidate_pairs(self, articles: DataFrame, topics: DataFrame) -> DataFrame:
-        """Each article's `line_id` beside the `topic_no` of all that it passes or nearly passes."""
-        pairs = score_in_tiles(
-            articles.select(*self.group, "line_id", "vec"),
-            topics.select(*self.group, "topic_no", "sum_vec"),
-            partial(_candidate_search, self.group, self.rule),
-            result_schema(articles.select(*self.group, "line_id"), "topic_no bigint"),
-            row_key=["line_id"],
-            model_key=["topic_no"],
-            on=self.group,
-            tile_rows=max(1, int(_OWN_SEARCH_SHARE * task_rows(articles.sparkSession))),
-        )
-        return materialize(pairs)
-
 
 def _largest_groups(rows: DataFrame, group: Sequence[str], count: int) -> dict[int, int]:
     """The sizes of up to `count` groups by their hashes, largest first."""
@@ -224,18 +265,19 @@ def _largest_groups(rows: DataFrame, group: Sequence[str], count: int) -> dict[i
     return dict(sizes.orderBy(F.desc("count")).take(count))
 
 
-def _add_topics(records: DataFrame, topics: DataFrame) -> DataFrame:
-    return records.unionByName(topics.withColumn("record", F.lit(TOPIC)), allowMissingColumns=True)
+def _largest_size(rows: DataFrame | None, group: Sequence[str]) -> int:
+    return 0 if rows is None else max(_largest_groups(rows, group, 1).values(), default=0)
 
 
-def _candidate_search(group: Sequence[str], rule: Rule, topics: pa.Table) -> Scorer:
-    topic_directions, numbers = directions(to_matrix(topics["sum_vec"])), topics["topic_no"]
-    threshold = rule.for_group(first_row(topics, group)).threshold
+def _split(
+    rows: DataFrame | None, group: Sequence[str], listed: DataFrame
+) -> list[DataFrame | None]:
+    """The rows of the groups whose hashes are `listed` as `_group`, and all other rows."""
+    if rows is None:
+        return [None, None]
+    keyed = rows.withColumn("_group", F.xxhash64(*group))
+    return [keyed.join(listed, "_group", how).drop("_group") for how in ("semi", "anti")]
 
-    def search(batch: pa.RecordBatch) -> Columns:
-        found = screen(to_matrix(batch["vec"]), topic_directions, threshold)
-        rows, places = map(np.concatenate, zip(*found))
-        own = {name: batch[name].take(rows) for name in (*group, "line_id")}
-        return {**own, "topic_no": numbers.to_numpy()[places]}
 
-    return search
+def _add_topics(records: DataFrame, topics: DataFrame) -> DataFrame:
+    return records.unionByName(topics.withColumn("record", F.lit(TOPIC)), allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """The rows that go into and come out of a clustering task, as Arrow batches.
 
-Articles and topics travel in one table, told apart by the column `record`.
+Articles, topics and lists of candidates travel in one table, told apart by the column `record`.
 """
 
 from collections.abc import Iterator, Sequence
@@ -8,10 +8,12 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from plumbline.operators.batch_scoring import from_matrix, to_matrix
+from plumbline.operators.batch_scoring import from_matrix, to_lists, to_matrix
 from plumbline.operators.topics.single_pass import Article, Placement, Rule, SinglePass, Topic
 
+CANDIDATES = "candidates"
 MEMBER = "member"
 TOPIC = "topic"
 
@@ -32,6 +34,7 @@ def place_partition(
     rule: Rule, group: Sequence[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Run one pass per group over rows sorted by group, with earlier topics before articles."""
+    batches = _fold_candidates(batches)
     runs = (run for batch in batches for run in _equal_runs(batch, [*group, "record"]))
     for key, own_runs in groupby(runs, lambda run: first_row(run, group)):
         state = None
@@ -51,6 +54,23 @@ def first_row(rows: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> dict:
     return {name: rows[name][0].as_py() for name in columns}
 
 
+def _fold_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move the lists of candidates, which come just before their article, into its own row."""
+    carried = np.zeros(0, dtype=np.int64)
+    for batch in batches:
+        if (column := batch.schema.get_field_index("candidates")) >= 0:
+            stays, lists = pc.not_equal(batch["record"], CANDIDATES), batch["candidates"]
+            next_rows = stays.to_numpy(zero_copy_only=False).cumsum()
+            owners = next_rows[lists.value_parent_indices().to_numpy()]
+            owners = np.concatenate((np.zeros_like(carried), owners))
+            numbers = np.concatenate((carried, lists.flatten().to_numpy()))
+            batch = batch.filter(stays)
+            carried = numbers[owners == len(batch)]
+            batch = batch.set_column(column, "candidates", to_lists(owners, numbers, len(batch)))
+        if len(batch):
+            yield batch
+
+
 def _equal_runs(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Cut a batch wherever one of the columns changes."""
     codes = [batch[name].dictionary_encode("encode").indices.to_numpy() for name in columns]

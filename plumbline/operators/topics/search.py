@@ -32,12 +32,23 @@ def directions(vectors: np.ndarray) -> np.ndarray:
 
 def screen(vectors: np.ndarray, topic_directions: np.ndarray, threshold: float) -> Iterator[Pairs]:
     """All pairs that pass and a few that nearly do, in blocks of bounded size."""
-    units = directions(vectors)
-    least_cosine = np.nan_to_num(threshold / lengths(vectors), nan=threshold) - _SCREEN_SLACK
-    least_cosine = least_cosine.clip(-2, 2).astype(np.float32)
+    least_cosine = least_cosines(lengths(vectors), threshold)
+    return close_pairs(directions(vectors), topic_directions, least_cosine)
+
+
+def least_cosines(norms: np.ndarray, threshold: float) -> np.ndarray:
+    """A little less than the cosine with which a vector of each norm passes a topic."""
+    least_cosine = np.nan_to_num(threshold / norms, nan=threshold) - _SCREEN_SLACK
+    return least_cosine.clip(-2, 2).astype(np.float32)
+
+
+def close_pairs(
+    units: np.ndarray, topic_directions: np.ndarray, least_cosine: np.ndarray
+) -> Iterator[Pairs]:
+    """The pairs whose cosine is above the least one of their row, in blocks of bounded size."""
     for first_topic in range(0, max(len(topic_directions), 1), _BLOCK_TOPICS):
         own_topics = topic_directions[first_topic : first_topic + _BLOCK_TOPICS]
-        for first_row in range(0, len(vectors), _BLOCK_ROWS):
+        for first_row in range(0, len(units), _BLOCK_ROWS):
             block = slice(first_row, first_row + _BLOCK_ROWS)
             close = units[block] @ own_topics.T > least_cosine[block, None]
             rows, topics = np.divmod(np.flatnonzero(close), len(own_topics))

@@ -9,10 +9,13 @@ from typing import Any, NamedTuple
 import numpy as np
 
 from plumbline.operators.topics import MAX_KEYWORDS, THRESHOLD
-from plumbline.operators.topics.search import directions, lengths, screen
+from plumbline.operators.topics.search import Pairs, directions, lengths, screen
 
 RANKINGS = ("fresh", "frozen")
 
+# Among an article's candidates, this stands for more topics than are worth listing.
+MANY = -1
+
 _BLOCK_ARTICLES = 128
 
 
@@ -55,7 +58,7 @@ class Topic:
 class Article(NamedTuple):
     """What is to be placed. A `size` above 1 means several articles that move as one.
 
-    `candidates` has the `topic_no` of every searched topic that the article may pass.
+    `candidates` has the `topic_no` of every searched topic that the article may pass, or `MANY`.
     """
 
     line_id: int
@@ -76,7 +79,8 @@ class SinglePass:
     """The topics of one group, oldest first. Members are not kept, only their totals.
 
     The pass itself searches only its *watched* topics: those that it has founded or changed, and
-    those restored without a search. For all others the articles bring their candidates along.
+    those restored without a search. For all others the articles bring their candidates along,
+    unless they have too many: those articles are screened against all topics.
     """
 
     def __init__(self, rule: Rule, dimensions: int):
@@ -86,6 +90,7 @@ class SinglePass:
         self._sums = np.zeros((0, dimensions))
         self._norms = np.zeros(0)
         self._searched: dict[int, int] = {}
+        self._searched_blocks: list[tuple[np.ndarray, np.ndarray]] = []
         # Each watched topic has a slot, which holds its place and its direction.
         self._slots: dict[int, int] = {}
         self._watched = np.zeros(0, dtype=np.int64)
@@ -102,6 +107,7 @@ class SinglePass:
         self._sums[places], self._norms[places] = sums, lengths(sums)
         if searched:
             self._searched.update(zip((topic.topic_no for topic in topics), places))
+            self._searched_blocks.append((np.array(places), directions(sums)))
         else:
             self._watch(places)
         self.topics += topics
@@ -119,10 +125,8 @@ class SinglePass:
             block = slice(start, start + _BLOCK_ARTICLES)
             self._reserve(_BLOCK_ARTICLES)
             changed, changed_places = set(), np.empty(_BLOCK_ARTICLES, dtype=np.int64)
-            for at, screened in enumerate(self._screen(means[block]), start):
+            for at, screened in enumerate(self._screen(articles[block], means[block]), start):
                 candidates = np.concatenate((screened, changed_places[: len(changed)]))
-                if brought := articles[at].candidates:
-                    candidates = np.append(candidates, [self._searched[no] for no in brought])
                 place, score = self._choose(articles[at], means[at], candidates)
                 yield self._add(articles[at], vectors[at], place, score)
                 changed_places[len(changed)] = place
@@ -133,10 +137,25 @@ class SinglePass:
         slots = [self._slots.setdefault(place, len(self._slots)) for place in places]
         self._watched[slots], self._directions[slots] = places, directions(self._sums[places])
 
-    def _screen(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        found = screen(vectors, self._directions[: len(self._slots)], self._rule.threshold)
-        rows, topics = map(np.concatenate, zip(*found))
-        topics = self._watched[topics[np.argsort(rows, kind="stable")]]
+    def _pairs(self, articles: list[Article], vectors: np.ndarray) -> Iterator[Pairs]:
+        """The rows of a block beside the places of all topics that they may pass."""
+        threshold, crowded, listed = self._rule.threshold, [], []
+        for rows, slots in screen(vectors, self._directions[: len(self._slots)], threshold):
+            yield rows, self._watched[slots]
+        for row, article in enumerate(articles):
+            if MANY in (brought := article.candidates or ()):
+                crowded.append(row)
+            else:
+                listed += [(row, self._searched[no]) for no in brought]
+        if listed:
+            yield tuple(np.array(listed).T)
+        for places, topic_directions in self._searched_blocks if crowded else ():
+            for rows, topics in screen(vectors[crowded], topic_directions, threshold):
+                yield np.take(crowded, rows), places[topics]
+
+    def _screen(self, articles: list[Article], vectors: np.ndarray) -> Iterator[np.ndarray]:
+        rows, topics = map(np.concatenate, zip(*self._pairs(articles, vectors)))
+        topics = topics[np.argsort(rows, kind="stable")]
         bounds = [0, *np.bincount(rows, minlength=len(vectors)).cumsum().tolist()]
         return (topics[start:stop] for start, stop in pairwise(bounds))
 

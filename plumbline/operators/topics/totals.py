@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions import vectors
-from plumbline.functions.literals import constant
 from plumbline.operators.joins import lookup_join
 from plumbline.operators.numbering import number_within
 from plumbline.operators.topics import MAX_KEYWORDS, THRESHOLD
@@ -127,12 +126,9 @@ def topic_cohesion(articles: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def threshold_sweep(articles: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """The number and sizes of each day's topics at each threshold, all passes side by side."""
     group = ["threshold", "stat_date"]
-    each_threshold = F.explode(constant(sorted(set(thresholds)), "array<double>"))
-    repeated = articles.select(
-        each_threshold.alias("threshold"), "stat_date", "line_id", "words", "weights", "vec"
-    )
+    content = articles.select("stat_date", "line_id", "words", "weights", "vec")
     return (
-        cluster_topics(repeated, Rule("threshold"), group)
+        cluster_topics(content, Rule("threshold"), group, thresholds=sorted(set(thresholds)))
         .topics.groupBy(*group)
         .agg(
             F.sum("n_articles").alias("n_articles"),
